@@ -1,0 +1,69 @@
+"""The four order systems, and how each is brought to the common 19 columns.
+
+Source ids are local to their system. They join a source's own tables and go no further.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from martwright import model
+from martwright.model import CONFORMED, Table
+from martwright.sources.tables import Tables
+
+
+@dataclass(frozen=True)
+class Link:
+    """An inner join from a source's orders to one of its lookup tables."""
+
+    lookup: Table
+    on: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class Source:
+    name: str
+    orders: Table
+    links: tuple[Link, ...] = ()
+
+    def widen(self, orders: DataFrame, tables: Tables) -> DataFrame:
+        """Join ``orders`` to the lookup tables. An order with a null or unlisted id drops out.
+
+        Copies of a lookup row are removed first: they would multiply every order of that id,
+        only for the products to be removed as repeats again.
+        """
+        for link in self.links:
+            orders = orders.join(tables[link.lookup].distinct(), list(link.on))
+        return orders.select(*CONFORMED)
+
+    def rows(self, tables: Tables) -> DataFrame:
+        return self.widen(tables[self.orders], tables)
+
+
+SOURCE1 = Source("source1", model.S1_WIDE)
+SOURCE2 = Source("source2", model.S2_ORDERS, (Link(model.S2_LISTINGS, ("product_id", "craftsman_id")),))
+SOURCE3 = Source(
+    "source3",
+    model.S3_ORDERS,
+    (Link(model.S3_CRAFTSMEN, ("craftsman_id",)), Link(model.S3_CUSTOMERS, ("customer_id",))),
+)
+NEW_SITE = Source("external", model.SITE_ORDERS, (Link(model.SITE_CUSTOMERS, ("customer_id",)),))
+SOURCES = (SOURCE1, SOURCE2, SOURCE3, NEW_SITE)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def delivered_rows(tables: Tables, sources: Iterable[Source] = SOURCES) -> DataFrame:
+    """The sources' wide rows, some possibly repeated: enough for jobs that reduce them to keys anyway."""
+    return union_all(source.rows(tables) for source in sources)
+
+
+def conformed_rows(tables: Tables, sources: Iterable[Source] = SOURCES) -> DataFrame:
+    """The sources' wide rows, each once. Nulls equal each other and text compares exactly."""
+    return delivered_rows(tables, sources).distinct()
