@@ -1 +1,4 @@
-"""Column expressions shared by the jobs."""
+"""Expressions shared by the jobs.
+
+They are Spark SQL text, which fits ``selectExpr``, ``where`` and ``expr`` alike and reaches the JVM in one call.
+"""

@@ -1,44 +1,43 @@
-"""Dates, months and load times. Nothing here depends on the session's time zone."""
+"""Dates and months. Nothing here depends on the session's time zone."""
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from martwright.functions.expressions import literal
 
 UNKNOWN_MONTH = "unknown"
 
 
-def instant(moment: datetime | date) -> Column:
-    """A literal that compares with ``load_dttm``; a date stands for the midnight at its start."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+def midnight(day: date) -> str:
+    """The start of a day, to compare with ``load_dttm``."""
+    return literal(datetime.combine(day, time.min))
 
 
-def month_start(day: Column | str) -> Column:
+def month_start(day: str) -> str:
     """The first day of the month: a cheaper grouping key than the month's label."""
-    return F.trunc(day, "month")
+    return f"trunc({day}, 'month')"
 
 
-def month_label(day: Column | str) -> Column:
-    return F.date_format(day, "yyyy-MM")
+def month_label(day: str) -> str:
+    """``yyyy-MM``. Cutting the date's text is several times faster than ``date_format``."""
+    return f"substring_index(CAST({day} AS string), '-', 2)"
 
 
-def month_label_or_unknown(day: Column | str) -> Column:
-    return F.coalesce(month_label(day), F.lit(UNKNOWN_MONTH))
+def month_label_or_unknown(day: str) -> str:
+    return f"coalesce({month_label(day)}, '{UNKNOWN_MONTH}')"
 
 
 def month_labels(first: str, last: str) -> list[str]:
     """The ``yyyy-MM`` labels from ``first`` through ``last``."""
     start, end = (datetime.strptime(label, "%Y-%m") for label in (first, last))
     if end < start:
-        raise ValueError(f"the last month {last} is before the first, {first}")
+        raise ValueError(f"the last month, {last}, is before the first, {first}")
     indexes = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
     return [f"{index // 12:04d}-{index % 12 + 1:02d}" for index in indexes]
 
 
-def next_anniversary(day: Column | str, on_or_after: date) -> Column:
+def next_anniversary(day: str, on_or_after: date) -> str:
     """The first anniversary of ``day`` from ``on_or_after`` on; 29 February falls on the 28th in other years."""
-    years = on_or_after.year - F.year(day)
-    this_year = F.add_months(day, years * 12)
-    return F.when(this_year >= F.lit(on_or_after), this_year).otherwise(F.add_months(day, (years + 1) * 12))
+    this_year, next_year = (f"add_months({day}, 12 * ({on_or_after.year + ahead} - year({day})))" for ahead in (0, 1))
+    return f"IF({this_year} >= {literal(on_or_after)}, {this_year}, {next_year})"

@@ -1,0 +1,50 @@
+"""Naming and quoting for SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def aliased(**expressions: str) -> list[str]:
+    """Arguments for ``selectExpr``, each called after its keyword."""
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
+
+def named(**expressions: str) -> list[Column]:
+    """Arguments for ``groupBy`` and ``agg``, each called after its keyword."""
+    return [F.expr(expression) for expression in aliased(**expressions)]
+
+
+def struct(*fields: str) -> str:
+    return f"struct({', '.join(fields)})"
+
+
+def literal(value: str | float | date | None) -> str:
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        case datetime():
+            return f"TIMESTAMP_NTZ '{value}'"
+        case date():
+            return f"DATE '{value}'"
+        case float():
+            return f"{value!r}D"
+        case _:
+            return str(value)
+
+
+def one_of(expression: str, values: Iterable[str]) -> str:
+    listed = ", ".join(map(literal, values))
+    return f"{expression} IN ({listed})" if listed else "false"
+
+
+def labels_where(conditions: Mapping[str, str]) -> str:
+    """The labels whose condition holds, joined by commas; null if none does."""
+    labels = ", ".join(f"IF({condition}, {literal(label)}, NULL)" for label, condition in conditions.items())
+    return f"nullif(concat_ws(',', {labels}), '')"

@@ -2,46 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from martwright.functions.dates import month_start
+from martwright.functions.expressions import aliased, one_of, struct
 
 # The statuses that the marts count, in the order in which an order passes through them.
 STATUSES = ("created", "in progress", "delivery", "done", "not done")
 OPEN_STATUSES = STATUSES[:3]
-STATUS_COUNTS = tuple(f"count_order_{status.replace(' ', '_')}" for status in STATUSES)
 
+IS_DONE = "order_status = 'done'"
+IS_DATED = "order_created_date IS NOT NULL"
+HAS_OPEN_STATUS = one_of("order_status", OPEN_STATUSES)
+HAS_UNKNOWN_STATUS = f"({one_of('order_status', STATUSES)}) IS NOT TRUE"
+ORDER_MONTH = month_start("order_created_date")
+COMPLETION_DAYS = "datediff(order_completion_date, order_created_date)"
 
-def is_done() -> Column:
-    return F.col("order_status") == "done"
+# Aggregates by column name: one count per known status.
+STATUS_COUNTS = {f"count_order_{status.replace(' ', '_')}": f"count_if(order_status = '{status}')" for status in STATUSES}
 
 
-def has_open_status() -> Column:
-    return F.col("order_status").isin(*OPEN_STATUSES)
-
-
-def has_unknown_status() -> Column:
-    return F.isnull("order_status") | ~F.col("order_status").isin(*STATUSES)
-
-
-def completion_days() -> Column:
-    return F.datediff("order_completion_date", "order_created_date")
-
-
-def status_counts() -> list[Column]:
-    """Aggregates: one count per known status."""
-    return [F.count_if(F.col("order_status") == status).alias(name) for status, name in zip(STATUSES, STATUS_COUNTS)]
-
-
-def progress(completion_date: Column, status: Column) -> Column:
-    """A value that orders the states of one order, the furthest being the greatest.
+def progress(completion_date: str = "order_completion_date", status: str = "order_status") -> str:
+    """A struct that orders the states of one order, the furthest being the greatest.
 
     A missing status comes first, then the open ones in turn; any other status counts as closed.
     """
-    stage = F.when(status.isNull(), 0)
-    for position, open_status in enumerate(OPEN_STATUSES, start=1):
-        stage = stage.when(status == open_status, position)
-    return F.struct(
-        stage.otherwise(len(OPEN_STATUSES) + 1).alias("stage"),
-        completion_date.alias("order_completion_date"),
-        status.alias("order_status"),
-    )
+    open_stages = " ".join(f"WHEN {status} = '{name}' THEN {stage}" for stage, name in enumerate(OPEN_STATUSES, 1))
+    stage = f"CASE WHEN {status} IS NULL THEN 0 {open_stages} ELSE {len(OPEN_STATUSES) + 1} END"
+    return struct(*aliased(stage=stage, order_completion_date=completion_date, order_status=status))

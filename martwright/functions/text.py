@@ -1,23 +1,22 @@
-"""Text helpers. Loads compare text exactly; these are for the jobs that look past spelling."""
+"""Text helpers. Loads compare text exactly; folding is for the jobs that look past spelling."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from martwright.functions.expressions import struct
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: str) -> str:
     """Empty or only spaces; null for null."""
-    return F.trim(text) == ""
+    return f"(trim({text}) = '')"
 
 
-def folded(text: Column | str) -> Column:
+def folded(text: str) -> str:
     """Lower case without outer spaces, and null if nothing is left."""
-    return F.when(~is_blank(text), F.lower(F.trim(text)))
+    return f"IF({is_blank(text)}, NULL, lower(trim({text})))"
 
 
-def fingerprint(columns: Iterable[str]) -> Column:
+def fingerprint(columns: Iterable[str]) -> str:
     """The SHA-256 of a row's values. JSON keeps null, empty text and field boundaries apart."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    return f"unhex(sha2(to_json({struct(*columns)}), 256))"

@@ -79,12 +79,19 @@ class Table:
         """The columns that come from outside, as opposed to the id and the load time."""
         return tuple(column for column in self.columns if column not in (self.id, "load_dttm"))
 
-    def beside(self, purpose: str) -> Table:
-        """A by-product of this table, such as its rejects."""
-        return Table(f"{self.name}_{purpose}")
+    @property
+    def entity(self) -> str:
+        """What a row of a warehouse table stands for: ``craftsman``, ``product``, ``customer`` or ``order``."""
+        return self.id.removesuffix("_id")
+
+    @property
+    def rejects(self) -> Table:
+        """Where the rows go that this table refuses."""
+        return Table(f"{self.name}_rejects")
 
 
-ORDER = ("order_id", "order_created_date", "order_completion_date", "order_status")
+ORDER_VALUES = ("order_created_date", "order_completion_date", "order_status")
+ORDER = ("order_id", *ORDER_VALUES)
 CRAFTSMAN = ("craftsman_id", "craftsman_name", "craftsman_address", "craftsman_birthday", "craftsman_email")
 PRODUCT = ("product_id", "product_name", "product_description", "product_type", "product_price")
 CUSTOMER = ("customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email")
@@ -107,6 +114,7 @@ SOURCE_TABLES = (S1_WIDE, S2_LISTINGS, S2_ORDERS, S3_ORDERS, S3_CRAFTSMEN, S3_CU
 
 STAGED_ORDERS = _delivered("staged_orders", *CONFORMED)
 QUARANTINE = Table("quarantined_orders")
+HELD_ORDERS = Table("held_orders")
 
 D_CRAFTSMAN = Table(
     "d_craftsman",
@@ -131,7 +139,7 @@ D_CUSTOMER = Table(
 )
 F_ORDER = Table(
     "f_order",
-    ("order_id", "product_id", "craftsman_id", "customer_id", *ORDER[1:], "load_dttm"),
+    ("order_id", "product_id", "craftsman_id", "customer_id", *ORDER_VALUES, "load_dttm"),
     id="order_id",
     key=("product_id", "craftsman_id", "customer_id", "order_created_date"),
     overwritten=("order_completion_date", "order_status"),
@@ -140,6 +148,8 @@ F_ORDER = Table(
 )
 DIMENSIONS = (D_CRAFTSMAN, D_PRODUCT, D_CUSTOMER)
 WAREHOUSE = (*DIMENSIONS, F_ORDER)
+DIMENSION_IDS = F_ORDER.key[:3]
+DIMENSION_VALUES = (*D_CRAFTSMAN.values, *D_PRODUCT.values, *D_CUSTOMER.values)
 
 MART_COLUMNS = (
     "id",
@@ -178,8 +188,3 @@ MONTHLY_MART = Table(
 def refresh_log_of(mart: Table) -> Table:
     """A mart's log: one row per refresh, with the latest load date that it saw."""
     return Table(f"{mart.name}_refresh_log", ("id", "load_date"), id="id")
-
-
-def entity_of(dimension: Table) -> str:
-    """``craftsman``, ``product`` or ``customer``."""
-    return dimension.id.removesuffix("_id")

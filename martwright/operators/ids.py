@@ -1,21 +1,23 @@
-"""Surrogate ids without a database sequence."""
+"""An identity column without a database sequence."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-LANES = 2**16
+# monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
+_POSITION_IN_TASK = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
-def new_id(last_id: int, *content: str) -> Column:
-    """A unique id above ``last_id`` for every row, in one shuffle and without counting first.
+def with_new_ids(rows: DataFrame, id_column: str, last_id: int, wanted: str) -> DataFrame:
+    """Give each row for which ``wanted`` holds a unique id above ``last_id``, with no shuffle and no count.
 
-    Rows are hashed into lanes by their ``content`` and numbered within their lane, and the lanes
-    are interleaved. The ids depend on the rows alone, not on partitioning or arrival order, so a
-    task that is recomputed after a lost executor gives the same ones. Lanes fill evenly, which
-    leaves few gaps, provided that ``content`` tells most rows apart.
+    An id is Cantor's number for the pair of task and position, so ids have gaps. Use this only as
+    the last step before a write. Spark commits exactly one attempt of each writing task, so the
+    stored ids are unique whatever was retried, and everything else reads them from the files.
+    For consecutive, repeatable ids see :func:`martwright.operators.ordering.with_position`.
     """
-    lane = F.pmod(F.xxhash64(*content), F.lit(LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(*content)).cast("bigint")
-    return F.lit(last_id + 1) + (place - 1) * LANES + lane
+    placed = rows.selectExpr("*", "spark_partition_id() AS task", f"IF({wanted}, {_POSITION_IN_TASK}, NULL) AS place")
+    new_id = f"{last_id + 1} + (task + place) * (task + place + 1) DIV 2 + task"
+    return placed.selectExpr(
+        *(f"coalesce({new_id}, {column}) AS {column}" if column == id_column else column for column in rows.columns)
+    )

@@ -2,95 +2,74 @@
 
 Both operators return every resulting row with the table's columns and an ``action``. Keys compare
 exactly and a null matches nothing. A matched row takes the incoming values even if they are null.
+New rows have a null id, which they get when they are written.
 
-They use a left join and an anti join rather than one full outer join, because Spark cannot split
-a hot key in the latter.
+They use two one-sided joins rather than one full outer join, which Spark could neither
+broadcast for a small delivery nor split for a hot key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from martwright.functions.dates import instant
+from martwright.functions.expressions import aliased, literal, named, struct
 from martwright.functions.nulls import all_present
 from martwright.model import Table
-from martwright.operators.ids import new_id
 from martwright.operators.joins import lacking_key_in, lookup
 
-INSERTED, UPDATED, UNCHANGED, CONFLICT, KEPT = ACTIONS = ("inserted", "updated", "unchanged", "conflict", "kept")
+ACTIONS = ("inserted", "updated", "unchanged", "conflict", "kept")
 
-# Decides from the stored and the incoming values, each a struct of the overwritten columns.
-OverwriteRule = Callable[[Column, Column], Column]
+# Rules for an upsert. They compare the structs ``stored`` and ``incoming`` of the overwritten columns.
+ALWAYS = "true"
+IF_DIFFERENT = "stored IS DISTINCT FROM incoming"
 
 
-def always(stored: Column, incoming: Column) -> Column:
-    return F.lit(True)
-
-
-def if_different(stored: Column, incoming: Column) -> Column:
-    return ~stored.eqNullSafe(incoming)
-
+def merge(stored: DataFrame, incoming: DataFrame, table: Table, load_time: datetime) -> DataFrame:
+    """Merge as SQL does, with ``incoming`` free to repeat keys.
 
-def deliveries_per_key(incoming: DataFrame, table: Table) -> DataFrame:
-    """Per complete key, the number of ``deliveries`` and the ``incoming`` values of one of them."""
-    return (
+    A stored row that is matched once is ``updated``. One that is matched several times is a
+    ``conflict`` and stays as it is; the incoming rows behind it are returned as ``rejected``.
+    Every incoming row without a match is ``inserted``.
+    """
+    per_key = (
         incoming.where(all_present(table.key))
         .groupBy(*table.key)
-        .agg(F.count("*").alias("deliveries"), F.first(F.struct(*table.overwritten)).alias("incoming"))
+        # The values are used only where the key was delivered once.
+        .agg(*named(deliveries="count(*)", incoming=f"any_value({struct(*table.overwritten)})"))
     )
+    action = "CASE WHEN deliveries = 1 THEN 'updated' WHEN deliveries > 1 THEN 'conflict' ELSE 'kept' END"
+    carried = _overwritten(lookup(stored, per_key, table.key), action, table, load_time)
 
+    matched = lookup(stored, per_key, table.key, "inner").selectExpr(*table.key, "deliveries").distinct()
+    left_over = lookup(incoming, matched, table.key).where("deliveries IS DISTINCT FROM 1")
+    return carried.unionByName(_as_new(left_over, "IF(deliveries IS NULL, 'inserted', 'rejected')", table, load_time))
 
-def merge(stored: DataFrame, incoming: DataFrame, table: Table, load_time: datetime, last_id: int) -> DataFrame:
-    """Merge as SQL does, with ``incoming`` free to repeat keys.
 
-    A stored row that is matched once is ``updated``. One that is matched several times is a
-    ``conflict`` and stays as it is. Every incoming row without a match is ``inserted``.
-    """
-    action = F.when(F.col("deliveries") == 1, UPDATED).when(F.col("deliveries") > 1, CONFLICT).otherwise(KEPT)
-    return _apply(stored, incoming, deliveries_per_key(incoming, table), action, table, load_time, last_id)
-
-
-def upsert(
-    stored: DataFrame,
-    winners: DataFrame,
-    table: Table,
-    load_time: datetime,
-    last_id: int,
-    overwrite: OverwriteRule = always,
-) -> DataFrame:
-    """Merge rows with one row per key. A match that ``overwrite`` turns down is ``unchanged``."""
-    per_key = winners.select(*table.key, F.struct(*table.overwritten).alias("incoming"))
-    action = (
-        F.when(F.isnull("incoming"), KEPT)
-        .when(overwrite(F.struct(*table.overwritten), F.col("incoming")), UPDATED)
-        .otherwise(UNCHANGED)
-    )
-    return _apply(stored, winners, per_key, action, table, load_time, last_id)
-
-
-def _apply(
-    stored: DataFrame,
-    incoming: DataFrame,
-    per_key: DataFrame,
-    action: Column,
-    table: Table,
-    load_time: datetime,
-    last_id: int,
-) -> DataFrame:
-    new_values = {column: F.col("incoming")[column] for column in table.overwritten} | {"load_dttm": instant(load_time)}
-    is_updated = F.col("action") == UPDATED
-    carried = (
-        lookup(stored, per_key, table.key)
-        .withColumn("action", action)
-        .withColumns({column: F.when(is_updated, value).otherwise(F.col(column)) for column, value in new_values.items()})
-    )
+def upsert(stored: DataFrame, winners: DataFrame, table: Table, load_time: datetime, rule: str = ALWAYS) -> DataFrame:
+    """Merge ``winners``, which has one row per key. A match that ``rule`` turns down is ``unchanged``."""
+    values = struct(*table.overwritten)
+    per_key = winners.selectExpr(*table.key, f"{values} AS incoming")
+    action = f"CASE WHEN incoming IS NULL THEN 'kept' WHEN {rule} THEN 'updated' ELSE 'unchanged' END"
+    paired = lookup(stored, per_key, table.key).selectExpr("*", f"{values} AS stored")
     # Narrowing the stored keys to the delivered ones first spares a small delivery any shuffle of the table.
-    matched = lookup(stored, per_key.select(*table.key), table.key, "left_semi")
-    added = lacking_key_in(incoming, matched, table.key).withColumns(
-        {table.id: new_id(last_id, *incoming.columns), "load_dttm": instant(load_time), "action": F.lit(INSERTED)}
-    )
-    return carried.select("action", *table.columns).unionByName(added.select("action", *table.columns))
+    added = lacking_key_in(winners, lookup(stored, per_key, table.key, "left_semi"), table.key)
+    return _overwritten(paired, action, table, load_time).unionByName(_as_new(added, "'inserted'", table, load_time))
+
+
+def with_stored_rows(per_key: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Add to one row per key the number of ``stored_rows`` that a merge would match with it."""
+    counts = stored.groupBy(*key).agg(*named(matches="count(*)"))
+    return per_key.join(counts, list(key), "left").selectExpr(*per_key.columns, "coalesce(matches, 0) AS stored_rows")
+
+
+def _overwritten(paired: DataFrame, action: str, table: Table, load_time: datetime) -> DataFrame:
+    fresh = {column: f"incoming.{column}" for column in table.overwritten} | {"load_dttm": literal(load_time)}
+    values = (f"IF(action = 'updated', {fresh[c]}, {c}) AS {c}" if c in fresh else c for c in table.columns)
+    return paired.selectExpr("*", f"{action} AS action").selectExpr(*values, "action")
+
+
+def _as_new(rows: DataFrame, action: str, table: Table, load_time: datetime) -> DataFrame:
+    no_id = f"CAST(NULL AS bigint) AS {table.id}"
+    return rows.selectExpr(no_id, *table.values, *aliased(load_dttm=literal(load_time), action=action))

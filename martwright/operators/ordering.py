@@ -1,38 +1,69 @@
-"""Positions and running totals in a global order, without a single-partition window."""
+"""Running totals, positions and previous values over groups that may be too large for one task.
+
+A window sends each group to a single task. Here a group is cut into *blocks* that follow its
+order. The window runs within each block, and a second one over a summary row per block supplies
+what came before it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from martwright.functions.expressions import aliased, named, struct
 from martwright.sources.scratch import Scratch
 
 
-def with_running_total(rows: DataFrame, order: Sequence[str], weight: Column, name: str, scratch: Scratch) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over the rows up to and including this one.
+def magnitude(number: str) -> str:
+    """A block for numbers within a thousandth of each other. All decimals fit in 175,000 blocks."""
+    return f"floor(signum({number}) * 1000 * log1p(abs({number})))"
+
 
-    ``order`` must tell all rows apart. The rows are cut into ranges, each range is summed on its
-    own, and the totals of the ranges before it are added. Range boundaries come from a sample, so
-    the cut is written down first: both passes then see the same one, whatever is recomputed.
+def in_order(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    block: Sequence[str],
+    running_totals: Mapping[str, str],
+    previous: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add columns that depend on the rows before this one in its group.
+
+    :param order: ascending, and telling all rows of a group apart.
+    :param block: expressions that never fall as ``order`` rises.
+    :param running_totals: by name, what to sum up to and including this row.
+    :param previous: by name, what to take from the row before.
     """
-    ranged = scratch.keep(
-        rows.withColumn("weight", weight).repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    previous = previous or {}
+    keys = aliased(group_key=struct("0", *group), block_key=struct(*block), order_key=struct(*order))
+    keyed = rows.selectExpr("*", *keys)
+
+    across = "PARTITION BY group_key ORDER BY block_key"
+    summaries = keyed.groupBy("group_key", "block_key").agg(
+        *named(**{name: f"sum({value})" for name, value in running_totals.items()}),
+        *named(**{name: f"max_by({value}, order_key)" for name, value in previous.items()}),
     )
-    # One row per shuffle partition, which bounds both this window and the broadcast.
-    earlier_ranges = Window.partitionBy(F.lit(0)).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("range")
-        .agg(F.sum("weight").alias("weight"))
-        .select("range", F.coalesce(F.sum("weight").over(earlier_ranges), F.lit(0)).alias("offset"))
+    before = summaries.selectExpr(
+        "group_key",
+        "block_key",
+        *(f"sum({name}) OVER ({across}) - {name} AS {name}_before" for name in running_totals),
+        *(f"lag({name}) OVER ({across}) AS {name}_before" for name in previous),
     )
-    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(F.broadcast(offsets), "range").select(
-        *rows.columns, (F.col("offset") + F.sum("weight").over(so_far)).alias(name)
+
+    within = "PARTITION BY group_key, block_key ORDER BY order_key"
+    return keyed.join(before, ["group_key", "block_key"]).selectExpr(
+        *rows.columns,
+        *(f"{name}_before + sum({value}) OVER ({within}) AS {name}" for name, value in running_totals.items()),
+        *(f"lag({value}, 1, {name}_before) OVER ({within}) AS {name}" for name, value in previous.items()),
     )
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str, scratch: Scratch) -> DataFrame:
-    """Add ``name``: the row's position in ``order``, counted from 1 without gaps."""
-    return with_running_total(rows, order, F.lit(1), name, scratch)
+    """Add ``name``: the row's position by the columns ``order``, counted from 1 without gaps.
+
+    The blocks are ranges of about equal size. Their boundaries come from a sample, so the cut is
+    written down first: both passes then see the same one, whatever is recomputed.
+    """
+    ranged = scratch.keep(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS range_number"))
+    return in_order(ranged, [], order, ["range_number"], {name: "1"}).drop("range_number")

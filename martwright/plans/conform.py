@@ -7,14 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from martwright import model
-from martwright.model import CONFORMED, Table
+from martwright.functions.nulls import all_present, any_missing, missing_names
+from martwright.model import CONFORMED, STAGED_ORDERS, Table
+from martwright.operators.joins import union_all
 from martwright.sources.tables import Tables
 
+# The null gate: only the completion date may be missing. Empty text is a value.
+PASSES_GATE = all_present(STAGED_ORDERS.mandatory)
+FAILS_GATE = any_missing(STAGED_ORDERS.mandatory)
+
 
 @dataclass(frozen=True)
 class Link:
@@ -26,6 +31,8 @@ class Link:
 
 @dataclass(frozen=True)
 class Source:
+    """An order system: its order table, and the joins that complete each order."""
+
     name: str
     orders: Table
     links: tuple[Link, ...] = ()
@@ -38,7 +45,7 @@ class Source:
         """
         for link in self.links:
             orders = orders.join(tables[link.lookup].distinct(), list(link.on))
-        return orders.select(*CONFORMED)
+        return orders.selectExpr(*CONFORMED)
 
     def rows(self, tables: Tables) -> DataFrame:
         return self.widen(tables[self.orders], tables)
@@ -55,10 +62,6 @@ NEW_SITE = Source("external", model.SITE_ORDERS, (Link(model.SITE_CUSTOMERS, ("c
 SOURCES = (SOURCE1, SOURCE2, SOURCE3, NEW_SITE)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def delivered_rows(tables: Tables, sources: Iterable[Source] = SOURCES) -> DataFrame:
     """The sources' wide rows, some possibly repeated: enough for jobs that reduce them to keys anyway."""
     return union_all(source.rows(tables) for source in sources)
@@ -67,3 +70,8 @@ def delivered_rows(tables: Tables, sources: Iterable[Source] = SOURCES) -> DataF
 def conformed_rows(tables: Tables, sources: Iterable[Source] = SOURCES) -> DataFrame:
     """The sources' wide rows, each once. Nulls equal each other and text compares exactly."""
     return delivered_rows(tables, sources).distinct()
+
+
+def with_missing_columns(rows: DataFrame) -> DataFrame:
+    """Add ``missing_columns``: why a wide row fails the null gate, or null if it passes."""
+    return rows.selectExpr("*", f"{missing_names(STAGED_ORDERS.mandatory)} AS missing_columns")

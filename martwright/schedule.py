@@ -9,6 +9,10 @@ from datetime import date, datetime
 LOAD_TIME = datetime(2025, 1, 1, 3, 0)
 LAST_MART_REFRESH = date(2024, 11, 15)
 
+# The closed months that a backfill restates.
+FIRST_RESTATED_MONTH = "2024-08"
+LAST_RESTATED_MONTH = "2024-10"
+
 # Customer reports look at the orders created before this day.
 REPORT_DATE = date(2024, 12, 1)
 CAMPAIGN_START = date(2024, 12, 1)

@@ -1,43 +1,32 @@
-"""The Spark session and the settings that the jobs rely on."""
+"""The Spark session for the command line. The jobs themselves run on any session and change none of its settings."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-JOB_SETTINGS = {
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(app_name: str = "martwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or get a session. Master, memory and shuffle partitions come from ``spark-submit`` or ``settings``."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-    )
-    return builder.config(map=dict(settings or {})).getOrCreate()
-
-
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply each setting unless the session's owner has chosen a value."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
-def concurrently(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
-    """Submit independent Spark actions at once, so that one's slow tail does not idle the cluster."""
-    with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit the Spark actions of ``work`` for all items at once, so that one's slow tail does not idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -1,116 +1,130 @@
-"""Reading tables from a folder, and publishing several of them together.
+"""Reading declared tables from a folder.
 
-A folder is either *plain*, with one ``<table>.parquet`` per table, or the *output* of jobs::
-
-    <table>/<write>/[month=2024-11/]part-*.parquet    written once, never changed
-    _commits/0000000007.json                          which folders make up each table
-    _runs/<run>/0000000006-<step>.json                what an unfinished run has done so far
-
-Plain Parquet has no transactions, so a run writes new folders and then creates the next commit
-file. Readers follow the newest one and see all of a run or none of it. No data is ever deleted.
+A folder is either *plain*, with a file or folder ``<table>.parquet`` per table, or the *output*
+of jobs. There a manifest, ``_versions/<number>.json``, names the Parquet folders of each table,
+which is how several tables can change at once. See :mod:`martwright.sources.runs`.
 """
 
 from __future__ import annotations
 
 import json
-import logging
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Mapping
-from functools import wraps
-from typing import Any, Self
-from urllib.parse import quote, unquote
-from uuid import uuid4
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.dates import UNKNOWN_MONTH, month_label_or_unknown
+from martwright.functions.expressions import literal, one_of, struct
 from martwright.model import COLUMN_TYPES, Table
-from martwright.session import JOB_SETTINGS, set_defaults
 from martwright.sources.files import Files
-from martwright.sources.scratch import Scratch, new_folder, write_parquet
 
-log = logging.getLogger(__name__)
+# Stands in for the month of a folder that holds rows of any month.
+ANY_MONTH = "all"
+
 
-# Stands in for the month of folders that hold rows of any month.
-WHOLE = "all"
-_DIVERTED = "diverted"
+@dataclass(frozen=True)
+class Layout:
+    """Where a table's rows are.
 
+    :param folders: by month, the Parquet folders; those inside the output folder are relative to it.
+    :param schema: the columns as written, for tables that declare none.
+    :param last_id: the greatest id ever used, if known.
+    :param last_write: the start of the paths that the latest write added.
+    """
 
-class ConcurrentRunError(RuntimeError):
-    """Another run published first. Nothing of this one is visible, and it can be started again."""
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    schema: str = ""
+    last_id: int | None = None
+    last_write: str | None = None
 
 
-def month_of(table: Table) -> Column:
+def month_of(table: Table) -> str:
     """The month folder that a row of ``table`` belongs in."""
     if COLUMN_TYPES[table.dated_by] == "date":
         return month_label_or_unknown(table.dated_by)
-    return F.coalesce(table.dated_by, F.lit(UNKNOWN_MONTH))
+    return f"coalesce({table.dated_by}, '{UNKNOWN_MONTH}')"
+
+
+def literal_rows(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A handful of values, such as a run's counts, as a DataFrame that needs no Python worker."""
+    records = ", ".join(struct(*map(literal, row)) for row in rows)
+    frame = spark.sql(f"SELECT inline(CAST(array({records}) AS array<struct<{schema}>>))")
+    # The limit lets the optimizer drop the joins to an empty table.
+    return frame if records else frame.limit(0)
 
 
 class Tables:
-    """The tables of a folder as they stood at one commit: ``tables[D_CUSTOMER]`` is a DataFrame."""
+    """The tables of a folder as they stood in one version: ``tables[D_CUSTOMER]`` is a DataFrame.
+
+    ``report`` holds what the run that published this version had to say.
+    """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
-        set_defaults(spark, JOB_SETTINGS)
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
         self.version = self._newest_version() if version is None else version
-        commit = self._commit(self.version) if self.version else {}
-        self.report: dict[str, Any] = commit.get("report", {})
-        self._entries: dict[str, dict] = commit.get("tables", {})
+        manifest = json.loads(self._files.read_text(self._manifest_path(self.version))) if self.version else {}
+        self.published_by: str | None = manifest.get("run")
+        self.report: dict[str, Any] = manifest.get("report", {})
+        self._layouts = {name: Layout(**layout) for name, layout in manifest.get("tables", {}).items()}
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __contains__(self, table: Table) -> bool:
-        return table.name in self._entries or self._files.exists(self._plain_path(table))
+        return table.name in self._layouts or self._files.exists(self._plain_path(table))
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self.read(table)
 
-    def read(self, table: Table, months: Collection[str] | None = None, also: str = "") -> DataFrame:
-        """Read with the declared schema.
+    def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
+        """Read with the declared schema; given ``months``, only their folders are opened."""
+        rows = self._scan(table.schema or self._layout(table).schema, self.paths(table, months))
+        return rows if months is None or self.is_by_month(table) else rows.where(one_of(month_of(table), months))
 
-        :param months: open only these months' folders.
-        :param also: further columns of the files, as DDL.
-        """
-        entry = self._entry(table)
-        schema = StructType.fromDDL(", ".join(filter(None, (table.schema or entry["schema"], also))))
-        paths = self.paths(table, months)
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows.where(month_of(table).isin(list(months))) if months is not None and WHOLE in entry["folders"] else rows
+    def with_actions(self, table: Table) -> DataFrame:
+        """A merged table with an ``action`` column: what the latest merge did to each row."""
+        last_write = self._layout(table).last_write
+        paths = self.paths(table)
+        rewritten = [path for path in paths if last_write and path.startswith(self._resolved(last_write))]
+        untouched = self._scan(table.schema, [path for path in paths if path not in rewritten])
+        return self._scan(f"{table.schema}, action string", rewritten).union(untouched.selectExpr("*", "'kept'"))
 
     def paths(self, table: Table, months: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of a table, for tools that read them directly."""
         return [
             self._resolved(folder)
-            for month, folders in self._entry(table)["folders"].items()
-            if months is None or month == WHOLE or month in months
+            for month, folders in sorted(self._layout(table).folders.items())
+            if months is None or month == ANY_MONTH or month in months
             for folder in folders
         ]
 
-    def months(self, table: Table) -> set[str] | None:
-        """The months that a table has folders for, or None if it is not laid out by month."""
-        months = set(self._entry(table)["folders"])
-        return months if table.dated_by and WHOLE not in months else None
+    def is_by_month(self, table: Table) -> bool:
+        """Whether each of the table's folders holds one month, so that months can be replaced singly."""
+        return table.dated_by is not None and ANY_MONTH not in self._layout(table).folders
 
     def is_empty(self, table: Table) -> bool:
-        """Whether nothing has been written to the table since it was created."""
-        return not self._entry(table)["folders"]
+        """Whether the table is missing, or has had no row written since it was created or replaced."""
+        return table not in self or not self._layout(table).folders
 
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has ever held, 0 if none."""
-        recorded = self._entry(table).get("last_id")
-        return recorded if recorded is not None else self[table].agg(F.max(table.id)).first()[0] or 0
+        recorded = self._layout(table).last_id
+        return recorded if recorded is not None else self[table].selectExpr(f"max({table.id})").first()[0] or 0
 
-    def _entry(self, table: Table) -> dict:
-        if table.name in self._entries:
-            return self._entries[table.name]
+    def _layout(self, table: Table) -> Layout:
         if table not in self:
             raise LookupError(f"{self.root} has no table {table.name}")
-        return {"folders": {WHOLE: [self._plain_path(table)]}}
+        return self._layouts.setdefault(table.name, Layout({ANY_MONTH: [self._plain_path(table)]}))
+
+    def _scan(self, schema: str, paths: list[str]) -> DataFrame:
+        """Folders never change, so each set of them is listed only once."""
+        key = (schema, *paths)
+        if key not in self._scans:
+            reader = self.spark.read.schema(schema)
+            self._scans[key] = reader.parquet(*paths) if paths else literal_rows(self.spark, schema, [])
+        return self._scans[key]
 
     def _plain_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
@@ -118,196 +132,16 @@ class Tables:
     def _resolved(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:010d}.json"
-
-    def _commit(self, version: int) -> dict:
-        return json.loads(self._files.read_text(self._commit_path(version)))
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:010d}.json"
 
     def _newest_version(self) -> int:
         """Versions count from 1 without gaps, so a bisection finds the newest without listing them all."""
 
         def is_free(version: int) -> bool:
-            return not self._files.exists(self._commit_path(version))
+            return not self._files.exists(self._manifest_path(version))
 
         beyond = 1
         while not is_free(beyond):
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_free)
-
-
-class Run(Tables):
-    """Changes to an output folder that stay invisible to others until :meth:`publish`.
-
-    A run reads its own writes on top of the commit it started from. A run with a ``name`` can
-    be restarted: it skips the steps that it finished before, and all of them once published.
-    Without a ``root`` it writes to a new folder below ``spark.checkpoint.dir``.
-    """
-
-    def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None):
-        super().__init__(spark, root or new_folder(spark, "output"))
-        self.name = name
-        self.scratch = Scratch(spark)
-        self._published_as = self._version_published() if name else None
-        if self.published:
-            log.warning("run %s is already published as version %d of %s", name, self._published_as, self.root)
-            super().__init__(spark, self.root, self._published_as - 1)
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self.scratch.discard()
-
-    @property
-    def published(self) -> bool:
-        return self._published_as is not None
-
-    def create(self, *tables: Table) -> None:
-        """Drop the tables if they exist and create them empty."""
-        for table in tables:
-            self._entries[table.name] = {"folders": {}, "last_id": 0}
-
-    def take(self, source: Tables, *tables: Table) -> None:
-        """Make the tables what they are in ``source``, without copying their files."""
-        for table in tables:
-            entry = source._entry(table)
-            folders = {
-                month: [source._resolved(folder).removeprefix(f"{self.root}/") for folder in paths]
-                for month, paths in entry["folders"].items()
-            }
-            self._entries[table.name] = {**entry, "folders": folders}
-
-    def adopt(self, source: Tables, *tables: Table) -> None:
-        """Start the tables that this folder does not have yet from those in ``source``."""
-        self.take(source, *(table for table in tables if table not in self))
-
-    def last_id(self, table: Table) -> int:
-        last_id = super().last_id(table)
-        self._entries[table.name] = {**self._entry(table), "last_id": last_id}
-        return last_id
-
-    def append(
-        self, table: Table, rows: DataFrame, divert: tuple[Table, Column] | None = None, **metrics: Column
-    ) -> dict[str, Any]:
-        """Add rows to a table, and return their number (``rows``) with any other aggregates asked for.
-
-        :param divert: another table and the condition for the rows that go there instead, in the
-            same pass; their number is returned as ``diverted``.
-        """
-        other, is_diverted = divert or (None, F.lit(False))
-        metrics.update(rows=F.count_if(~is_diverted), diverted=F.count_if(is_diverted))
-        if table.id:
-            metrics["last_id"] = F.max(table.id)
-        last_id = self.last_id(table) if table.id and table in self else None
-        folder = f"{table.name}/{uuid4().hex}"
-        schema = rows.schema.toNullable().toDDL()
-        if table.dated_by or other:
-            month = F.when(is_diverted, _DIVERTED).otherwise(month_of(table) if table.dated_by else WHOLE)
-            rows = rows.withColumn("month", month)
-            # Rebalancing gives files of even size; it splits a large month rather than handing it to one task.
-            measured = write_parquet(
-                rows.hint("rebalance", "month") if table.dated_by else rows, self._resolved(folder), metrics, "month"
-            )
-            names = (name for name in self._files.names_in(self._resolved(folder)) if name.startswith("month="))
-            written = {unquote(name.removeprefix("month=")): f"{folder}/{name}" for name in names}
-        else:
-            measured = write_parquet(rows, self._resolved(folder), metrics)
-            written = {WHOLE: folder} if measured["rows"] else {}
-        if other:
-            self._record(other, schema, self._moved(written.pop(_DIVERTED, None), other))
-        ids = [value for value in (last_id, measured.pop("last_id", None)) if value is not None]
-        self._record(table, schema, written, max(ids, default=0))
-        return measured
-
-    def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        months: Collection[str] | None = None,
-        divert: tuple[Table, Column] | None = None,
-        **metrics: Column,
-    ) -> dict[str, Any]:
-        """Like :meth:`append`, but in place of what the table holds, or holds for ``months``."""
-        if months is not None and self.months(table) is None:
-            raise ValueError(f"{table.name} is not laid out by month")
-        self._forget(table, months)
-        if divert:
-            self._forget(divert[0])
-        return self.append(table, rows, divert, **metrics)
-
-    def step(self, name: str, work: Callable[[], Any]) -> Any:
-        """Do ``work`` unless an earlier start of this run has, and return its JSON-compatible result."""
-        if not self.name:
-            return work()
-        path = self._step_path(name)
-        if self._files.exists(path):
-            saved = json.loads(self._files.read_text(path))
-            self._entries = saved["tables"]
-            return saved["result"]
-        result = work()
-        self._files.create_text(path, json.dumps({"tables": self._entries, "result": result}))
-        return result
-
-    def publish(self, report: Mapping[str, Any] | None = None) -> Tables:
-        """Make everything written so far visible at once, together with the run's report."""
-        if not self.published:
-            # The step's file lets a restart find the one commit that can be this run's.
-            self.step("publish", lambda: None)
-            commit = {"run": self.name, "report": report or {}, "tables": self._entries}
-            try:
-                self._files.create_text(self._commit_path(self.version + 1), json.dumps(commit, default=str))
-            except FileExistsError as error:
-                raise ConcurrentRunError(f"{self.root} has changed since version {self.version}") from error
-            self._published_as = self.version + 1
-            log.info("published version %d of %s: %s", self._published_as, self.root, commit["report"])
-        return Tables(self.spark, self.root, self._published_as)
-
-    def _forget(self, table: Table, months: Collection[str] | None = None) -> None:
-        if table in self:
-            if table.id:
-                self.last_id(table)
-            entry = self._entry(table)
-            remaining = {month: paths for month, paths in entry["folders"].items() if months is not None and month not in months}
-            self._entries[table.name] = {**entry, "folders": remaining}
-
-    def _moved(self, folder: str | None, table: Table) -> dict[str, str]:
-        if folder is None:
-            return {}
-        target = f"{table.name}/{uuid4().hex}"
-        self._files.move(self._resolved(folder), self._resolved(target))
-        return {WHOLE: target}
-
-    def _record(self, table: Table, schema: str, written: Mapping[str, str], last_id: int = 0) -> None:
-        folders = dict(self._entry(table)["folders"]) if table in self else {}
-        for month, folder in written.items():
-            folders[month] = [*folders.get(month, ()), folder]
-        self._entries[table.name] = {"schema": schema, "folders": folders, "last_id": last_id}
-
-    def _steps_folder(self) -> str:
-        return f"{self.root}/_runs/{quote(self.name, safe='')}"
-
-    def _step_path(self, step: str) -> str:
-        return f"{self._steps_folder()}/{self.version:010d}-{step}.json"
-
-    def _version_published(self) -> int | None:
-        attempts = (name for name in self._files.names_in(self._steps_folder()) if name.endswith("-publish.json"))
-        versions = (int(name.split("-")[0]) + 1 for name in attempts)
-        return next((v for v in versions if v <= self.version and self._commit(v)["run"] == self.name), None)
-
-
-def resumable(work: Callable) -> Callable:
-    """Make ``work(run, ...)`` a step of its run, named after the function."""
-
-    @wraps(work)
-    def as_step(run: Run, *args: Any, **kwargs: Any) -> Any:
-        return run.step(work.__name__, lambda: work(run, *args, **kwargs))
-
-    return as_step
-
-
-def literal_rows(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A handful of values, such as a run's counts, as a DataFrame that needs no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = (F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields))) for row in rows)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records).cast(f"array<struct<{schema}>>")))
