@@ -1,4 +1 @@
-"""Expressions shared by the jobs.
-
-They are Spark SQL text, which fits ``selectExpr``, ``where`` and ``expr`` alike and reaches the JVM in one call.
-"""
+"""Column expressions that the jobs share. All are built-in Spark functions and stay in the JVM."""

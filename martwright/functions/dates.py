@@ -4,28 +4,29 @@ from __future__ import annotations
 
 from datetime import date, datetime, time
 
-from martwright.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 UNKNOWN_MONTH = "unknown"
 
 
-def midnight(day: date) -> str:
-    """The start of a day, to compare with ``load_dttm``."""
-    return literal(datetime.combine(day, time.min))
+def wall_clock(moment: datetime) -> Column:
+    """A timestamp without time zone, like ``load_dttm``. ``lit`` would make a zoned one."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def month_start(day: str) -> str:
-    """The first day of the month: a cheaper grouping key than the month's label."""
-    return f"trunc({day}, 'month')"
+def midnight(day: date) -> Column:
+    """The start of a day."""
+    return wall_clock(datetime.combine(day, time.min))
 
 
-def month_label(day: str) -> str:
-    """``yyyy-MM``. Cutting the date's text is several times faster than ``date_format``."""
-    return f"substring_index(CAST({day} AS string), '-', 2)"
+def month_label(day: Column | str) -> Column:
+    """``yyyy-MM`` of a date; a label stays as it is. Cutting the text is several times faster than ``date_format``."""
+    return F.substring_index((F.col(day) if isinstance(day, str) else day).cast("string"), "-", 2)
 
 
-def month_label_or_unknown(day: str) -> str:
-    return f"coalesce({month_label(day)}, '{UNKNOWN_MONTH}')"
+def month_label_or_unknown(day: Column | str) -> Column:
+    return F.coalesce(month_label(day), F.lit(UNKNOWN_MONTH))
 
 
 def month_labels(first: str, last: str) -> list[str]:
@@ -37,7 +38,7 @@ def month_labels(first: str, last: str) -> list[str]:
     return [f"{index // 12:04d}-{index % 12 + 1:02d}" for index in indexes]
 
 
-def next_anniversary(day: str, on_or_after: date) -> str:
+def next_anniversary(day: Column | str, on_or_after: date) -> Column:
     """The first anniversary of ``day`` from ``on_or_after`` on; 29 February falls on the 28th in other years."""
-    this_year, next_year = (f"add_months({day}, 12 * ({on_or_after.year + ahead} - year({day})))" for ahead in (0, 1))
-    return f"IF({this_year} >= {literal(on_or_after)}, {this_year}, {next_year})"
+    this_year, next_year = (F.add_months(day, 12 * (on_or_after.year + ahead - F.year(day))) for ahead in (0, 1))
+    return F.when(this_year >= on_or_after, this_year).otherwise(next_year)

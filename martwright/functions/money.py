@@ -4,27 +4,30 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 TOTAL_TYPE = "decimal(38,2)"
 
 # The marketplace's share of what a customer pays.
 PLATFORM_SHARE = Decimal("0.1")
 
 
-def as_total(amount: str) -> str:
+def as_total(amount: Column | str) -> Column:
     """An amount in the type of totals, with 0 for null."""
-    return f"CAST(coalesce({amount}, 0) AS {TOTAL_TYPE})"
+    return F.coalesce(amount, F.lit(0)).cast(TOTAL_TYPE)
 
 
-def total(amount: str) -> str:
+def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the amounts that are not null, 0 if there are none."""
-    return as_total(f"sum({amount})")
+    return as_total(F.sum(amount))
 
 
-def mean(amount_sum: str, count: str) -> str:
+def mean(amount_sum: Column, count: Column | str) -> Column:
     """The mean to 15 places. ``avg`` stops at 6, and rounding that again can be a cent off in a large group."""
-    return f"try_divide(CAST({amount_sum} AS decimal(25,2)), {count})"
+    return F.try_divide(amount_sum.cast("decimal(25,2)"), count)
 
 
-def platform_fee(amount: str) -> str:
+def platform_fee(amount: Column) -> Column:
     """The platform's share in whole units. A bare cast to bigint would truncate instead of rounding."""
-    return f"round(({amount}) * {PLATFORM_SHARE}, 0)"
+    return F.round(amount * PLATFORM_SHARE, 0)

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from martwright.functions.expressions import labels_where
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from martwright.functions.text import listing
 
-def all_present(columns: Iterable[str]) -> str:
-    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
 
+def any_missing(columns: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))
 
-def any_missing(columns: Iterable[str]) -> str:
-    return "(" + " OR ".join(f"{column} IS NULL" for column in columns) + ")"
 
+def all_present(columns: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
-def missing_names(columns: Iterable[str]) -> str:
+
+def missing_names(columns: Iterable[str]) -> Column:
     """The names of the null columns in alphabetical order, joined by commas; null if there are none."""
-    return labels_where({column: f"{column} IS NULL" for column in sorted(columns)})
+    return listing({column: F.isnull(column) for column in sorted(columns)})

@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
-from martwright.functions.dates import month_start
-from martwright.functions.expressions import aliased, one_of, struct
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The statuses that the marts count, in the order in which an order passes through them.
 STATUSES = ("created", "in progress", "delivery", "done", "not done")
 OPEN_STATUSES = STATUSES[:3]
 
-IS_DONE = "order_status = 'done'"
-IS_DATED = "order_created_date IS NOT NULL"
-HAS_OPEN_STATUS = one_of("order_status", OPEN_STATUSES)
-HAS_UNKNOWN_STATUS = f"({one_of('order_status', STATUSES)}) IS NOT TRUE"
-ORDER_MONTH = month_start("order_created_date")
-COMPLETION_DAYS = "datediff(order_completion_date, order_created_date)"
+# The mart column that counts each status.
+STATUS_COUNTS = {f"count_order_{status.replace(' ', '_')}": status for status in STATUSES}
 
-# Aggregates by column name: one count per known status.
-STATUS_COUNTS = {f"count_order_{status.replace(' ', '_')}": f"count_if(order_status = '{status}')" for status in STATUSES}
 
+def has_status(*statuses: str) -> Column:
+    return F.col("order_status").isin(*statuses)
 
-def progress(completion_date: str = "order_completion_date", status: str = "order_status") -> str:
+
+def has_unknown_status() -> Column:
+    return ~F.coalesce(has_status(*STATUSES), F.lit(False))
+
+
+def is_dated() -> Column:
+    return F.isnotnull("order_created_date")
+
+
+def order_month() -> Column:
+    """The first day of the month of creation: a cheaper grouping key than the month's label."""
+    return F.trunc("order_created_date", "month")
+
+
+def completion_days() -> Column:
+    return F.datediff("order_completion_date", "order_created_date")
+
+
+def progress(completion_date: Column, status: Column) -> Column:
     """A struct that orders the states of one order, the furthest being the greatest.
 
     A missing status comes first, then the open ones in turn; any other status counts as closed.
     """
-    open_stages = " ".join(f"WHEN {status} = '{name}' THEN {stage}" for stage, name in enumerate(OPEN_STATUSES, 1))
-    stage = f"CASE WHEN {status} IS NULL THEN 0 {open_stages} ELSE {len(OPEN_STATUSES) + 1} END"
-    return struct(*aliased(stage=stage, order_completion_date=completion_date, order_status=status))
+    stage = F.when(status.isNull(), 0)
+    for number, name in enumerate(OPEN_STATUSES, 1):
+        stage = stage.when(status == name, number)
+    return F.struct(
+        stage.otherwise(len(OPEN_STATUSES) + 1).alias("stage"),
+        completion_date.alias("order_completion_date"),
+        status.alias("order_status"),
+    )

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from martwright.functions.expressions import struct
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: Column | str) -> Column:
     """Empty or only spaces; null for null."""
-    return f"(trim({text}) = '')"
+    return F.trim(text) == ""
 
 
-def folded(text: str) -> str:
+def folded(text: Column | str) -> Column:
     """Lower case without outer spaces, and null if nothing is left."""
-    return f"IF({is_blank(text)}, NULL, lower(trim({text})))"
+    return F.when(~is_blank(text), F.lower(F.trim(text)))
 
 
-def fingerprint(columns: Iterable[str]) -> str:
-    """The SHA-256 of a row's values. JSON keeps null, empty text and field boundaries apart."""
-    return f"unhex(sha2(to_json({struct(*columns)}), 256))"
+def listing(conditions: Mapping[str, Column]) -> Column:
+    """The labels whose condition holds, joined by commas; null if none does."""
+    return F.nullif(F.concat_ws(",", *(F.when(holds, label) for label, holds in conditions.items())), F.lit(""))
+
+
+def fingerprint(columns: Iterable[str]) -> Column:
+    """The SHA-256 of a row's values. Each is preceded by its length, so that different rows never read alike."""
+    fields = (f"coalesce(octet_length(string({column})) || ':' || string({column}), '-')" for column in columns)
+    return F.unhex(F.sha2(F.concat(*map(F.expr, fields)), 256))

@@ -2,55 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-# A column name has one type wherever it appears.
-COLUMN_TYPES = {
-    "order_id": "bigint",
-    "order_created_date": "date",
-    "order_completion_date": "date",
-    "order_status": "string",
-    "craftsman_id": "bigint",
-    "craftsman_name": "string",
-    "craftsman_address": "string",
-    "craftsman_birthday": "date",
-    "craftsman_email": "string",
-    "product_id": "bigint",
-    "product_name": "string",
-    "product_description": "string",
-    "product_type": "string",
-    "product_price": "decimal(15,2)",
-    "customer_id": "bigint",
-    "customer_name": "string",
-    "customer_address": "string",
-    "customer_birthday": "date",
-    "customer_email": "string",
-    "load_dttm": "timestamp_ntz",
-    "id": "bigint",
-    "customer_money": "decimal(15,2)",
-    "platform_money": "bigint",
-    "count_order": "bigint",
-    "avg_price_order": "decimal(10,2)",
-    "median_time_order_completed": "decimal(10,1)",
-    "top_product_type": "string",
-    "top_craftsman_id": "bigint",
-    "count_order_created": "bigint",
-    "count_order_in_progress": "bigint",
-    "count_order_delivery": "bigint",
-    "count_order_done": "bigint",
-    "count_order_not_done": "bigint",
-    "report_period": "string",
-    "load_date": "date",
-}
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
 class Table:
     """What is declared about a table.
 
-    A table without ``columns`` is a by-product, such as a quarantine, and takes
-    the schema of the rows written to it.
-
+    :param columns: the type of each column. A by-product such as a quarantine declares none
+        and takes the schema of the rows written to it.
     :param id: the surrogate id column, unique and never null.
     :param key: the natural key on which deliveries are matched.
     :param overwritten: the columns that a matching delivery overwrites.
@@ -59,7 +20,7 @@ class Table:
     """
 
     name: str
-    columns: tuple[str, ...] = ()
+    columns: Mapping[str, str] = field(default_factory=dict, hash=False)
     id: str | None = None
     key: tuple[str, ...] = ()
     overwritten: tuple[str, ...] = ()
@@ -68,7 +29,7 @@ class Table:
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{column} {COLUMN_TYPES[column]}" for column in self.columns)
+        return ", ".join(f"{column} {column_type}" for column, column_type in self.columns.items())
 
     @property
     def mandatory(self) -> tuple[str, ...]:
@@ -89,102 +50,123 @@ class Table:
         """Where the rows go that this table refuses."""
         return Table(f"{self.name}_rejects")
 
+    def plus(self, **columns: str) -> Table:
+        """The same table, read with further columns that its files may hold."""
+        return replace(self, columns={**self.columns, **columns})
+
 
+ORDER = {"order_id": "bigint", "order_created_date": "date", "order_completion_date": "date", "order_status": "string"}
+CRAFTSMAN = {
+    "craftsman_id": "bigint",
+    "craftsman_name": "string",
+    "craftsman_address": "string",
+    "craftsman_birthday": "date",
+    "craftsman_email": "string",
+}
+PRODUCT = {
+    "product_id": "bigint",
+    "product_name": "string",
+    "product_description": "string",
+    "product_type": "string",
+    "product_price": "decimal(15,2)",
+}
+CUSTOMER = {
+    "customer_id": "bigint",
+    "customer_name": "string",
+    "customer_address": "string",
+    "customer_birthday": "date",
+    "customer_email": "string",
+}
+CONFORMED = ORDER | CRAFTSMAN | PRODUCT | CUSTOMER
 ORDER_VALUES = ("order_created_date", "order_completion_date", "order_status")
-ORDER = ("order_id", *ORDER_VALUES)
-CRAFTSMAN = ("craftsman_id", "craftsman_name", "craftsman_address", "craftsman_birthday", "craftsman_email")
-PRODUCT = ("product_id", "product_name", "product_description", "product_type", "product_price")
-CUSTOMER = ("customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email")
-CONFORMED = ORDER + CRAFTSMAN + PRODUCT + CUSTOMER
+DIMENSION_IDS = ("product_id", "craftsman_id", "customer_id")
+
+_LOAD_TIME = {"load_dttm": "timestamp_ntz"}
 
 
-def _delivered(name: str, *columns: str) -> Table:
+def _ids(*columns: str) -> dict[str, str]:
+    return dict.fromkeys(columns, "bigint")
+
+
+def _delivered(name: str, columns: Mapping[str, str]) -> Table:
     return Table(name, columns, optional=("order_completion_date",))
 
 
-S1_WIDE = _delivered("s1_wide", *CONFORMED)
-S2_LISTINGS = _delivered("s2_masters_products", *CRAFTSMAN, *PRODUCT)
-S2_ORDERS = _delivered("s2_orders_customers", *ORDER, "craftsman_id", "product_id", *CUSTOMER)
-S3_ORDERS = _delivered("s3_orders", *ORDER, "craftsman_id", "customer_id", *PRODUCT)
-S3_CRAFTSMEN = _delivered("s3_craftsmans", *CRAFTSMAN)
-S3_CUSTOMERS = _delivered("s3_customers", *CUSTOMER)
-SITE_ORDERS = _delivered("ext_products_orders", *ORDER, *CRAFTSMAN, *PRODUCT, "customer_id")
-SITE_CUSTOMERS = _delivered("ext_customers", *CUSTOMER)
+S1_WIDE = _delivered("s1_wide", CONFORMED)
+S2_LISTINGS = _delivered("s2_masters_products", CRAFTSMAN | PRODUCT)
+S2_ORDERS = _delivered("s2_orders_customers", ORDER | _ids("craftsman_id", "product_id") | CUSTOMER)
+S3_ORDERS = _delivered("s3_orders", ORDER | _ids("craftsman_id", "customer_id") | PRODUCT)
+S3_CRAFTSMEN = _delivered("s3_craftsmans", CRAFTSMAN)
+S3_CUSTOMERS = _delivered("s3_customers", CUSTOMER)
+SITE_ORDERS = _delivered("ext_products_orders", ORDER | CRAFTSMAN | PRODUCT | _ids("customer_id"))
+SITE_CUSTOMERS = _delivered("ext_customers", CUSTOMER)
 SOURCE_TABLES = (S1_WIDE, S2_LISTINGS, S2_ORDERS, S3_ORDERS, S3_CRAFTSMEN, S3_CUSTOMERS, SITE_ORDERS, SITE_CUSTOMERS)
 
-STAGED_ORDERS = _delivered("staged_orders", *CONFORMED)
-QUARANTINE = Table("quarantined_orders")
-HELD_ORDERS = Table("held_orders")
+STAGED_ORDERS = _delivered("staged_orders", CONFORMED)
+QUARANTINE = Table("quarantined_orders", CONFORMED | {"missing_columns": "string"})
 
 D_CRAFTSMAN = Table(
     "d_craftsman",
-    (*CRAFTSMAN, "load_dttm"),
+    CRAFTSMAN | _LOAD_TIME,
     id="craftsman_id",
     key=("craftsman_name", "craftsman_email"),
     overwritten=("craftsman_address", "craftsman_birthday"),
 )
 D_PRODUCT = Table(
     "d_product",
-    (*PRODUCT, "load_dttm"),
+    PRODUCT | _LOAD_TIME,
     id="product_id",
     key=("product_name", "product_description", "product_price"),
     overwritten=("product_type",),
 )
 D_CUSTOMER = Table(
     "d_customer",
-    (*CUSTOMER, "load_dttm"),
+    CUSTOMER | _LOAD_TIME,
     id="customer_id",
     key=("customer_name", "customer_email"),
     overwritten=("customer_address", "customer_birthday"),
 )
 F_ORDER = Table(
     "f_order",
-    ("order_id", "product_id", "craftsman_id", "customer_id", *ORDER_VALUES, "load_dttm"),
+    _ids("order_id", *DIMENSION_IDS) | ORDER | _LOAD_TIME,
     id="order_id",
-    key=("product_id", "craftsman_id", "customer_id", "order_created_date"),
+    key=(*DIMENSION_IDS, "order_created_date"),
     overwritten=("order_completion_date", "order_status"),
     optional=("order_completion_date",),
     dated_by="order_created_date",
 )
 DIMENSIONS = (D_CRAFTSMAN, D_PRODUCT, D_CUSTOMER)
 WAREHOUSE = (*DIMENSIONS, F_ORDER)
-DIMENSION_IDS = F_ORDER.key[:3]
 DIMENSION_VALUES = (*D_CRAFTSMAN.values, *D_PRODUCT.values, *D_CUSTOMER.values)
 
-MART_COLUMNS = (
-    "id",
-    *CUSTOMER,
-    "customer_money",
-    "platform_money",
-    "count_order",
-    "avg_price_order",
-    "median_time_order_completed",
-    "top_product_type",
-    "top_craftsman_id",
-    "count_order_created",
-    "count_order_in_progress",
-    "count_order_delivery",
-    "count_order_done",
-    "count_order_not_done",
-    "report_period",
-)
 CUSTOMER_MART = Table(
     "customer_mart",
-    MART_COLUMNS,
+    {
+        "id": "bigint",
+        **CUSTOMER,
+        "customer_money": "decimal(15,2)",
+        "platform_money": "bigint",
+        "count_order": "bigint",
+        "avg_price_order": "decimal(10,2)",
+        "median_time_order_completed": "decimal(10,1)",
+        "top_product_type": "string",
+        "top_craftsman_id": "bigint",
+        "count_order_created": "bigint",
+        "count_order_in_progress": "bigint",
+        "count_order_delivery": "bigint",
+        "count_order_done": "bigint",
+        "count_order_not_done": "bigint",
+        "report_period": "string",
+    },
     id="id",
     key=("customer_id",),
     optional=("median_time_order_completed",),
 )
-MONTHLY_MART = Table(
-    "monthly_mart",
-    MART_COLUMNS,
-    id="id",
-    key=("customer_id", "report_period"),
-    optional=("median_time_order_completed",),
-    dated_by="report_period",
+MONTHLY_MART = replace(
+    CUSTOMER_MART, name="monthly_mart", key=("customer_id", "report_period"), dated_by="report_period"
 )
 
 
 def refresh_log_of(mart: Table) -> Table:
-    """A mart's log: one row per refresh, with the latest load date that it saw."""
-    return Table(f"{mart.name}_refresh_log", ("id", "load_date"), id="id")
+    """A mart's log: one row per refresh, with the latest load date that the refresh saw."""
+    return Table(f"{mart.name}_refresh_log", {"id": "bigint", "load_dttm": "date"}, id="id")

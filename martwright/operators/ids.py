@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
-_POSITION_IN_TASK = f"monotonically_increasing_id() & {2**33 - 1}"
 
+def position_in_task() -> Column:
+    """A row's position within its task, from 0: the lower 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
-def with_new_ids(rows: DataFrame, id_column: str, last_id: int, wanted: str) -> DataFrame:
-    """Give each row for which ``wanted`` holds a unique id above ``last_id``, with no shuffle and no count.
+
+def with_new_ids(rows: DataFrame, id_column: str, last_id: int, wanted: Column) -> DataFrame:
+    """Give each ``wanted`` row a unique id above ``last_id``, with no shuffle and no count.
 
     An id is Cantor's number for the pair of task and position, so ids have gaps. Use this only as
     the last step before a write. Spark commits exactly one attempt of each writing task, so the
     stored ids are unique whatever was retried, and everything else reads them from the files.
     For consecutive, repeatable ids see :func:`martwright.operators.ordering.with_position`.
     """
-    placed = rows.selectExpr("*", "spark_partition_id() AS task", f"IF({wanted}, {_POSITION_IN_TASK}, NULL) AS place")
-    new_id = f"{last_id + 1} + (task + place) * (task + place + 1) DIV 2 + task"
-    return placed.selectExpr(
-        *(f"coalesce({new_id}, {column}) AS {column}" if column == id_column else column for column in rows.columns)
-    )
+    placed = rows.withColumns({"task": F.spark_partition_id(), "place": F.when(wanted, position_in_task())})
+    new_id = last_id + 1 + F.expr("(task + place) * (task + place + 1) DIV 2 + task")
+    return placed.withColumn(id_column, F.coalesce(new_id, id_column)).drop("task", "place")

@@ -1,8 +1,10 @@
-"""Joins to a side that has been reduced to one row per key.
+"""Joins in which one key may hold a large share of the rows.
 
 Adaptive execution splits a hot key over many tasks, but only if both sides of the join come
 straight from a shuffle and the next step does not rely on the join's partitioning. An aggregate
 on the join key, before or after the join, breaks that and sends the whole hot key to one task.
+The joins here keep both conditions. They carry no broadcast hint: Spark broadcasts a side where
+its size allows, and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -16,28 +18,25 @@ _MORE_PARTITIONS_THAN_ANY_JOB_HAS = 2**24
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, however skewed, to an aggregate by ``key``. Null keys match nothing.
-
-    There is no broadcast hint: Spark broadcasts ``per_key`` where its size allows, and shuffles it otherwise.
-    """
-    return _unpartitioned(rows.join(_unpartitioned(per_key), list(key), how))
+    """Join ``rows``, however skewed, to an aggregate by ``key``. Null keys match nothing."""
+    return unpartitioned(rows.join(unpartitioned(per_key), list(key), how))
 
 
 def having_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``. Keys may be hot on both sides."""
-    return lookup(rows, other.selectExpr(*key).distinct(), key, "left_semi")
+    return lookup(rows, other.select(*key).distinct(), key, "left_semi")
 
 
 def lacking_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, including those with a null in it."""
-    return lookup(rows, other.selectExpr(*key).distinct(), key, "left_anti")
+    return lookup(rows, other.select(*key).distinct(), key, "left_anti")
+
+
+def unpartitioned(rows: DataFrame) -> DataFrame:
+    """The same partitions, which the planner no longer takes to be grouped by any key."""
+    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB_HAS)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def _unpartitioned(rows: DataFrame) -> DataFrame:
-    """The same partitions, which the planner no longer takes to be grouped by any key."""
-    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB_HAS)

@@ -10,20 +10,28 @@ broadcast for a small delivery nor split for a hot key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions.expressions import aliased, literal, named, struct
-from martwright.functions.nulls import all_present
+from martwright.functions.dates import wall_clock
 from martwright.model import Table
 from martwright.operators.joins import lacking_key_in, lookup
 
 ACTIONS = ("inserted", "updated", "unchanged", "conflict", "kept")
 
-# Rules for an upsert. They compare the structs ``stored`` and ``incoming`` of the overwritten columns.
-ALWAYS = "true"
-IF_DIFFERENT = "stored IS DISTINCT FROM incoming"
+# Whether to overwrite, given the stored and the incoming struct of the table's overwritten columns.
+Rule = Callable[[Column, Column], Column]
+
+
+def always(stored: Column, incoming: Column) -> Column:
+    return F.lit(True)
+
+
+def if_different(stored: Column, incoming: Column) -> Column:
+    return ~stored.eqNullSafe(incoming)
 
 
 def merge(stored: DataFrame, incoming: DataFrame, table: Table, load_time: datetime) -> DataFrame:
@@ -33,43 +41,37 @@ def merge(stored: DataFrame, incoming: DataFrame, table: Table, load_time: datet
     ``conflict`` and stays as it is; the incoming rows behind it are returned as ``rejected``.
     Every incoming row without a match is ``inserted``.
     """
-    per_key = (
-        incoming.where(all_present(table.key))
-        .groupBy(*table.key)
+    per_key = incoming.groupBy(*table.key).agg(
+        F.count("*").alias("deliveries"),
         # The values are used only where the key was delivered once.
-        .agg(*named(deliveries="count(*)", incoming=f"any_value({struct(*table.overwritten)})"))
+        F.any_value(F.struct(*table.overwritten)).alias("incoming"),
     )
-    action = "CASE WHEN deliveries = 1 THEN 'updated' WHEN deliveries > 1 THEN 'conflict' ELSE 'kept' END"
+    deliveries = F.col("deliveries")
+    action = F.when(deliveries == 1, "updated").when(deliveries > 1, "conflict").otherwise("kept")
     carried = _overwritten(lookup(stored, per_key, table.key), action, table, load_time)
 
-    matched = lookup(stored, per_key, table.key, "inner").selectExpr(*table.key, "deliveries").distinct()
-    left_over = lookup(incoming, matched, table.key).where("deliveries IS DISTINCT FROM 1")
-    return carried.unionByName(_as_new(left_over, "IF(deliveries IS NULL, 'inserted', 'rejected')", table, load_time))
+    matched = per_key.drop("incoming").join(stored.select(*table.key).distinct(), list(table.key))
+    left_over = lookup(incoming, matched, table.key).where(~deliveries.eqNullSafe(1))
+    fate = F.when(deliveries.isNull(), "inserted").otherwise("rejected")
+    return carried.unionByName(_as_new(left_over, fate, table, load_time))
 
 
-def upsert(stored: DataFrame, winners: DataFrame, table: Table, load_time: datetime, rule: str = ALWAYS) -> DataFrame:
+def upsert(stored: DataFrame, winners: DataFrame, table: Table, load_time: datetime, rule: Rule = always) -> DataFrame:
     """Merge ``winners``, which has one row per key. A match that ``rule`` turns down is ``unchanged``."""
-    values = struct(*table.overwritten)
-    per_key = winners.selectExpr(*table.key, f"{values} AS incoming")
-    action = f"CASE WHEN incoming IS NULL THEN 'kept' WHEN {rule} THEN 'updated' ELSE 'unchanged' END"
-    paired = lookup(stored, per_key, table.key).selectExpr("*", f"{values} AS stored")
-    # Narrowing the stored keys to the delivered ones first spares a small delivery any shuffle of the table.
-    added = lacking_key_in(winners, lookup(stored, per_key, table.key, "left_semi"), table.key)
-    return _overwritten(paired, action, table, load_time).unionByName(_as_new(added, "'inserted'", table, load_time))
-
-
-def with_stored_rows(per_key: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Add to one row per key the number of ``stored_rows`` that a merge would match with it."""
-    counts = stored.groupBy(*key).agg(*named(matches="count(*)"))
-    return per_key.join(counts, list(key), "left").selectExpr(*per_key.columns, "coalesce(matches, 0) AS stored_rows")
+    values, incoming = F.struct(*table.overwritten), F.col("incoming")
+    paired = lookup(stored, winners.select(*table.key, values.alias("incoming")), table.key)
+    action = F.when(incoming.isNull(), "kept").when(rule(values, incoming), "updated").otherwise("unchanged")
+    added = _as_new(lacking_key_in(winners, stored, table.key), F.lit("inserted"), table, load_time)
+    return _overwritten(paired, action, table, load_time).unionByName(added)
 
 
-def _overwritten(paired: DataFrame, action: str, table: Table, load_time: datetime) -> DataFrame:
-    fresh = {column: f"incoming.{column}" for column in table.overwritten} | {"load_dttm": literal(load_time)}
-    values = (f"IF(action = 'updated', {fresh[c]}, {c}) AS {c}" if c in fresh else c for c in table.columns)
-    return paired.selectExpr("*", f"{action} AS action").selectExpr(*values, "action")
+def _overwritten(paired: DataFrame, action: Column, table: Table, load_time: datetime) -> DataFrame:
+    fresh = {column: F.col(f"incoming.{column}") for column in table.overwritten} | {"load_dttm": wall_clock(load_time)}
+    is_updated = F.col("action") == "updated"
+    values = {column: F.when(is_updated, value).otherwise(F.col(column)) for column, value in fresh.items()}
+    return paired.withColumn("action", action).withColumns(values).select(*table.columns, "action")
 
 
-def _as_new(rows: DataFrame, action: str, table: Table, load_time: datetime) -> DataFrame:
-    no_id = f"CAST(NULL AS bigint) AS {table.id}"
-    return rows.selectExpr(no_id, *table.values, *aliased(load_dttm=literal(load_time), action=action))
+def _as_new(rows: DataFrame, action: Column, table: Table, load_time: datetime) -> DataFrame:
+    no_id = F.lit(None).cast("bigint").alias(table.id)
+    return rows.select(no_id, *table.values, wall_clock(load_time).alias("load_dttm"), action.alias("action"))

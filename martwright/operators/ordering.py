@@ -1,7 +1,7 @@
 """Running totals, positions and previous values over groups that may be too large for one task.
 
 A window sends each group to a single task. Here a group is cut into *blocks* that follow its
-order. The window runs within each block, and a second one over a summary row per block supplies
+order. Rows are counted within each block, and a window over one summary row per block supplies
 what came before it.
 """
 
@@ -9,61 +9,61 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from martwright.functions.expressions import aliased, named, struct
+from martwright.operators.ids import position_in_task
 from martwright.sources.scratch import Scratch
 
 
-def magnitude(number: str) -> str:
+def magnitude(number: Column | str) -> Column:
     """A block for numbers within a thousandth of each other. All decimals fit in 175,000 blocks."""
-    return f"floor(signum({number}) * 1000 * log1p(abs({number})))"
+    return F.floor(F.signum(number) * 1000 * F.log1p(F.abs(number)))
 
 
 def in_order(
     rows: DataFrame,
-    group: Sequence[str],
+    group: str,
     order: Sequence[str],
-    block: Sequence[str],
-    running_totals: Mapping[str, str],
+    block: Column,
+    running_totals: Mapping[str, Column | str],
     previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add columns that depend on the rows before this one in its group.
 
     :param order: ascending, and telling all rows of a group apart.
-    :param block: expressions that never fall as ``order`` rises.
+    :param block: never null, and never falling as ``order`` rises.
     :param running_totals: by name, what to sum up to and including this row.
-    :param previous: by name, what to take from the row before.
+    :param previous: by name, the column to take from the row before. It must not hold nulls.
     """
     previous = previous or {}
-    keys = aliased(group_key=struct("0", *group), block_key=struct(*block), order_key=struct(*order))
-    keyed = rows.selectExpr("*", *keys)
+    blocked = rows.withColumn("block", block)
+    across = Window.partitionBy(group).orderBy("block")
+    within = Window.partitionBy(group, "block").orderBy(*order)
 
-    across = "PARTITION BY group_key ORDER BY block_key"
-    summaries = keyed.groupBy("group_key", "block_key").agg(
-        *named(**{name: f"sum({value})" for name, value in running_totals.items()}),
-        *named(**{name: f"max_by({value}, order_key)" for name, value in previous.items()}),
+    summaries = blocked.groupBy(group, "block").agg(
+        *(F.sum(value).alias(name) for name, value in running_totals.items()),
+        *(F.max_by(column, F.struct(*order)).alias(name) for name, column in previous.items()),
     )
-    before = summaries.selectExpr(
-        "group_key",
-        "block_key",
-        *(f"sum({name}) OVER ({across}) - {name} AS {name}_before" for name in running_totals),
-        *(f"lag({name}) OVER ({across}) AS {name}_before" for name in previous),
-    )
-
-    within = "PARTITION BY group_key, block_key ORDER BY order_key"
-    return keyed.join(before, ["group_key", "block_key"]).selectExpr(
-        *rows.columns,
-        *(f"{name}_before + sum({value}) OVER ({within}) AS {name}" for name, value in running_totals.items()),
-        *(f"lag({value}, 1, {name}_before) OVER ({within}) AS {name}" for name, value in previous.items()),
+    before_block = summaries.withColumns(
+        {name: F.sum(name).over(across) - F.col(name) for name in running_totals}
+        | {name: F.lag(name).over(across) for name in previous}
     )
+    added = {name: F.col(name) + F.sum(value).over(within) for name, value in running_totals.items()}
+    added |= {name: F.coalesce(F.lag(column).over(within), name) for name, column in previous.items()}
+    return blocked.join(before_block, [group, "block"]).withColumns(added).drop("block")
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str, scratch: Scratch) -> DataFrame:
-    """Add ``name``: the row's position by the columns ``order``, counted from 1 without gaps.
+def with_position(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
+    """Add ``position``: the row's place by ``order``, counted from 1 without gaps.
 
-    The blocks are ranges of about equal size. Their boundaries come from a sample, so the cut is
-    written down first: both passes then see the same one, whatever is recomputed.
+    The blocks are the ranges of a distributed sort. Their boundaries come from a sample, so the cut
+    is written down first: counting and numbering then see the same one, whatever is recomputed.
     """
-    ranged = scratch.keep(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS range_number"))
-    return in_order(ranged, [], order, ["range_number"], {name: "1"}).drop("range_number")
+    cut = rows.orderBy(*order).withColumns({"block": F.spark_partition_id(), "position": position_in_task() + 1})
+    blocked = scratch.keep(cut)
+    rows_before = F.sum("count").over(Window.orderBy("block")) - F.col("count")
+    offsets = blocked.groupBy("block").count().select("block", rows_before.alias("offset"))
+    # There is one offset per shuffle partition, however many rows there are.
+    numbered = blocked.join(F.broadcast(offsets), "block")
+    return numbered.withColumn("position", F.col("offset") + F.col("position")).drop("block", "offset")

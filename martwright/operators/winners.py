@@ -4,50 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions.expressions import aliased, named, struct
 
+def greatest_per_key(rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
+    """Each key with the fields of its greatest ``rank``, a struct. Nulls are lowest; text orders by code point."""
+    return rows.groupBy(*key).agg(F.max(rank).alias("winner")).select(*key, "winner.*")
 
-def most_frequent(
-    rows: DataFrame, by: str, columns: Sequence[str], nulls_compete: bool = True, **greatest: str
-) -> DataFrame:
-    """Per value of ``by``, the most frequent value of each column, from one pass over ``rows``.
 
-    Returns ``by``, the group's ``row_count`` and, for each column ``c``: the winner ``top_c``, its
-    number of rows ``top_c_rows``, and ``distinct_c``. Ties go to the lowest value, null last. Unless
-    ``nulls_compete``, null wins only where there is nothing else, and then has 0 rows.
-
-    :param greatest: expressions whose maximum per group is wanted from the same pass.
-    """
-    tallies = rows.groupingSets([[by, column] for column in columns], by, *columns).agg(
-        *named(tally="count(*)"),
-        *named(**{f"of_{column}": f"grouping({column}) = 0" for column in columns}),
-        *named(**{name: f"max({expression})" for name, expression in greatest.items()}),
-    )
-    aggregates = {"row_count": f"sum(IF(of_{columns[0]}, tally, 0))"} | {name: f"max({name})" for name in greatest}
-    results = list(aggregates)
-    for column in columns:
-        votes = "tally" if nulls_compete else f"IF({column} IS NULL, 0, tally)"
-        rank = struct(*aliased(deficit=f"-{votes}", is_null=f"{column} IS NULL", value=column))
-        aggregates[f"best_{column}"] = f"min({rank}) FILTER (WHERE of_{column})"
-        aggregates[f"distinct_{column}"] = f"count({column})"
-        results += [
-            f"best_{column}.value AS top_{column}",
-            f"-best_{column}.deficit AS top_{column}_rows",
-            f"distinct_{column}",
-        ]
-    return tallies.groupBy(by).agg(*named(**aggregates)).selectExpr(by, *results)
-
-
-def commonest_label(label: str, nulls_compete: bool = False) -> str:
-    """Aggregate: the most frequent text of a small vocabulary. Ties go to the lowest, null last.
-
-    It keeps a counter per distinct label in each group and so needs no shuffle of its own.
-    For ids and free text use :func:`most_frequent`.
-    """
-    if not nulls_compete:
-        return f"mode({label}, true)"
-    # The mode skips nulls, so every label gets a first character that also sorts null last.
-    winner = commonest_label(f"coalesce('0' || {label}, '1')")
-    return f"IF({winner} = '1', NULL, substr({winner}, 2))"
+def most_frequent(value: str, count: Column | str) -> Column:
+    """Aggregate over counted values: the one with the greatest ``count``. Ties go to the lowest, null last."""
+    return F.min(F.struct(F.negative(count), F.isnull(value), value))[value]

@@ -8,18 +8,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from martwright import model
-from martwright.functions.nulls import all_present, any_missing, missing_names
+from martwright.functions.nulls import any_missing, missing_names
 from martwright.model import CONFORMED, STAGED_ORDERS, Table
-from martwright.operators.joins import union_all
+from martwright.operators.joins import lookup, union_all
 from martwright.sources.tables import Tables
 
-# The null gate: only the completion date may be missing. Empty text is a value.
-PASSES_GATE = all_present(STAGED_ORDERS.mandatory)
-FAILS_GATE = any_missing(STAGED_ORDERS.mandatory)
-
 
 @dataclass(frozen=True)
 class Link:
@@ -41,11 +37,11 @@ class Source:
         """Join ``orders`` to the lookup tables. An order with a null or unlisted id drops out.
 
         Copies of a lookup row are removed first: they would multiply every order of that id,
-        only for the products to be removed as repeats again.
+        only for the results to be removed as repeats again.
         """
         for link in self.links:
-            orders = orders.join(tables[link.lookup].distinct(), list(link.on))
-        return orders.selectExpr(*CONFORMED)
+            orders = lookup(orders, tables[link.lookup].distinct(), link.on, "inner")
+        return orders.select(*CONFORMED)
 
     def rows(self, tables: Tables) -> DataFrame:
         return self.widen(tables[self.orders], tables)
@@ -72,6 +68,11 @@ def conformed_rows(tables: Tables, sources: Iterable[Source] = SOURCES) -> DataF
     return delivered_rows(tables, sources).distinct()
 
 
+def fails_gate() -> Column:
+    """The null gate: only the completion date may be missing from a wide row. Empty text is a value."""
+    return any_missing(STAGED_ORDERS.mandatory)
+
+
 def with_missing_columns(rows: DataFrame) -> DataFrame:
     """Add ``missing_columns``: why a wide row fails the null gate, or null if it passes."""
-    return rows.selectExpr("*", f"{missing_names(STAGED_ORDERS.mandatory)} AS missing_columns")
+    return rows.withColumn("missing_columns", missing_names(STAGED_ORDERS.mandatory))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions.expressions import named
-from martwright.functions.nulls import all_present
 from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSION_IDS, F_ORDER, Table
 from martwright.operators.joins import lookup
 from martwright.sources.tables import Tables
@@ -21,23 +20,12 @@ SOURCE_IDS = {column: f"source_{column}" for column in (F_ORDER.id, *DIMENSION_I
 
 def link_to_every_id(orders: DataFrame, warehouse: Tables, how: str = "inner") -> DataFrame:
     """Wide rows with warehouse ids, once for each combination of dimension rows that have their keys."""
-    return _linked(orders, lambda dimension: warehouse[dimension].selectExpr(*dimension.key, dimension.id), how)
+    return _linked(orders, lambda dimension: warehouse[dimension].select(*dimension.key, dimension.id), how)
 
 
 def link_to_lowest_id(orders: DataFrame, warehouse: Tables, how: str = "inner") -> DataFrame:
     """Wide rows with the lowest warehouse id of each key, so that a key stored twice doubles nothing."""
-    return _linked(orders, lambda dimension: lowest_ids(warehouse, dimension), how)
-
-
-def fact_candidates(orders: DataFrame, warehouse: Tables) -> DataFrame:
-    """What wide rows offer to the fact table. Equal candidates are all kept."""
-    return link_to_every_id(orders, warehouse).selectExpr(*F_ORDER.values)
-
-
-def lowest_ids(warehouse: Tables, dimension: Table) -> DataFrame:
-    """One row per complete natural key, with the lowest id that has it."""
-    complete = warehouse[dimension].where(all_present(dimension.key))
-    return complete.groupBy(*dimension.key).agg(*named(**{dimension.id: f"min({dimension.id})"}))
+    return _linked(orders, lambda dimension: _lowest_ids(warehouse, dimension, dimension.id), how)
 
 
 def facts_under_lowest_ids(warehouse: Tables) -> DataFrame:
@@ -47,11 +35,21 @@ def facts_under_lowest_ids(warehouse: Tables) -> DataFrame:
     """
     facts = warehouse[F_ORDER]
     for dimension in LOOKUP_ORDER:
-        lowest = f"lowest_{dimension.id}"
-        per_key = lowest_ids(warehouse, dimension).withColumnRenamed(dimension.id, lowest)
-        repeats = lookup(warehouse[dimension], per_key, dimension.key, "inner").where(f"{dimension.id} > {lowest}")
-        facts = lookup(facts, repeats.selectExpr(dimension.id, lowest), [dimension.id])
-    return facts.selectExpr(*(f"coalesce(lowest_{c}, {c}) AS {c}" if c in DIMENSION_IDS else c for c in F_ORDER.columns))
+        members = lookup(warehouse[dimension], _lowest_ids(warehouse, dimension, "lowest"), dimension.key, "inner")
+        repeats = members.where(F.col(dimension.id) > F.col("lowest")).select(dimension.id, "lowest")
+        paired = lookup(facts, repeats, [dimension.id])
+        facts = paired.withColumn(dimension.id, F.coalesce("lowest", dimension.id)).drop("lowest")
+    return facts
+
+
+def with_stored_rows(per_key: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add to one row per key the number of ``stored_rows`` that a merge would match with it."""
+    counts = stored.groupBy(*key).agg(F.count("*").alias("stored_rows"))
+    return per_key.join(counts, list(key), "left").fillna({"stored_rows": 0})
+
+
+def _lowest_ids(warehouse: Tables, dimension: Table, name: str) -> DataFrame:
+    return warehouse[dimension].groupBy(*dimension.key).agg(F.min(dimension.id).alias(name))
 
 
 def _linked(orders: DataFrame, ids_of: Callable[[Table], DataFrame], how: str) -> DataFrame:

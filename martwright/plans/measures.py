@@ -1,79 +1,125 @@
-"""The figures of the customer marts, from star rows."""
+"""The figures of the marts, from star rows.
+
+Orders are first reduced to *tallies*, by plain sums that Spark combines before the shuffle. A month's
+tallies are at most its product types times its distinct completion times, however many orders it has.
+So the exact median and the most frequent type cost little even for a buyer with a third of all orders,
+and the tallies of several batches can simply be added up.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_label
-from martwright.functions.expressions import aliased, named
 from martwright.functions.money import mean, platform_fee
-from martwright.functions.orders import COMPLETION_DAYS, ORDER_MONTH, STATUS_COUNTS
-from martwright.model import CUSTOMER, MONTHLY_MART
+from martwright.functions.orders import STATUS_COUNTS, completion_days, has_status, order_month
+from martwright.model import CUSTOMER, CUSTOMER_MART
 from martwright.operators.constraints import fit_to_table
-from martwright.operators.winners import commonest_label, most_frequent
+from martwright.operators.winners import most_frequent
+
+_TALLY_KEY = ("month", "product_type", "days")
+_TALLY_SUMS = ("money", "priced_orders", "count_order", *STATUS_COUNTS)
+
+
+def order_figures(star_rows: DataFrame, *more: Column) -> DataFrame:
+    """What the marts need to know of each order."""
+    return star_rows.select(
+        "customer_id",
+        "craftsman_id",
+        "product_type",
+        "product_price",
+        "order_status",
+        order_month().alias("month"),
+        completion_days().alias("days"),
+        *more,
+    )
+
+
+def month_tallies(orders: DataFrame, by: str = "customer_id") -> DataFrame:
+    """Sums and counts of :func:`order_figures` per ``by``, month, product type and completion time."""
+    return orders.groupBy(by, *_TALLY_KEY).agg(
+        F.sum("product_price").alias("money"),
+        F.count("product_price").alias("priced_orders"),
+        F.count("*").alias("count_order"),
+        *(F.count_if(has_status(status)).alias(column) for column, status in STATUS_COUNTS.items()),
+    )
+
 
-IS_INVALID = "problems IS NOT NULL"
-IS_VALID = "problems IS NULL"
+def added_up(tallies: DataFrame) -> DataFrame:
+    """The customers' :func:`month_tallies` of several batches, as if they were those of one."""
+    return tallies.groupBy("customer_id", *_TALLY_KEY).agg(*_sums())
 
 
-def month_measures(orders: DataFrame, by: str, **more: str) -> DataFrame:
-    """Money, counts and median completion time per ``by`` and ``month``, in one shuffle.
+def month_measures(tallies: DataFrame, by: str = "customer_id", type_votes: Column | None = None) -> DataFrame:
+    """Money, counts and the interpolated median completion time per ``by`` and ``month``.
 
-    The median is exact. Spark keeps it as a counter per distinct number of days,
-    so even the largest buyer's month is small by the time it is shuffled.
+    The result is partitioned by ``by``, ready for the joins that follow.
+
+    :param type_votes: what a tally adds to its type's claim to be ``top_product_type``, if that is wanted.
     """
-    return orders.groupBy(by, *named(month=ORDER_MONTH)).agg(
-        *named(
-            money="sum(product_price)",
-            priced_orders="count(product_price)",
-            count_order="count(*)",
-            median_time_order_completed=f"median({COMPLETION_DAYS})",
-            **STATUS_COUNTS,
-            **more,
-        )
+    tallies = tallies.repartition(by)
+    top_type = []
+    if type_votes is not None:
+        tallies = tallies.withColumn("votes", F.sum(type_votes).over(Window.partitionBy(by, "month", "product_type")))
+        top_type = [most_frequent("product_type", "votes").alias("top_product_type")]
+
+    by_days = Window.partitionBy(by, "month").orderBy("days")
+    timed = F.sum(F.when(F.isnotnull("days"), F.col("count_order")))
+    so_far = timed.over(by_days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_all = timed.over(by_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    past_half = F.col("past_half")
+    lower, upper = (F.min(F.when(reached, F.col("days"))) for reached in (past_half >= 0, past_half > 0))
+    return (
+        tallies.withColumn("past_half", 2 * so_far - in_all)
+        .groupBy(by, "month")
+        .agg(*_sums(), ((lower + upper) / 2).alias("median_time_order_completed"), *top_type)
     )
 
 
-def favourites(orders: DataFrame, **greatest: str) -> DataFrame:
-    """Each customer's most frequent product type and craftsman; a null type competes."""
-    return most_frequent(orders, "customer_id", ["product_type", "craftsman_id"], **greatest)
+def order_counts(orders: DataFrame, column: str) -> DataFrame:
+    """Each customer's ``count`` of orders per value of ``column``."""
+    return orders.groupBy("customer_id", column).count()
+
+
+def favourite(counts: DataFrame, column: str, *more: Column) -> DataFrame:
+    """From :func:`order_counts`, each customer's most frequent value as ``top_<column>``. Null competes."""
+    return counts.groupBy("customer_id").agg(most_frequent(column, "count").alias(f"top_{column}"), *more)
 
 
-def monthly_rows(orders: DataFrame, customers: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """A mart row per customer and month of ``orders``, with its ``problems`` and without an id.
+def monthly_rows(tallies: DataFrame, craftsman_counts: DataFrame, customers: DataFrame) -> DataFrame:
+    """A mart row per customer and month of ``tallies``, with its ``problems`` and without an id.
 
-    The top craftsman is that of the customer's whole ``history``, which defaults to ``orders``.
+    :param craftsman_counts: the :func:`order_counts` per craftsman over the customers' whole history.
     """
-    months = month_measures(orders, "customer_id", top_product_type=commonest_label("product_type", nulls_compete=True))
-    craftsmen = most_frequent(orders if history is None else history, "customer_id", ["craftsman_id"])
-    return _mart_rows(months.join(craftsmen, "customer_id"), customers, times="1")
+    months = month_measures(tallies, type_votes=F.col("count_order"))
+    return _mart_rows(months.join(favourite(craftsman_counts, "craftsman_id"), "customer_id"), customers, F.lit(1))
 
 
-def latest_month_rows(orders: DataFrame, profiles: DataFrame, customers: DataFrame, times: str = "1") -> DataFrame:
-    """A mart row per customer, for their latest month in ``orders``, with its ``problems`` and without an id.
+def latest_month_rows(tallies: DataFrame, profiles: DataFrame, customers: DataFrame) -> DataFrame:
+    """A mart row per customer, for their latest month in ``tallies``, with its ``problems``.
 
-    :param profiles: each customer's :func:`favourites`.
-    :param times: how often each order counts in sums and counts; it may use the columns of ``profiles``.
+    :param profiles: per customer, the row's ``id``, ``top_product_type``, ``top_craftsman_id``,
+        and how many ``times`` each order counts in sums and counts.
     """
-    months_back = "row_number() OVER (PARTITION BY customer_id ORDER BY month DESC NULLS LAST) AS months_back"
-    latest = month_measures(orders, "customer_id").selectExpr("*", months_back).where("months_back = 1")
-    return _mart_rows(latest.join(profiles, "customer_id"), customers, times)
+    newest_first = Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("month"))
+    latest = month_measures(tallies).withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+    return _mart_rows(latest.join(profiles, "customer_id"), customers, F.col("times"), "id")
 
 
-def _mart_rows(measures: DataFrame, customers: DataFrame, times: str) -> DataFrame:
+def _sums() -> list[Column]:
+    return [F.sum(column).alias(column) for column in _TALLY_SUMS]
+
+
+def _mart_rows(measures: DataFrame, customers: DataFrame, times: Column, *more: str) -> DataFrame:
     """Customer details are joined last, when even the largest buyer is down to a row per month."""
-    rows = measures.join(customers, "customer_id").selectExpr(
-        *CUSTOMER,
-        *aliased(
-            customer_money=f"money * {times}",
-            platform_money=platform_fee(f"money * {times}"),
-            count_order=f"count_order * {times}",
-            avg_price_order=mean("money", "priced_orders"),
-        ),
-        "median_time_order_completed",
-        "top_product_type",
-        "top_craftsman_id",
-        *(f"{count} * {times} AS {count}" for count in STATUS_COUNTS),
-        f"{month_label('month')} AS report_period",
-    )
-    return fit_to_table(rows, MONTHLY_MART)
+    money = F.col("money")
+    figures = {
+        "customer_money": money * times,
+        "platform_money": platform_fee(money * times),
+        "avg_price_order": mean(money, "priced_orders"),
+        "report_period": month_label("month"),
+        **{count: F.try_multiply(count, times) for count in ("count_order", *STATUS_COUNTS)},
+    }
+    rows = measures.join(customers.select(*CUSTOMER), "customer_id").withColumns(figures)
+    return fit_to_table(rows.select(*more, *CUSTOMER_MART.values), CUSTOMER_MART)

@@ -1,52 +1,47 @@
-"""Order facts joined to their dimensions, in full or only where something has changed."""
+"""Order facts joined to their dimensions."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martwright.functions.dates import midnight
-from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, WAREHOUSE, Table
+from martwright.model import D_PRODUCT, DIMENSIONS, F_ORDER, WAREHOUSE, Table
+from martwright.operators.joins import unpartitioned
 from martwright.sources.tables import Tables
 
-# Products come last: their text is the widest, and no later step groups by their id,
-# which leaves adaptive execution free to split a hot key in each of the joins.
-JOIN_ORDER = (D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT)
 
+def star(warehouse: Tables, *dimensions: Table, facts: DataFrame | None = None, how: str = "inner") -> DataFrame:
+    """The facts with the columns of the given dimensions, by default of all three.
 
-def load_time_of(table: Table) -> str:
-    """What a table's ``load_dttm`` is called in the star."""
-    return f"{table.entity}_load_dttm"
+    Facts whose id a dimension does not list drop out, unless ``how`` is ``left``. Name the dimension
+    with the widest needed columns last, so that no shuffle of the facts has to carry them.
+    """
+    rows = (warehouse[F_ORDER] if facts is None else facts).withColumnRenamed("load_dttm", load_time_of(F_ORDER))
+    for dimension in dimensions or DIMENSIONS:
+        members = warehouse[dimension].withColumnRenamed("load_dttm", load_time_of(dimension))
+        rows = rows.join(members, dimension.id, how)
+    return unpartitioned(rows)
 
 
-CHANGE_TIME = f"greatest({', '.join(map(load_time_of, WAREHOUSE))})"
+def priced_orders(warehouse: Tables, created_before: date | None = None) -> DataFrame:
+    """The dated facts whose product is listed, with its type and price."""
+    created = F.col("order_created_date")
+    return star(warehouse, D_PRODUCT).where(created < created_before if created_before else created.isNotNull())
 
 
-def star(warehouse: Tables, *dimensions: Table, facts: DataFrame | None = None, how: str = "inner") -> DataFrame:
-    """The facts with the columns of the given dimensions, by default of all three.
+def load_time_of(table: Table) -> str:
+    """What a table's ``load_dttm`` is called in the star."""
+    return f"{table.entity}_load_dttm"
 
-    Facts whose id a dimension does not list drop out, unless ``how`` is ``left``.
-    """
-    rows = (warehouse[F_ORDER] if facts is None else facts).withColumnRenamed("load_dttm", load_time_of(F_ORDER))
-    for dimension in JOIN_ORDER:
-        if dimension in dimensions or not dimensions:
-            members = warehouse[dimension].withColumnRenamed("load_dttm", load_time_of(dimension))
-            rows = rows.join(members, dimension.id, how)
-    return rows
 
+def change_time() -> Column:
+    """When a star row's fact, or any of its dimension rows, was last loaded."""
+    return F.greatest(*map(load_time_of, WAREHOUSE))
 
-def changed_orders(warehouse: Tables, watermark: date) -> DataFrame:
-    """The star's rows whose fact, or any of whose dimension rows, was loaded after the watermark's midnight.
 
-    A condition on four tables cannot be pushed into any of their scans. So each dimension is cut
-    down to its changed ids first, these pick the facts, and only the picked facts join the whole
-    dimensions. After a small load the ids are few enough for Spark to broadcast.
-    """
-    is_changed = f"load_dttm > {midnight(watermark)}"
-    facts = warehouse[F_ORDER]
-    for dimension in JOIN_ORDER:
-        changed = warehouse[dimension].where(is_changed).selectExpr(dimension.id, f"true AS {dimension.entity}_changed")
-        facts = facts.join(changed, dimension.id, "left")
-    picked = facts.where(" OR ".join([is_changed, *(f"{dimension.entity}_changed" for dimension in JOIN_ORDER)]))
-    return star(warehouse, facts=picked.selectExpr(*F_ORDER.columns))
+def changed_since(watermark: date) -> Column:
+    """Whether a star row changed after the watermark's midnight. Later that same day counts; midnight does not."""
+    return change_time() > midnight(watermark)

@@ -1,7 +1,7 @@
 """The dates of the current reporting cycle.
 
-Jobs never read the clock for these, so that a run can be repeated. Each job takes
-its dates as arguments and falls back to the values here.
+Jobs never read the clock, so that any run can be repeated. Each takes its dates as
+arguments and falls back to the values here.
 """
 
 from datetime import date, datetime

@@ -1,4 +1,4 @@
-"""The Spark session for the command line. The jobs themselves run on any session and change none of its settings."""
+"""The Spark session for the command line. The jobs run on any session and leave its settings as they were."""
 
 from __future__ import annotations
 
@@ -9,13 +9,20 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
+from martwright.model import Table
+
 Result = TypeVar("Result")
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The joins count on adaptive execution to split hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of each column costs a dozen calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default 100, and a stream needs them again for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
@@ -25,8 +32,8 @@ def build_session(app_name: str = "martwright", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit the Spark actions of ``work`` for all items at once, so that one's slow tail does not idle the cluster."""
+def concurrently(spark: SparkSession, work: Callable[[Table], Result], tables: Iterable[Table]) -> dict[str, Result]:
+    """Do ``work`` for all tables at once, so that one's slow tail does not idle the cluster. Results are by name."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        futures = {table.name: pool.submit(inheritable_thread_target(spark)(work), table) for table in tables}
+        return {name: future.result() for name, future in futures.items()}

@@ -12,7 +12,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._bytes = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
+        self._streams = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -29,7 +29,7 @@ class Files:
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(self._bytes.toByteArray(stream)).decode()
+            return bytes(self._streams.toByteArray(stream)).decode()
         finally:
             stream.close()
 
@@ -42,17 +42,14 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        try:
-            self.move(draft, path)
-        except FileExistsError:
-            self.remove(draft)
-            raise
+        self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
+        """Rename, but never onto something that exists."""
         self._system.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)
 
     def remove(self, path: str) -> None:
-        """For drafts and scratch folders that the calling run has made itself."""
+        """Only for a scratch folder that the caller has made itself."""
         self._system.delete(self._path(path), True)

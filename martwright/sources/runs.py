@@ -3,33 +3,33 @@
 Plain Parquet has no transactions. A run therefore writes only new folders, and publishes them by
 creating the next manifest. Nothing is overwritten or deleted, so a failed run does no harm::
 
-    <table>/<write>/[month=2024-11/]part-*.parquet    written once, never changed
-    _versions/0000000007.json                         the folders of each table, and the run's report
-    _runs/<run>/0000000006-<step>.json                how far a named run has come
+    <table>/<write>/[part=2024-11/]*.parquet    written once, never changed
+    _versions/0000000007.json                   the folders of each table, and the run's report
+    _runs/<run>/0000000006-<step>.json          how far a named run has come
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import logging
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, replace
 from hashlib import sha256
 from typing import Any, NamedTuple, Self
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.functions.dates import month_label_or_unknown
 from martwright.model import Table
 from martwright.operators.ids import with_new_ids
 from martwright.sources.scratch import Scratch, new_folder, write_parquet
-from martwright.sources.tables import ANY_MONTH, Layout, Tables, month_of
+from martwright.sources.tables import ANY_MONTH, Layout, Report, Tables
 
 log = logging.getLogger(__name__)
 
-Report = dict[str, Any]
-
+_PART = "part"
 _ASIDE = "aside"
 _PUBLISH_STEP = "publish"
 
@@ -39,10 +39,10 @@ class ConcurrentRunError(RuntimeError):
 
 
 class Aside(NamedTuple):
-    """The rows of a write that go to another table instead, such as a quarantine."""
+    """The rows of a write that are appended to another table instead, such as a quarantine."""
 
     table: Table
-    condition: str
+    condition: Column
 
 
 class Run(Tables):
@@ -56,6 +56,7 @@ class Run(Tables):
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None):
         super().__init__(spark, root or new_folder(spark, "output"))
         self.name = name
+        self.run_id = int.from_bytes(sha256((name or uuid4().hex).encode()).digest()[:8]) >> 1
         self.scratch = Scratch(spark)
         self.published: Tables | None = self._earlier_outcome() if name else None
 
@@ -65,6 +66,10 @@ class Run(Tables):
     def __exit__(self, *_: object) -> None:
         self.scratch.discard()
 
+    @property
+    def next_version(self) -> int:
+        return self.version + 1
+
     def create(self, *tables: Table) -> None:
         """Drop the tables if they exist and create them empty."""
         self._layouts.update({table.name: Layout(last_id=0) for table in tables})
@@ -75,27 +80,18 @@ class Run(Tables):
     def take(self, source: Tables, *tables: Table) -> None:
         """Make the tables what they are in ``source``, without copying their files."""
         for table in tables:
-            layout = source._layout(table)
+            layout = source.layout(table)
             folders = {
                 month: [source._resolved(folder).removeprefix(f"{self.root}/") for folder in paths]
                 for month, paths in layout.folders.items()
             }
-            self._layouts[table.name] = replace(layout, folders=folders, last_write=None)
+            self._layouts[table.name] = dataclasses.replace(layout, folders=folders)
 
     def adopt(self, source: Tables, *tables: Table) -> None:
         """Start the tables that this folder does not have yet from those in ``source``."""
         self.take(source, *(table for table in tables if table not in self))
 
-    def last_id(self, table: Table) -> int:
-        last_id = super().last_id(table)
-        self._layouts[table.name] = replace(self._layout(table), last_id=last_id)
-        return last_id
-
-    def new_path(self, label: str) -> str:
-        """A place in the output folder for something other than a table. Name it in the report."""
-        return f"{self.root}/{label}/{uuid4().hex}"
-
-    def append(self, table: Table, rows: DataFrame, aside: Aside | None = None, **metrics: str) -> Report:
+    def append(self, table: Table, rows: DataFrame, aside: Aside | None = None, **metrics: Column) -> Report:
         """Add rows to a table. Those with a null id get one that the table has never used.
 
         Returns the number of ``rows`` added and ``set_aside``, with any other aggregates asked for.
@@ -108,24 +104,20 @@ class Run(Tables):
         rows: DataFrame,
         aside: Aside | None = None,
         months: Collection[str] | None = None,
-        **metrics: str,
+        **metrics: Column,
     ) -> Report:
         """Like :meth:`append`, but in place of what the table holds, or of what it holds for ``months``."""
         self.create_missing(table)
         if months and not self.is_by_month(table):
             raise ValueError(f"{table.name} is not laid out by month")
         last_id = self.last_id(table) if table.id else 0
-        schema = ", ".join(f"{column} {column_type}" for column, column_type in rows.dtypes)
-        folder = f"{table.name}/{uuid4().hex}"
-        written, measured = self._write(table, rows, folder, last_id, aside, metrics)
+        written, measured = self._write(table, rows, last_id, aside, metrics)
 
+        schema = ", ".join(f"{column} {column_type}" for column, column_type in rows.dtypes)
         if aside:
             self.create_missing(aside.table)
-            moved = self._moved(written.pop(_ASIDE, None), aside.table)
-            self._record(aside.table, moved, None if months is None else (), schema=schema)
-        greatest_id = measured.pop("greatest_id", None)
-        last_id = last_id if greatest_id is None else max(last_id, greatest_id)
-        self._record(table, written, months, schema=schema, last_id=last_id, last_write=folder)
+            self._record(aside.table, self._moved(written.pop(_ASIDE, None), aside.table), (), schema=schema)
+        self._record(table, written, months, schema=schema, last_id=measured.pop("last_id", None))
         return measured
 
     def step(self, name: str, work: Callable[[], Report]) -> Report:
@@ -134,6 +126,7 @@ class Run(Tables):
             return work()
         path = f"{self._steps_folder()}/{self.version:010d}-{name}.json"
         if self._files.exists(path):
+            log.info("'%s' has already done its step '%s'", self.name, name)
             saved = json.loads(self._files.read_text(path))
             self._layouts = {table: Layout(**layout) for table, layout in saved["tables"].items()}
             return saved["report"]
@@ -146,35 +139,35 @@ class Run(Tables):
         # The step's file tells a restart which version can be this run's.
         self.step(_PUBLISH_STEP, dict)
         try:
-            self._files.create_text(self._manifest_path(self.version + 1), self._manifest(report or {}))
+            self._files.create_text(self._manifest_path(self.next_version), self._manifest(report or {}))
         except FileExistsError as error:
             raise ConcurrentRunError(f"{self.root} has changed since version {self.version}") from error
-        self.published = Tables(self.spark, self.root, self.version + 1)
+        self.published = Tables(self.spark, self.root, self.next_version)
         self.published._scans = self._scans
-        log.info("published version %d of %s: %s", self.published.version, self.root, self.published.report)
+        log.info("published version %d of %s: %s", self.next_version, self.root, self.published.report)
         return self.published
 
     def _write(
-        self, table: Table, rows: DataFrame, folder: str, last_id: int, aside: Aside | None, metrics: Mapping[str, str]
+        self, table: Table, rows: DataFrame, last_id: int, aside: Aside | None, metrics: Mapping[str, Column]
     ) -> tuple[dict[str, str], Report]:
         """Write ``rows`` in one pass, and return the folder of each month (or of the rows aside) and the metrics."""
-        is_aside = f"({aside.condition})" if aside else "false"
-        metrics = {"rows": f"count_if(NOT {is_aside})", "set_aside": f"count_if({is_aside})", **metrics}
-        split_by = "month" if table.dated_by else "part" if aside else None
-        if split_by:
-            month = month_of(table) if table.dated_by else f"'{ANY_MONTH}'"
-            rows = rows.selectExpr("*", f"IF({is_aside}, '{_ASIDE}', {month}) AS {split_by}")
+        part = month_label_or_unknown(table.dated_by) if table.dated_by else F.lit(ANY_MONTH)
+        rows = rows.withColumn(_PART, F.when(aside.condition, _ASIDE).otherwise(part) if aside else part)
         if table.dated_by:
             # Rebalancing gives files of even size; it splits a large month rather than handing it to one task.
-            rows = rows.hint("rebalance", split_by)
+            rows = rows.hint("rebalance", _PART)
+        is_aside = F.col(_PART) == _ASIDE if aside else F.lit(False)
+        metrics = {"rows": F.count_if(~is_aside), "set_aside": F.count_if(is_aside), **metrics}
         if table.id:
-            rows = with_new_ids(rows, table.id, last_id, wanted=f"{table.id} IS NULL AND NOT {is_aside}")
-            metrics["greatest_id"] = f"max({table.id})"
-        measured = write_parquet(rows, self._resolved(folder), metrics, split_by)
-        if not split_by:
+            rows = with_new_ids(rows, table.id, last_id, wanted=F.isnull(table.id) & ~is_aside)
+            metrics["last_id"] = F.greatest(F.max(table.id), F.lit(last_id))
+        folder = f"{table.name}/{uuid4().hex}"
+        if not (table.dated_by or aside):
+            measured = write_parquet(rows.drop(_PART), self._resolved(folder), metrics)
             return ({ANY_MONTH: folder} if measured["rows"] else {}), measured
-        parts = (name for name in self._files.names_in(self._resolved(folder)) if name.startswith(f"{split_by}="))
-        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in parts}, measured
+        measured = write_parquet(rows, self._resolved(folder), metrics, split_by=_PART)
+        parts = (name for name in self._files.names_in(self._resolved(folder)) if name.startswith(f"{_PART}="))
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in parts}, measured
 
     def _moved(self, folder: str | None, table: Table) -> dict[str, str]:
         if folder is None:
@@ -184,25 +177,26 @@ class Run(Tables):
         return {ANY_MONTH: target}
 
     def _record(self, table: Table, written: Mapping[str, str], replaced: Collection[str] | None, **details: Any) -> None:
-        layout = self._layout(table)
+        layout = self.layout(table)
         folders = {} if replaced is None else {m: paths for m, paths in layout.folders.items() if m not in replaced}
         for month, folder in written.items():
             folders[month] = [*folders.get(month, ()), folder]
-        self._layouts[table.name] = replace(layout, folders=folders, **details)
+        self._layouts[table.name] = dataclasses.replace(layout, folders=folders, **details)
 
     def _manifest(self, report: Report) -> str:
-        tables = {name: asdict(layout) for name, layout in self._layouts.items()}
-        return json.dumps({"run": self.name, "report": report, "tables": tables}, default=str, indent=1)
+        tables = {name: dataclasses.asdict(layout) for name, layout in self._layouts.items()}
+        manifest = {"run_id": self.run_id, "run_name": self.name, "report": report, "tables": tables}
+        return json.dumps(manifest, default=str, indent=1)
 
     def _steps_folder(self) -> str:
-        return f"{self.root}/_runs/{sha256(self.name.encode()).hexdigest()}"
+        return f"{self.root}/_runs/{self.run_id}"
 
     def _earlier_outcome(self) -> Tables | None:
         for step_file in self._files.names_in(self._steps_folder()):
             started_from, _, step = step_file.partition("-")
-            if step == f"{_PUBLISH_STEP}.json" and started_from.isdigit() and int(started_from) < self.version:
+            if step == f"{_PUBLISH_STEP}.json" and int(started_from) < self.version:
                 outcome = Tables(self.spark, self.root, int(started_from) + 1)
-                if outcome.published_by == self.name:
-                    log.info("'%s' is already published as version %d of %s", self.name, outcome.version, self.root)
+                if outcome.run_id == self.run_id:
+                    log.warning("'%s' is already published as version %d of %s", self.name, outcome.version, self.root)
                     return outcome
         return None

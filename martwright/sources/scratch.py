@@ -11,9 +11,8 @@ from collections.abc import Mapping
 from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from martwright.functions.expressions import named
 from martwright.sources.files import Files
 
 
@@ -22,7 +21,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
         shared = context.getCheckpointDir()
@@ -30,7 +29,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_parquet(
-    rows: DataFrame, folder: str, metrics: Mapping[str, str], split_by: str | None = None
+    rows: DataFrame, folder: str, metrics: Mapping[str, Column], split_by: str | None = None
 ) -> dict[str, Any]:
     """Write a new folder and return the aggregates ``metrics``, taken in the same pass.
 
@@ -38,7 +37,7 @@ def write_parquet(
     """
     observation = Observation()
     if metrics:
-        rows = rows.observe(observation, *named(**metrics))
+        rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     rows.write.parquet(folder, mode="errorifexists", partitionBy=split_by)
     return observation.get if metrics else {}
 
@@ -67,7 +66,8 @@ class Scratch:
         """Compute ``rows`` once, for several readers."""
         return self.keep_and_measure(rows)[0]
 
-    def keep_and_measure(self, rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    def keep_and_measure(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`keep`, and take aggregates over all the rows on the way."""
         folder = f"{self._folder}/{uuid4().hex}"
         measured = write_parquet(rows, folder, metrics)
         return self._spark.read.schema(rows.schema).parquet(folder), measured

@@ -9,17 +9,19 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.functions.dates import UNKNOWN_MONTH, month_label_or_unknown
-from martwright.functions.expressions import literal, one_of, struct
-from martwright.model import COLUMN_TYPES, Table
+from martwright.functions.dates import month_label_or_unknown
+from martwright.model import Table
 from martwright.sources.files import Files
 
+Report = dict[str, Any]
+
 # Stands in for the month of a folder that holds rows of any month.
 ANY_MONTH = "all"
 
@@ -31,26 +33,17 @@ class Layout:
     :param folders: by month, the Parquet folders; those inside the output folder are relative to it.
     :param schema: the columns as written, for tables that declare none.
     :param last_id: the greatest id ever used, if known.
-    :param last_write: the start of the paths that the latest write added.
     """
 
     folders: dict[str, list[str]] = field(default_factory=dict)
     schema: str = ""
     last_id: int | None = None
-    last_write: str | None = None
-
-
-def month_of(table: Table) -> str:
-    """The month folder that a row of ``table`` belongs in."""
-    if COLUMN_TYPES[table.dated_by] == "date":
-        return month_label_or_unknown(table.dated_by)
-    return f"coalesce({table.dated_by}, '{UNKNOWN_MONTH}')"
 
 
 def literal_rows(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A handful of values, such as a run's counts, as a DataFrame that needs no Python worker."""
-    records = ", ".join(struct(*map(literal, row)) for row in rows)
-    frame = spark.sql(f"SELECT inline(CAST(array({records}) AS array<struct<{schema}>>))")
+    records = [F.struct(*map(F.lit, row)) for row in rows]
+    frame = spark.range(1, numPartitions=1).select(F.inline(F.array(*records).cast(f"array<struct<{schema}>>")))
     # The limit lets the optimizer drop the joins to an empty table.
     return frame if records else frame.limit(0)
 
@@ -58,7 +51,7 @@ def literal_rows(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> Dat
 class Tables:
     """The tables of a folder as they stood in one version: ``tables[D_CUSTOMER]`` is a DataFrame.
 
-    ``report`` holds what the run that published this version had to say.
+    ``run_id`` stands for the run that published this version, and ``report`` holds what it had to say.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
@@ -67,8 +60,8 @@ class Tables:
         self.root = self._files.qualified(root)
         self.version = self._newest_version() if version is None else version
         manifest = json.loads(self._files.read_text(self._manifest_path(self.version))) if self.version else {}
-        self.published_by: str | None = manifest.get("run")
-        self.report: dict[str, Any] = manifest.get("report", {})
+        self.run_id: int | None = manifest.get("run_id")
+        self.report: Report = manifest.get("report", {})
         self._layouts = {name: Layout(**layout) for name, layout in manifest.get("tables", {}).items()}
         self._scans: dict[tuple[str, ...], DataFrame] = {}
 
@@ -80,46 +73,40 @@ class Tables:
 
     def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
         """Read with the declared schema; given ``months``, only their folders are opened."""
-        rows = self._scan(table.schema or self._layout(table).schema, self.paths(table, months))
-        return rows if months is None or self.is_by_month(table) else rows.where(one_of(month_of(table), months))
-
-    def with_actions(self, table: Table) -> DataFrame:
-        """A merged table with an ``action`` column: what the latest merge did to each row."""
-        last_write = self._layout(table).last_write
-        paths = self.paths(table)
-        rewritten = [path for path in paths if last_write and path.startswith(self._resolved(last_write))]
-        untouched = self._scan(table.schema, [path for path in paths if path not in rewritten])
-        return self._scan(f"{table.schema}, action string", rewritten).union(untouched.selectExpr("*", "'kept'"))
+        rows = self._scan(table.schema or self.layout(table).schema, self.paths(table, months))
+        if months is None or self.is_by_month(table):
+            return rows
+        return rows.where(month_label_or_unknown(table.dated_by).isin(*months))
 
     def paths(self, table: Table, months: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of a table, for tools that read them directly."""
         return [
             self._resolved(folder)
-            for month, folders in sorted(self._layout(table).folders.items())
+            for month, folders in sorted(self.layout(table).folders.items())
             if months is None or month == ANY_MONTH or month in months
             for folder in folders
         ]
 
+    def layout(self, table: Table) -> Layout:
+        if table not in self:
+            raise LookupError(f"{self.root} has no table {table.name}")
+        return self._layouts.get(table.name) or Layout({ANY_MONTH: [self._plain_path(table)]})
+
     def is_by_month(self, table: Table) -> bool:
         """Whether each of the table's folders holds one month, so that months can be replaced singly."""
-        return table.dated_by is not None and ANY_MONTH not in self._layout(table).folders
+        return table.dated_by is not None and ANY_MONTH not in self.layout(table).folders
 
     def is_empty(self, table: Table) -> bool:
         """Whether the table is missing, or has had no row written since it was created or replaced."""
-        return table not in self or not self._layout(table).folders
+        return table not in self or not self.layout(table).folders
 
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has ever held, 0 if none."""
-        recorded = self._layout(table).last_id
-        return recorded if recorded is not None else self[table].selectExpr(f"max({table.id})").first()[0] or 0
-
-    def _layout(self, table: Table) -> Layout:
-        if table not in self:
-            raise LookupError(f"{self.root} has no table {table.name}")
-        return self._layouts.setdefault(table.name, Layout({ANY_MONTH: [self._plain_path(table)]}))
+        recorded = self.layout(table).last_id
+        return recorded if recorded is not None else self[table].agg(F.max(table.id)).first()[0] or 0
 
-    def _scan(self, schema: str, paths: list[str]) -> DataFrame:
-        """Folders never change, so each set of them is listed only once."""
+    def _scan(self, schema: str, paths: Sequence[str]) -> DataFrame:
+        """Each set of folders is listed once, so all reads of a table see the same files."""
         key = (schema, *paths)
         if key not in self._scans:
             reader = self.spark.read.schema(schema)
