@@ -102,8 +102,8 @@ def latest_month_rows(tallies: DataFrame, profiles: DataFrame, customers: DataFr
     :param profiles: per customer, the row's ``id``, ``top_product_type``, ``top_craftsman_id``,
         and how many ``times`` each order counts in sums and counts.
     """
-    newest_first = Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("month"))
-    latest = month_measures(tallies).withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+    recency = F.rank().over(Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("month")))
+    latest = month_measures(tallies.withColumn("recency", recency).where("recency = 1"))
     return _mart_rows(latest.join(profiles, "customer_id"), customers, F.col("times"), "id")
 
 

@@ -110,14 +110,14 @@ class Run(Tables):
         self.create_missing(table)
         if months and not self.is_by_month(table):
             raise ValueError(f"{table.name} is not laid out by month")
-        last_id = self.last_id(table) if table.id else 0
-        written, measured = self._write(table, rows, last_id, aside, metrics)
+        written, measured = self._write(table, rows, aside, metrics)
 
         schema = ", ".join(f"{column} {column_type}" for column, column_type in rows.dtypes)
         if aside:
             self.create_missing(aside.table)
             self._record(aside.table, self._moved(written.pop(_ASIDE, None), aside.table), (), schema=schema)
-        self._record(table, written, months, schema=schema, last_id=measured.pop("last_id", None))
+        last_id = measured.pop("last_id", self.layout(table).last_id)
+        self._record(table, written, months, schema=schema, dated_by=table.dated_by, last_id=last_id)
         return measured
 
     def step(self, name: str, work: Callable[[], Report]) -> Report:
@@ -148,7 +148,7 @@ class Run(Tables):
         return self.published
 
     def _write(
-        self, table: Table, rows: DataFrame, last_id: int, aside: Aside | None, metrics: Mapping[str, Column]
+        self, table: Table, rows: DataFrame, aside: Aside | None, metrics: Mapping[str, Column]
     ) -> tuple[dict[str, str], Report]:
         """Write ``rows`` in one pass, and return the folder of each month (or of the rows aside) and the metrics."""
         part = month_label_or_unknown(table.dated_by) if table.dated_by else F.lit(ANY_MONTH)
@@ -159,6 +159,7 @@ class Run(Tables):
         is_aside = F.col(_PART) == _ASIDE if aside else F.lit(False)
         metrics = {"rows": F.count_if(~is_aside), "set_aside": F.count_if(is_aside), **metrics}
         if table.id:
+            last_id = self.last_id(table)
             rows = with_new_ids(rows, table.id, last_id, wanted=F.isnull(table.id) & ~is_aside)
             metrics["last_id"] = F.greatest(F.max(table.id), F.lit(last_id))
         folder = f"{table.name}/{uuid4().hex}"

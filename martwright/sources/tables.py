@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -32,11 +32,13 @@ class Layout:
 
     :param folders: by month, the Parquet folders; those inside the output folder are relative to it.
     :param schema: the columns as written, for tables that declare none.
+    :param dated_by: the column whose month decided the folders.
     :param last_id: the greatest id ever used, if known.
     """
 
     folders: dict[str, list[str]] = field(default_factory=dict)
     schema: str = ""
+    dated_by: str | None = None
     last_id: int | None = None
 
 
@@ -68,6 +70,10 @@ class Tables:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._layouts or self._files.exists(self._plain_path(table))
 
+    def __iter__(self) -> Iterator[Table]:
+        """The tables that the manifest lists, to be read with the columns that they were written with."""
+        return (Table(name, dated_by=layout.dated_by) for name, layout in self._layouts.items())
+
     def __getitem__(self, table: Table) -> DataFrame:
         return self.read(table)
 
