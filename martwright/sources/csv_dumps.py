@@ -43,6 +43,8 @@ def read_dump(spark: SparkSession, dump_dir: str, table: Table) -> DataFrame:
         enforceSchema=False,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=MALFORMED_RECORD,
+        # Left at its default, the character U+0000, this would drop that character from quoted text.
+        charToEscapeQuoteEscaping='"',
         # Spark reads empty fields, and any text equal to this, as null. With its default, "" would be null too.
         nullValue=uuid4().hex,
     )

@@ -41,3 +41,13 @@ def assert_unique(result: DataFrame, column: str) -> None:
     values = [row[0] for row in result.select(column).collect()]
     assert None not in values
     assert len(set(values)) == len(values)
+
+
+def edit_distance(a: str, b: str) -> int:
+    above = list(range(len(b) + 1))
+    for i, letter in enumerate(a, 1):
+        line = [i]
+        for j, other in enumerate(b):
+            line.append(min(above[j] + (letter != other), above[j + 1] + 1, line[j] + 1))
+        above = line
+    return above[-1]
