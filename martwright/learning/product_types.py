@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +19,9 @@ from martwright.sources.tables import Tables
 
 PREDICTED_TYPES = Table("predicted_product_types")
 
+# Together these bound the model at 16 MB. A type too rare to be among its classes would hardly ever be the best guess.
 WORD_BUCKETS = 2**13
+MAX_TYPES = 2**8
 
 
 def product_type_imputation(
@@ -40,15 +42,17 @@ def product_type_imputation(
 
 def train(typed_products: DataFrame) -> PipelineModel | None:
     """A model for :func:`with_predicted_type`, or None if there is nothing to learn from."""
-    if typed_products.isEmpty():
+    commonest = typed_products.groupBy("product_type").count().orderBy(F.desc("count"), "product_type")
+    types = [found.product_type for found in commonest.take(MAX_TYPES)]
+    if not types:
         return None
-    types = StringIndexer(inputCol="product_type", outputCol="label").fit(typed_products)
+    labeller = StringIndexerModel.from_labels(types, "product_type", "label", handleInvalid="skip")
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
         NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
     ]
-    return Pipeline(stages=stages).fit(types.transform(_with_words(typed_products)))
+    return Pipeline(stages=stages).fit(labeller.transform(_with_words(typed_products)))
 
 
 def with_predicted_type(products: DataFrame, model: PipelineModel | None) -> DataFrame:

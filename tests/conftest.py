@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "3",
+        # Shuffle sizes are reported as for thousands of partitions, and copies take as much room as other rows.
+        "spark.shuffle.minNumPartitionsToHighlyCompress": "16",
+        "spark.shuffle.compress": "false",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # No result may depend on the time zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
