@@ -92,7 +92,7 @@ def order_status_transitions(spark: SparkSession, input_dir: str, warehouse_dir:
 
 
 def source_warehouse_reconciliation(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Count per month the delivered orders that the warehouse has in the same state, in another state, or not at all."""
+    """Count per month the delivered orders that the warehouse has in the same state, in another, or not at all."""
     inputs, warehouse = _both(spark, input_dir, warehouse_dir)
     linked = link_to_lowest_id(conformed_rows(inputs), warehouse, "left")
     delivered = linked.select(*F_ORDER.values, "product_price", F.lit(False).alias("is_stored"))

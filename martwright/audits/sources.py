@@ -43,7 +43,8 @@ def source_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
 def _null_profile(rows: DataFrame, table: Table) -> DataFrame:
     def findings(column: str) -> Column:
         blanks = F.count_if(is_blank(column)) if table.columns[column] == "string" else F.lit(0)
-        return F.struct(F.lit(column), F.count("*"), F.count_if(F.isnull(column)), blanks, F.lit(column in table.mandatory))
+        nulls = F.count_if(F.isnull(column))
+        return F.struct(F.lit(column), F.count("*"), nulls, blanks, F.lit(column in table.mandatory))
 
     fields = "column_name string, row_count bigint, null_count bigint, blank_count bigint, mandatory boolean"
     per_column = F.array(*(findings(column).cast(f"struct<{fields}>") for column in table.columns))
@@ -63,8 +64,10 @@ def _join_outcome(inputs: Tables, source: Source, link: Link) -> DataFrame:
         "multi_match_rows": matches > 1,
         "joined_rows": matches,
     }
-    counts = (F.zeroifnull(F.sum(F.col("orders") * weight.cast("bigint"))).alias(name) for name, weight in weights.items())
-    return orders.join(listings, list(link.on), "left").agg(F.lit(link.lookup.name).alias("lookup_table"), *counts)
+    return orders.join(listings, list(link.on), "left").agg(
+        F.lit(link.lookup.name).alias("lookup_table"),
+        *(F.zeroifnull(F.sum(F.col("orders") * weight.cast("bigint"))).alias(name) for name, weight in weights.items()),
+    )
 
 
 def _with_copies(inputs: Tables, source: Source) -> DataFrame:
@@ -72,5 +75,6 @@ def _with_copies(inputs: Tables, source: Source) -> DataFrame:
     rows = inputs[source.orders].withColumn("copies", F.lit(1).cast("bigint"))
     for link in source.links:
         listed = inputs[link.lookup].groupBy(*link.lookup.columns).count()
-        rows = lookup(rows, listed, link.on, "inner").withColumn("copies", F.col("copies") * F.col("count")).drop("count")
+        joined = lookup(rows, listed, link.on, "inner")
+        rows = joined.withColumn("copies", F.col("copies") * F.col("count")).drop("count")
     return rows

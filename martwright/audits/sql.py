@@ -5,6 +5,7 @@ from martwright.plans.conform import SOURCES
 from martwright.plans.sql import (
     CONFORMED_ROWS,
     FACT_KEY,
+    HAS_OPEN_STATUS,
     HAS_UNKNOWN_STATUS,
     MONTH,
     ROWS_BY_SOURCE,
@@ -34,7 +35,8 @@ JOIN_OUTCOMES = " UNION ALL ".join(
            count(*) FILTER (n = 0 AND NOT keyless) AS unmatched_rows, count(*) FILTER (n = 1) AS single_match_rows,
            count(*) FILTER (n > 1) AS multi_match_rows, coalesce(sum(n), 0)::BIGINT AS joined_rows
     FROM (SELECT {" OR ".join(f"{c} IS NULL" for c in link.on)} AS keyless,
-                 (SELECT count(*) FROM {link.lookup.name} l WHERE {" AND ".join(f"l.{c} = o.{c}" for c in link.on)}) AS n
+                 (SELECT count(*) FROM {link.lookup.name} l
+                  WHERE {" AND ".join(f"l.{c} = o.{c}" for c in link.on)}) AS n
           FROM {source.orders.name} o)"""
     for source in SOURCES
     for link in source.links
@@ -102,19 +104,18 @@ SELECT coalesce({MONTH}, 'unknown') AS report_period, count(*) AS delivered_rows
 FROM judged GROUP BY ALL"""
 
 _INCOMPLETE = {table: " OR ".join(f"{column} IS NULL" for column in table.key) for table in WAREHOUSE}
+_REPEATED = {table: f"count(*) OVER (PARTITION BY {', '.join(table.key)}) > 1" for table in WAREHOUSE}
 _CHECKS = (
     *((t.name, "repeated_id", f"count(*) OVER (PARTITION BY {t.id}) > 1") for t in WAREHOUSE),
     *((t.name, "null_natural_key", _INCOMPLETE[t]) for t in WAREHOUSE),
-    *(
-        (t.name, "repeated_natural_key", f"NOT ({_INCOMPLETE[t]}) AND count(*) OVER (PARTITION BY {', '.join(t.key)}) > 1")
-        for t in WAREHOUSE
-    ),
+    *((t.name, "repeated_natural_key", f"NOT ({_INCOMPLETE[t]}) AND {_REPEATED[t]}") for t in WAREHOUSE),
     *((d.name, "unused", f"{d.id} NOT IN (SELECT {d.id} FROM f_order)") for d in DIMENSIONS),
     *(("f_order", f"unknown_{d.entity}", f"{d.id} NOT IN (SELECT {d.id} FROM {d.name})") for d in DIMENSIONS),
 )
 INTEGRITY_FINDINGS = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, '{check}' AS check_name, count(*) AS row_count, count(*) FILTER (fails) AS violations
+    SELECT '{table}' AS table_name, '{check}' AS check_name, count(*) AS row_count,
+           count(*) FILTER (fails) AS violations
     FROM (SELECT {fails} AS fails FROM {table})"""
     for table, check, fails in _CHECKS
 )
@@ -127,7 +128,7 @@ ORDER_PROBLEMS = " UNION ALL ".join(
         "unknown_status": HAS_UNKNOWN_STATUS,
         "undated": "order_created_date IS NULL",
         "done_without_completion": "order_status = 'done' AND order_completion_date IS NULL",
-        "open_with_completion": "order_status IN ('created', 'in progress', 'delivery') AND order_completion_date NOTNULL",
+        "open_with_completion": f"{HAS_OPEN_STATUS} AND order_completion_date IS NOT NULL",
         "completed_before_created": "order_completion_date < order_created_date",
         "bad_price": "product_id NOT IN (SELECT product_id FROM d_product WHERE product_price > 0)",
     }.items()

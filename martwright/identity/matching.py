@@ -13,17 +13,17 @@ from martwright.sources.tables import Tables
 
 
 def new_site_overlap(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Mark each of the site's customers and craftsmen as known by ``exact`` key, known by ``email`` only, or ``new``."""
+    """Mark the site's customers and craftsmen as known by ``exact`` key, known by ``email`` only, or ``new``."""
     site, warehouse = Tables(spark, input_dir), Tables(spark, warehouse_dir or input_dir)
     customers = _recognised(site[SITE_CUSTOMERS], warehouse, D_CUSTOMER)
     return customers.unionByName(_recognised(site[SITE_ORDERS], warehouse, D_CRAFTSMAN))
 
 
 def customer_fuzzy_match(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Pair the site's customers with every stored customer of the same birthday whose name is at most two typos away."""
-    comparable = F.col("customer_birthday").alias("block"), folded("customer_name").alias("text")
-    site = Tables(spark, input_dir)[SITE_CUSTOMERS].select(*comparable, "customer_name").dropna()
-    stored = Tables(spark, warehouse_dir or input_dir)[D_CUSTOMER].select(*comparable, "customer_name", "customer_id").dropna()
+    """Pair the site's customers with all stored ones of the same birthday whose name is at most two typos away."""
+    person = F.col("customer_birthday").alias("block"), folded("customer_name").alias("text"), "customer_name"
+    site = Tables(spark, input_dir)[SITE_CUSTOMERS].select(*person).dropna()
+    stored = Tables(spark, warehouse_dir or input_dir)[D_CUSTOMER].select(*person, "customer_id").dropna()
     # Each spelling is compared once, however many rows have it.
     close = close_texts(site.select("block", "text").distinct(), stored.select("block", "text").distinct())
     return (
@@ -36,8 +36,9 @@ def customer_fuzzy_match(spark: SparkSession, input_dir: str, warehouse_dir: str
 def _recognised(delivered: DataFrame, warehouse: Tables, dimension: Table) -> DataFrame:
     name, email = dimension.key
     people = delivered.select(name, email).dropna().distinct()
-    by_key = warehouse[dimension].groupBy(name, email).agg(F.min(dimension.id).alias("id_by_key"))
-    by_email = warehouse[dimension].groupBy(folded(email).alias("mailbox")).agg(F.min(dimension.id).alias("id_by_email"))
+    stored, lowest_id = warehouse[dimension], F.min(dimension.id)
+    by_key = stored.groupBy(name, email).agg(lowest_id.alias("id_by_key"))
+    by_email = stored.groupBy(folded(email).alias("mailbox")).agg(lowest_id.alias("id_by_email"))
     with_exact = people.join(by_key, [name, email], "left").withColumn("mailbox", folded(email))
     kind = F.when(F.isnotnull("id_by_key"), "exact").when(F.isnotnull("id_by_email"), "email").otherwise("new")
     return lookup(with_exact, by_email, ["mailbox"]).select(

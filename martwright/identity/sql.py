@@ -26,11 +26,14 @@ QUALIFY row_number() OVER (same_key ORDER BY load_dttm DESC, order_id DESC) = 1"
 SITE_OVERLAP = " UNION ALL ".join(
     f"""
     SELECT '{role}' AS role, person_name, person_email,
-           CASE WHEN by_key IS NOT NULL THEN 'exact' WHEN by_email IS NOT NULL THEN 'email' ELSE 'new' END AS match_kind,
+           CASE WHEN by_key IS NOT NULL THEN 'exact' WHEN by_email IS NOT NULL THEN 'email'
+                ELSE 'new' END AS match_kind,
            coalesce(by_key, by_email) AS warehouse_id
     FROM (SELECT *,
-                 (SELECT min({role}_id) FROM d_{role} WHERE {role}_name = person_name AND {role}_email = person_email) by_key,
-                 (SELECT min({role}_id) FROM d_{role} WHERE {folded(f"{role}_email")} = {folded("person_email")}) by_email
+                 (SELECT min({role}_id) FROM d_{role}
+                  WHERE {role}_name = person_name AND {role}_email = person_email) AS by_key,
+                 (SELECT min({role}_id) FROM d_{role}
+                  WHERE {folded(f"{role}_email")} = {folded("person_email")}) AS by_email
           FROM (SELECT DISTINCT {role}_name AS person_name, {role}_email AS person_email FROM {table})
           WHERE person_name IS NOT NULL AND person_email IS NOT NULL)"""
     for role, table in {"customer": "ext_customers", "craftsman": "ext_products_orders"}.items()

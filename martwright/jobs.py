@@ -26,7 +26,13 @@ from martwright.loads.dimensions import (
 )
 from martwright.loads.facts import fact_key_lookup, fact_upsert_changed_only, merge_order_fact
 from martwright.loads.scheduled import extract_load_and_publish, sources_to_mart_run
-from martwright.loads.staging import conform_sources, ingest_site_dumps, null_gate_quarantine, null_gate_sample
+from martwright.loads.staging import (
+    conform_sources,
+    ingest_site_dumps,
+    null_gate_quarantine,
+    null_gate_sample,
+    quarantine_repairs,
+)
 from martwright.loads.warehouse import (
     new_site_onboarding,
     warehouse_first_load,
@@ -34,7 +40,7 @@ from martwright.loads.warehouse import (
     warehouse_load_all_or_nothing,
     warehouse_load_strict,
 )
-from martwright.marts.checks import late_changes_by_month, mart_constraint_check, mart_drift
+from martwright.marts.checks import late_changes_by_month, mart_constraint_check, mart_drift, verify_monthly_mart
 from martwright.marts.craftsman import craftsman_monthly_mart
 from martwright.marts.customer import mart_first_refresh, refresh_customer_mart
 from martwright.marts.export import order_star_export
@@ -59,12 +65,18 @@ from martwright.reports.sales import (
 from martwright.sources.upkeep import compact_tables, unused_folders
 from martwright.streaming.marts import stream_load_monitor, stream_monthly_mart
 from martwright.streaming.staging import stream_conform_new_site, stream_join_orders_listings, stream_null_gate
-from martwright.streaming.warehouse import stream_customer_upsert, stream_fact_upsert, stream_warehouse_load
+from martwright.streaming.warehouse import (
+    retry_held_orders,
+    stream_customer_upsert,
+    stream_fact_upsert,
+    stream_warehouse_load,
+)
 
 JOBS = (
     conform_sources,
     null_gate_sample,
     null_gate_quarantine,
+    quarantine_repairs,
     ingest_site_dumps,
     merge_craftsman_dimension,
     merge_product_dimension,
@@ -90,6 +102,7 @@ JOBS = (
     restate_months,
     mart_constraint_check,
     late_changes_by_month,
+    verify_monthly_mart,
     mart_drift,
     craftsman_monthly_mart,
     order_star_export,
@@ -98,6 +111,7 @@ JOBS = (
     stream_join_orders_listings,
     stream_customer_upsert,
     stream_fact_upsert,
+    retry_held_orders,
     stream_warehouse_load,
     stream_monthly_mart,
     stream_load_monitor,

@@ -68,8 +68,9 @@ def untried_craftsmen(orders: DataFrame, places: int, scratch: Scratch) -> DataF
     by_type = purchases.dropna().groupBy("customer_id", "chart").count()
     favourites = by_type.groupBy("customer_id").agg(most_frequent("chart", "count").alias("favourite"))
     # Someone who has tried k craftsmen finds enough new ones among the first k + places.
-    readers = tried.groupBy("customer_id").agg((F.count("*") + places).alias("depth")).join(favourites, "customer_id", "left")
-    readings = readers.withColumn("chart", F.explode(F.array_compact(F.array("favourite", F.lit(OVERALL)))))
+    depths = tried.groupBy("customer_id").agg((F.count("*") + places).alias("depth"))
+    their_charts = F.array_compact(F.array("favourite", F.lit(OVERALL)))
+    readings = depths.join(favourites, "customer_id", "left").withColumn("chart", F.explode(their_charts))
     offers = _each_rank(readings).join(charts, ["chart", "rank"])
     return offers.join(tried, ["customer_id", "craftsman_id"], "left_anti").drop("rank")
 
@@ -78,8 +79,8 @@ def _ranked(buyers: DataFrame, scratch: Scratch) -> DataFrame:
     placed = with_position(buyers, ["chart", F.desc("buyers"), "craftsman_id"], scratch)
     totals = placed.groupBy("chart").agg(F.min("position").alias("first"), F.sum("buyers").alias("all_buyers"))
     score = F.col("buyers") / F.col("all_buyers") + (F.col("chart") != OVERALL).cast("int")
-    rank = F.col("position") - F.col("first")
-    return lookup(placed, totals, ["chart"], "inner").select("chart", rank.alias("rank"), "craftsman_id", score.alias("score"))
+    rank = (F.col("position") - F.col("first")).alias("rank")
+    return lookup(placed, totals, ["chart"], "inner").select("chart", rank, "craftsman_id", score.alias("score"))
 
 
 def _each_rank(readings: DataFrame, stretch: int = 10_000) -> DataFrame:

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +52,13 @@ def repeat_purchase_propensity(
             examples = customers.where(in_trial).select(
                 array_to_vector("trial_standing").alias("features"), F.col("came_back").cast("double").alias("label")
             )
-            trained = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+            # With so few features, reweighted least squares needs a tenth of the passes of a gradient method.
+            trained = GeneralizedLinearRegression(family="binomial", regParam=5e-3, tol=1e-4).fit(examples)
             report["model"] = save_model(run, "repeat_purchase_model", trained)
             # The saved model lacks the training summary, which could not be sent to the executors.
-            model = LogisticRegressionModel.load(report["model"])
+            model = GeneralizedLinearRegressionModel.load(report["model"])
             scored = model.transform(customers.withColumn("features", array_to_vector("standing")))
-            propensity = vector_to_array("probability")[1]
+            propensity = F.col("prediction")
         else:
             # With one outcome or none to learn from, Laplace's rule of succession is all that can be said.
             scored, propensity = customers, F.lit((report["returning_examples"] + 1) / (report["examples"] + 2))

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_label_or_unknown
 from martwright.functions.nulls import all_present
+from martwright.functions.orders import order_months
 from martwright.model import DIMENSION_IDS, DIMENSIONS, F_ORDER, WAREHOUSE, Table
 from martwright.operators.merge import Rule, if_different, merge, upsert
 from martwright.plans.conform import conformed_rows, delivered_rows
@@ -64,7 +64,8 @@ def fact_upsert_changed_only(
     inputs = Tables(spark, input_dir)
     with Run(spark, output_dir) as run:
         run.adopt(inputs, *WAREHOUSE)
-        run.publish(upsert_furthest_states(run, link_to_lowest_id(delivered_rows(inputs), run), load_time, if_different))
+        linked = link_to_lowest_id(delivered_rows(inputs), run)
+        run.publish(upsert_furthest_states(run, linked, load_time, if_different))
     return facts_with_actions(run.published).where(F.col("action").isin("inserted", "updated")).drop(F_ORDER.id)
 
 
@@ -90,11 +91,6 @@ def upsert_facts(run: Run, winners: DataFrame, months: Collection[str], load_tim
     return write_changes(run, F_ORDER, upserted, months=rewritten)
 
 
-def order_months() -> Column:
-    """Aggregate: the month folders that orders belong in. The calendar bounds their number."""
-    return F.collect_set(month_label_or_unknown("order_created_date"))
-
-
 def facts_with_actions(warehouse: Tables) -> DataFrame:
     """All facts, with what the latest load did to each and the id that it had before."""
     stored_id = id_before_run(F_ORDER).alias("stored_order_id")

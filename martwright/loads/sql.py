@@ -8,6 +8,7 @@ from martwright.plans.sql import (
     CONFORMED_SITE_ROWS,
     FACT_KEY,
     FURTHEST_FIRST,
+    IS_COMPLETE,
     linked,
     quarantined,
 )
@@ -71,7 +72,8 @@ def _merged_alone(dimension: Table) -> str:
 
 
 _LOWEST_IDS = ", ".join(
-    f"lowest_{d.name} AS (SELECT {', '.join(d.key)}, min({d.id}) AS {d.id} FROM {d.name} GROUP BY ALL)" for d in DIMENSIONS
+    f"lowest_{d.name} AS (SELECT {', '.join(d.key)}, min({d.id}) AS {d.id} FROM {d.name} GROUP BY ALL)"
+    for d in DIMENSIONS
 )
 _DESCRIBED_FACTS = f"""
 {_ORDER_VALUES}, f.load_dttm, {_DIMENSION_VALUES}
@@ -81,6 +83,17 @@ LEFT JOIN new_d_customer USING (customer_id)"""
 STAGED_ROWS = CONFORMED_ROWS
 QUARANTINED_ROWS = quarantined(CONFORMED_ROWS)
 
+_FROM_THE_WAREHOUSE = ", ".join(
+    f"""
+    coalesce(q.{column}, (SELECT if(count(DISTINCT {column}) = 1, max({column}), NULL) FROM {d.name} s
+                          WHERE {" AND ".join(f"s.{c} = q.{c}" for c in d.key)})) AS {column}"""
+    for d in DIMENSIONS
+    for column in d.overwritten
+)
+REPAIRED_ROWS = f"""
+SELECT * RENAME (missing_columns AS repaired_columns)
+FROM (SELECT * REPLACE ({_FROM_THE_WAREHOUSE}) FROM ({QUARANTINED_ROWS}) q) WHERE {IS_COMPLETE}"""
+
 MERGED_CRAFTSMEN = _merged_alone(D_CRAFTSMAN)
 MERGED_PRODUCTS = _merged_alone(D_PRODUCT)
 MERGED_CUSTOMERS = _merged_alone(D_CUSTOMER)

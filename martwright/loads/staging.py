@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.model import QUARANTINE, SITE_CUSTOMERS, SITE_ORDERS, STAGED_ORDERS, Table
-from martwright.plans.conform import NEW_SITE, conformed_rows, delivered_rows, fails_gate, with_missing_columns
+from martwright.model import CONFORMED, DIMENSIONS, QUARANTINE, SITE_CUSTOMERS, SITE_ORDERS, STAGED_ORDERS, Table
+from martwright.operators.joins import lookup
+from martwright.plans.conform import (
+    NEW_SITE,
+    conformed_rows,
+    delivered_rows,
+    failing_rows,
+    fails_gate,
+    with_missing_columns,
+)
 from martwright.session import concurrently
 from martwright.sources.csv_dumps import MALFORMED_RECORD, read_dump
 from martwright.sources.runs import Aside, Run
@@ -30,12 +38,28 @@ def null_gate_quarantine(spark: SparkSession, input_dir: str, output_dir: str |
         return run.publish(stage_through_gate(run, conformed_rows(Tables(spark, input_dir))))[QUARANTINE]
 
 
+def quarantine_repairs(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Propose complete versions of the rows that fail the null gate only for an address, birthday or product type.
+
+    A missing value is taken from the warehouse if its rows with that natural key agree on one.
+    """
+    warehouse = Tables(spark, warehouse_dir or input_dir)
+    rows = failing_rows(conformed_rows(Tables(spark, input_dir)))
+    for dimension in DIMENSIONS:
+        agreed = (F.when(F.min(c) == F.max(c), F.min(c)).alias(f"stored_{c}") for c in dimension.overwritten)
+        known = warehouse[dimension].groupBy(*dimension.key).agg(*agreed)
+        filled = {column: F.coalesce(column, f"stored_{column}") for column in dimension.overwritten}
+        rows = lookup(rows, known, dimension.key).withColumns(filled)
+    return rows.where(~fails_gate()).select(*CONFORMED, F.col("missing_columns").alias("repaired_columns"))
+
+
 def ingest_site_dumps(spark: SparkSession, dump_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the new site's orders from its two CSV dumps. Records that do not fit the schema go to the rejects."""
     with Run(spark, output_dir) as run:
 
         def parse(table: Table) -> Report:
-            return run.replace(table, read_dump(spark, dump_dir, table), Aside(table.rejects, F.isnotnull(MALFORMED_RECORD)))
+            malformed = Aside(table.rejects, F.isnotnull(MALFORMED_RECORD))
+            return run.replace(table, read_dump(spark, dump_dir, table), malformed)
 
         parsed = concurrently(spark, parse, (SITE_ORDERS, SITE_CUSTOMERS))
         return run.publish(parsed | stage(run, conformed_rows(run, [NEW_SITE])))[STAGED_ORDERS]

@@ -1,4 +1,5 @@
 """Jobs that build and refresh marts from the warehouse.
 
-Each reads one version of the warehouse in ``warehouse_dir`` and publishes to ``output_dir``, which may be the same folder.
+Each reads one version of the warehouse in ``warehouse_dir`` and publishes to ``output_dir``,
+which may be the same folder.
 """

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import midnight, month_label
 from martwright.functions.money import total
-from martwright.marts.monthly import mart_orders, rows_of_orders
+from martwright.functions.text import listing
+from martwright.marts.monthly import rows_of_orders
 from martwright.marts.writing import foreign_keys, without_id
 from martwright.model import CUSTOMER_MART, D_CUSTOMER, MONTHLY_MART, WAREHOUSE
 from martwright.operators.constraints import violations
-from martwright.plans.measures import month_tallies, monthly_rows, order_counts
+from martwright.plans.measures import mart_orders, month_tallies, monthly_rows, order_counts
 from martwright.plans.star import changed_since, load_time_of, star
 from martwright.schedule import LAST_MART_REFRESH
 from martwright.sources.changes import with_actions
@@ -29,7 +30,7 @@ _COMPARED = ("customer_money", "count_order", "top_product_type", "top_craftsman
 def mart_constraint_check(spark: SparkSession, warehouse_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a trial monthly mart, and list each value for which a row is refused as ``null`` or ``overflow``.
 
-    The run's report says whether the remaining rows may be published.
+    The run's report says whether the mart may be published, with or without those rows.
     """
     warehouse = Tables(spark, warehouse_dir)
     with Run(spark, output_dir) as run:
@@ -37,7 +38,12 @@ def mart_constraint_check(spark: SparkSession, warehouse_dir: str, output_dir: s
         rows = without_id(rows_of_orders(mart_orders(warehouse), warehouse))
         counts = run.replace(TRIAL_MART, rows, Aside(TRIAL_MART.rejects, F.isnotnull("problems")))
         broken = violations(run[TRIAL_MART], TRIAL_MART, foreign_keys(warehouse))
-        run.publish(counts | {"broken_constraints": broken, "may_be_published": not broken})
+        verdict = {
+            "broken_constraints": broken,
+            "may_be_published_whole": not broken and not counts["set_aside"],
+            "may_be_published_without_refused_rows": not broken,
+        }
+        run.publish(counts | verdict)
     found = run.published[TRIAL_MART.rejects].withColumn("found", F.explode(F.split("problems", ",")))
     return found.select(
         *TRIAL_MART.key,
@@ -63,15 +69,35 @@ def late_changes_by_month(spark: SparkSession, warehouse_dir: str, since: date =
     return months.where("touched_orders > 0")
 
 
+def verify_monthly_mart(spark: SparkSession, warehouse_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """List the rows of the stored monthly mart that are ``missing``, ``surplus`` or ``stale`` against a rebuild.
+
+    Refreshes go by load times, which do not show deleted rows, repairs, or a load at the logged date's very midnight.
+    """
+    warehouse, key = Tables(spark, warehouse_dir), list(MONTHLY_MART.key)
+    compared = [column for column in MONTHLY_MART.values if column not in key]
+    mart = Tables(spark, mart_dir or warehouse_dir)[MONTHLY_MART].select(*key, F.struct(compared).alias("stored"))
+    valid = rows_of_orders(mart_orders(warehouse), warehouse).where(F.isnull("problems"))
+    pairs = mart.join(valid.select(*key, F.struct(compared).alias("rebuilt")), key, "full")
+
+    stored, rebuilt = F.col("stored"), F.col("rebuilt")
+    problem = F.when(stored.isNull(), "missing").when(rebuilt.isNull(), "surplus").otherwise("stale")
+    differing = listing({column: ~stored[column].eqNullSafe(rebuilt[column]) for column in compared})
+    return pairs.where(~stored.eqNullSafe(rebuilt)).select(
+        *key, problem.alias("problem"), F.when(problem == "stale", differing).alias("stale_columns")
+    )
+
+
 def mart_drift(spark: SparkSession, warehouse_dir: str, mart_dir: str | None = None) -> DataFrame:
     """List the customers whose row in the legacy mart departs from the true figures of its month."""
     warehouse, key = Tables(spark, warehouse_dir), list(MONTHLY_MART.key)
     legacy = with_actions(Tables(spark, mart_dir or warehouse_dir), CUSTOMER_MART)
     orders = mart_orders(warehouse)
     tallies = month_tallies(orders).withColumn("report_period", month_label("month")).join(legacy.select(key), key)
-    true = monthly_rows(tallies, order_counts(orders, "craftsman_id"), warehouse[D_CUSTOMER]).where(F.isnull("problems"))
+    rebuilt = monthly_rows(tallies, order_counts(orders, "craftsman_id"), warehouse[D_CUSTOMER])
 
     figures = F.struct(*_COMPARED)
-    pairs = legacy.select(*key, "action", figures.alias("mart")).join(true.select(*key, figures.alias("true")), key)
+    true_figures = rebuilt.where(F.isnull("problems")).select(*key, figures.alias("true"))
+    pairs = legacy.select(*key, "action", figures.alias("mart")).join(true_figures, key)
     side_by_side = (F.col(side)[column].alias(f"{side}_{column}") for column in _COMPARED for side in ("mart", "true"))
     return pairs.where(F.col("mart") != F.col("true")).select(*key, "action", *side_by_side)

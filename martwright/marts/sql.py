@@ -47,7 +47,8 @@ log(number, run_time, watermark, logged_date, greatest_date) AS (
     FROM log JOIN seen s ON s.number = log.number + 1)
 SELECT l.run_time::DATE AS run_date, l.watermark, count(order_id) AS delta_rows,
        count(DISTINCT customer_id) AS delta_customers,
-       count(*) FILTER (changed_at > earlier.watermark AND changed_at <= earlier.run_time) AS repeated_rows, l.logged_date
+       count(*) FILTER (changed_at > earlier.watermark AND changed_at <= earlier.run_time) AS repeated_rows,
+       l.logged_date
 FROM log l JOIN log earlier ON earlier.number = l.number - 1
 LEFT JOIN star ON changed_at > l.watermark AND changed_at <= l.run_time
 GROUP BY ALL"""
@@ -59,7 +60,8 @@ SELECT customer_id, report_period, found[1] AS column_name, found[2] AS problem
         ('customer_birthday', 'null', customer_birthday IS NULL), ('customer_email', 'null', customer_email IS NULL),
         ('customer_money', 'null', customer_money IS NULL), ('platform_money', 'null', platform_money IS NULL),
         ('avg_price_order', 'null', avg_price_order IS NULL), ('top_product_type', 'null', top_product_type IS NULL),
-        ('report_period', 'null', report_period IS NULL), ('customer_money', 'overflow', abs(customer_money) >= {10**13}),
+        ('report_period', 'null', report_period IS NULL),
+        ('customer_money', 'overflow', abs(customer_money) >= {10**13}),
         ('avg_price_order', 'overflow', abs(avg_price_order) >= {10**8})]) AS found
     FROM ({monthly_rows(STAR)}))
 WHERE found[3]"""
@@ -67,7 +69,8 @@ WHERE found[3]"""
 LATE_CHANGES = f"""
 SELECT report_period, count(*) AS count_order, count(*) FILTER (changed_at > since) AS touched_orders,
        count(DISTINCT customer_id) FILTER (changed_at > since) AS touched_customers,
-       count(*) FILTER (order_load_dttm > since) AS by_order, count(*) FILTER (customer_load_dttm > since) AS by_customer,
+       count(*) FILTER (order_load_dttm > since) AS by_order,
+       count(*) FILTER (customer_load_dttm > since) AS by_customer,
        count(*) FILTER (product_load_dttm > since) AS by_product,
        count(*) FILTER (craftsman_load_dttm > since) AS by_craftsman,
        {total("CASE WHEN changed_at > since THEN product_price END")} AS touched_money

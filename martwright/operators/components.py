@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         order = F.xxhash64("neighbour", F.lit(len(passes))) if passes else F.col("neighbour")
         passes.append(_leaders(edges, order))
         for end in edges.columns:
-            edges = lookup(edges, passes[-1].toDF(end, "leader"), [end], "inner").drop(end).withColumnRenamed("leader", end)
+            with_leader = lookup(edges, passes[-1].toDF(end, "leader"), [end], "inner")
+            edges = with_leader.drop(end).withColumnRenamed("leader", end)
 
     labels = passes.pop()
     for leaders in reversed(passes):

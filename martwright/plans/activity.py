@@ -13,7 +13,7 @@ from martwright.sources.tables import Tables
 
 
 def buying_activity(warehouse: Tables, report_date: date) -> DataFrame:
-    """Each customer's ``recency_days``, ``count_order`` and ``customer_money`` from the orders before ``report_date``."""
+    """Each customer's ``recency_days``, ``count_order`` and ``customer_money`` from orders before ``report_date``."""
     return (
         priced_orders(warehouse, created_before=report_date)
         .groupBy("customer_id")

@@ -73,6 +73,11 @@ def fails_gate() -> Column:
     return any_missing(STAGED_ORDERS.mandatory)
 
 
+def failing_rows(rows: DataFrame) -> DataFrame:
+    """The wide rows that fail the null gate, with their ``missing_columns``."""
+    return with_missing_columns(rows.where(fails_gate()))
+
+
 def with_missing_columns(rows: DataFrame) -> DataFrame:
     """Add ``missing_columns``: why a wide row fails the null gate, or null if it passes."""
     return rows.withColumn("missing_columns", missing_names(STAGED_ORDERS.mandatory))

@@ -10,7 +10,8 @@ from martwright.model import CONFORMED, CUSTOMER_MART, STAGED_ORDERS
 
 WIDE_COLUMNS = ", ".join(CONFORMED)
 
-SOURCE2_ROWS = f"SELECT {WIDE_COLUMNS} FROM s2_orders_customers JOIN s2_masters_products USING (product_id, craftsman_id)"
+SOURCE2_ROWS = f"""
+SELECT {WIDE_COLUMNS} FROM s2_orders_customers JOIN s2_masters_products USING (product_id, craftsman_id)"""
 SOURCE3_ROWS = f"""
 SELECT {WIDE_COLUMNS} FROM s3_orders JOIN s3_craftsmans USING (craftsman_id) JOIN s3_customers USING (customer_id)"""
 SITE_ROWS = f"SELECT {WIDE_COLUMNS} FROM ext_products_orders JOIN ext_customers USING (customer_id)"
@@ -31,6 +32,7 @@ STAGE = """
 CASE WHEN order_status IS NULL THEN 0 WHEN order_status = 'created' THEN 1 WHEN order_status = 'in progress' THEN 2
      WHEN order_status = 'delivery' THEN 3 ELSE 4 END"""
 FURTHEST_FIRST = f"{STAGE} DESC, order_completion_date DESC NULLS LAST, order_status DESC NULLS LAST"
+HAS_OPEN_STATUS = "order_status IN ('created', 'in progress', 'delivery')"
 HAS_UNKNOWN_STATUS = "coalesce(order_status NOT IN ('created', 'in progress', 'delivery', 'done', 'not done'), true)"
 
 PRICED_ORDERS = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import midnight
-from martwright.model import D_PRODUCT, DIMENSIONS, F_ORDER, WAREHOUSE, Table
+from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSIONS, F_ORDER, WAREHOUSE, Table
 from martwright.operators.joins import unpartitioned
 from martwright.sources.tables import Tables
 
@@ -26,6 +26,12 @@ def star(warehouse: Tables, *dimensions: Table, facts: DataFrame | None = None,
     return unpartitioned(rows)
 
 
+def described(facts: DataFrame, warehouse: Tables) -> DataFrame:
+    """Facts with the values of their dimension rows, which are null for an unlisted id."""
+    rows = star(warehouse, D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, facts=facts, how="left")
+    return rows.withColumnRenamed(load_time_of(F_ORDER), "load_dttm")
+
+
 def priced_orders(warehouse: Tables, created_before: date | None = None) -> DataFrame:
     """The dated facts whose product is listed, with its type and price."""
     created = F.col("order_created_date")

@@ -31,10 +31,11 @@ def customer_favourites(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Report each customer's all-time favourite product type and craftsman, their counts, and the latest order."""
     warehouse = Tables(spark, warehouse_dir)
     by_type, by_craftsman = ["customer_id", "product_type"], ["customer_id", "craftsman_id"]
+    latest = F.max(F.struct("order_load_dttm", "order_id", "order_status"))
     counts = (
         star(warehouse, D_CRAFTSMAN, D_PRODUCT)
         .groupingSets([by_type, by_craftsman], *by_type, "craftsman_id")
-        .agg(F.count("*").alias("orders"), F.max(F.struct("order_load_dttm", "order_id", "order_status")).alias("latest"))
+        .agg(F.count("*").alias("orders"), latest.alias("latest"))
     )
     # A count by type has no craftsman, and a count by craftsman has no type.
     type_orders, craftsman_orders = (
@@ -64,9 +65,8 @@ def customer_rfm_scores(spark: SparkSession, warehouse_dir: str, report_date: da
         "money_score": F.col("customer_money"),
     }
     bars = _score_bars(customers, measured["size"], merits)
-    return customers.withColumns(
-        {name: sum(((merit > bar).cast("int") for bar in bars.get(name, ())), F.lit(1)) for name, merit in merits.items()}
-    )
+    points = {name: [(merit > bar).cast("int") for bar in bars.get(name, ())] for name, merit in merits.items()}
+    return customers.withColumns({name: sum(earned, F.lit(1)) for name, earned in points.items()})
 
 
 def customer_cohort_retention(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -104,7 +104,11 @@ def customer_reorder_intervals(spark: SparkSession, warehouse_dir: str, report_d
         days.distinct()
         .withColumn("gap", gap)
         .groupBy("customer_id")
-        .agg(F.count("*").alias("order_days"), F.sort_array(F.collect_list("gap")).alias("gaps"), F.max("day").alias("last_day"))
+        .agg(
+            F.count("*").alias("order_days"),
+            F.sort_array(F.collect_list("gap")).alias("gaps"),
+            F.max("day").alias("last_day"),
+        )
         .where("order_days > 1")
     )
     lower, upper = (F.get("gaps", ((F.size("gaps") - back) / 2).cast("int")) for back in (1, 0))
@@ -126,7 +130,7 @@ def birthday_campaign_audience(
     start: date = CAMPAIGN_START,
     end: date = CAMPAIGN_END,
 ) -> DataFrame:
-    """Write the mailing list of customers with a birthday in the campaign and a finished order in the year before it."""
+    """Write the mailing list of customers with a birthday in the campaign and a finished order in the year before."""
     warehouse = Tables(spark, warehouse_dir)
     celebrating = (
         warehouse[D_CUSTOMER]

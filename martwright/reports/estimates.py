@@ -84,4 +84,5 @@ def approx_heavy_keys(spark: SparkSession, warehouse_dir: str, one_in: int = 500
     # At most 3 * one_in buckets can be heavy.
     heavy_buckets = F.broadcast(keys.groupBy("bucket").count().where(is_heavy))
     heavy = keys.join(heavy_buckets, "bucket", "left_semi").groupBy("entity", "entity_id").count().where(is_heavy)
-    return heavy.withColumnRenamed("count", "approx_orders").withColumn("total_orders", F.lit(total_orders).cast("bigint"))
+    out_of = F.lit(total_orders).cast("bigint")
+    return heavy.withColumnRenamed("count", "approx_orders").withColumn("total_orders", out_of)

@@ -55,7 +55,8 @@ def _sweep(edges: DataFrame, craftsmen: DataFrame, weight: float) -> DataFrame:
     guess, previous = F.col("guess"), F.col("previous")
     shares = craftsmen.select("craftsman_id", (guess / F.col("count_customer")).alias("share"))
     returned = edges.join(shares, "craftsman_id").groupBy("customer_id").agg(F.avg("share").alias("share"))
-    inflows = lookup(edges, returned, ["customer_id"], "inner").groupBy("craftsman_id").agg(F.sum("share").alias("inflow"))
+    flows = lookup(edges, returned, ["customer_id"], "inner")
+    inflows = flows.groupBy("craftsman_id").agg(F.sum("share").alias("inflow"))
 
     influence = F.col("base") + _RETURNING * F.col("inflow")
     stretched = guess + (influence - guess) * 2 / (2 - _RETURNING)

@@ -18,7 +18,7 @@ from martwright.sources.tables import Tables, literal_rows
 
 
 def platform_revenue_rollup(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Report turnover, platform fee, orders and buyers per month and product type, with month, year and grand totals."""
+    """Report turnover, fee, orders and buyers per month and product type, with month, year and grand totals."""
     orders = priced_orders(Tables(spark, warehouse_dir))
     # The rollup repeats each row once per level, so it is given customers' months rather than orders.
     per_customer = orders.groupBy(order_month().alias("month"), "product_type", "customer_id").agg(
@@ -51,7 +51,8 @@ def platform_revenue_rollup(spark: SparkSession, warehouse_dir: str) -> DataFram
 def top_craftsmen_by_type(spark: SparkSession, warehouse_dir: str, places: int = 10) -> DataFrame:
     """Rank the best-selling craftsmen of each month and product type by finished orders, with their share of it."""
     warehouse = Tables(spark, warehouse_dir)
-    sold = priced_orders(warehouse).where(has_status("done") & F.isnotnull("product_type") & (F.col("product_price") > 0))
+    is_sale = has_status("done") & F.isnotnull("product_type") & (F.col("product_price") > 0)
+    sold = priced_orders(warehouse).where(is_sale)
     takings = sold.groupBy(order_month().alias("month"), "product_type", "craftsman_id").agg(
         total("product_price").alias("order_money"), F.count("*").alias("count_order")
     )
@@ -86,7 +87,11 @@ def product_price_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         warehouse[F_ORDER]
         .where(is_dated())
         .groupBy("product_id")
-        .agg(F.min("order_created_date").alias("first"), F.max("order_created_date").alias("last"), F.count("*").alias("orders"))
+        .agg(
+            F.min("order_created_date").alias("first"),
+            F.max("order_created_date").alias("last"),
+            F.count("*").alias("orders"),
+        )
     )
     steps = (
         members.join(sales, "product_id")
@@ -163,7 +168,8 @@ def product_type_affinity(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     Equal baskets are counted first, and only the distinct ones are taken apart.
     """
     typed = priced_orders(Tables(spark, warehouse_dir)).where(F.isnotnull("product_type"))
-    baskets = typed.groupBy("customer_id", order_month()).agg(F.sort_array(F.collect_set("product_type")).alias("types"))
+    types = F.sort_array(F.collect_set("product_type")).alias("types")
+    baskets = typed.groupBy("customer_id", order_month()).agg(types)
     kinds, measured = Scratch(spark).keep_and_measure(baskets.groupBy("types").count(), baskets=F.sum("count"))
 
     items = kinds.withColumn("type_a", F.explode("types"))
@@ -174,10 +180,10 @@ def product_type_affinity(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         .groupBy("type_a", "type_b")
         .agg(F.sum("count").alias("baskets_both"))
     )
-    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b") / F.lit(measured["baskets"])
+    both, with_a, with_b = (F.col(f"baskets_{held}").cast("double") for held in ("both", "a", "b"))
     return (
         pairs.join(singles, "type_a")
         .join(singles.toDF("type_b", "baskets_b"), "type_b")
         .select("type_a", "type_b", "baskets_both", "baskets_a", "baskets_b")
-        .withColumn("lift", F.col("baskets_both") / by_chance)
+        .withColumn("lift", both * F.lit(measured["baskets"]) / (with_a * with_b))
     )

@@ -1,6 +1,6 @@
 """What the reports return, in plain SQL. See :mod:`martwright.plans.sql`."""
 
-from martwright.plans.sql import PRICED_ORDERS, STAR, commonest, total
+from martwright.plans.sql import HAS_OPEN_STATUS, PRICED_ORDERS, STAR, commonest, total
 
 _LEVEL = """
 CASE grouping(report_year, report_period, product_type) WHEN 0 THEN 'type' WHEN 1 THEN 'month' WHEN 3 THEN 'year'
@@ -28,7 +28,8 @@ WITH members AS (
     SELECT *, min(product_id) OVER (PARTITION BY product_name, product_description) AS family_id
     FROM d_product WHERE product_name IS NOT NULL AND product_description IS NOT NULL)
 SELECT family_id, (row_number() OVER steps)::INT AS step, product_name, product_price,
-       lag(product_price) OVER steps AS previous_price, (product_price - previous_price)::DECIMAL(38, 2) AS price_change,
+       lag(product_price) OVER steps AS previous_price,
+       (product_price - previous_price)::DECIMAL(38, 2) AS price_change,
        min(order_created_date) AS first_order_date, max(order_created_date) AS last_order_date, count(*) AS count_order
 FROM members JOIN f_order USING (product_id) WHERE product_price IS NOT NULL AND order_created_date IS NOT NULL
 GROUP BY family_id, product_name, product_price
@@ -38,18 +39,19 @@ QUALIFY count(*) OVER (PARTITION BY family_id) > 1"""
 DAILY_BACKLOG = f"""
 WITH priced AS ({PRICED_ORDERS}),
 calendar AS (
-    SELECT unnest(generate_series(min(order_created_date), max(order_created_date), INTERVAL 1 DAY))::DATE AS backlog_date
+    SELECT unnest(generate_series(min(order_created_date), max(order_created_date), INTERVAL 1 DAY))::DATE
+               AS backlog_date
     FROM priced)
 SELECT backlog_date, product_type, count(*) AS open_orders, {total("product_price")} AS open_money
 FROM calendar JOIN priced ON order_created_date <= backlog_date
-WHERE order_completion_date > backlog_date
-   OR order_completion_date IS NULL AND order_status IN ('created', 'in progress', 'delivery')
+WHERE order_completion_date > backlog_date OR order_completion_date IS NULL AND {HAS_OPEN_STATUS}
 GROUP BY ALL"""
 
 TYPE_AFFINITY = f"""
 WITH items AS (
     SELECT *, count(*) OVER (PARTITION BY product_type) AS holding
-    FROM (SELECT DISTINCT customer_id, report_period, product_type FROM ({PRICED_ORDERS}) WHERE product_type IS NOT NULL))
+    FROM (SELECT DISTINCT customer_id, report_period, product_type FROM ({PRICED_ORDERS}))
+    WHERE product_type IS NOT NULL)
 SELECT a.product_type AS type_a, b.product_type AS type_b, count(*) AS baskets_both,
        a.holding AS baskets_a, b.holding AS baskets_b,
        count(*) * (SELECT count(DISTINCT (customer_id, report_period)) FROM items) / (a.holding * b.holding) AS lift
@@ -83,7 +85,8 @@ WITH placed AS (
     FROM ({PRICED_ORDERS})),
 sizes AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY cohort),
 cells AS (
-    SELECT strftime(cohort, '%Y-%m') AS cohort_period, date_diff('month', cohort, order_created_date)::INT AS months_since,
+    SELECT strftime(cohort, '%Y-%m') AS cohort_period,
+           date_diff('month', cohort, order_created_date)::INT AS months_since,
            cohort_size, count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
            {total("product_price")} AS order_money
     FROM placed JOIN sizes USING (cohort) GROUP BY cohort_period, months_since, cohort_size)
@@ -93,8 +96,9 @@ REORDER_INTERVALS = """
 SELECT customer_id, count(*) AS order_days, quantile_cont(gap, 0.5)::DECIMAL(10, 1) AS median_gap_days,
        max(gap)::INT AS longest_gap_days, (DATE '2024-12-01' - max(order_created_date))::INT AS silent_days,
        silent_days > longest_gap_days AS lapsed
-FROM (SELECT *, order_created_date - lag(order_created_date) OVER (PARTITION BY customer_id ORDER BY order_created_date) gap
-      FROM (SELECT DISTINCT customer_id, order_created_date FROM f_order WHERE order_created_date < DATE '2024-12-01'))
+FROM (SELECT *, order_created_date - lag(order_created_date) OVER by_day AS gap
+      FROM (SELECT DISTINCT customer_id, order_created_date FROM f_order WHERE order_created_date < DATE '2024-12-01')
+      WINDOW by_day AS (PARTITION BY customer_id ORDER BY order_created_date))
 GROUP BY customer_id HAVING order_days > 1"""
 
 BIRTHDAY_AUDIENCE = f"""
@@ -105,7 +109,8 @@ typed AS (SELECT * FROM recent WHERE product_type IS NOT NULL),
 born AS (SELECT *, month(customer_birthday) AS m, day(customer_birthday) AS d FROM d_customer)
 SELECT customer_id, customer_name, customer_email,
        make_date(if(m = 12, 2024, 2025), m, if(m = 2, least(d, 28), d)) AS next_birthday,
-       (if(m = 12, 2024, 2025) - year(customer_birthday))::INT AS turning_age, count(*) AS recent_orders, top_product_type
+       (if(m = 12, 2024, 2025) - year(customer_birthday))::INT AS turning_age,
+       count(*) AS recent_orders, top_product_type
 FROM born JOIN recent USING (customer_id)
 LEFT JOIN ({commonest("typed", "customer_id", "product_type")}) USING (customer_id)
 WHERE m IN (12, 1, 2) AND customer_birthday < DATE '2024-12-01' AND trim(customer_email, ' ') <> ''

@@ -177,7 +177,10 @@ class Run(Tables):
         self._files.move(self._resolved(folder), self._resolved(target))
         return {ANY_MONTH: target}
 
-    def _record(self, table: Table, written: Mapping[str, str], replaced: Collection[str] | None, **details: Any) -> None:
+    def _record(
+        self, table: Table, written: Mapping[str, str], replaced: Collection[str] | None, **details: Any
+    ) -> None:
+        """Note the ``written`` folders, in place of those of the ``replaced`` months; None stands for all."""
         layout = self.layout(table)
         folders = {} if replaced is None else {m: paths for m, paths in layout.folders.items() if m not in replaced}
         for month, folder in written.items():

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.orders import has_status, has_unknown_status
-from martwright.marts.monthly import mart_orders, replace_customers
+from martwright.marts.monthly import replace_customers
 from martwright.model import D_CUSTOMER, F_ORDER, MONTHLY_MART, Table
 from martwright.operators.joins import having_key_in
 from martwright.operators.merge import if_different
-from martwright.plans.measures import added_up, month_tallies, monthly_rows, order_counts
+from martwright.plans.measures import added_up, mart_orders, month_tallies, monthly_rows, order_counts
 from martwright.session import concurrently
 from martwright.sources.runs import Run
 from martwright.sources.tables import Report, Tables
@@ -43,6 +43,9 @@ def stream_monthly_mart(
     """
     warehouse = Tables(spark, input_dir)
 
+    def prepare(run: Run) -> None:
+        run.create_missing(MONTHLY_MART)
+
     def apply(run: Run, batch: DataFrame) -> Report:
         has_history = not run.is_empty(MONTH_TALLIES)
         orders = run.scratch.keep(mart_orders(warehouse, batch))
@@ -56,8 +59,7 @@ def stream_monthly_mart(
             counts = pairs.agg(F.sum("count").alias("count"))
         return replace_customers(run, warehouse, monthly_rows(tallies, counts, warehouse[D_CUSTOMER]), if_different)
 
-    stream = arrivals(warehouse, F_ORDER, batch_bytes)
-    return consume(stream, "monthly_mart", output_dir, lambda run: run.create_missing(MONTHLY_MART), apply)[MONTHLY_MART]
+    return consume(arrivals(warehouse, F_ORDER, batch_bytes), "monthly_mart", output_dir, prepare, apply)[MONTHLY_MART]
 
 
 def stream_load_monitor(

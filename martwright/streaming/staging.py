@@ -11,8 +11,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.functions.orders import order_months
 from martwright.functions.text import fingerprint
-from martwright.loads.facts import order_months
 from martwright.model import CONFORMED, QUARANTINE, S1_WIDE, S2_LISTINGS, S2_ORDERS, SITE_ORDERS, STAGED_ORDERS, Table
 from martwright.operators.joins import lacking_key_in, union_all
 from martwright.plans.conform import NEW_SITE, SOURCE2, fails_gate, with_missing_columns

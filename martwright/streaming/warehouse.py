@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.nulls import any_missing
+from martwright.functions.orders import order_months
 from martwright.loads.dimensions import upsert_dimension
-from martwright.loads.facts import order_months, upsert_facts, upsert_furthest_states
-from martwright.loads.warehouse import described
+from martwright.loads.facts import upsert_facts, upsert_furthest_states
 from martwright.model import (
     CONFORMED,
     D_CUSTOMER,
@@ -28,6 +28,7 @@ from martwright.operators.merge import if_different
 from martwright.plans.conform import SOURCES, fails_gate, with_missing_columns
 from martwright.plans.keys import SOURCE_IDS, link_to_lowest_id, with_stored_rows
 from martwright.plans.latest import furthest_states, if_further, newest_members
+from martwright.plans.star import described
 from martwright.schedule import LOAD_TIME
 from martwright.session import concurrently
 from martwright.sources.runs import Run
@@ -87,21 +88,26 @@ def stream_fact_upsert(
         run.adopt(inputs, *WAREHOUSE)
 
     def apply(run: Run, batch: DataFrame) -> Report:
-        as_delivered = F.struct(*(F.col(SOURCE_IDS.get(column, column)).alias(column) for column in CONFORMED))
-        held = F.when(any_missing(F_ORDER.key), as_delivered).alias("held")
-        linked = run.scratch.keep(link_to_lowest_id(batch, run, "left").select(*F_ORDER.values, held))
-        report = {HELD_ORDERS.name: run.append(HELD_ORDERS, linked.where(F.isnotnull("held")).select("held.*"))}
-        return report | {F_ORDER.name: upsert_furthest_states(run, linked, load_time, if_further)}
+        return _advance_or_hold(run, batch, load_time)
 
     outcome = consume(arrivals(inputs, S1_WIDE, batch_bytes), "fact_upsert", output_dir, prepare, apply)
     state, at_start = F.struct(*F_ORDER.overwritten), F.col("at_start")
-    return outcome[F_ORDER].join(inputs[F_ORDER].select("order_id", state.alias("at_start")), "order_id", "left").select(
+    stored = inputs[F_ORDER].select("order_id", state.alias("at_start"))
+    return outcome[F_ORDER].join(stored, "order_id", "left").select(
         F.when(at_start.isNull(), "inserted").when(at_start == state, "kept").otherwise("updated").alias("action"),
         F.when(at_start.isNotNull(), F.col("order_id")).alias("stored_order_id"),
         *F_ORDER.values,
     )
 
 
+def retry_held_orders(spark: SparkSession, output_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """Load the orders that the fact stream held back, now that more dimension rows are in. Returns those still held."""
+    with Run(spark, output_dir) as run:
+        waiting = run[HELD_ORDERS].distinct()
+        run.create(HELD_ORDERS)
+        return run.publish(_advance_or_hold(run, waiting, load_time))[HELD_ORDERS]
+
+
 def stream_warehouse_load(
     spark: SparkSession,
     input_dir: str,
@@ -138,17 +144,27 @@ def winners_of(table: Table) -> Table:
     return Table(f"{table.name}_winners", {column: CONFORMED[column] for column in columns}, dated_by=table.dated_by)
 
 
+def _advance_or_hold(run: Run, orders: DataFrame, load_time: datetime) -> Report:
+    as_delivered = F.struct(*(F.col(SOURCE_IDS.get(column, column)).alias(column) for column in CONFORMED))
+    held = F.when(any_missing(F_ORDER.key), as_delivered).alias("held")
+    linked = run.scratch.keep(link_to_lowest_id(orders, run, "left").select(*F_ORDER.values, held))
+    return {
+        HELD_ORDERS.name: run.append(HELD_ORDERS, linked.where(F.isnotnull("held")).select("held.*")),
+        F_ORDER.name: upsert_furthest_states(run, linked, load_time, if_further),
+    }
+
+
 def _load_batch(run: Run, orders: DataFrame, load_time: datetime) -> Report:
     orders, seen = run.scratch.keep_and_measure(orders, months=order_months())
     passing, months = orders.where(~fails_gate()), seen["months"]
 
-    def load_members(table: Table) -> Report:
-        if table == STREAM_QUARANTINE:
-            return run.append(table, with_missing_columns(unseen(run, orders.where(fails_gate()), table)))
-        winners = _update_winners(run, table, passing, lambda rows: newest_members(rows, table))
-        return upsert_dimension(run, winners, table, load_time, if_different)
+    def load_members(dimension: Table) -> Report:
+        winners = _update_winners(run, dimension, passing, lambda rows: newest_members(rows, dimension))
+        return upsert_dimension(run, winners, dimension, load_time, if_different)
 
-    report = concurrently(run.spark, load_members, (*DIMENSIONS, STREAM_QUARANTINE))
+    failing = unseen(run, orders.where(fails_gate()), STREAM_QUARANTINE)
+    report = {STREAM_QUARANTINE.name: run.append(STREAM_QUARANTINE, with_missing_columns(failing))}
+    report |= concurrently(run.spark, load_members, DIMENSIONS)
     winners = _update_winners(run, F_ORDER, link_to_lowest_id(passing, run), furthest_states, months)
     return report | {F_ORDER.name: upsert_facts(run, winners, months, load_time, if_different)}
 

@@ -27,7 +27,7 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     actual, expected = bag(actual), bag(expected)
     extra, missing = list((actual - expected).items()), list((expected - actual).items())
-    assert not (extra or missing), f"{len(extra)} extra, such as {extra[:2]}; {len(missing)} missing, such as {missing[:2]}"
+    assert not (extra or missing), f"{len(extra)} extra: {extra[:2]} ...; {len(missing)} missing: {missing[:2]} ..."
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str, open_columns: Iterable[str] = ()) -> None:

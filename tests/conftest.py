@@ -9,25 +9,33 @@ from tests.building import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# The tests plan far more than they compute. These cut the fixed cost of each stage.
+FOR_TINY_TABLES = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4, 2]",
+        "spark.master": "local[8, 2]",
         "spark.driver.memory": "4g",
-        # The tests plan far more than they compute, which the JVM's quick compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "3",
         # Shuffle sizes are reported as for thousands of partitions, and copies take as much room as other rows.
         "spark.shuffle.minNumPartitionsToHighlyCompress": "16",
         "spark.shuffle.compress": "false",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # No result may depend on the time zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    return build_session("martwright tests", settings)
+    return build_session("martwright tests", settings | FOR_TINY_TABLES)
 
 
 @pytest.fixture(scope="session")

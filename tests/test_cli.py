@@ -19,8 +19,10 @@ def test_the_help_lists_every_job():
 
 
 def test_a_load_takes_its_folders_and_time(spark, sample_dir, output_dir):
-    main(["merge_customer_dimension", "--input-dir", sample_dir, "--output-dir", output_dir, "--load-time", "2025-02-03T04:05"])
-    assert Tables(spark, output_dir)[D_CUSTOMER].selectExpr("string(max(load_dttm))").first()[0] == "2025-02-03 04:05:00"
+    folders = ["--input-dir", sample_dir, "--output-dir", output_dir]
+    main(["merge_customer_dimension", *folders, "--load-time", "2025-02-03T04:05"])
+    customers = Tables(spark, output_dir)[D_CUSTOMER]
+    assert customers.selectExpr("string(max(load_dttm))").first()[0] == "2025-02-03 04:05:00"
 
 
 def test_a_load_does_not_start_without_an_output_folder_and_a_time(sample_dir, capsys):

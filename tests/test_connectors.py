@@ -19,7 +19,8 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 
 def test_a_dump_returns_every_value_unchanged(spark, tmp_path):
     # Deliberately awkward text, made up for the test.
-    pieces = ["", " ", "\t", ",", '"', '""', "\\", '\\"', "\n", "\r", "\r\n", "#", "null", "\\N", "\ufeff", "\0", "é", "🎁"]
+    pieces = ["", " ", "\t", ",", '"', '""', "\\", '\\"', "\n", "\r", "\r\n"]
+    pieces += ["#", "null", "\\N", "\ufeff", "\0", "é", "🎁"]
     draw = random.Random(3)
     texts = [None, "long " * 50_000, *pieces, *("".join(draw.choices(pieces, k=4)) for _ in range(2000))]
     rows = [row(order_id=n, order_status=text, product_name=draw.choice(pieces)) for n, text in enumerate(texts)]

@@ -21,7 +21,8 @@ def exact_influence(folder):
 
 
 def assert_influence_within(spark, folder, tolerance):
-    found = {craftsman: tuple(rest) for craftsman, *rest in jobs.craftsman_influence_rank(spark, folder, tolerance).collect()}
+    ranked = jobs.craftsman_influence_rank(spark, folder, tolerance).collect()
+    found = {craftsman: (edges, score) for craftsman, edges, score in ranked}
     exact = exact_influence(folder).items()
     assert found == {craftsman: (edges, pytest.approx(score, rel=tolerance)) for craftsman, (edges, score) in exact}
 

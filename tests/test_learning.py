@@ -43,14 +43,15 @@ def test_the_forecast_beats_the_median_by_a_quarter(spark, larger_sample_dir, ou
     assert (report["error"], report["baseline_error"]) == pytest.approx((error, baseline_error))
 
 
-def test_propensity_separates_returning_customers_and_ignores_the_future(spark, larger_sample_dir, tmp_path, output_dir):
+def test_propensity_finds_returning_customers_and_ignores_the_future(spark, larger_sample_dir, tmp_path, output_dir):
     result = jobs.repeat_purchase_propensity(spark, larger_sample_dir, output_dir).orderBy("customer_id").toPandas()
     returned, left = (result.propensity[result.ordered_again == outcome].to_numpy() for outcome in (True, False))
     area = (np.sign(returned[:, None] - left[None, :]).mean() + 1) / 2
     assert area >= 0.8
     assert Tables(spark, output_dir).report["area_under_roc"] == pytest.approx(area, abs=0.001)
 
-    past = pq.read_table(f"{larger_sample_dir}/f_order.parquet", filters=[("order_created_date", "<", date(2024, 6, 1))])
+    before_cutoff = [("order_created_date", "<", date(2024, 6, 1))]
+    past = pq.read_table(f"{larger_sample_dir}/f_order.parquet", filters=before_cutoff)
     blind = jobs.repeat_purchase_propensity(spark, write_tables(tmp_path, {F_ORDER: past.to_pylist()}))
     assert np.allclose(blind.orderBy("customer_id").toPandas().propensity, result.propensity, rtol=0, atol=1e-9)
 
@@ -69,7 +70,7 @@ def test_segments_are_tight_and_customers_lie_nearest_to_their_own(spark, larger
 
 
 def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark, larger_sample_dir, output_dir):
-    lists = jobs.craftsman_recommendations(spark, larger_sample_dir, output_dir).orderBy("customer_id", "place").toPandas()
+    lists = jobs.craftsman_recommendations(spark, larger_sample_dir, output_dir).orderBy("place").toPandas()
     pairs = "SELECT DISTINCT customer_id, craftsman_id FROM f_order WHERE order_created_date {} DATE '2024-07-01'"
     past, later = (set(run_sql(larger_sample_dir, pairs.format(side)).fetchall()) for side in ("<", ">="))
     buyers = Counter(craftsman for _, craftsman in past)

@@ -8,10 +8,9 @@ import pytest
 from martwright import jobs
 from martwright.loads import sql
 from martwright.loads.facts import STAGED_FACTS, UNRESOLVED_FACTS
-from martwright.loads.warehouse import CONFLICTING_KEYS
+from martwright.loads.warehouse import CONFLICTING_KEYS, INCOMPLETE_SITE_ORDERS
 from martwright.model import (
     D_CUSTOMER,
-    D_PRODUCT,
     F_ORDER,
     MONTHLY_MART,
     QUARANTINE,
@@ -20,7 +19,7 @@ from martwright.model import (
     WAREHOUSE,
     refresh_log_of,
 )
-from martwright.plans.sql import COMPLETE_ROWS
+from martwright.plans.sql import COMPLETE_ROWS, SITE_ROWS, quarantined
 from martwright.sources.tables import Tables
 from tests.building import row, small_warehouse, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, assert_unique, bag, run_sql
@@ -104,6 +103,11 @@ def test_a_later_load_rewrites_only_the_months_that_it_delivers(spark, tmp_path,
     )
 
 
+def test_onboarding_lists_the_site_rows_that_fail_the_gate(spark, odd_dir, output_dir):
+    jobs.new_site_onboarding(spark, odd_dir, output_dir)
+    assert_matches_sql(Tables(spark, output_dir)[INCOMPLETE_SITE_ORDERS], odd_dir, quarantined(SITE_ROWS))
+
+
 def test_a_first_load_does_not_replace_a_warehouse(spark, tmp_path):
     folder = delivery(tmp_path, row())
     with pytest.raises(ValueError, match="already holds a warehouse"):

@@ -37,8 +37,8 @@ def test_money_is_rounded_half_away_from_zero_and_the_median_interpolates(spark,
     completed = {"12.49": date(2024, 9, 30), "12.51": date(2024, 10, 5)}
     sales = [(customer, price) for customer in prices for price in prices[customer]]
     rows = [
-        row(product_id=n, customer_id=customer, product_price=Decimal(price), order_completion_date=completed.get(price))
-        for n, (customer, price) in enumerate(sales)
+        row(product_id=n, customer_id=buyer, product_price=Decimal(price), order_completion_date=completed.get(price))
+        for n, (buyer, price) in enumerate(sales)
     ]
     mart = jobs.monthly_mart_build(spark, warehouse(tmp_path, rows, d_product=rows))
     assert_same_rows(
@@ -145,6 +145,16 @@ def test_a_backfill_touches_only_its_months_and_can_be_repeated(spark, odd_dir,
     assert_same_rows(jobs.restate_months(spark, odd_dir, stale_mart.root, "2024-06", "2024-10"), mart)
 
 
+def test_verifying_finds_what_load_times_do_not_show(spark, tmp_path, output_dir):
+    before = [at_midnight(), at_midnight(order_status="done"), at_midnight(customer_id=2)]
+    jobs.monthly_mart_build(spark, warehouse(tmp_path / "before", before), output_dir)
+    edited = warehouse(tmp_path / "after", [at_midnight(), at_midnight(), at_midnight(customer_id=3)])
+    assert_same_rows(
+        jobs.verify_monthly_mart(spark, edited, output_dir).drop("report_period"),
+        [(1, "stale", "count_order_created,count_order_done"), (2, "surplus", None), (3, "missing", None)],
+    )
+
+
 def test_a_backfill_needs_a_stored_mart(spark, odd_dir, output_dir):
     with pytest.raises(LookupError, match="monthly_mart"):
         jobs.restate_months(spark, odd_dir, output_dir)

@@ -100,7 +100,8 @@ def test_the_mart_delta_reads_no_text_that_it_does_not_return(spark, sample_dir,
 
 
 def test_the_null_gate_reaches_the_scan(spark, sample_dir, capsys):
-    assert re.search(r"PushedFilters: .*IsNull\(order_id\)", physical_plan(jobs.null_gate_sample(spark, sample_dir), capsys))
+    plan = physical_plan(jobs.null_gate_sample(spark, sample_dir), capsys)
+    assert re.search(r"PushedFilters: .*IsNull\(order_id\)", plan)
 
 
 @pytest.mark.parametrize("job", [job for job in jobs.JOBS if ".audits." in job.__module__])

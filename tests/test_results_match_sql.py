@@ -1,5 +1,7 @@
 """Every job against the plain SQL statement of its result: on sample, on deliberately odd and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright import jobs
@@ -15,6 +17,7 @@ from tests.comparing import assert_matches_sql, assert_unique
 STATED_IN_FULL = {
     jobs.conform_sources: loads.STAGED_ROWS,
     jobs.null_gate_quarantine: loads.QUARANTINED_ROWS,
+    jobs.quarantine_repairs: loads.REPAIRED_ROWS,
     jobs.surrogate_key_assignment: loads.NEW_CUSTOMER_IDS,
     jobs.fact_key_lookup: loads.LOOKED_UP_FACTS,
     jobs.fact_upsert_changed_only: loads.CHANGED_FACTS,
@@ -85,23 +88,31 @@ STATED_BUT_FOR_PREDICTIONS = {
     jobs.craftsman_recommendations: (learning.PLACES_TO_FILL, "craftsman_id", "score"),
 }
 
+STATED = {job: (sql,) for job, sql in STATED_IN_FULL.items()} | STATED_BUT_FOR_IDS | STATED_BUT_FOR_PREDICTIONS
+
 
-@pytest.mark.parametrize("job", STATED_IN_FULL)
-def test_whole_result(spark, any_dir, job):
-    assert_matches_sql(job(spark, any_dir), any_dir, STATED_IN_FULL[job])
+def compare(spark, job, folder):
+    sql, *open_columns = STATED[job]
+    result = job(spark, folder)
+    assert_matches_sql(result, folder, sql, open_columns)
+    if job in STATED_BUT_FOR_IDS:
+        assert_unique(result, open_columns[0])
+    if job in STATED_BUT_FOR_PREDICTIONS:
+        assert result.dropna(subset=open_columns).count() == result.count()
 
 
-@pytest.mark.parametrize("job", STATED_BUT_FOR_IDS)
-def test_result_with_new_ids(spark, any_dir, job):
-    sql, *open_columns = STATED_BUT_FOR_IDS[job]
-    result = job(spark, any_dir)
-    assert_matches_sql(result, any_dir, sql, open_columns)
-    assert_unique(result, open_columns[0])
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """On small tables a job mostly waits for its next stage, so the selected comparisons run side by side."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(chosen["job"], chosen["tables"]) for chosen in selected]
+    folders = {tables: request.getfixturevalue(f"{tables}_dir") for _, tables in cases}
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(job, tables): pool.submit(compare, spark, job, folders[tables]) for job, tables in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATED_BUT_FOR_PREDICTIONS)
-def test_result_with_predictions(spark, any_dir, job):
-    sql, *predicted = STATED_BUT_FOR_PREDICTIONS[job]
-    result = job(spark, any_dir)
-    assert_matches_sql(result, any_dir, sql, predicted)
-    assert result.dropna(subset=predicted).count() == result.count()
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("job", STATED)
+def test_the_result_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()

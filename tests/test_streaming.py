@@ -119,12 +119,17 @@ def test_the_mart_rewrites_an_old_month_only_when_its_row_changes(spark, tmp_pat
     assert_same_rows(mart.select("report_period", "top_craftsman_id"), [("2024-10", 2), ("2024-11", 2)])
 
 
-def test_held_orders_are_kept_as_they_were_delivered(spark, tmp_path, output_dir):
+def test_held_orders_are_kept_as_delivered_and_load_once_their_customer_is_known(spark, tmp_path, output_dir):
     unloadable = [row(order_id=7, customer_id=70, customer_name="Bo"), row(order_id=8, order_created_date=None)]
-    jobs.stream_fact_upsert(spark, write_tables(tmp_path, small_warehouse() | {S1_WIDE: [row(), *unloadable]}), output_dir)
+    folder = write_tables(tmp_path, small_warehouse() | {S1_WIDE: [row(), *unloadable]})
+    jobs.stream_fact_upsert(spark, folder, output_dir)
     expected = [tuple(order[column] for column in HELD_ORDERS.columns) for order in unloadable]
     assert_same_rows(Tables(spark, output_dir)[HELD_ORDERS], expected)
 
+    jobs.merge_customer_dimension(spark, folder, output_dir)
+    assert_same_rows(jobs.retry_held_orders(spark, output_dir), expected[1:])
+    assert Tables(spark, output_dir)[F_ORDER].count() == 2
+
 
 def test_a_stream_without_files_returns_the_starting_state_and_leaves_the_settings(spark, tmp_path):
     add_file(tmp_path, D_CUSTOMER, [row()])
