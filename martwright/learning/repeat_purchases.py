@@ -58,7 +58,8 @@ def repeat_purchase_propensity(
             # The saved model lacks the training summary, which could not be sent to the executors.
             model = GeneralizedLinearRegressionModel.load(report["model"])
             scored = model.transform(customers.withColumn("features", array_to_vector("standing")))
-            propensity = F.col("prediction")
+            # The last digits depend on the order of floating-point sums, and would differ from run to run.
+            propensity = F.round("prediction", 6)
         else:
             # With one outcome or none to learn from, Laplace's rule of succession is all that can be said.
             scored, propensity = customers, F.lit((report["returning_examples"] + 1) / (report["examples"] + 2))

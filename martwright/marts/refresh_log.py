@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import midnight, month_label, wall_clock
 from martwright.functions.orders import completion_days
-from martwright.model import CUSTOMER, D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, Table, refresh_log_of
+from martwright.model import CUSTOMER, D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, WAREHOUSE, Table, refresh_log_of
 from martwright.plans.measures import order_figures
 from martwright.plans.star import change_time, changed_since, load_time_of, star
 from martwright.schedule import LAST_MART_REFRESH, REFRESH_TIMES
@@ -75,6 +75,12 @@ def mart_refresh_log(
     return literal_rows(spark, f"run_date date, watermark date, {counted}, logged_date date", runs)
 
 
+def open_refresh(mart: Table, warehouse: Tables, output_dir: str | None, run_time: datetime) -> Run:
+    """Start a refresh, or take it up again. It is known by its time and by the state of the warehouse."""
+    name = f"refresh of {mart.name} from warehouse {warehouse.stamp(*WAREHOUSE)} at {run_time}"
+    return Run(warehouse.spark, output_dir, name)
+
+
 def create_mart(run: Run, mart: Table) -> None:
     """Drop and create a mart together with its log. An empty mart with an old watermark would miss the history."""
     run.create(mart, refresh_log_of(mart), mart.rejects)

@@ -22,6 +22,8 @@ STARTUP_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark otherwise records only mean block sizes, which hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join without sorting wherever the measured size of every partition of one side allows it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of each column costs a dozen calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more classes than the default 100, and a stream needs them again for each batch.

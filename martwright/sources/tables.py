@@ -11,6 +11,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,11 @@ class Tables:
         recorded = self.layout(table).last_id
         return recorded if recorded is not None else self[table].agg(F.max(table.id)).first()[0] or 0
 
+    def stamp(self, *tables: Table) -> str:
+        """A short text that changes when any of the tables gets other folders or another size."""
+        sizes = [(path, self._files.size(path)) for table in tables if table in self for path in self.paths(table)]
+        return sha256(repr(sizes).encode()).hexdigest()[:16]
+
     def _scan(self, schema: str, paths: Sequence[str]) -> DataFrame:
         """Each set of folders is listed once, so all reads of a table see the same files."""
         key = (schema, *paths)

@@ -38,8 +38,8 @@ def stream_monthly_mart(
 ) -> DataFrame:
     """Keep the monthly customer mart equal to a build from the facts received so far, however old their months.
 
-    Facts are read once and kept only as tallies. A batch recomputes its own customers from
-    those, and rewrites only the months in which a row has changed.
+    Each fact must arrive once, and is kept only in tallies. A batch recomputes its own customers
+    from those, and rewrites only the months in which a row has changed.
     """
     warehouse = Tables(spark, input_dir)
 

@@ -86,7 +86,7 @@ def test_writers_wait_while_tables_are_frozen(spark, database, odd_dir):
     database.append(D_CUSTOMER.name, customers)
 
 
-def test_rows_that_arrive_twice_stop_the_publishing_of_all_tables(spark, database, odd_dir, sample_dir, monkeypatch):
+def test_rows_that_keep_arriving_twice_stop_all_publishing(spark, database, odd_dir, sample_dir, monkeypatch):
     before, append = Tables(spark, odd_dir), Database.append
     database.publish(before, [D_CUSTOMER, D_PRODUCT])
 
@@ -99,6 +99,18 @@ def test_rows_that_arrive_twice_stop_the_publishing_of_all_tables(spark, databas
     assert_same_rows(database.read(D_CUSTOMER), before[D_CUSTOMER])
 
 
+def test_publishing_starts_over_if_rows_arrive_twice_once(spark, database, odd_dir, monkeypatch):
+    source, append, repeats = Tables(spark, odd_dir), Database.append, iter([2])
+
+    def doubling_once(self, name, rows):
+        for _ in range(1 if rows.isEmpty() else next(repeats, 1)):
+            append(self, name, rows)
+
+    monkeypatch.setattr(Database, "append", doubling_once)
+    database.publish(source, [D_CUSTOMER])
+    assert_same_rows(database.read(D_CUSTOMER), source[D_CUSTOMER])
+
+
 def test_connection_details_come_from_the_session(spark, settings):
     # The user name is made up for the test.
     settings({"spark.martwright.jdbc.user": "loader", "spark.martwright.table.f_order": "sales.orders"})

@@ -20,6 +20,7 @@ def test_fuzzy_matches_equal_a_comparison_of_all_pairs(spark, any_dir):
 
 
 def test_the_repair_writes_masters_facts_and_the_map_between_them(spark, tmp_path, output_dir):
+    # These people are made up for the test.
     customers = [
         row(customer_id=1),
         row(customer_id=2, customer_name="A. Buyer", customer_email=" ANN@example.test"),

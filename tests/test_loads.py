@@ -21,7 +21,7 @@ from martwright.model import (
 )
 from martwright.plans.sql import COMPLETE_ROWS, SITE_ROWS, quarantined
 from martwright.sources.tables import Tables
-from tests.building import row, small_warehouse, write_tables
+from tests.building import add_file, row, small_warehouse, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, assert_unique, bag, run_sql
 from tests.failing import failing_at
 
@@ -89,6 +89,15 @@ def test_a_load_that_fails_at_the_facts_shows_nothing_and_resumes_there(spark, o
     assert Tables(spark, output_dir).version == 1
 
 
+def test_a_delivery_that_changed_after_a_failure_is_staged_anew(spark, tmp_path, output_dir):
+    folder = delivery(tmp_path, row())
+    with failing_at("martwright.loads.warehouse.merge_dimension"):
+        jobs.warehouse_load(spark, folder, output_dir)
+    add_file(folder, S1_WIDE, [row(customer_name="Bo")])
+    facts = jobs.warehouse_load(spark, folder, output_dir)
+    assert_same_rows(facts.select("action", "customer_name"), [("updated", "Ann Buyer"), ("inserted", "Bo")])
+
+
 def test_a_later_load_rewrites_only_the_months_that_it_delivers(spark, tmp_path, output_dir):
     september = row(order_created_date=date(2024, 9, 9))
     jobs.warehouse_load(spark, delivery(tmp_path / "first", september), output_dir)
