@@ -36,7 +36,7 @@ def customer_dedup_rekey(spark: SparkSession, warehouse_dir: str, output_dir: st
     """
     with Run(spark, output_dir) as run:
         warehouse = Tables(spark, warehouse_dir)
-        run.take(warehouse, *(table for table in WAREHOUSE if table in warehouse))
+        run.take(warehouse, *warehouse.present(*WAREHOUSE))
         customers = run[D_CUSTOMER]
         doubles = run.scratch.keep(linked_customers(customers, run.scratch).where("customer_id <> master_customer_id"))
         repaired = {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.nulls import all_present
-from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, Table
+from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, WAREHOUSE, Table
 from martwright.operators.merge import Rule, if_different, merge, upsert
 from martwright.operators.ordering import with_position
 from martwright.plans.conform import delivered_rows
@@ -50,7 +50,7 @@ def customer_upsert_latest(
     """
     inputs = Tables(spark, input_dir)
     with Run(spark, output_dir) as run:
-        run.adopt(inputs, D_CUSTOMER)
+        run.adopt(inputs, D_CUSTOMER, *inputs.present(*WAREHOUSE))
         winners = run.scratch.keep(newest_members(delivered_rows(inputs), D_CUSTOMER))
         run.publish(upsert_dimension(run, winners, D_CUSTOMER, load_time, if_different))
     return _outcome(run.published, D_CUSTOMER)
@@ -58,10 +58,10 @@ def customer_upsert_latest(
 
 def surrogate_key_assignment(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Number the new customers by name and email, continuing the stored ids without gaps, the same on every run."""
-    key, warehouse = list(D_CUSTOMER.key), Tables(spark, warehouse_dir or input_dir)
+    key, stored = list(D_CUSTOMER.key), Tables(spark, warehouse_dir or input_dir)[D_CUSTOMER]
     delivered = delivered_rows(Tables(spark, input_dir)).select(key).where(all_present(key)).distinct()
-    new = delivered.join(warehouse[D_CUSTOMER].select(key).distinct(), key, "left_anti")
-    new_id = F.col("position") + warehouse.last_id(D_CUSTOMER)
+    new = delivered.join(stored.select(key).distinct(), key, "left_anti")
+    new_id = F.col("position") + stored.agg(F.zeroifnull(F.max(D_CUSTOMER.id))).scalar()
     return with_position(new, key, Scratch(spark)).select(new_id.alias(D_CUSTOMER.id), *key)
 
 
@@ -79,7 +79,7 @@ def upsert_dimension(run: Run, winners: DataFrame, dimension: Table, load_time:
 
 def _merge_alone(inputs: Tables, output_dir: str | None, dimension: Table, load_time: datetime) -> DataFrame:
     with Run(inputs.spark, output_dir) as run:
-        run.adopt(inputs, dimension)
+        run.adopt(inputs, dimension, *inputs.present(*WAREHOUSE))
         run.publish(merge_dimension(run, delivered_rows(inputs), dimension, load_time))
     return _outcome(run.published, dimension)
 

@@ -24,12 +24,13 @@ def merged(table: Table, incoming: str, stored: str | None = None) -> str:
     key, stored = ", ".join(table.key), stored or table.name
     delivered = ", ".join(f"max({column}) AS new_{column}" for column in table.overwritten)
     values = ", ".join(f"if(n = 1, new_{c}, {c}) AS {c}" if c in table.overwritten else c for c in table.values)
+    used_ids = f"SELECT {table.id} FROM {stored} UNION ALL SELECT {table.id} FROM f_order"
     return f"""
     SELECT CASE WHEN n = 1 THEN 'updated' WHEN n > 1 THEN 'conflict' ELSE 'kept' END AS action,
            {table.id} AS stored_id, {table.id}, {values}, if(n = 1, {LOAD_TIME}, load_dttm) AS load_dttm
     FROM {stored} LEFT JOIN (SELECT {key}, count(*) AS n, {delivered} FROM ({incoming}) GROUP BY ALL) USING ({key})
     UNION ALL
-    SELECT 'inserted', NULL, (SELECT coalesce(max({table.id}), 0) FROM {stored}) + row_number() OVER (),
+    SELECT 'inserted', NULL, (SELECT coalesce(max({table.id}), 0) FROM ({used_ids})) + row_number() OVER (),
            {", ".join(table.values)}, {LOAD_TIME}
     FROM ({incoming}) ANTI JOIN {stored} USING ({key})"""
 

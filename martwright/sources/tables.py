@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_label_or_unknown
-from martwright.model import Table
+from martwright.model import DIMENSIONS, F_ORDER, Table
+from martwright.operators.joins import union_all
 from martwright.sources.files import Files
 
 Report = dict[str, Any]
@@ -78,6 +79,10 @@ class Tables:
     def __getitem__(self, table: Table) -> DataFrame:
         return self.read(table)
 
+    def present(self, *tables: Table) -> list[Table]:
+        """Those of the tables that this folder has."""
+        return [table for table in tables if table in self]
+
     def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
         """Read with the declared schema; given ``months``, only their folders are opened."""
         rows = self._scan(table.schema or self.layout(table).schema, self.paths(table, months))
@@ -108,13 +113,19 @@ class Tables:
         return table not in self or not self.layout(table).folders
 
     def last_id(self, table: Table) -> int:
-        """The greatest id that the table has ever held, 0 if none."""
-        recorded = self.layout(table).last_id
-        return recorded if recorded is not None else self[table].agg(F.max(table.id)).first()[0] or 0
+        """The greatest id that the table is known to have held, 0 if none.
+
+        A plain folder records none, but its facts may still show the id of a dimension row that was deleted.
+        Using that id again would hand those orders to a stranger.
+        """
+        if (recorded := self.layout(table).last_id) is not None:
+            return recorded
+        holders = self.present(table, F_ORDER) if table in DIMENSIONS else [table]
+        return union_all(self[holder].select(table.id) for holder in holders).agg(F.max(table.id)).first()[0] or 0
 
     def stamp(self, *tables: Table) -> str:
         """A short text that changes when any of the tables gets other folders or another size."""
-        sizes = [(path, self._files.size(path)) for table in tables if table in self for path in self.paths(table)]
+        sizes = [(path, self._files.size(path)) for table in self.present(*tables) for path in self.paths(table)]
         return sha256(repr(sizes).encode()).hexdigest()[:16]
 
     def _scan(self, schema: str, paths: Sequence[str]) -> DataFrame:

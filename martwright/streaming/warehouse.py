@@ -54,7 +54,7 @@ def stream_customer_upsert(
     inputs = Tables(spark, input_dir)
 
     def prepare(run: Run) -> None:
-        run.adopt(inputs, D_CUSTOMER)
+        run.adopt(inputs, D_CUSTOMER, *inputs.present(*WAREHOUSE))
         run.create_missing(STREAMED_CUSTOMERS)
 
     def apply(run: Run, batch: DataFrame) -> Report:

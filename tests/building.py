@@ -104,14 +104,14 @@ def odd_tables(seed: int) -> dict[Table, Rows]:
         return None if column != "load_dttm" and draw.random() < 0.05 else draw.choice(_ODD_VALUES[column])
 
     def stored(table: Table, number: int) -> dict[str, object]:
-        ids = {dimension.id: draw.choice([1, draw.randint(0, size)]) for dimension, size in sizes.items()}
+        ids = {dimension.id: draw.choice([1, draw.randint(0, size + 1)]) for dimension, size in sizes.items()}
         return {c: number if c == table.id else ids[c] if c in ids else value(c) for c in table.columns}
 
     def delivered() -> dict[str, object]:
         """A stored order as a source would send it, with some values changed or lost."""
         wide = dict(draw.choice(tables[F_ORDER]))
         for dimension in DIMENSIONS:
-            wide |= tables[dimension][wide[dimension.id] - 1]
+            wide |= tables[dimension][min(wide[dimension.id], sizes[dimension]) - 1]
         changed = {c: value(c) if c in _ODD_VALUES else None for c in wide if draw.random() < 0.03}
         return wide | changed | {c: value(c) for c in F_ORDER.overwritten if draw.random() < 0.3}
 

@@ -98,6 +98,12 @@ def test_a_delivery_that_changed_after_a_failure_is_staged_anew(spark, tmp_path,
     assert_same_rows(facts.select("action", "customer_name"), [("updated", "Ann Buyer"), ("inserted", "Bo")])
 
 
+@pytest.mark.parametrize("job", [jobs.merge_customer_dimension, jobs.warehouse_load])
+def test_a_new_customer_does_not_inherit_the_orders_of_a_deleted_one(spark, tmp_path, output_dir, job):
+    job(spark, delivery(tmp_path, row(customer_name="Bo"), facts=[row(customer_id=500)]), output_dir)
+    assert Tables(spark, output_dir)[D_CUSTOMER].where("customer_name = 'Bo'").first().customer_id > 500
+
+
 def test_a_later_load_rewrites_only_the_months_that_it_delivers(spark, tmp_path, output_dir):
     september = row(order_created_date=date(2024, 9, 9))
     jobs.warehouse_load(spark, delivery(tmp_path / "first", september), output_dir)
