@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import midnight, month_label, wall_clock
 from martwright.functions.orders import completion_days
-from martwright.model import CUSTOMER, D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, WAREHOUSE, Table, refresh_log_of
+from martwright.model import CUSTOMER, DIMENSIONS, F_ORDER, WAREHOUSE, Table, refresh_log_of
+from martwright.operators.joins import union_all
 from martwright.plans.measures import order_figures
 from martwright.plans.star import change_time, changed_since, load_time_of, star
 from martwright.schedule import LAST_MART_REFRESH, REFRESH_TIMES
@@ -25,13 +28,15 @@ from martwright.sources.tables import Report, Tables, literal_rows
 BEGINNING = date(1900, 1, 1)
 REFRESHED = "Data Mart updated!"
 
+# About 100 MB as a hash table.
+MAX_BROADCAST_IDS = 2_000_000
+
 REPLAY = Table("replay")
 
 
 def mart_delta(spark: SparkSession, warehouse_dir: str, since: date = LAST_MART_REFRESH) -> DataFrame:
     """List the orders whose fact, customer, product or craftsman row was loaded after the midnight of ``since``."""
-    changed = star(Tables(spark, warehouse_dir)).where(changed_since(since))
-    return changed.select(
+    return changed_orders(Tables(spark, warehouse_dir), since).select(
         "order_id",
         *CUSTOMER,
         "product_id",
@@ -41,7 +46,7 @@ def mart_delta(spark: SparkSession, warehouse_dir: str, since: date = LAST_MART_
         completion_days().alias("diff_order_date"),
         "order_status",
         month_label("order_created_date").alias("report_period"),
-        *map(load_time_of, (F_ORDER, D_CUSTOMER, D_PRODUCT, D_CRAFTSMAN)),
+        *map(load_time_of, reversed(WAREHOUSE)),
     )
 
 
@@ -92,6 +97,20 @@ def watermark(tables: Tables, mart: Table) -> date:
     return BEGINNING if tables.is_empty(log) else tables[log].agg(F.max("load_dttm")).first()[0] or BEGINNING
 
 
+def changed_orders(warehouse: Tables, since: date) -> DataFrame:
+    """The star's rows whose fact, or any of whose dimension rows, was loaded after the midnight of ``since``.
+
+    A condition on four tables cannot be pushed into any of their scans. So while the changed dimension
+    ids are few enough to broadcast, they pick the facts first, and the history is never shuffled.
+    """
+    is_changed, facts = F.col("load_dttm") > midnight(since), warehouse[F_ORDER]
+    changed_ids = {table.id: warehouse[table].where(is_changed).select(table.id) for table in DIMENSIONS}
+    if since > BEGINNING and union_all(changed_ids.values()).count() <= MAX_BROADCAST_IDS:
+        by_dimension = (F.col(column).isin(F.broadcast(ids)) for column, ids in changed_ids.items())
+        facts = facts.where(reduce(or_, by_dimension, is_changed))
+    return star(warehouse, facts=facts).where(changed_since(since))
+
+
 def keep_delta(run: Run, star_rows: DataFrame) -> tuple[DataFrame, Report]:
     """Write down the figures of a delta's orders, and report their number and latest load date."""
     figures = order_figures(star_rows, change_time().cast("date").alias("changed_on"))

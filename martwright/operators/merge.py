@@ -4,8 +4,8 @@ Both operators return every resulting row with the table's columns and an ``acti
 exactly and a null matches nothing. A matched row takes the incoming values even if they are null.
 New rows have a null id, which they get when they are written.
 
-They use two one-sided joins rather than one full outer join, which Spark could neither
-broadcast for a small delivery nor split for a hot key.
+They use one-sided joins rather than a full outer join, which Spark could neither split for a hot
+key nor broadcast. A delivery that is small enough is matched without shuffling the stored table.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def merge(stored: DataFrame, incoming: DataFrame, table: Table, load_time: datet
     action = F.when(deliveries == 1, "updated").when(deliveries > 1, "conflict").otherwise("kept")
     carried = _overwritten(lookup(stored, per_key, table.key), action, table, load_time)
 
-    matched = per_key.drop("incoming").join(stored.select(*table.key).distinct(), list(table.key))
+    matched = lookup(stored, per_key, table.key, "inner").select(*table.key, deliveries).distinct()
     left_over = lookup(incoming, matched, table.key).where(~deliveries.eqNullSafe(1))
     fate = F.when(deliveries.isNull(), "inserted").otherwise("rejected")
     return carried.unionByName(_as_new(left_over, fate, table, load_time))
@@ -59,10 +59,12 @@ def merge(stored: DataFrame, incoming: DataFrame, table: Table, load_time: datet
 def upsert(stored: DataFrame, winners: DataFrame, table: Table, load_time: datetime, rule: Rule = always) -> DataFrame:
     """Merge ``winners``, which has one row per key. A match that ``rule`` turns down is ``unchanged``."""
     values, incoming = F.struct(*table.overwritten), F.col("incoming")
-    paired = lookup(stored, winners.select(*table.key, values.alias("incoming")), table.key)
+    per_key = winners.select(*table.key, values.alias("incoming"))
     action = F.when(incoming.isNull(), "kept").when(rule(values, incoming), "updated").otherwise("unchanged")
-    added = _as_new(lacking_key_in(winners, stored, table.key), F.lit("inserted"), table, load_time)
-    return _overwritten(paired, action, table, load_time).unionByName(added)
+    carried = _overwritten(lookup(stored, per_key, table.key), action, table, load_time)
+
+    new = lacking_key_in(winners, lookup(stored, per_key, table.key, "left_semi"), table.key)
+    return carried.unionByName(_as_new(new, F.lit("inserted"), table, load_time))
 
 
 def _overwritten(paired: DataFrame, action: Column, table: Table, load_time: datetime) -> DataFrame:

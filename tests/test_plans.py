@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright import jobs
+from martwright.marts.sql import MART_DELTA
 from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, S1_WIDE, S3_CRAFTSMEN, S3_CUSTOMERS, S3_ORDERS
 from martwright.operators.joins import lookup
 from martwright.operators.merge import merge, upsert
@@ -15,6 +16,7 @@ from martwright.plans.keys import link_to_every_id, link_to_lowest_id
 from martwright.plans.latest import newest_members
 from martwright.plans.measures import month_tallies, order_figures
 from martwright.plans.star import star
+from tests.comparing import assert_matches_sql
 
 ROWS = 30_000
 NOW = datetime(2025, 1, 1, 3, 0)
@@ -99,6 +101,15 @@ def test_the_mart_delta_reads_no_text_that_it_does_not_return(spark, sample_dir,
     assert "customer_name" in read and "product_description" not in read and "craftsman_name" not in read
 
 
+@pytest.mark.parametrize(("limit", "broadcasts"), [(0, False), (1000, True)])
+def test_changed_ids_are_broadcast_only_up_to_a_limit(spark, odd_dir, settings, monkeypatch, capsys, limit, broadcasts):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("martwright.marts.refresh_log.MAX_BROADCAST_IDS", limit)
+    delta = jobs.mart_delta(spark, odd_dir)
+    assert ("Broadcast" in physical_plan(delta, capsys)) == broadcasts
+    assert_matches_sql(delta, odd_dir, MART_DELTA)
+
+
 def test_the_null_gate_reaches_the_scan(spark, sample_dir, capsys):
     plan = physical_plan(jobs.null_gate_sample(spark, sample_dir), capsys)
     assert re.search(r"PushedFilters: .*IsNull\(order_id\)", plan)
