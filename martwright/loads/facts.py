@@ -98,5 +98,5 @@ def facts_with_actions(warehouse: Tables) -> DataFrame:
 
 
 def _months_to_rewrite(run: Run, delivered: Collection[str]) -> Collection[str] | None:
-    """Facts adopted from a plain folder are rewritten whole once, which lays them out by month."""
+    """Facts adopted from a plain folder have no month folders to choose from, and are merged whole."""
     return delivered if run.is_by_month(F_ORDER) else None

@@ -109,7 +109,9 @@ class Run(Tables):
         """Like :meth:`append`, but in place of what the table holds, or of what it holds for ``months``."""
         self.create_missing(table)
         if months and not self.is_by_month(table):
-            raise ValueError(f"{table.name} is not laid out by month")
+            # A table from a plain folder has to be rewritten whole once, which lays it out by month.
+            other_months = self[table].where(~month_label_or_unknown(table.dated_by).isin(*months))
+            rows, months = rows.unionByName(other_months, allowMissingColumns=True), None
         written, measured = self._write(table, rows, aside, metrics)
 
         schema = ", ".join(f"{column} {column_type}" for column, column_type in rows.dtypes)

@@ -80,6 +80,14 @@ def test_replacing_months_leaves_the_other_folders_alone(spark, output_dir, note
     assert_same_rows(run[DIARY].select("day"), [(MAY,), (JUNE,), (JUNE,)])
 
 
+def test_replacing_a_month_of_a_plain_table_keeps_its_other_rows(spark, output_dir, notes):
+    literal_rows(spark, DIARY.schema, [(1, MAY), (2, JUNE), (3, None)]).write.parquet(f"{output_dir}/diary.parquet")
+    run = Run(spark, output_dir)
+    run.replace(DIARY, notes(JUNE), months=["2024-06"])
+    assert run.is_by_month(DIARY)
+    assert_same_rows(run[DIARY].select(F.least("id", F.lit(4)), "day"), [(1, MAY), (3, None), (4, JUNE)])
+
+
 def test_rows_set_aside_go_to_their_own_table_without_an_id(spark, output_dir, notes):
     run = Run(spark, output_dir)
     counts = run.replace(DIARY, notes(MAY, JUNE, None), Aside(DIARY.rejects, F.col("day") > MAY))

@@ -1,9 +1,14 @@
 """The streams end in the same state however their input is ordered, cut into batches or interrupted."""
 
 import random
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from martwright import jobs
 from martwright.loads import sql as loads
@@ -20,90 +25,117 @@ from martwright.model import (
     WAREHOUSE,
 )
 from martwright.plans.sql import IS_COMPLETE
+from martwright.sources.runs import Run
 from martwright.sources.tables import Tables
 from martwright.streaming import sql
 from martwright.streaming.staging import GATED_ORDERS, ORDERS_WITHOUT_CUSTOMER, STREAM_QUARANTINE
 from martwright.streaming.warehouse import HELD_ORDERS
 from tests.building import add_file, odd_tables, row, small_warehouse, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, assert_unique
-from tests.failing import failing_at
 
-
-@pytest.fixture
-def in_pieces(spark, tmp_path, output_dir):
-    """Run a job on odd tables whose streamed ones arrive shuffled: a first file, and two more after a restart.
-
-    On the way, one batch fails just before it is published and one just after.
-    """
-    folder, tables, draw = tmp_path / "input", odd_tables(seed=2), random.Random(2)
-
-    def run(job, *streamed):
-        rows = {table: draw.sample(tables[table], len(tables[table])) for table in streamed}
-        write_tables(folder, tables | {table: rows[table][0::3] for table in streamed})
-        with failing_at("martwright.sources.runs.Run.publish"):
-            job(spark, str(folder), output_dir, batch_bytes=1)
-        for table in streamed:
-            add_file(folder, table, rows[table][1::3])
-            add_file(folder, table, rows[table][2::3])
-        with failing_at("martwright.sources.runs.Run.__exit__"):
-            job(spark, str(folder), output_dir, batch_bytes=1)
-        result = job(spark, str(folder), output_dir, batch_bytes=1)
-        assert Tables(spark, output_dir).version == 3
-        return result, str(folder)
-
-    return run
-
-
-def test_null_gate(spark, in_pieces, output_dir):
-    result, folder = in_pieces(jobs.stream_null_gate, S1_WIDE)
+STREAMED_TABLES = {
+    jobs.stream_null_gate: [S1_WIDE],
+    jobs.stream_conform_new_site: [SITE_ORDERS],
+    jobs.stream_join_orders_listings: [S2_ORDERS, S2_LISTINGS],
+    jobs.stream_customer_upsert: [S1_WIDE],
+    jobs.stream_fact_upsert: [S1_WIDE],
+    jobs.stream_warehouse_load: [S1_WIDE, S2_ORDERS, S3_ORDERS, SITE_ORDERS],
+    jobs.stream_monthly_mart: [F_ORDER],
+    jobs.stream_load_monitor: [F_ORDER],
+}
+
+
+def run_in_pieces(spark, job, home):
+    """Run a job on odd tables whose streamed ones arrive shuffled: a first file, and two more after a restart."""
+    folder, output_dir, tables, draw = home / "input", str(home / "output"), odd_tables(seed=2), random.Random(2)
+    shuffled = {table: draw.sample(tables[table], len(tables[table])) for table in STREAMED_TABLES[job]}
+    start = partial(job, spark, str(folder), output_dir, batch_bytes=1)
+
+    write_tables(folder, tables | {table: rows[0::3] for table, rows in shuffled.items()})
+    with pytest.raises(StreamingQueryException, match="before publishing"):
+        start()
+    for table, rows in shuffled.items():
+        add_file(folder, table, rows[1::3])
+        add_file(folder, table, rows[2::3])
+    with pytest.raises(StreamingQueryException, match="after publishing"):
+        start()
+    result, written = start(), Tables(spark, output_dir)
+    assert written.version == 3
+    return result, str(folder), written
+
+
+@pytest.fixture(scope="module")
+def in_pieces(spark, tmp_path_factory):
+    """Each stream's result, input folder and tables, after one batch failed just before and just after publishing."""
+    publish, attempts = Run.publish, Counter()
+
+    def unreliable_publish(run, report):
+        attempts[run.root] += 1
+        if attempts[run.root] == 1:
+            raise OSError("power cut before publishing")
+        published = publish(run, report)
+        if attempts[run.root] == 3:
+            raise OSError("power cut after publishing")
+        return published
+
+    with patch.object(Run, "publish", unreliable_publish), ThreadPoolExecutor() as pool:
+        homes = {job: tmp_path_factory.mktemp(job.__name__) for job in STREAMED_TABLES}
+        outcomes = {job: pool.submit(run_in_pieces, spark, job, home) for job, home in homes.items()}
+    return lambda job: outcomes[job].result()
+
+
+def test_null_gate(in_pieces):
+    result, folder, written = in_pieces(jobs.stream_null_gate)
     assert_matches_sql(result, folder, sql.QUARANTINED_ROWS)
     passed = f"SELECT DISTINCT * FROM s1_wide WHERE {IS_COMPLETE}"
-    assert_matches_sql(Tables(spark, output_dir)[GATED_ORDERS], folder, passed, ["fingerprint"])
+    assert_matches_sql(written[GATED_ORDERS], folder, passed, ["fingerprint"])
 
 
-def test_conform_new_site(spark, in_pieces, output_dir):
-    result, folder = in_pieces(jobs.stream_conform_new_site, SITE_ORDERS)
+def test_conform_new_site(in_pieces):
+    result, folder, written = in_pieces(jobs.stream_conform_new_site)
     assert_matches_sql(result, folder, sql.STAGED_SITE_ROWS)
     held = "SELECT DISTINCT * FROM ext_products_orders ANTI JOIN ext_customers USING (customer_id)"
-    assert_matches_sql(Tables(spark, output_dir)[ORDERS_WITHOUT_CUSTOMER], folder, held, ["fingerprint"])
+    assert_matches_sql(written[ORDERS_WITHOUT_CUSTOMER], folder, held, ["fingerprint"])
 
 
 def test_join_of_two_streams(in_pieces):
-    assert_matches_sql(*in_pieces(jobs.stream_join_orders_listings, S2_ORDERS, S2_LISTINGS), sql.STAGED_SOURCE2_ROWS)
+    result, folder, _ = in_pieces(jobs.stream_join_orders_listings)
+    assert_matches_sql(result, folder, sql.STAGED_SOURCE2_ROWS)
 
 
 def test_customer_upsert(in_pieces):
-    result, folder = in_pieces(jobs.stream_customer_upsert, S1_WIDE)
+    result, folder, _ = in_pieces(jobs.stream_customer_upsert)
     assert_matches_sql(result, folder, sql.CURRENT_CUSTOMERS, ["customer_id"])
     assert_unique(result, "customer_id")
 
 
-def test_fact_upsert(spark, in_pieces, output_dir):
-    assert_matches_sql(*in_pieces(jobs.stream_fact_upsert, S1_WIDE), sql.CURRENT_FACTS)
-    assert_unique(Tables(spark, output_dir)[F_ORDER], "order_id")
+def test_fact_upsert(in_pieces):
+    result, folder, written = in_pieces(jobs.stream_fact_upsert)
+    assert_matches_sql(result, folder, sql.CURRENT_FACTS)
+    assert_unique(written[F_ORDER], "order_id")
 
 
-def test_warehouse_load(spark, in_pieces, tmp_path, output_dir):
-    result, folder = in_pieces(jobs.stream_warehouse_load, S1_WIDE, S2_ORDERS, S3_ORDERS, SITE_ORDERS)
+def test_warehouse_load(spark, in_pieces, output_dir):
+    result, folder, written = in_pieces(jobs.stream_warehouse_load)
     assert_matches_sql(result, folder, loads.WINNING_ORDERS)
+    assert_matches_sql(written[STREAM_QUARANTINE], folder, loads.QUARANTINED_ROWS, ["fingerprint"])
 
-    jobs.warehouse_load_strict(spark, folder, str(tmp_path / "strict"))
-    streamed, strict = Tables(spark, output_dir), Tables(spark, str(tmp_path / "strict"))
-    assert_matches_sql(streamed[STREAM_QUARANTINE], folder, loads.QUARANTINED_ROWS, ["fingerprint"])
+    jobs.warehouse_load_strict(spark, folder, output_dir)
     for table in WAREHOUSE:
         compared = [column for column in table.values if not column.endswith("_id")]
-        assert_same_rows(streamed[table].select(compared), strict[table].select(compared))
-        assert_unique(streamed[table], table.id)
+        assert_same_rows(written[table].select(compared), Tables(spark, output_dir)[table].select(compared))
+        assert_unique(written[table], table.id)
 
 
 def test_monthly_mart(in_pieces):
-    result, folder = in_pieces(jobs.stream_monthly_mart, F_ORDER)
+    result, folder, _ = in_pieces(jobs.stream_monthly_mart)
     assert_matches_sql(result, folder, MONTHLY_MART_ROWS, ["id"])
     assert_unique(result, "id")
 
 
 def test_load_monitor(in_pieces):
-    assert_matches_sql(*in_pieces(jobs.stream_load_monitor, F_ORDER), sql.DAILY_LOAD_FIGURES)
+    result, folder, _ = in_pieces(jobs.stream_load_monitor)
+    assert_matches_sql(result, folder, sql.DAILY_LOAD_FIGURES)
 
 
 def test_the_mart_rewrites_an_old_month_only_when_its_row_changes(spark, tmp_path, output_dir):
