@@ -14,7 +14,8 @@ from martwright.sources.tables import Tables
 
 def new_site_overlap(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Mark the site's customers and craftsmen as known by ``exact`` key, known by ``email`` only, or ``new``."""
-    site, warehouse = Tables(spark, input_dir), Tables(spark, warehouse_dir or input_dir)
+    site = Tables(spark, input_dir)
+    warehouse = Tables(spark, warehouse_dir or input_dir)
     customers = _recognised(site[SITE_CUSTOMERS], warehouse, D_CUSTOMER)
     return customers.unionByName(_recognised(site[SITE_ORDERS], warehouse, D_CRAFTSMAN))
 
@@ -36,7 +37,8 @@ def customer_fuzzy_match(spark: SparkSession, input_dir: str, warehouse_dir: str
 def _recognised(delivered: DataFrame, warehouse: Tables, dimension: Table) -> DataFrame:
     name, email = dimension.key
     people = delivered.select(name, email).dropna().distinct()
-    stored, lowest_id = warehouse[dimension], F.min(dimension.id)
+    stored = warehouse[dimension]
+    lowest_id = F.min(dimension.id)
     by_key = stored.groupBy(name, email).agg(lowest_id.alias("id_by_key"))
     by_email = stored.groupBy(folded(email).alias("mailbox")).agg(lowest_id.alias("id_by_email"))
     with_exact = people.join(by_key, [name, email], "left").withColumn("mailbox", folded(email))

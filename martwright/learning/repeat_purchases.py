@@ -62,7 +62,8 @@ def repeat_purchase_propensity(
             propensity = F.round("prediction", 6)
         else:
             # With one outcome or none to learn from, Laplace's rule of succession is all that can be said.
-            scored, propensity = customers, F.lit((report["returning_examples"] + 1) / (report["examples"] + 2))
+            scored = customers
+            propensity = F.lit((report["returning_examples"] + 1) / (report["examples"] + 2))
 
         rows = scored.select("customer_id", "past_orders", "ordered_again", propensity.alias("propensity"))
         report |= run.replace(PROPENSITIES, rows, returned=F.count_if("ordered_again"))
@@ -76,7 +77,9 @@ def _standing(day: date) -> Column:
     """Aggregate: the features of a customer's orders before ``day``, null if there are none."""
     created = F.col("order_created_date")
     past = F.when(created < day, created)
-    orders, silence, age = F.count(past), F.datediff(F.lit(day), F.max(past)), F.datediff(F.lit(day), F.min(past))
+    orders = F.count(past)
+    silence = F.datediff(F.lit(day), F.max(past))
+    age = F.datediff(F.lit(day), F.min(past))
     recent = (F.count_if(past >= day - span) for span in RECENT_SPANS)
     # How many orders the customer's own rate would have brought during their present silence.
     missed = orders * silence / age

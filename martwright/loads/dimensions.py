@@ -58,7 +58,8 @@ def customer_upsert_latest(
 
 def surrogate_key_assignment(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Number the new customers by name and email, continuing the stored ids without gaps, the same on every run."""
-    key, stored = list(D_CUSTOMER.key), Tables(spark, warehouse_dir or input_dir)[D_CUSTOMER]
+    key = list(D_CUSTOMER.key)
+    stored = Tables(spark, warehouse_dir or input_dir)[D_CUSTOMER]
     delivered = delivered_rows(Tables(spark, input_dir)).select(key).where(all_present(key)).distinct()
     new = delivered.join(stored.select(key).distinct(), key, "left_anti")
     new_id = F.col("position") + stored.agg(F.zeroifnull(F.max(D_CUSTOMER.id))).scalar()

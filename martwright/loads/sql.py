@@ -21,7 +21,8 @@ _DIMENSION_VALUES = ", ".join(DIMENSION_VALUES)
 
 def merged(table: Table, incoming: str, stored: str | None = None) -> str:
     """The table after a merge, with ``action`` and ``stored_id``."""
-    key, stored = ", ".join(table.key), stored or table.name
+    key = ", ".join(table.key)
+    stored = stored or table.name
     delivered = ", ".join(f"max({column}) AS new_{column}" for column in table.overwritten)
     values = ", ".join(f"if(n = 1, new_{c}, {c}) AS {c}" if c in table.overwritten else c for c in table.values)
     used_ids = f"SELECT {table.id} FROM {stored} UNION ALL SELECT {table.id} FROM f_order"

@@ -74,7 +74,8 @@ def verify_monthly_mart(spark: SparkSession, warehouse_dir: str, mart_dir: str |
 
     Refreshes go by load times, which do not show deleted rows, repairs, or a load at the logged date's very midnight.
     """
-    warehouse, key = Tables(spark, warehouse_dir), list(MONTHLY_MART.key)
+    warehouse = Tables(spark, warehouse_dir)
+    key = list(MONTHLY_MART.key)
     compared = [column for column in MONTHLY_MART.values if column not in key]
     mart = Tables(spark, mart_dir or warehouse_dir)[MONTHLY_MART].select(*key, F.struct(compared).alias("stored"))
     valid = rows_of_orders(mart_orders(warehouse), warehouse).where(F.isnull("problems"))
@@ -90,7 +91,8 @@ def verify_monthly_mart(spark: SparkSession, warehouse_dir: str, mart_dir: str |
 
 def mart_drift(spark: SparkSession, warehouse_dir: str, mart_dir: str | None = None) -> DataFrame:
     """List the customers whose row in the legacy mart departs from the true figures of its month."""
-    warehouse, key = Tables(spark, warehouse_dir), list(MONTHLY_MART.key)
+    warehouse = Tables(spark, warehouse_dir)
+    key = list(MONTHLY_MART.key)
     legacy = with_actions(Tables(spark, mart_dir or warehouse_dir), CUSTOMER_MART)
     orders = mart_orders(warehouse)
     tallies = month_tallies(orders).withColumn("report_period", month_label("month")).join(legacy.select(key), key)

@@ -61,7 +61,8 @@ def mart_refresh_log(
     The replay keeps a log of its own and touches no mart.
     """
     changed_at = F.col("changed_at")
-    runs, in_previous = [], F.lit(False)
+    runs = []
+    in_previous = F.lit(False)
     with Run(spark, output_dir) as run:
         orders = star(Tables(spark, warehouse_dir)).select("customer_id", change_time().alias("changed_at"))
         changes = run.scratch.keep(orders)
@@ -103,7 +104,8 @@ def changed_orders(warehouse: Tables, since: date) -> DataFrame:
     A condition on four tables cannot be pushed into any of their scans. So while the changed dimension
     ids are few enough to broadcast, they pick the facts first, and the history is never shuffled.
     """
-    is_changed, facts = F.col("load_dttm") > midnight(since), warehouse[F_ORDER]
+    is_changed = F.col("load_dttm") > midnight(since)
+    facts = warehouse[F_ORDER]
     changed_ids = {table.id: warehouse[table].where(is_changed).select(table.id) for table in DIMENSIONS}
     if since > BEGINNING and union_all(changed_ids.values()).count() <= MAX_BROADCAST_IDS:
         by_dimension = (F.col(column).isin(F.broadcast(ids)) for column, ids in changed_ids.items())

@@ -58,7 +58,8 @@ def merge(stored: DataFrame, incoming: DataFrame, table: Table, load_time: datet
 
 def upsert(stored: DataFrame, winners: DataFrame, table: Table, load_time: datetime, rule: Rule = always) -> DataFrame:
     """Merge ``winners``, which has one row per key. A match that ``rule`` turns down is ``unchanged``."""
-    values, incoming = F.struct(*table.overwritten), F.col("incoming")
+    values = F.struct(*table.overwritten)
+    incoming = F.col("incoming")
     per_key = winners.select(*table.key, values.alias("incoming"))
     action = F.when(incoming.isNull(), "kept").when(rule(values, incoming), "updated").otherwise("unchanged")
     carried = _overwritten(lookup(stored, per_key, table.key), action, table, load_time)

@@ -30,7 +30,8 @@ TOP_SCORE = 5
 def customer_favourites(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Report each customer's all-time favourite product type and craftsman, their counts, and the latest order."""
     warehouse = Tables(spark, warehouse_dir)
-    by_type, by_craftsman = ["customer_id", "product_type"], ["customer_id", "craftsman_id"]
+    by_type = ["customer_id", "product_type"]
+    by_craftsman = ["customer_id", "craftsman_id"]
     latest = F.max(F.struct("order_load_dttm", "order_id", "order_status"))
     counts = (
         star(warehouse, D_CRAFTSMAN, D_PRODUCT)
@@ -112,7 +113,8 @@ def customer_reorder_intervals(spark: SparkSession, warehouse_dir: str, report_d
         .where("order_days > 1")
     )
     lower, upper = (F.get("gaps", ((F.size("gaps") - back) / 2).cast("int")) for back in (1, 0))
-    longest, silent = F.array_max("gaps"), F.datediff(F.lit(report_date), "last_day")
+    longest = F.array_max("gaps")
+    silent = F.datediff(F.lit(report_date), "last_day")
     return customers.select(
         "customer_id",
         "order_days",

@@ -57,7 +57,8 @@ def top_craftsmen_by_type(spark: SparkSession, warehouse_dir: str, places: int =
         total("product_price").alias("order_money"), F.count("*").alias("count_order")
     )
     names = warehouse[D_CRAFTSMAN].select("craftsman_id", "craftsman_name")
-    sellers, market = Scratch(spark).keep(takings.join(names, "craftsman_id")), ["month", "product_type"]
+    sellers = Scratch(spark).keep(takings.join(names, "craftsman_id"))
+    market = ["month", "product_type"]
 
     # Spark keeps only each task's best sellers before it shuffles for this window.
     place = F.row_number().over(Window.partitionBy(market).orderBy(F.desc("order_money"), "craftsman_id"))
@@ -77,7 +78,8 @@ def top_craftsmen_by_type(spark: SparkSession, warehouse_dir: str, places: int =
 
 def product_price_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Recover the price steps of products whose every new price became a new row, in the order of their first sale."""
-    warehouse, family = Tables(spark, warehouse_dir), ["product_name", "product_description"]
+    warehouse = Tables(spark, warehouse_dir)
+    family = ["product_name", "product_description"]
     products = warehouse[D_PRODUCT]
     families = products.groupBy(family).agg(
         F.min("product_id").alias("family_id"), (F.min("product_price") < F.max("product_price")).alias("repriced")

@@ -111,7 +111,8 @@ class Run(Tables):
         if months and not self.is_by_month(table):
             # A table from a plain folder has to be rewritten whole once, which lays it out by month.
             other_months = self[table].where(~month_label_or_unknown(table.dated_by).isin(*months))
-            rows, months = rows.unionByName(other_months, allowMissingColumns=True), None
+            rows = rows.unionByName(other_months, allowMissingColumns=True)
+            months = None
         written, measured = self._write(table, rows, aside, metrics)
 
         schema = ", ".join(f"{column} {column_type}" for column, column_type in rows.dtypes)

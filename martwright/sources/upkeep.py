@@ -29,7 +29,8 @@ def unused_folders(spark: SparkSession, output_dir: str, keep_versions: int = 10
 
     The folders of a run that has not published yet are among them, so ask between runs.
     """
-    newest, files = Tables(spark, output_dir), Files(spark, output_dir)
+    newest = Tables(spark, output_dir)
+    files = Files(spark, output_dir)
     numbers = range(max(newest.version - keep_versions, 0) + 1, newest.version)
     kept = [newest, *(Tables(spark, output_dir, number) for number in numbers)]
     needed = {path for tables in kept for table in tables for path in tables.paths(table)}

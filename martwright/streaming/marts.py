@@ -52,7 +52,8 @@ def stream_monthly_mart(
         new = {MONTH_TALLIES: month_tallies(orders), CRAFTSMAN_TALLIES: order_counts(orders, "craftsman_id")}
         concurrently(spark, lambda table: run.append(table, new[table]), new)
 
-        tallies, counts = run[MONTH_TALLIES], run[CRAFTSMAN_TALLIES]
+        tallies = run[MONTH_TALLIES]
+        counts = run[CRAFTSMAN_TALLIES]
         if has_history:
             tallies = added_up(having_key_in(tallies, orders, ["customer_id"]))
             pairs = having_key_in(counts, orders, ["customer_id"]).groupBy("customer_id", "craftsman_id")

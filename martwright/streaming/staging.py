@@ -53,7 +53,8 @@ def stream_conform_new_site(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Complete the new site's orders from its customer list as they arrive, and hold back those without a customer."""
-    inputs, (link,) = Tables(spark, input_dir), NEW_SITE.links
+    inputs = Tables(spark, input_dir)
+    (link,) = NEW_SITE.links
 
     def conform(run: Run, batch: DataFrame) -> Report:
         strangers = lacking_key_in(batch, inputs[link.lookup], link.on).select(*SITE_ORDERS.columns)
@@ -75,7 +76,8 @@ def stream_join_orders_listings(
     A partner may take any time, so both sides are kept as tables. Unlike the state of a
     stream-to-stream join, these let Spark split a listing that has a large share of the orders.
     """
-    inputs, (link,) = Tables(spark, input_dir), SOURCE2.links
+    inputs = Tables(spark, input_dir)
+    (link,) = SOURCE2.links
 
     def join(run: Run, batch: DataFrame) -> Report:
         earlier_orders = run[RECEIVED_ORDERS]
@@ -97,7 +99,8 @@ def stream_join_orders_listings(
 
 def unseen(run: Run, rows: DataFrame, *tables: Table) -> DataFrame:
     """The distinct ``rows``, with their ``fingerprint``, that none of the tables holds yet."""
-    rows, months = rows.distinct().withColumn("fingerprint", fingerprint(rows.columns)), None
+    rows = rows.distinct().withColumn("fingerprint", fingerprint(rows.columns))
+    months = None
     filled = [table for table in tables if not run.is_empty(table)]
     if not filled:
         return rows

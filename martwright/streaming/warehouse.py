@@ -91,7 +91,8 @@ def stream_fact_upsert(
         return _advance_or_hold(run, batch, load_time)
 
     outcome = consume(arrivals(inputs, S1_WIDE, batch_bytes), "fact_upsert", output_dir, prepare, apply)
-    state, at_start = F.struct(*F_ORDER.overwritten), F.col("at_start")
+    state = F.struct(*F_ORDER.overwritten)
+    at_start = F.col("at_start")
     stored = inputs[F_ORDER].select("order_id", state.alias("at_start"))
     return outcome[F_ORDER].join(stored, "order_id", "left").select(
         F.when(at_start.isNull(), "inserted").when(at_start == state, "kept").otherwise("updated").alias("action"),
@@ -156,7 +157,8 @@ def _advance_or_hold(run: Run, orders: DataFrame, load_time: datetime) -> Report
 
 def _load_batch(run: Run, orders: DataFrame, load_time: datetime) -> Report:
     orders, seen = run.scratch.keep_and_measure(orders, months=order_months())
-    passing, months = orders.where(~fails_gate()), seen["months"]
+    passing = orders.where(~fails_gate())
+    months = seen["months"]
 
     def load_members(dimension: Table) -> Report:
         winners = _update_winners(run, dimension, passing, lambda rows: newest_members(rows, dimension))
