@@ -22,6 +22,16 @@ _OPTION_TYPES = {
     Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "+"},
 }
 
+_OPTION_HELP = {
+    "input_dir": "the folder with the delivered tables",
+    "output_dir": "the folder to publish to",
+    "warehouse_dir": "the folder with the warehouse",
+    "mart_dir": "the folder with the mart, if not that of the warehouse",
+    "load_time": "the load_dttm of the rows written, as in 2025-01-01T03:00",
+    "run_time": "the time of this refresh, as in 2025-01-01T03:00",
+    "batch_bytes": "the most input that one batch takes from one table",
+}
+
 # A scheduled run must say where it publishes and which run it is; the defaults are for trying things out.
 _ALWAYS_REQUIRED = ("output_dir", "load_time", "run_time")
 
@@ -58,6 +68,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         required = parameter.default is parameter.empty or parameter.name in _ALWAYS_REQUIRED
-        presence = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
-        option = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(option, **presence, **_OPTION_TYPES.get(hints[parameter.name], {}))
+        default = None if required else parameter.default
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            required=required,
+            default=default,
+            help=_OPTION_HELP.get(parameter.name, "") + ("" if default is None else " (default: %(default)s)"),
+            **_OPTION_TYPES.get(hints[parameter.name], {}),
+        )

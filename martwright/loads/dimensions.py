@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.nulls import all_present
+from martwright.loads.delivery import open_delivery
 from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, WAREHOUSE, Table
 from martwright.operators.merge import Rule, if_different, merge, upsert
 from martwright.operators.ordering import with_position
@@ -24,21 +25,21 @@ def merge_craftsman_dimension(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge delivered craftsmen by name and email, overwriting address and birthday."""
-    return _merge_alone(Tables(spark, input_dir), output_dir, D_CRAFTSMAN, load_time)
+    return _merge_alone(open_delivery(spark, input_dir), output_dir, D_CRAFTSMAN, load_time)
 
 
 def merge_product_dimension(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge delivered products by name, description and price, overwriting the type. A new price is a new product."""
-    return _merge_alone(Tables(spark, input_dir), output_dir, D_PRODUCT, load_time)
+    return _merge_alone(open_delivery(spark, input_dir), output_dir, D_PRODUCT, load_time)
 
 
 def merge_customer_dimension(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge delivered customers by name and email, overwriting address and birthday."""
-    return _merge_alone(Tables(spark, input_dir), output_dir, D_CUSTOMER, load_time)
+    return _merge_alone(open_delivery(spark, input_dir), output_dir, D_CUSTOMER, load_time)
 
 
 def customer_upsert_latest(
@@ -48,7 +49,7 @@ def customer_upsert_latest(
 
     Unlike a merge, it neither refuses nor doubles a customer who is delivered with two addresses.
     """
-    inputs = Tables(spark, input_dir)
+    inputs = open_delivery(spark, input_dir)
     with Run(spark, output_dir) as run:
         run.adopt(inputs, D_CUSTOMER, *inputs.present(*WAREHOUSE))
         winners = run.scratch.keep(newest_members(delivered_rows(inputs), D_CUSTOMER))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.nulls import all_present
 from martwright.functions.orders import order_months
+from martwright.loads.delivery import open_delivery
 from martwright.model import DIMENSION_IDS, DIMENSIONS, F_ORDER, WAREHOUSE, Table
 from martwright.operators.merge import Rule, if_different, merge, upsert
 from martwright.plans.conform import conformed_rows, delivered_rows
@@ -47,7 +48,7 @@ def merge_order_fact(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge delivered orders into the facts, overwriting status and completion date. The dimensions stay as stored."""
-    inputs = Tables(spark, input_dir)
+    inputs = open_delivery(spark, input_dir)
     with Run(spark, output_dir) as run:
         run.adopt(inputs, *WAREHOUSE)
         run.publish(merge_facts(run, conformed_rows(inputs), load_time))
@@ -61,7 +62,7 @@ def fact_upsert_changed_only(
 
     Orders that are merely sent again keep their load time and so stay out of the next mart delta.
     """
-    inputs = Tables(spark, input_dir)
+    inputs = open_delivery(spark, input_dir)
     with Run(spark, output_dir) as run:
         run.adopt(inputs, *WAREHOUSE)
         linked = link_to_lowest_id(delivered_rows(inputs), run)

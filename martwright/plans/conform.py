@@ -33,6 +33,10 @@ class Source:
     orders: Table
     links: tuple[Link, ...] = ()
 
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        return (self.orders, *(link.lookup for link in self.links))
+
     def widen(self, orders: DataFrame, tables: Tables) -> DataFrame:
         """Join ``orders`` to the lookup tables. An order with a null or unlisted id drops out.
 

@@ -15,12 +15,13 @@ from martwright.model import (
     MONTHLY_MART,
     QUARANTINE,
     S1_WIDE,
+    SOURCE_TABLES,
     STAGED_ORDERS,
     WAREHOUSE,
     refresh_log_of,
 )
 from martwright.plans.sql import COMPLETE_ROWS, SITE_ROWS, quarantined
-from martwright.sources.tables import Tables
+from martwright.sources.tables import Tables, literal_rows
 from tests.building import add_file, row, small_warehouse, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, assert_unique, bag, run_sql
 from tests.failing import failing_at
@@ -104,6 +105,18 @@ def test_a_new_customer_does_not_inherit_the_orders_of_a_deleted_one(spark, tmp_
     assert Tables(spark, output_dir)[D_CUSTOMER].where("customer_name = 'Bo'").first().customer_id > 500
 
 
+def test_a_renamed_source_column_stops_a_load_but_a_source_without_files_does_not(spark, tmp_path, output_dir):
+    for table in {*SOURCE_TABLES, *WAREHOUSE} - {S1_WIDE}:
+        add_file(tmp_path, table, [row()])
+    (source1 := tmp_path / "s1_wide.parquet").mkdir()
+    jobs.merge_customer_dimension(spark, str(tmp_path), output_dir)
+
+    renamed = literal_rows(spark, S1_WIDE.schema, []).withColumnRenamed("customer_address", "address")
+    renamed.write.parquet(str(source1), mode="append")
+    with pytest.raises(ValueError, match="s1_wide .* lacks the columns customer_address"):
+        jobs.warehouse_load(spark, str(tmp_path), output_dir)
+
+
 def test_a_later_load_rewrites_only_the_months_that_it_delivers(spark, tmp_path, output_dir):
     september = row(order_created_date=date(2024, 9, 9))
     jobs.warehouse_load(spark, delivery(tmp_path / "first", september), output_dir)

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from martwright import jobs
+from martwright.marts.refresh_log import REPLAY
 from martwright.marts.sql import MONTHLY_MART_ROWS
 from martwright.model import CUSTOMER_MART, MONTHLY_MART, WAREHOUSE, refresh_log_of
 from martwright.operators.constraints import ConstraintError
@@ -155,6 +156,21 @@ def test_verifying_finds_what_load_times_do_not_show(spark, tmp_path, output_dir
     )
 
 
+def test_the_constraint_check_gives_its_verdict_and_publishes_no_mart(spark, odd_dir, output_dir):
+    jobs.mart_constraint_check(spark, odd_dir, output_dir)
+    checked = Tables(spark, output_dir)
+    assert checked.report["may_be_published_without_refused_rows"] and not checked.report["may_be_published_whole"]
+    assert MONTHLY_MART not in checked
+
+
+def test_a_replay_logs_each_run_and_picks_up_the_logged_day_again(spark, tmp_path, output_dir):
+    folder = warehouse(tmp_path, [at_midnight(), row(load_dttm=LATER)])
+    runs = jobs.mart_refresh_log(spark, folder, output_dir, [datetime(2024, 1, 1), LATER, NEXT_DAY])
+    assert_same_rows(runs.select("delta_rows", "repeated_rows"), [(0, 0), (2, 0), (1, 1)])
+    log = Tables(spark, output_dir)[refresh_log_of(REPLAY)]
+    assert_same_rows(log, [(1, date(2024, 1, 1)), (2, LATER.date()), (3, LATER.date())])
+
+
 def test_a_backfill_needs_a_stored_mart(spark, odd_dir, output_dir):
     with pytest.raises(LookupError, match="monthly_mart"):
         jobs.restate_months(spark, odd_dir, output_dir)
