@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,24 @@ from martwright.llm.columns import text_or_empty
 
 CHUNK_BYTES = 4 * 2**20
 
+_REMEMBERED = 400_000
+_LONGEST_REMEMBERED = 64
+
+
+class Memo(dict):
+    """A table of a function's values for short keys, filled in as they are asked for. It starts afresh when full."""
+
+    def __init__(self, function: Callable[[Any], Any]):
+        self._function = function
+
+    def __missing__(self, key: str | tuple) -> Any:
+        value = self._function(key)
+        if len(key) <= _LONGEST_REMEMBERED:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[key] = value
+        return value
+
 
 def utf8_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` as :func:`text_chunks` takes them. A null text is empty."""

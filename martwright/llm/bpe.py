@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Iterator
 from typing import Any
 
 import ahocorasick
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import offsets_of, slices, text_chunks, utf8_texts
+from martwright.llm.arrays import Memo, offsets_of, slices, text_chunks, utf8_texts
 from martwright.sources.files import Files
 
 # The pieces of text that byte-level tokenizers encode one by one.
@@ -33,8 +33,6 @@ _HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
 _LETTER_OF_BYTE = {byte: byte for byte in _VISIBLE} | {byte: 256 + number for number, byte in enumerate(_HIDDEN)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
 
-_REMEMBERED = 400_000
-_LONGEST_REMEMBERED = 64
 _IDS_PER_BATCH = 2**19
 
 # ``tokens`` and ``special`` give the id of each token; ``merges`` lists pairs of tokens, earliest first.
@@ -124,8 +122,8 @@ class Encoder:
             self._automaton.add_word(spelling, token)
         self._automaton.make_automaton()
 
-        self._compatible = _Table(lambda pair: not self._merges_across(*pair, before=len(spellings)))
-        self._pieces = _Table(self._encode_piece)
+        self._compatible = Memo(lambda pair: not self._merges_across(*pair, before=len(spellings)))
+        self._pieces = Memo(self._encode_piece)
         self._split = regex.compile(PIECE).findall
         self._special = {text: number.to_bytes(4, "little") for text, number in vocabulary["special"].items()}
         alternatives = "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True)))
@@ -200,21 +198,6 @@ class Decoder:
         return [spelt[start:end].decode(errors="replace") for start, end in zip(edges, edges[1:])]
 
 
-class _Table(dict):
-    """The values of a function, filled in as they are asked for. It starts afresh when it is full."""
-
-    def __init__(self, function: Callable[[Any], Any]):
-        self._function = function
-
-    def __missing__(self, key: Hashable) -> Any:
-        value = self._function(key)
-        if len(key) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[key] = value
-        return value
-
-
 def _once_per_worker[Coder](vocabulary: Vocabulary, coder: type[Coder]) -> Coder:
     """A worker keeps a broadcast value between tasks, so what is built from it is kept with it."""
     if coder.__name__ not in vocabulary:

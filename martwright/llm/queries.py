@@ -17,8 +17,11 @@ from martwright.llm.decontamination import flag_contaminated
 from martwright.llm.jaccard import jaccard_components
 from martwright.llm.language_model import score_texts, train_language_model
 from martwright.llm.line_runs import delete_repeated_runs
+from martwright.llm.personal_data import find_personal_data, label_by_patterns, train_tagger
+from martwright.llm.personal_patterns import BASE_KINDS
 from martwright.llm.quality import apply_quality_rules
 from martwright.llm.sharding import shuffle_into_shards
+from martwright.llm.toxicity import score_toxicity, train_toxicity_model
 from martwright.llm.warc import read_records, write_archive
 from martwright.sources.scratch import Scratch, new_folder
 
@@ -75,6 +78,14 @@ def archive_round_trip(spark: SparkSession, corpus_dir: str, captured_at: dateti
     return responses.unionByName(revisits.join(sizes, ["refers_to", "payload_digest"], "left"))
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's toxicity, by a grammar that has learnt from the labels of four fifths of the corpus."""
+    docs, held_out = read_table(spark, corpus_dir), in_fold(0)
+    model = train_toxicity_model(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "n_clauses")
+
+
 def shard_assignment(spark: SparkSession, corpus_dir: str, shards: int = SHARDS) -> DataFrame:
     """Where the shuffle puts each document, with the size and checksum of the text that arrives there.
 
@@ -113,3 +124,19 @@ def token_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str |
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's text without the line runs that occur earlier in the corpus, and what was deleted."""
     return delete_repeated_runs(read_table(spark, corpus_dir).select("doc_id", "text"))
+
+
+def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Where each document has personal data: counts and a checksum of what the patterns find, and then all spans."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, corpus_dir)
+    found = find_personal_data(docs, train_tagger(label_by_patterns(docs)))
+    by_pattern = F.filter("spans", lambda span: span.by_pattern)
+    checksum = F.sha2(listed(by_pattern), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, BASE_KINDS), checksum, listed("spans").alias("spans"))

@@ -41,3 +41,8 @@ def join_side(rows: DataFrame, scratch: Scratch, varying_bytes: Column | int = 0
     """
     kept, measured = scratch.keep_and_measure(rows, size=F.sum(F.lit(varying_bytes).cast("long") + _ROW_BYTES))
     return F.broadcast(kept) if may_broadcast(rows, measured["size"] or 0) else kept
+
+
+def bounded_sample(rows: DataFrame, max_rows: int, scratch: Scratch) -> DataFrame:
+    """The at most ``max_rows`` narrow ``rows`` whose ``doc_id`` hashes lowest, ready to be joined to their texts."""
+    return join_side(rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(max_rows), scratch)
