@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from typing import Any
 
@@ -27,6 +28,15 @@ from martwright.sources.files import Files
 # The pieces of text that byte-level tokenizers encode one by one.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode has gained since version 16. The tokenizers library takes them for punctuation.
+_NEWER_THAN_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 # Vocabulary files write the visible Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
@@ -124,7 +134,10 @@ class Encoder:
 
         self._compatible = Memo(lambda pair: not self._merges_across(*pair, before=len(spellings)))
         self._pieces = Memo(self._encode_piece)
-        self._split = regex.compile(PIECE).findall
+        newer = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_THAN_UNICODE_16)
+        self._find_newer = regex.compile(rf"[^\0-\u0557](?<=[{newer}])").search
+        self._piece = regex.compile(PIECE)
+        self._older_piece = regex.compile(re.sub(r"\\p{.}", lambda kind: f"[{kind[0]}--[{newer}]]", PIECE), regex.V1)
         self._special = {text: number.to_bytes(4, "little") for text, number in vocabulary["special"].items()}
         alternatives = "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True)))
         self._split_at_special = regex.compile(f"({alternatives or '(?!)'})").split
@@ -136,6 +149,9 @@ class Encoder:
         ]
         return np.frombuffer(b"".join(parts), "<i4")
 
+    def _split(self, text: str) -> list[str]:
+        return (self._older_piece if self._find_newer(text) else self._piece).findall(text)
+
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(_LETTER_OF_BYTE)
         lengths, size = self._lengths, len(letters)

@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import equal_runs, offsets_of, scrambled, text_chunks, unpacked, utf8_texts, word_hashes
-from martwright.llm.sizing import may_broadcast
+from martwright.llm.sizing import may_broadcast, one_task_each
 from martwright.operators.joins import union_all
 from martwright.sources.scratch import Scratch
 
 # A task builds the block for the n-grams of this much text.
 _BLOCK_BYTES = 8 * 2**20
-_FEWEST_BLOCKS = 64
+_FEWEST_BLOCKS = 8
 _END = np.array([0x5851F42D4C957F2D], np.uint64)
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -98,8 +98,8 @@ def train_language_model(docs: DataFrame, design: Design = Design()) -> Language
                 ]
             )
 
-    counted = texts.mapInArrow(count, "block long, keys binary, counts binary").groupBy("block")
-    blocks = counted.applyInArrow(
+    counted = texts.mapInArrow(count, "block long, keys binary, counts binary")
+    blocks = one_task_each(counted, "block", n_blocks).applyInArrow(
         lambda counts: _built(counts, design), "block long, bits binary, words binary, word_counts binary, tokens long"
     )
     blocks, sums = Scratch(docs.sparkSession).keep_and_measure(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.sources.scratch import Scratch
@@ -46,3 +46,8 @@ def join_side(rows: DataFrame, scratch: Scratch, varying_bytes: Column | int = 0
 def bounded_sample(rows: DataFrame, max_rows: int, scratch: Scratch) -> DataFrame:
     """The at most ``max_rows`` narrow ``rows`` whose ``doc_id`` hashes lowest, ready to be joined to their texts."""
     return join_side(rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(max_rows), scratch)
+
+
+def one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a ``number`` below ``count``. Each group gets a task of its own, where hashing would give some several."""
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(count, number).groupBy(number)
