@@ -8,6 +8,7 @@ error low. The model is two tables fitted by aggregates, so it can have any numb
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,21 +24,27 @@ TYPE_LINES = Table("completion_model_types")
 CRAFTSMAN_PACES = Table("completion_model_craftsmen")
 FORECASTS = Table("completion_forecasts")
 
-# Prices from here on are placeholders and say nothing about the work.
-IMPLAUSIBLE_PRICE = 1_000_000
+# What the order systems send for a price that is not known.
+PLACEHOLDER_PRICE = Decimal("999999999.99")
 # A slope or pace is pulled towards zero as if this many more orders had shown none.
 PRIOR_ORDERS = 2
 
 
 def completion_time_forecast(
-    spark: SparkSession, warehouse_dir: str, output_dir: str | None = None, cutoff: date = FORECAST_CUTOFF
+    spark: SparkSession,
+    warehouse_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FORECAST_CUTOFF,
+    placeholder_price: Decimal = PLACEHOLDER_PRICE,
 ) -> DataFrame:
     """Learn from the orders finished before ``cutoff``, and predict the days for all orders created since.
 
+    A price equal to ``placeholder_price`` counts as unknown.
     The report has the mean absolute error, and that of always predicting the training median.
     """
     actual_days = F.when(has_status("done") & (completion_days() >= 0), completion_days())
-    orders = priced_orders(Tables(spark, warehouse_dir)).withColumn("actual_days", actual_days)
+    known = {"actual_days": actual_days, "product_price": F.nullif("product_price", F.lit(placeholder_price))}
+    orders = priced_orders(Tables(spark, warehouse_dir)).withColumns(known)
     with Run(spark, output_dir) as run:
         fit = train(run, orders.where(F.isnotnull("actual_days") & (F.col("order_completion_date") < cutoff)))
         predicted = with_predicted_days(orders.where(F.col("order_created_date") >= cutoff), run, fit)
@@ -84,4 +91,4 @@ def _on_line(orders: DataFrame, model: Tables, fit: Report) -> DataFrame:
 
 def _log_price() -> Column:
     price = F.col("product_price")
-    return F.when((price > 0) & (price < IMPLAUSIBLE_PRICE), F.log(price))
+    return F.when(price > 0, F.log(price))

@@ -1,27 +1,33 @@
-"""Inferring a product's type from its name, description and price, by naive Bayes."""
+"""Inferring a product's type from its name, description and price, by naive Bayes.
+
+The model is two tables of counts, so it can have any number of words and types. A word that all types share would
+pair every text with every type. So each word nominates only the type that it is commonest in, and the types with the
+most votes are then scored in full.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import midnight
-from martwright.learning.saving import save_model
+from martwright.functions.text import fingerprint
 from martwright.model import D_PRODUCT, Table
+from martwright.operators.joins import lookup
+from martwright.operators.winners import most_frequent
 from martwright.schedule import PRODUCT_TYPE_CUTOFF
 from martwright.sources.runs import Run
-from martwright.sources.tables import Tables
+from martwright.sources.tables import Report, Tables
 
+WORD_COUNTS = Table("product_type_model_words")
+TYPE_PRIORS = Table("product_type_model_types")
 PREDICTED_TYPES = Table("predicted_product_types")
 
-# Together these bound the model at 16 MB. A type too rare to be among its classes would hardly ever be the best guess.
-WORD_BUCKETS = 2**13
-MAX_TYPES = 2**8
+# What is added to the count of every word in every type.
+SMOOTHING = 0.1
+NOMINEES = 5
 
 
 def product_type_imputation(
@@ -31,39 +37,55 @@ def product_type_imputation(
     products = Tables(spark, warehouse_dir)[D_PRODUCT]
     is_example = F.isnotnull("product_type") & (F.col("load_dttm") < midnight(cutoff))
     with Run(spark, output_dir) as run:
-        model = train(products.where(is_example))
-        predicted = with_predicted_type(products.where(~is_example), model)
+        fit = train(run, products.where(is_example))
+        predicted = with_predicted_type(products.where(~is_example), run)
         rows = predicted.select("product_id", F.col("product_type").alias("actual_type"), "predicted_type")
         is_right = F.col("actual_type") == F.col("predicted_type")
         report = run.replace(PREDICTED_TYPES, rows, accuracy=F.avg(is_right.cast("int")))
-        saved = model and save_model(run, "product_type_model", model)
-        return run.publish(report | {"model": saved})[PREDICTED_TYPES]
-
-
-def train(typed_products: DataFrame) -> PipelineModel | None:
-    """A model for :func:`with_predicted_type`, or None if there is nothing to learn from."""
-    commonest = typed_products.groupBy("product_type").count().orderBy(F.desc("count"), "product_type")
-    types = [found.product_type for found in commonest.take(MAX_TYPES)]
-    if not types:
-        return None
-    labeller = StringIndexerModel.from_labels(types, "product_type", "label", handleInvalid="skip")
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
-    ]
-    return Pipeline(stages=stages).fit(labeller.transform(_with_words(typed_products)))
-
-
-def with_predicted_type(products: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``predicted_type`` to any rows with a product's name, description and price."""
-    if model is None:
-        return products.withColumn("predicted_type", F.lit(None).cast("string"))
-    return model.transform(_with_words(products)).select(*products.columns, "predicted_type")
-
-
-def _with_words(products: DataFrame) -> DataFrame:
-    """The price joins the words as its band; each band is twice as dear as the one before."""
+        return run.publish(fit | report)[PREDICTED_TYPES]
+
+
+def train(run: Run, typed_products: DataFrame) -> Report:
+    """Write the model's two tables from all the products, and report how many products and types it has seen."""
+    examples = typed_products.select(F.col("product_type").alias("type"), _words().alias("words"))
+    run.replace(WORD_COUNTS, examples.select("type", F.explode("words").alias("word")).groupBy("word", "type").count())
+    vocabulary = run[WORD_COUNTS].select("word").distinct().count()
+    unseen = F.log(SMOOTHING / (F.sum(F.size("words")) + SMOOTHING * vocabulary))
+    priors = examples.groupBy("type").agg(F.count("*").alias("products"), unseen.alias("log_unseen_word"))
+    written = run.replace(TYPE_PRIORS, priors, examples=F.sum("products"))
+    return {"examples": written["examples"] or 0, "types": written["rows"]}
+
+
+def with_predicted_type(products: DataFrame, model: Tables) -> DataFrame:
+    """Add ``predicted_type`` to any rows with a product's name, description and price.
+
+    A text without a known word gets the commonest type. ``model`` is the folder that :func:`train` wrote to.
+    """
+    keyed = products.withColumn("text", fingerprint(D_PRODUCT.key))
+    words = keyed.select("text", F.explode(_words()).alias("word")).distinct()
+    vote = (F.max("count") / (F.sum("count") + 1)) ** 2
+    nominations = model[WORD_COUNTS].groupBy("word").agg(most_frequent("type", "count").alias("type"), vote.alias("vote"))
+    known = lookup(words, nominations, ["word"], "inner").repartition("text")
+
+    # Rounding keeps the order of floating-point sums from breaking ties.
+    votes = known.groupBy("text", "type").agg(F.round(F.sum("vote"), 9).alias("votes"))
+    place = F.row_number().over(Window.partitionBy("text").orderBy(F.desc("votes"), "type"))
+    nominees = votes.withColumn("place", place).where(F.col("place") <= NOMINEES)
+    counted = lookup(nominees.join(known.select("text", "word"), "text"), model[WORD_COUNTS], ["word", "type"])
+    gains = counted.groupBy("text", "type").agg(
+        F.count("*").alias("words"), F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("gain")
+    )
+    score = F.round(F.log("products") + F.col("words") * F.col("log_unseen_word") + F.col("gain"), 9)
+    scored = lookup(gains, model[TYPE_PRIORS], ["type"], "inner")
+    best = scored.groupBy("text").agg(most_frequent("type", score).alias("likeliest"))
+
+    commonest = model[TYPE_PRIORS].agg(most_frequent("type", "products")).scalar()
+    predicted = F.coalesce("likeliest", commonest).alias("predicted_type")
+    return lookup(keyed, best, ["text"]).select(*products.columns, predicted)
+
+
+def _words() -> Column:
+    """A product's distinct words. The price joins them as its band; each band is twice as dear as the one before."""
     band = F.concat(F.lit("price"), F.floor(F.log2(F.greatest("product_price", F.lit(1)))).cast("string"))
     text = F.lower(F.concat_ws(" ", "product_name", "product_description", band))
-    return products.withColumn("words", F.split(text, r"[^\p{L}\p{N}]+"))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))

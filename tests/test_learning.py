@@ -1,20 +1,19 @@
 """The models on data that they have not seen."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from itertools import islice
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 
 from martwright import jobs
 from martwright.learning.product_types import with_predicted_type
 from martwright.learning.segments import SEGMENT_CENTRES
 from martwright.model import D_PRODUCT, F_ORDER
 from martwright.sources.tables import Tables
-from tests.building import write_tables
+from tests.building import row, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -25,10 +24,19 @@ def test_product_types_are_mostly_right_and_the_saved_model_agrees(spark, larger
     assert report["accuracy"] >= 0.7
 
     untyped = Tables(spark, larger_sample_dir)[D_PRODUCT].drop("product_type").join(result, "product_id", "left_semi")
-    again = with_predicted_type(untyped, PipelineModel.load(report["model"]))
+    again = with_predicted_type(untyped, Tables(spark, output_dir))
     assert_same_rows(again.select("product_id", "predicted_type"), result.drop("actual_type"))
 
 
+def test_any_of_five_hundred_types_can_be_predicted(spark, tmp_path):
+    products = [
+        row(product_id=n, product_name=f"Jug model{n % 500}", product_type=f"type {n % 500}", load_dttm=loaded)
+        for n, loaded in enumerate([datetime(2023, 1, 1)] * 1200 + [datetime(2024, 6, 1)] * 500)
+    ]
+    result = jobs.product_type_imputation(spark, write_tables(tmp_path, {D_PRODUCT: products}))
+    assert result.where("actual_type = predicted_type").count() == 500
+
+
 def test_the_forecast_beats_the_median_by_a_quarter(spark, larger_sample_dir, output_dir):
     result = jobs.completion_time_forecast(spark, larger_sample_dir, output_dir).toPandas()
     training_median = """
