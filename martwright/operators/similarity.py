@@ -1,9 +1,9 @@
 """An exact join on an edit distance of at most two, without comparing everything with everything.
 
-Cut a text into segments. Two edits can spoil at most two of them, so a close text contains all the
-others, shifted by a character or two. Each choice of two segments to leave out gives a *signature*,
-and only texts that share one are compared. More segments mean more signatures per text but fewer
-chance meetings, so the number of segments grows with the size of the block.
+Cut a text into four segments. Two edits can spoil at most two of them, so a close text contains the other two, shifted
+by a character or two. Each choice of two segments to leave out gives a *signature*, and only texts that share one are
+compared. All their edits lie in the left-out *rest*. So where a signature is still crowded, the rest is cut in the same
+way, until the texts under each signature are few or are all close to each other.
 """
 
 from __future__ import annotations
@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, union_all
+from martwright.sources.scratch import Scratch
 
 MAX_DISTANCE = 2
 
+_SEGMENTS = 4
+# A signature is crowded if each side has more texts than this under it.
+_CROWD = 8
+
 
 def close_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of texts in the same block within two insertions, deletions or substitutions of each other.
@@ -22,38 +27,54 @@ def close_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     Both sides are distinct rows of ``block`` and ``text``; ``left`` should be the smaller.
     Returns ``block``, ``left_text``, ``right_text`` and ``distance``.
     """
-    # Two segments below 100 texts, which is no cut at all, then four, and one more for each tenfold growth.
-    segments = F.when(F.count("*") < 100, 2).otherwise(F.floor(F.log10(F.count("*"))) + 2).cast("int")
-    blocks = right.groupBy("block").agg(segments.alias("segments"))
-    probes = _signatures(lookup(left, blocks, ["block"], "inner"), growths=[-1, 0, 1])
-    index = _signatures(lookup(right, blocks, ["block"], "inner"), growths=[0])
-
-    candidates = probes.withColumnRenamed("text", "left_text").join(
-        # Signatures multiply the rows, which Spark's size estimate does not see; the hint rules out a broadcast.
-        index.withColumnRenamed("text", "right_text").hint("merge"),
-        ["signature", "block"],
-    )
-    distance = F.levenshtein("left_text", "right_text", MAX_DISTANCE).alias("distance")
-    return candidates.select("block", "left_text", "right_text", distance).where("distance >= 0").distinct()
+    distance = F.levenshtein("left_text", "right_text", MAX_DISTANCE)
+    return candidate_pairs(left, right).withColumn("distance", distance).where("distance >= 0").distinct()
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs that :func:`close_texts` compares, once for each signature under which they meet."""
+    scratch, is_left, crowded = Scratch(left.sparkSession), F.col("is_left"), F.col("crowded")
+    entries = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
+    entries = entries.withColumns({"signature": F.xxhash64("block"), "rest": F.col("text")})
+    settled = []
+    while True:
+        entries = scratch.keep(entries)
+        smaller_side = F.least(F.count_if(is_left), F.count_if(~is_left))
+        can_be_cut = F.bool_or(~is_left & (F.length("rest") > MAX_DISTANCE))
+        shared = entries.groupBy("signature").agg(F.when(smaller_side > 0, (smaller_side > _CROWD) & can_be_cut))
+        entries = lookup(entries, shared.toDF("signature", "crowded").dropna(), ["signature"], "inner")
+        entries, counted = scratch.keep_and_measure(entries, crowded=F.count_if(crowded))
+        settled.append(entries.where(~crowded))
+        if not counted["crowded"]:
+            break
+        entries = _cut(entries.where(crowded))
+
+    lefts, rights = (union_all(settled).where(side).select("signature", "block", "text") for side in (is_left, ~is_left))
+    pairs = lefts.withColumnRenamed("text", "left_text").join(rights, ["signature", "block"])
+    return pairs.select("block", "left_text", F.col("text").alias("right_text"))
 
 
-def _signatures(texts: DataFrame, growths: list[int]) -> DataFrame:
-    """The signatures that each text would have if its two left-out segments had not grown by one of ``growths``."""
+def _cut(entries: DataFrame) -> DataFrame:
+    """The finer signatures of each entry. A left text gets those it would have if its left-out segments had not grown."""
     first, second, grown_first, grown_second = map(F.col, ("first", "second", "grown_first", "grown_second"))
+    growths = F.when(F.col("is_left"), F.lit([-1, 0, 1])).otherwise(F.lit([0]))
     cuts = (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("segments") - 2)))
-        .withColumn("second", F.explode(F.sequence(first + 1, F.col("segments") - 1)))
-        .withColumn("grown_first", F.explode(F.lit(growths)))
-        .withColumn("grown_second", F.explode(F.lit(growths)))
+        entries.withColumn("first", F.explode(F.lit(list(range(_SEGMENTS - 1)))))
+        .withColumn("second", F.explode(F.sequence(first + 1, F.lit(_SEGMENTS - 1))))
+        .withColumn("grown_first", F.explode(growths))
+        .withColumn("grown_second", F.explode(growths))
         # Between neighbouring segments only the total growth matters.
         .where((second > first + 1) | (grown_second == 0) | (grown_second == grown_first))
-        .withColumn("length", F.length("text") - grown_first - grown_second)
+        .withColumn("length", F.length("rest") - grown_first - grown_second)
     )
 
     def start_of(segment: Column) -> Column:
-        return (segment * F.col("length") / F.col("segments")).cast("int")
+        return (segment * F.col("length") / _SEGMENTS).cast("int")
 
-    head = F.left("text", start_of(first))
-    middle = F.substring("text", start_of(first + 1) + grown_first + 1, start_of(second) - start_of(first + 1))
-    tail = F.right("text", F.col("length") - start_of(second + 1))
-    return cuts.select(F.xxhash64("length", first, second, head, middle, tail).alias("signature"), "block", "text")
+    middle_start, middle_length = start_of(first + 1) + grown_first, start_of(second) - start_of(first + 1)
+    head, tail = F.left("rest", start_of(first)), F.right("rest", F.col("length") - start_of(second + 1))
+    middle = F.substring("rest", middle_start + 1, middle_length)
+    without_middle = F.overlay("rest", F.lit(""), F.greatest(middle_start, F.lit(0)) + 1, middle_length)
+    rest = F.substring(without_middle, F.length(head) + 1, F.length(without_middle) - F.length(head) - F.length(tail))
+    signature = F.xxhash64("signature", "length", first, second, head, middle, tail)
+    return cuts.select("block", "text", "is_left", signature.alias("signature"), rest.alias("rest"))
