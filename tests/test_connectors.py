@@ -111,6 +111,22 @@ def test_publishing_starts_over_if_rows_arrive_twice_once(spark, database, odd_d
     assert_same_rows(database.read(D_CUSTOMER), source[D_CUSTOMER])
 
 
+def test_publishing_again_sends_only_what_differs(spark, database, tmp_path, monkeypatch):
+    customers, sent, append = [row(customer_id=number**3) for number in range(-5, 20)], [], Database.append
+    database.publish(Tables(spark, write_tables(tmp_path / "before", {D_CUSTOMER: customers})), [D_CUSTOMER])
+
+    def counting(self, name, rows):
+        sent.append(rows.count())
+        append(self, name, rows)
+
+    monkeypatch.setattr(Database, "append", counting)
+    changed = [customers[1] | {"customer_address": None}, *customers[2:], row(customer_id=2)]
+    after = Tables(spark, write_tables(tmp_path / "after", {D_CUSTOMER: changed}))
+    database.publish(after, [D_CUSTOMER])
+    assert_same_rows(database.read(D_CUSTOMER), after[D_CUSTOMER])
+    assert sum(sent) == 3
+
+
 def test_connection_details_come_from_the_session(spark, settings):
     # The user name is made up for the test.
     settings({"spark.martwright.jdbc.user": "loader", "spark.martwright.table.f_order": "sales.orders"})
