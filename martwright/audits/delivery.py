@@ -12,10 +12,11 @@ from martwright.functions.money import total
 from martwright.functions.nulls import all_present
 from martwright.functions.orders import is_dated
 from martwright.model import D_PRODUCT, DIMENSIONS, F_ORDER, Table
-from martwright.operators.joins import lookup, union_all
-from martwright.plans.conform import SOURCES, conformed_rows, delivered_rows
+from martwright.operators.joins import left_join, lookup
+from martwright.plans.conform import conformed_rows, delivered_rows, rows_by_source
 from martwright.plans.keys import facts_under_lowest_ids, link_to_every_id, link_to_lowest_id, with_stored_rows
 from martwright.plans.members import MEMBER_KEY, delivered_members, stored_members
+from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Tables
 
 
@@ -50,9 +51,10 @@ def dimension_change_feed(spark: SparkSession, input_dir: str, warehouse_dir: st
 def source_id_crosswalk(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Map each source's own craftsman, product and customer ids to warehouse ids, null where there is none yet."""
     inputs, warehouse = _both(spark, input_dir, warehouse_dir)
-    orders = union_all(source.rows(inputs).withColumn("source", F.lit(source.name)) for source in SOURCES)
+    orders = rows_by_source(inputs)
     named = delivered_members(orders, "source").select("source", F.col("member_id").alias("source_id"), *MEMBER_KEY)
-    linked = named.where(F.isnotnull("source_id")).distinct().join(stored_members(warehouse), list(MEMBER_KEY), "left")
+    named = Scratch(spark).keep(named.where(F.isnotnull("source_id")).distinct())
+    linked = left_join(named, stored_members(warehouse), MEMBER_KEY)
     entity = _by_dimension(lambda dimension: dimension.entity).alias("entity")
     return linked.select("source", entity, "source_id", F.col("member_id").alias("warehouse_id")).distinct()
 

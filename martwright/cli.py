@@ -7,16 +7,19 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from decimal import Decimal
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
 from martwright.jobs import JOBS
 from martwright.session import build_session
+from martwright.sources.scratch import discarding_scratch
 
 _OPTION_TYPES = {
     int: {"type": int},
     float: {"type": float},
+    Decimal: {"type": Decimal},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "+"},
@@ -29,6 +32,7 @@ _OPTION_HELP = {
     "mart_dir": "the folder with the mart, if not that of the warehouse",
     "load_time": "the load_dttm of the rows written, as in 2025-01-01T03:00",
     "run_time": "the time of this refresh, as in 2025-01-01T03:00",
+    "bundle": "the one table that holds all source tables, if they are delivered that way",
     "batch_bytes": "the most input that one batch takes from one table",
 }
 
@@ -42,12 +46,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
 
-    result = job(build_session(f"martwright {job.__name__}"), **arguments)
-    if result_dir:
-        result.write.parquet(result_dir, mode="errorifexists")
-    # A job that publishes has done its work by now; its result is computed only if asked for.
-    if show or not (result_dir or "output_dir" in arguments):
-        result.show(show or 20, truncate=60)
+    with discarding_scratch():
+        result = job(build_session(f"martwright {job.__name__}"), **arguments)
+        if result_dir:
+            result.write.parquet(result_dir, mode="errorifexists")
+        # A job that publishes has done its work by now; its result is computed only if asked for.
+        if show or not (result_dir or "output_dir" in arguments):
+            result.show(show or 20, truncate=60)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.orders import is_dated
 from martwright.functions.text import folded
-from martwright.model import D_CUSTOMER, DIMENSION_IDS, F_ORDER, ORDER_VALUES, WAREHOUSE, Table
+from martwright.marts.refresh_log import create_mart
+from martwright.model import D_CUSTOMER, DIMENSION_IDS, F_ORDER, MARTS, ORDER_VALUES, WAREHOUSE, Table
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
 from martwright.session import concurrently
@@ -31,7 +32,8 @@ def customer_identity_clusters(spark: SparkSession, warehouse_dir: str) -> DataF
 def customer_dedup_rekey(spark: SparkSession, warehouse_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one customer row per person, point their orders to it, and collapse the facts that then share a key.
 
-    Of such facts the one loaded last survives. Load times stay, so rebuild the marts afterwards.
+    Of such facts the one loaded last survives. Load times stay, so a refresh would not notice the repair. The marts
+    in the output folder are therefore reset in the same commit, and their next refresh builds them anew.
     Returns the surviving facts, each with its former customer and the number of facts it stands for.
     """
     with Run(spark, output_dir) as run:
@@ -45,6 +47,8 @@ def customer_dedup_rekey(spark: SparkSession, warehouse_dir: str, output_dir: st
         }
         report = concurrently(spark, lambda table: run.replace(table, repaired[table]), repaired)
         id_map = doubles.select(F.col("customer_id").alias("former_customer_id"), "master_customer_id")
+        for mart in run.present(*MARTS):
+            create_mart(run, mart)
         run.publish(report | {MASTER_IDS.name: run.append(MASTER_IDS, id_map)})
     facts = run.published[F_ORDER.plus(former_customer_id="bigint", merged_rows="bigint")]
     return facts.select("order_id", *DIMENSION_IDS, "former_customer_id", *ORDER_VALUES, "merged_rows")

@@ -25,7 +25,8 @@ from martwright.loads.dimensions import (
     surrogate_key_assignment,
 )
 from martwright.loads.facts import fact_key_lookup, fact_upsert_changed_only, merge_order_fact
-from martwright.loads.scheduled import extract_load_and_publish, sources_to_mart_run
+from martwright.loads.follow_up import follow_up_quarantine
+from martwright.loads.scheduled import extract_load_and_publish, sources_to_legacy_mart_run, sources_to_mart_run
 from martwright.loads.staging import (
     conform_sources,
     ingest_site_dumps,
@@ -46,6 +47,7 @@ from martwright.marts.customer import mart_first_refresh, refresh_customer_mart
 from martwright.marts.export import order_star_export
 from martwright.marts.monthly import monthly_mart_build, refresh_monthly_mart, restate_months
 from martwright.marts.refresh_log import mart_delta, mart_refresh_log
+from martwright.marts.reset import reset_mart
 from martwright.reports.customers import (
     birthday_campaign_audience,
     customer_cohort_retention,
@@ -63,20 +65,17 @@ from martwright.reports.sales import (
     top_craftsmen_by_type,
 )
 from martwright.sources.upkeep import compact_tables, unused_folders
+from martwright.streaming.held_orders import merge_dimensions_and_retry, retry_held_orders
 from martwright.streaming.marts import stream_load_monitor, stream_monthly_mart
 from martwright.streaming.staging import stream_conform_new_site, stream_join_orders_listings, stream_null_gate
-from martwright.streaming.warehouse import (
-    retry_held_orders,
-    stream_customer_upsert,
-    stream_fact_upsert,
-    stream_warehouse_load,
-)
+from martwright.streaming.warehouse import stream_customer_upsert, stream_fact_upsert, stream_warehouse_load
 
 JOBS = (
     conform_sources,
     null_gate_sample,
     null_gate_quarantine,
     quarantine_repairs,
+    follow_up_quarantine,
     ingest_site_dumps,
     merge_craftsman_dimension,
     merge_product_dimension,
@@ -92,6 +91,7 @@ JOBS = (
     warehouse_load_all_or_nothing,
     warehouse_load_strict,
     sources_to_mart_run,
+    sources_to_legacy_mart_run,
     extract_load_and_publish,
     mart_delta,
     mart_refresh_log,
@@ -100,6 +100,7 @@ JOBS = (
     monthly_mart_build,
     refresh_monthly_mart,
     restate_months,
+    reset_mart,
     mart_constraint_check,
     late_changes_by_month,
     verify_monthly_mart,
@@ -112,6 +113,7 @@ JOBS = (
     stream_customer_upsert,
     stream_fact_upsert,
     retry_held_orders,
+    merge_dimensions_and_retry,
     stream_warehouse_load,
     stream_monthly_mart,
     stream_load_monitor,

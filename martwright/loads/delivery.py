@@ -2,35 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.model import Table
+from martwright.model import CONFORMED, SOURCE_TABLES, Table
+from martwright.operators.joins import union_all
 from martwright.plans.conform import SOURCES, Source
 from martwright.session import concurrently
-from martwright.sources.tables import Tables
+from martwright.sources.columns import complaints, marking_schema
+from martwright.sources.tables import Layout, Tables
 
 
-def open_delivery(spark: SparkSession, input_dir: str, sources: Iterable[Source] = SOURCES) -> Tables:
+class BundledDelivery(Tables):
+    """A folder whose source tables come as one table, in which ``source_table`` says where each row belongs."""
+
+    def __init__(self, spark: SparkSession, root: str, bundle: str):
+        super().__init__(spark, root)
+        self.bundle = Table(bundle, CONFORMED | {"source_table": "string"})
+
+    def __contains__(self, table: Table) -> bool:
+        return super().__contains__(self.bundle if table in SOURCE_TABLES else table)
+
+    def layout(self, table: Table) -> Layout:
+        return super().layout(self.bundle if table in SOURCE_TABLES else table)
+
+    def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
+        if table not in SOURCE_TABLES:
+            return super().read(table, months)
+        return super().read(self.bundle).where(F.col("source_table") == table.name).select(*table.columns)
+
+
+def open_delivery(
+    spark: SparkSession, input_dir: str, sources: Iterable[Source] = SOURCES, bundle: str | None = None
+) -> Tables:
     """The tables in ``input_dir``, provided that the sources still have all their declared columns.
 
-    Parquet reads a column that was dropped or renamed as null, and a merge would write that over good
-    values. One file of each table is looked at.
+    :param bundle: the name of the one table that holds all source tables, if they are delivered that way.
     """
-    inputs = Tables(spark, input_dir)
+    inputs = BundledDelivery(spark, input_dir, bundle) if bundle else Tables(spark, input_dir)
+    require_columns(inputs, [inputs.bundle] if bundle else [table for source in sources for table in source.tables])
+    return inputs
+
 
-    def check(table: Table) -> None:
+def require_columns(inputs: Tables, tables: Iterable[Table]) -> None:
+    """Raise :class:`ValueError` if a file lacks a declared column. The executors look at the files' footers."""
+
+    def check_first_file(table: Table) -> DataFrame | None:
         try:
-            delivered = {column.lower() for column in spark.read.parquet(*inputs.paths(table)).columns}
+            delivered = inputs.spark.read.parquet(*inputs.paths(table))
         except AnalysisException as error:
             # A table without files delivers nothing.
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return
+                return None
             raise
-        if missing := [column for column in table.columns if column not in delivered]:
-            raise ValueError(f"{table.name} in {inputs.root} lacks the columns {', '.join(missing)}")
+        present = {column.lower() for column in delivered.columns}
+        if missing := [column for column in table.columns if column not in present]:
+            raise ValueError(f"{table.name} in {inputs.root} lacks the columns {','.join(missing)}")
+        if len(delivered.inputFiles()) == 1:
+            return None
+        return complaints(inputs.spark.read.schema(marking_schema(table)).parquet(*inputs.paths(table)), table)
 
-    concurrently(spark, check, (table for source in sources for table in source.tables))
-    return inputs
+    of_all_files = [rows for rows in concurrently(inputs.spark, check_first_file, tables).values() if rows is not None]
+    if of_all_files and (complaint := union_all(of_all_files).agg(F.min("complaint")).first()[0]):
+        raise ValueError(complaint)

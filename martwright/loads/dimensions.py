@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from martwright.functions.nulls import all_present
 from martwright.loads.delivery import open_delivery
 from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, WAREHOUSE, Table
-from martwright.operators.merge import Rule, if_different, merge, upsert
+from martwright.operators.joins import among
+from martwright.operators.merge import Rule, if_different
 from martwright.operators.ordering import with_position
 from martwright.plans.conform import delivered_rows
 from martwright.plans.latest import newest_members
 from martwright.schedule import LOAD_TIME
-from martwright.sources.changes import id_before_run, with_actions, write_changes
+from martwright.sources.changes import id_before_run, merge_into, with_actions
 from martwright.sources.runs import Run
 from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Report, Tables
@@ -70,13 +71,13 @@ def surrogate_key_assignment(spark: SparkSession, input_dir: str, warehouse_dir:
 def merge_dimension(run: Run, orders: DataFrame, dimension: Table, load_time: datetime) -> Report:
     """Merge the distinct members that wide rows name. Those that disagree about a stored row go to the rejects."""
     incoming = run.scratch.keep(orders.select(*dimension.values).distinct())
-    merged = merge(run[dimension], incoming, dimension, load_time)
-    return write_changes(run, dimension, merged, rejected=F.col("action") == "rejected")
+    return merge_into(run, dimension, run.located(dimension), incoming, load_time)
 
 
 def upsert_dimension(run: Run, winners: DataFrame, dimension: Table, load_time: datetime, rule: Rule) -> Report:
     """Upsert one row per natural key."""
-    return write_changes(run, dimension, upsert(run[dimension], winners, dimension, load_time, rule))
+    stored = run.located(dimension).where(among(winners, dimension.sorted_by))
+    return merge_into(run, dimension, stored, winners, load_time, rule)
 
 
 def _merge_alone(inputs: Tables, output_dir: str | None, dimension: Table, load_time: datetime) -> DataFrame:

@@ -1,12 +1,11 @@
 """The order facts: finding their dimension ids, and merging them on those ids and the creation date.
 
 The creation date is part of the key, so a delivery can only match facts of its own months.
-Only those months are read and rewritten.
+Only those months are read, and only the files with an updated fact are written anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +15,13 @@ from martwright.functions.nulls import all_present
 from martwright.functions.orders import order_months
 from martwright.loads.delivery import open_delivery
 from martwright.model import DIMENSION_IDS, DIMENSIONS, F_ORDER, WAREHOUSE, Table
-from martwright.operators.merge import Rule, if_different, merge, upsert
+from martwright.operators.joins import among
+from martwright.operators.merge import Rule, if_different
 from martwright.plans.conform import conformed_rows, delivered_rows
 from martwright.plans.keys import link_to_every_id, link_to_lowest_id
 from martwright.plans.latest import furthest_states
 from martwright.schedule import LOAD_TIME
-from martwright.sources.changes import id_before_run, with_actions, write_changes
+from martwright.sources.changes import id_before_run, merge_into, with_actions
 from martwright.sources.runs import Aside, Run
 from martwright.sources.tables import Report, Tables
 
@@ -74,30 +74,17 @@ def merge_facts(run: Run, orders: DataFrame, load_time: datetime) -> Report:
     """Merge a candidate per wide row and combination of its dimension rows. Conflicting ones go to the rejects."""
     linked = link_to_every_id(orders, run).select(*F_ORDER.values)
     candidates, seen = run.scratch.keep_and_measure(linked, months=order_months())
-    months = _months_to_rewrite(run, seen["months"])
-    merged = merge(run.read(F_ORDER, months), candidates, F_ORDER, load_time)
-    return write_changes(run, F_ORDER, merged, F.col("action") == "rejected", months)
+    return merge_into(run, F_ORDER, run.located(F_ORDER, seen["months"]), candidates, load_time)
 
 
 def upsert_furthest_states(run: Run, linked_orders: DataFrame, load_time: datetime, rule: Rule) -> Report:
     """Upsert the furthest state of each order among rows that already have warehouse ids."""
     winners, seen = run.scratch.keep_and_measure(furthest_states(linked_orders), months=order_months())
-    return upsert_facts(run, winners, seen["months"], load_time, rule)
-
-
-def upsert_facts(run: Run, winners: DataFrame, months: Collection[str], load_time: datetime, rule: Rule) -> Report:
-    """Upsert one row per fact key, all of them created in ``months``."""
-    rewritten = _months_to_rewrite(run, months)
-    upserted = upsert(run.read(F_ORDER, rewritten), winners, F_ORDER, load_time, rule)
-    return write_changes(run, F_ORDER, upserted, months=rewritten)
+    stored = run.located(F_ORDER, seen["months"]).where(among(winners, F_ORDER.sorted_by))
+    return merge_into(run, F_ORDER, stored, winners, load_time, rule)
 
 
 def facts_with_actions(warehouse: Tables) -> DataFrame:
     """All facts, with what the latest load did to each and the id that it had before."""
     stored_id = id_before_run(F_ORDER).alias("stored_order_id")
     return with_actions(warehouse, F_ORDER).select("action", stored_id, *F_ORDER.columns)
-
-
-def _months_to_rewrite(run: Run, delivered: Collection[str]) -> Collection[str] | None:
-    """Facts adopted from a plain folder have no month folders to choose from, and are merged whole."""
-    return delivered if run.is_by_month(F_ORDER) else None

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import midnight, month_label, wall_clock
 from martwright.functions.orders import completion_days
 from martwright.model import CUSTOMER, DIMENSIONS, F_ORDER, WAREHOUSE, Table, refresh_log_of
-from martwright.operators.joins import union_all
+from martwright.operators.joins import MAX_BROADCAST_IDS, union_all
 from martwright.plans.measures import order_figures
 from martwright.plans.star import change_time, changed_since, load_time_of, star
 from martwright.schedule import LAST_MART_REFRESH, REFRESH_TIMES
@@ -28,9 +28,6 @@ from martwright.sources.tables import Report, Tables, literal_rows
 BEGINNING = date(1900, 1, 1)
 REFRESHED = "Data Mart updated!"
 
-# About 100 MB as a hash table.
-MAX_BROADCAST_IDS = 2_000_000
-
 REPLAY = Table("replay")
 
 

@@ -16,7 +16,8 @@ class Table:
     :param key: the natural key on which deliveries are matched.
     :param overwritten: the columns that a matching delivery overwrites.
     :param optional: the columns that may be null in a complete row.
-    :param dated_by: the date or ``yyyy-MM`` column whose month decides a row's folder.
+    :param dated_by: the column that decides a row's folder: a date by its month, or a label such as ``yyyy-MM``.
+    :param sorted_by: the column by which each file is sorted, so that a few of its values are found in a few pages.
     """
 
     name: str
@@ -26,6 +27,7 @@ class Table:
     overwritten: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     dated_by: str | None = None
+    sorted_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -111,6 +113,7 @@ D_CRAFTSMAN = Table(
     id="craftsman_id",
     key=("craftsman_name", "craftsman_email"),
     overwritten=("craftsman_address", "craftsman_birthday"),
+    sorted_by="craftsman_name",
 )
 D_PRODUCT = Table(
     "d_product",
@@ -118,6 +121,7 @@ D_PRODUCT = Table(
     id="product_id",
     key=("product_name", "product_description", "product_price"),
     overwritten=("product_type",),
+    sorted_by="product_name",
 )
 D_CUSTOMER = Table(
     "d_customer",
@@ -125,6 +129,7 @@ D_CUSTOMER = Table(
     id="customer_id",
     key=("customer_name", "customer_email"),
     overwritten=("customer_address", "customer_birthday"),
+    sorted_by="customer_name",
 )
 F_ORDER = Table(
     "f_order",
@@ -134,6 +139,7 @@ F_ORDER = Table(
     overwritten=("order_completion_date", "order_status"),
     optional=("order_completion_date",),
     dated_by="order_created_date",
+    sorted_by="customer_id",
 )
 DIMENSIONS = (D_CRAFTSMAN, D_PRODUCT, D_CUSTOMER)
 WAREHOUSE = (*DIMENSIONS, F_ORDER)
@@ -163,8 +169,13 @@ CUSTOMER_MART = Table(
     optional=("median_time_order_completed",),
 )
 MONTHLY_MART = replace(
-    CUSTOMER_MART, name="monthly_mart", key=("customer_id", "report_period"), dated_by="report_period"
+    CUSTOMER_MART,
+    name="monthly_mart",
+    key=("customer_id", "report_period"),
+    dated_by="report_period",
+    sorted_by="customer_id",
 )
+MARTS = (CUSTOMER_MART, MONTHLY_MART)
 
 
 def refresh_log_of(mart: Table) -> Table:

@@ -12,7 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# About 100 MB as a hash table.
+MAX_BROADCAST_IDS = 2_000_000
+MAX_PUSHED_VALUES = 500
 
 _MORE_PARTITIONS_THAN_ANY_JOB_HAS = 2**24
 
@@ -32,6 +37,22 @@ def lacking_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Dat
     return lookup(rows, other.select(*key).distinct(), key, "left_anti")
 
 
+def left_join(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left join whose keys may be hot on both sides. Of a plain one, Spark splits only the left side."""
+    return union_all([lookup(rows, other, key, "inner"), lacking_key_in(rows, other, key)])
+
+
+def among(batch: DataFrame, column: str) -> Column:
+    """A condition that every row meets whose ``column`` has a value of the ``batch``, null included.
+
+    If those values are few, it lists them, so that a scan skips the parts of its files that cannot hold any.
+    """
+    values = [row[0] for row in batch.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
+    if len(values) > MAX_PUSHED_VALUES:
+        return F.lit(True)
+    return F.col(column).isin([value for value in values if value is not None]) | (F.isnull(column) & (None in values))
+
+
 def unpartitioned(rows: DataFrame) -> DataFrame:
     """The same partitions, which the planner no longer takes to be grouped by any key."""
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB_HAS)

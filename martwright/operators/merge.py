@@ -1,11 +1,8 @@
 """MERGE for plain tables: overwrite by natural key, add what is new, keep no history.
 
-Both operators return every resulting row with the table's columns and an ``action``. Keys compare
-exactly and a null matches nothing. A matched row takes the incoming values even if they are null.
-New rows have a null id, which they get when they are written.
-
-They use one-sided joins rather than a full outer join, which Spark could neither split for a hot
-key nor broadcast. A delivery that is small enough is matched without shuffling the stored table.
+A merge has two halves. :func:`matched` is its only join with the stored table, and its result, which is about as large as
+the delivery, tells :func:`unmatched` which keys are known. Stored rows that nothing matches appear in neither. Keys compare
+exactly and a null matches nothing. Spark can split both joins for a hot key, and broadcast a delivery that is small enough.
 """
 
 from __future__ import annotations
@@ -18,9 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import wall_clock
 from martwright.model import Table
-from martwright.operators.joins import lacking_key_in, lookup
-
-ACTIONS = ("inserted", "updated", "unchanged", "conflict", "kept")
+from martwright.operators.joins import lookup
 
 # Whether to overwrite, given the stored and the incoming struct of the table's overwritten columns.
 Rule = Callable[[Column, Column], Column]
@@ -34,47 +29,35 @@ def if_different(stored: Column, incoming: Column) -> Column:
     return ~stored.eqNullSafe(incoming)
 
 
-def merge(stored: DataFrame, incoming: DataFrame, table: Table, load_time: datetime) -> DataFrame:
-    """Merge as SQL does, with ``incoming`` free to repeat keys.
+def matched(stored: DataFrame, incoming: DataFrame, table: Table, load_time: datetime, rule: Rule = always) -> DataFrame:
+    """The stored rows whose key is delivered, as they are after the merge, each with its ``action``.
 
-    A stored row that is matched once is ``updated``. One that is matched several times is a
-    ``conflict`` and stays as it is; the incoming rows behind it are returned as ``rejected``.
-    Every incoming row without a match is ``inserted``.
+    A row that is matched once is ``updated``, even with nulls, or ``unchanged`` if ``rule`` turns that down.
+    A row that is matched several times is a ``conflict`` and stays as it is.
     """
-    per_key = incoming.groupBy(*table.key).agg(
-        F.count("*").alias("deliveries"),
-        # The values are used only where the key was delivered once.
-        F.any_value(F.struct(*table.overwritten)).alias("incoming"),
-    )
-    deliveries = F.col("deliveries")
-    action = F.when(deliveries == 1, "updated").when(deliveries > 1, "conflict").otherwise("kept")
-    carried = _overwritten(lookup(stored, per_key, table.key), action, table, load_time)
-
-    matched = lookup(stored, per_key, table.key, "inner").select(*table.key, deliveries).distinct()
-    left_over = lookup(incoming, matched, table.key).where(~deliveries.eqNullSafe(1))
-    fate = F.when(deliveries.isNull(), "inserted").otherwise("rejected")
-    return carried.unionByName(_as_new(left_over, fate, table, load_time))
-
-
-def upsert(stored: DataFrame, winners: DataFrame, table: Table, load_time: datetime, rule: Rule = always) -> DataFrame:
-    """Merge ``winners``, which has one row per key. A match that ``rule`` turns down is ``unchanged``."""
     values = F.struct(*table.overwritten)
-    incoming = F.col("incoming")
-    per_key = winners.select(*table.key, values.alias("incoming"))
-    action = F.when(incoming.isNull(), "kept").when(rule(values, incoming), "updated").otherwise("unchanged")
-    carried = _overwritten(lookup(stored, per_key, table.key), action, table, load_time)
+    # The incoming values are used only where the key was delivered once.
+    per_key = incoming.groupBy(*table.key).agg(F.count("*").alias("deliveries"), F.any_value(values).alias("incoming"))
+    accepted = F.when(rule(values, F.col("incoming")), "updated").otherwise("unchanged")
+    action = F.when(F.col("deliveries") > 1, "conflict").otherwise(accepted)
 
-    new = lacking_key_in(winners, lookup(stored, per_key, table.key, "left_semi"), table.key)
-    return carried.unionByName(_as_new(new, F.lit("inserted"), table, load_time))
-
-
-def _overwritten(paired: DataFrame, action: Column, table: Table, load_time: datetime) -> DataFrame:
     fresh = {column: F.col(f"incoming.{column}") for column in table.overwritten} | {"load_dttm": wall_clock(load_time)}
     is_updated = F.col("action") == "updated"
-    values = {column: F.when(is_updated, value).otherwise(F.col(column)) for column, value in fresh.items()}
-    return paired.withColumn("action", action).withColumns(values).select(*table.columns, "action")
+    merged = {column: F.when(is_updated, value).otherwise(F.col(column)) for column, value in fresh.items()}
+    paired = lookup(stored, per_key, table.key, "inner").withColumn("action", action)
+    return paired.withColumns(merged).select(*stored.columns, "action")
+
 
+def unmatched(incoming: DataFrame, matches: DataFrame, table: Table, load_time: datetime) -> DataFrame:
+    """The incoming rows that are ``inserted``, repeats included, and those ``rejected`` as the cause of a conflict.
 
-def _as_new(rows: DataFrame, action: Column, table: Table, load_time: datetime) -> DataFrame:
-    no_id = F.lit(None).cast("bigint").alias(table.id)
-    return rows.select(no_id, *table.values, wall_clock(load_time).alias("load_dttm"), action.alias("action"))
+    Their id is null; they get one when they are written.
+    """
+    known = matches.select(*table.key, (F.col("action") == "conflict").alias("disputed")).distinct()
+    left_over = lookup(incoming, known, table.key).where("disputed IS NOT FALSE")
+    return left_over.select(
+        F.lit(None).cast("bigint").alias(table.id),
+        *table.values,
+        wall_clock(load_time).alias("load_dttm"),
+        F.when(F.col("disputed"), "rejected").otherwise("inserted").alias("action"),
+    )

@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martwright import model
 from martwright.functions.nulls import any_missing, missing_names
@@ -67,6 +68,11 @@ def delivered_rows(tables: Tables, sources: Iterable[Source] = SOURCES) -> DataF
     return union_all(source.rows(tables) for source in sources)
 
 
+def rows_by_source(tables: Tables) -> DataFrame:
+    """All :func:`delivered_rows`, each with the name of its ``source``."""
+    return union_all(source.rows(tables).withColumn("source", F.lit(source.name)) for source in SOURCES)
+
+
 def conformed_rows(tables: Tables, sources: Iterable[Source] = SOURCES) -> DataFrame:
     """The sources' wide rows, each once. Nulls equal each other and text compares exactly."""
     return delivered_rows(tables, sources).distinct()

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.nulls import all_present
+from martwright.functions.text import fingerprint
 from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSION_IDS, F_ORDER, Table
-from martwright.operators.joins import lookup
-from martwright.sources.tables import Tables
+from martwright.operators.joins import among, lookup, union_all, unpartitioned
+from martwright.session import concurrently
+from martwright.sources.scratch import Scratch
+from martwright.sources.tables import Tables, literal_rows
+
+Dimensions = Tables | Mapping[Table, DataFrame]
 
 # Products come first: their key is the widest, and the later shuffles need not carry it.
 LOOKUP_ORDER = (D_PRODUCT, D_CUSTOMER, D_CRAFTSMAN)
@@ -18,26 +24,45 @@ LOOKUP_ORDER = (D_PRODUCT, D_CUSTOMER, D_CRAFTSMAN)
 SOURCE_IDS = {column: f"source_{column}" for column in (F_ORDER.id, *DIMENSION_IDS)}
 
 
-def link_to_every_id(orders: DataFrame, warehouse: Tables, how: str = "inner") -> DataFrame:
+def link_to_every_id(orders: DataFrame, warehouse: Dimensions, how: str = "inner") -> DataFrame:
     """Wide rows with warehouse ids, once for each combination of dimension rows that have their keys."""
-    return _linked(orders, lambda dimension: warehouse[dimension].select(*dimension.key, dimension.id), how)
+    if how == "left":
+        return _spread_to_every_id(link_to_lowest_id(orders, warehouse, how), warehouse)
+    rows = orders.withColumnsRenamed(SOURCE_IDS)
+    for dimension in LOOKUP_ORDER:
+        members, key = _compactly_keyed(warehouse[dimension], dimension)
+        rows = lookup(_compactly_keyed(rows, dimension)[0], members.select(*key, dimension.id), key, how)
+    return rows
 
 
-def link_to_lowest_id(orders: DataFrame, warehouse: Tables, how: str = "inner") -> DataFrame:
+def link_to_lowest_id(orders: DataFrame, warehouse: Dimensions, how: str = "inner") -> DataFrame:
     """Wide rows with the lowest warehouse id of each key, so that a key stored twice doubles nothing."""
-    return _linked(orders, lambda dimension: _lowest_ids(warehouse, dimension, dimension.id), how)
+    rows = orders.withColumnsRenamed(SOURCE_IDS)
+    for dimension in LOOKUP_ORDER:
+        rows = _with_lowest_id(rows, warehouse, dimension, dimension.id, how)
+    return rows
+
+
+def members_named_in(orders: DataFrame, warehouse: Tables) -> Dimensions:
+    """The dimensions for linking ``orders``. If these name few members, only a few pages of each are read."""
+    conditions = concurrently(warehouse.spark, lambda dimension: among(orders, dimension.sorted_by), LOOKUP_ORDER)
+    return {dimension: warehouse[dimension].where(conditions[dimension.name]) for dimension in LOOKUP_ORDER}
 
 
 def facts_under_lowest_ids(warehouse: Tables) -> DataFrame:
     """The stored facts, pointing to the lowest id of each natural key, to meet :func:`link_to_lowest_id`'s rows.
 
     Only the ids of repeated keys have to be exchanged, so the facts never join the dimensions' text.
+    They are written down first, which tells Spark how few they are.
     """
-    facts = warehouse[F_ORDER]
+    facts, scratch = warehouse[F_ORDER], Scratch(warehouse.spark)
+
+    def repeated_ids(dimension: Table) -> DataFrame:
+        return scratch.keep(_id_groups(warehouse, dimension).where(F.col(dimension.id) > F.col("lowest")))
+
+    repeats = concurrently(warehouse.spark, repeated_ids, LOOKUP_ORDER)
     for dimension in LOOKUP_ORDER:
-        members = lookup(warehouse[dimension], _lowest_ids(warehouse, dimension, "lowest"), dimension.key, "inner")
-        repeats = members.where(F.col(dimension.id) > F.col("lowest")).select(dimension.id, "lowest")
-        paired = lookup(facts, repeats, [dimension.id])
+        paired = lookup(facts, repeats[dimension.name], [dimension.id])
         facts = paired.withColumn(dimension.id, F.coalesce("lowest", dimension.id)).drop("lowest")
     return facts
 
@@ -48,12 +73,33 @@ def with_stored_rows(per_key: DataFrame, stored: DataFrame, key: Sequence[str])
     return per_key.join(counts, list(key), "left").fillna({"stored_rows": 0})
 
 
-def _lowest_ids(warehouse: Tables, dimension: Table, name: str) -> DataFrame:
-    return warehouse[dimension].groupBy(*dimension.key).agg(F.min(dimension.id).alias(name))
+def _compactly_keyed(rows: DataFrame, dimension: Table) -> tuple[DataFrame, Sequence[str]]:
+    """The rows and the columns to match them on. Products match by fingerprint, so no description is shuffled."""
+    if dimension != D_PRODUCT:
+        return rows, dimension.key
+    product_key = F.when(all_present(dimension.key), fingerprint(dimension.key))
+    return rows.withColumn("product_key", product_key), ["product_key"]
 
 
-def _linked(orders: DataFrame, ids_of: Callable[[Table], DataFrame], how: str) -> DataFrame:
-    rows = orders.withColumnsRenamed(SOURCE_IDS)
+def _with_lowest_id(rows: DataFrame, warehouse: Dimensions, dimension: Table, name: str, how: str) -> DataFrame:
+    members, key = _compactly_keyed(warehouse[dimension], dimension)
+    lowest_ids = members.groupBy(*key).agg(F.min(dimension.id).alias(name))
+    return lookup(_compactly_keyed(rows, dimension)[0], lowest_ids, key, how)
+
+
+def _id_groups(warehouse: Dimensions, dimension: Table) -> DataFrame:
+    """Each id of a complete key, with the ``lowest`` id of that key."""
+    return _with_lowest_id(warehouse[dimension], warehouse, dimension, "lowest", "inner").select(dimension.id, "lowest")
+
+
+def _spread_to_every_id(linked: DataFrame, warehouse: Dimensions) -> DataFrame:
+    """Rows under their lowest ids, repeated for the other ids of the same keys.
+
+    Spark splits a key that is hot in a dimension only for an inner join. So a null id is given a partner too.
+    """
     for dimension in LOOKUP_ORDER:
-        rows = lookup(rows, ids_of(dimension), dimension.key, how)
-    return rows
+        unknown = literal_rows(linked.sparkSession, "lowest bigint", [(None,)])
+        ids = union_all([_id_groups(warehouse, dimension), unknown])
+        spread = linked.withColumnRenamed(dimension.id, "linked").join(ids, F.col("linked").eqNullSafe(F.col("lowest")))
+        linked = unpartitioned(spread).drop("linked", "lowest")
+    return linked

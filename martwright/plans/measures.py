@@ -45,12 +45,19 @@ def mart_orders(warehouse: Tables, facts: DataFrame | None = None) -> DataFrame:
 
 def month_tallies(orders: DataFrame, by: str = "customer_id") -> DataFrame:
     """Sums and counts of :func:`order_figures` per ``by``, month, product type and completion time."""
-    return orders.groupBy(by, *_TALLY_KEY).agg(
-        F.sum("product_price").alias("money"),
-        F.count("product_price").alias("priced_orders"),
-        F.count("*").alias("count_order"),
-        *(F.count_if(has_status(status)).alias(column) for column, status in STATUS_COUNTS.items()),
-    )
+    return orders.groupBy(by, *_TALLY_KEY).agg(*_tallied())
+
+
+def customer_tallies(orders: DataFrame, *more: Column) -> DataFrame:
+    """The customers' month tallies and their orders per craftsman, from one pass. See :func:`rows_of_tallies`."""
+    groupings = [("customer_id", *_TALLY_KEY), ("customer_id", "craftsman_id")]
+    return orders.groupingSets(groupings, "customer_id", "craftsman_id", *_TALLY_KEY).agg(*_tallied(), *more)
+
+
+def rows_of_tallies(tallies: DataFrame, customers: DataFrame) -> DataFrame:
+    """The :func:`monthly_rows` of customers whose whole history is in these :func:`customer_tallies`."""
+    per_craftsman = tallies.where(F.isnotnull("craftsman_id")).withColumnRenamed("count_order", "count")
+    return monthly_rows(tallies.where(F.isnull("craftsman_id")), per_craftsman, customers)
 
 
 def added_up(tallies: DataFrame) -> DataFrame:
@@ -114,6 +121,15 @@ def latest_month_rows(tallies: DataFrame, profiles: DataFrame, customers: DataFr
     return _mart_rows(latest.join(profiles, "customer_id"), customers, F.col("times"), "id")
 
 
+def _tallied() -> list[Column]:
+    return [
+        F.sum("product_price").alias("money"),
+        F.count("product_price").alias("priced_orders"),
+        F.count("*").alias("count_order"),
+        *(F.count_if(has_status(status)).alias(column) for column, status in STATUS_COUNTS.items()),
+    ]
+
+
 def _sums() -> list[Column]:
     return [F.sum(column).alias(column) for column in _TALLY_SUMS]
 

@@ -1,41 +1,104 @@
-"""Writing a merged table so that it can tell afterwards what happened to each row.
+"""Changing a few rows of a large table, so that it can tell afterwards what happened to each row.
 
-The files get two columns beyond the declared ones, ``action`` and ``run_id``, which ordinary reads do not see.
+New rows are appended, and only the files that hold a changed row are written anew. The files get two columns beyond the
+declared ones, ``action`` and ``run_id``, which ordinary reads do not see.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.model import Table
-from martwright.operators.merge import ACTIONS
+from martwright.operators.joins import MAX_BROADCAST_IDS, union_all
+from martwright.operators.merge import Rule, always, matched, unmatched
 from martwright.sources.runs import Aside, Run
 from martwright.sources.tables import Report, Tables
 
 
-def write_changes(
-    run: Run, table: Table, rows: DataFrame, rejected: Column | None = None, months: Collection[str] | None = None
+class Superseded(NamedTuple):
+    """Stored rows that are to go: a DataFrame with their ids, their number, and the files that hold them."""
+
+    ids: DataFrame
+    count: int
+    files: Collection[str]
+
+
+def merge_into(
+    run: Run, table: Table, stored: DataFrame, incoming: DataFrame, load_time: datetime, rule: Rule = always
 ) -> Report:
-    """Replace the table, or its ``months``, with ``rows`` and count them by their ``action``.
+    """Merge ``incoming`` into the table and count the rows by their action. Conflicting rows go to the rejects.
 
-    The ``rejected`` rows are added to the table's rejects instead.
+    :param stored: at least those of the table's :meth:`~Tables.located` rows that can match.
     """
-    aside = None if rejected is None else Aside(table.rejects, rejected)
-    action = F.col("action") if rejected is None else F.when(~rejected, F.col("action"))
-    counts = {name: F.count_if(action == name) for name in ACTIONS}
-    return run.replace(table, rows.withColumn("run_id", F.lit(run.run_id).cast("bigint")), aside, months, **counts)
+    is_updated = F.col("action") == "updated"
+    found = run.replace(
+        matches_of(table),
+        _signed(matched(stored, incoming, table, load_time, rule), run),
+        files=F.collect_set(F.when(is_updated, F.col("file"))),
+        **_counts(F.col("action"), "updated", "unchanged", "conflict"),
+    )
+    matches = run[matches_of(table)]
+    updates = matches.where(is_updated).drop("file", "run_id")
+    rows = updates.unionByName(unmatched(incoming, matches, table, load_time))
+    superseded = Superseded(updates, found["updated"], found["files"])
+    report = exchange_rows(run, table, superseded, rows, rejected=F.col("action") == "rejected")
+    if found["rows"] == found["updated"]:
+        run.create(matches_of(table))
+    return report | {action: found[action] for action in ("unchanged", "conflict")}
+
+
+def matches_of(table: Table) -> Table:
+    """The rows that the table's latest merge matched, if it left some of them as they were."""
+    return Table(f"{table.name}_matches")
+
+
+def exchange_rows(run: Run, table: Table, superseded: Superseded, rows: DataFrame, rejected: Column) -> Report:
+    """Take the ``superseded`` rows out of the table, add ``rows`` and count these by their ``action``.
+
+    The ``rejected`` rows are added to the table's rejects instead. Rows that only move to a new file count as ``kept``.
+    """
+    laid_out = None
+    if superseded.files:
+        ids, few = superseded.ids.select(table.id), superseded.count <= MAX_BROADCAST_IDS
+        keeps_layout = few and run.is_by_month(table)
+        others = run.withdraw(table, superseded.files).join(F.broadcast(ids) if few else ids, table.id, "left_anti")
+        others = others.withColumn("action", F.lit("kept"))
+        rows, laid_out = (rows, others) if keeps_layout else (union_all([rows, others]), None)
+    counts = _counts(F.when(~rejected, F.col("action")), "inserted", "updated", "kept")
+    return run.append(table, _signed(rows, run), Aside(table.rejects, rejected), laid_out, **counts)
+
+
+def replace_rows(run: Run, table: Table, rows: DataFrame, rejected: Column, months: Collection[str] | None) -> Report:
+    """Like :func:`exchange_rows`, but in place of the whole table, or of its ``months``."""
+    counts = _counts(F.when(~rejected, F.col("action")), "inserted", "updated", "kept")
+    return run.replace(table, _signed(rows, run), Aside(table.rejects, rejected), months, **counts)
 
 
 def with_actions(tables: Tables, table: Table) -> DataFrame:
     """The table with an ``action`` column: what the run that published this version did to each row."""
-    rows = tables[table.plus(action="string", run_id="bigint")]
-    action = F.when(F.col("run_id") == tables.run_id, F.col("action")).otherwise("kept")
-    return rows.withColumn("action", action).drop("run_id")
+    by_this_run = F.col("run_id") == tables.run_id
+    rows, unwritten = tables[table.plus(action="string", run_id="bigint")], F.lit("kept")
+    if not tables.is_empty(matches_of(table)):
+        left_alone = tables[matches_of(table)].where(by_this_run & (F.col("action") != "updated"))
+        rows = rows.join(left_alone.select(table.id, F.col("action").alias("matched_as")), table.id, "left")
+        unwritten = F.coalesce("matched_as", unwritten)
+    is_written = by_this_run & (F.col("action") != "kept")
+    return rows.select(*table.columns, F.when(is_written, F.col("action")).otherwise(unwritten).alias("action"))
 
 
 def id_before_run(table: Table) -> Column:
     """For the rows of :func:`with_actions`: the id that a row had before, null if it is new."""
     return F.when(F.col("action") != "inserted", F.col(table.id))
+
+
+def _signed(rows: DataFrame, run: Run) -> DataFrame:
+    return rows.withColumn("run_id", F.lit(run.run_id).cast("bigint"))
+
+
+def _counts(action: Column, *names: str) -> dict[str, Column]:
+    return {name: F.count_if(action == name) for name in names}

@@ -7,6 +7,10 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def folders_above(path: str) -> list[str]:
+    return [path[:end] for end, character in enumerate(path) if character == "/"]
+
+
 class Files:
     """The Hadoop file system that holds ``root``."""
 

@@ -16,6 +16,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping
 from hashlib import sha256
 from typing import Any, NamedTuple, Self
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_label_or_unknown
 from martwright.model import Table
 from martwright.operators.ids import with_new_ids
+from martwright.sources.files import folders_above
 from martwright.sources.scratch import Scratch, new_folder, write_parquet
 from martwright.sources.tables import ANY_MONTH, Layout, Report, Tables
 
@@ -72,7 +74,7 @@ class Run(Tables):
 
     def create(self, *tables: Table) -> None:
         """Drop the tables if they exist and create them empty."""
-        self._layouts.update({table.name: Layout(last_id=0) for table in tables})
+        self._layouts.update({table.name: Layout(schema=table.schema, last_id=0) for table in tables})
 
     def create_missing(self, *tables: Table) -> None:
         self.create(*(table for table in tables if table not in self))
@@ -91,12 +93,35 @@ class Run(Tables):
         """Start the tables that this folder does not have yet from those in ``source``."""
         self.take(source, *(table for table in tables if table not in self))
 
-    def append(self, table: Table, rows: DataFrame, aside: Aside | None = None, **metrics: Column) -> Report:
+    def withdraw(self, table: Table, files: Collection[str]) -> DataFrame:
+        """Take the ``files`` that :meth:`located` has named out of a table, and return their rows. Nothing is deleted.
+
+        A folder that the table was adopted with is taken out whole, so that its rows are laid out once.
+        """
+        leaving = {self._files.qualified(unquote(file)) for file in files}
+        affected = leaving | {folder for file in leaving for folder in folders_above(file)}
+        withdrawn, remaining = [], {}
+        for month, entries in self.layout(table).folders.items():
+            for entry in entries:
+                path, parts = self._resolved(entry), [entry]
+                if path in affected and not entry.endswith(".parquet"):
+                    parts = [f"{entry}/{name}" for name in self._files.names_in(path) if name.endswith(".parquet")]
+                for part in parts:
+                    (withdrawn if self._resolved(part) in affected else remaining.setdefault(month, [])).append(part)
+        layout = dataclasses.replace(self.layout(table), folders=remaining, last_id=self.last_id(table))
+        self._layouts[table.name] = layout
+        return self._scan(table.schema, list(map(self._resolved, withdrawn)))
+
+    def append(
+        self, table: Table, rows: DataFrame, aside: Aside | None = None, laid_out: DataFrame | None = None, **metrics: Column
+    ) -> Report:
         """Add rows to a table. Those with a null id get one that the table has never used.
 
         Returns the number of ``rows`` added and ``set_aside``, with any other aggregates asked for.
+
+        :param laid_out: further rows, which come straight from files of one month each and need no shuffle.
         """
-        return self.replace(table, rows, aside, months=(), **metrics)
+        return self.replace(table, rows, aside, (), laid_out, **metrics)
 
     def replace(
         self,
@@ -104,6 +129,7 @@ class Run(Tables):
         rows: DataFrame,
         aside: Aside | None = None,
         months: Collection[str] | None = None,
+        laid_out: DataFrame | None = None,
         **metrics: Column,
     ) -> Report:
         """Like :meth:`append`, but in place of what the table holds, or of what it holds for ``months``."""
@@ -113,7 +139,7 @@ class Run(Tables):
             other_months = self[table].where(~month_label_or_unknown(table.dated_by).isin(*months))
             rows = rows.unionByName(other_months, allowMissingColumns=True)
             months = None
-        written, measured = self._write(table, rows, aside, metrics)
+        written, measured = self._write(table, _arranged(table, rows, aside, laid_out), aside, metrics)
 
         schema = ", ".join(f"{column} {column_type}" for column, column_type in rows.dtypes)
         if aside:
@@ -154,11 +180,6 @@ class Run(Tables):
         self, table: Table, rows: DataFrame, aside: Aside | None, metrics: Mapping[str, Column]
     ) -> tuple[dict[str, str], Report]:
         """Write ``rows`` in one pass, and return the folder of each month (or of the rows aside) and the metrics."""
-        part = month_label_or_unknown(table.dated_by) if table.dated_by else F.lit(ANY_MONTH)
-        rows = rows.withColumn(_PART, F.when(aside.condition, _ASIDE).otherwise(part) if aside else part)
-        if table.dated_by:
-            # Rebalancing gives files of even size; it splits a large month rather than handing it to one task.
-            rows = rows.hint("rebalance", _PART)
         is_aside = F.col(_PART) == _ASIDE if aside else F.lit(False)
         metrics = {"rows": F.count_if(~is_aside), "set_aside": F.count_if(is_aside), **metrics}
         if table.id:
@@ -207,3 +228,15 @@ class Run(Tables):
                     log.warning("'%s' is already published as version %d of %s", self.name, outcome.version, self.root)
                     return outcome
         return None
+
+
+def _arranged(table: Table, rows: DataFrame, aside: Aside | None, laid_out: DataFrame | None) -> DataFrame:
+    """The rows with the part of the table that each belongs in, in the tasks and the order in which they are written."""
+    part = month_label_or_unknown(table.dated_by) if table.dated_by else F.lit(ANY_MONTH)
+    rows = rows.withColumn(_PART, F.when(aside.condition, _ASIDE).otherwise(part) if aside else part)
+    if table.dated_by:
+        # Rebalancing gives files of even size; it splits a large month rather than handing it to one task.
+        rows = rows.hint("rebalance", _PART)
+    if laid_out is not None:
+        rows = rows.unionByName(laid_out.withColumn(_PART, part), allowMissingColumns=True)
+    return rows.sortWithinPartitions(_PART, table.sorted_by) if table.sorted_by else rows

@@ -7,7 +7,9 @@ optimizer its real size, so that it is broadcast only when it really is small.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any, Self
 from uuid import uuid4
 
@@ -15,6 +17,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from martwright.sources.files import Files
 
+_owner: ContextVar[ExitStack | None] = ContextVar("owner of scratch folders", default=None)
+
+
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """Remove at the end of the block the scratch folders that were made in it. Lazy results are unusable after that."""
+    with ExitStack() as made:
+        made.callback(_owner.reset, _owner.set(made))
+        yield
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nobody uses yet, below ``spark.checkpoint.dir``."""
@@ -46,12 +58,15 @@ class Scratch:
     """A private folder for intermediate tables.
 
     As a context manager it removes the folder at the end. A job whose lazy result still
-    reads from it uses it without ``with`` and leaves it to the checkpoint folder's retention.
+    reads from it uses it without ``with`` and leaves it to :func:`discarding_scratch`
+    or to the checkpoint folder's retention.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        if owner := _owner.get():
+            owner.callback(self.discard)
 
     def __enter__(self) -> Self:
         return self

@@ -11,7 +11,6 @@ import json
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,7 @@ ANY_MONTH = "all"
 class Layout:
     """Where a table's rows are.
 
-    :param folders: by month, the Parquet folders; those inside the output folder are relative to it.
+    :param folders: by month, the Parquet folders or single files; those inside the output folder are relative to it.
     :param schema: the columns as written, for tables that declare none.
     :param dated_by: the column whose month decided the folders.
     :param last_id: the greatest id ever used, if known.
@@ -90,8 +89,13 @@ class Tables:
             return rows
         return rows.where(month_label_or_unknown(table.dated_by).isin(*months))
 
+    def located(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the ``file`` that each row is in."""
+        file = F.col("_metadata.file_path") if self.paths(table, months) else F.lit(None).cast("string")
+        return self.read(table, months).withColumn("file", file)
+
     def paths(self, table: Table, months: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders of a table, for tools that read them directly."""
+        """The Parquet folders and files of a table, for tools that read them directly."""
         return [
             self._resolved(folder)
             for month, folders in sorted(self.layout(table).folders.items())
@@ -124,9 +128,10 @@ class Tables:
         return union_all(self[holder].select(table.id) for holder in holders).agg(F.max(table.id)).first()[0] or 0
 
     def stamp(self, *tables: Table) -> str:
-        """A short text that changes when any of the tables gets other folders or another size."""
-        sizes = [(path, self._files.size(path)) for table in self.present(*tables) for path in self.paths(table)]
-        return sha256(repr(sizes).encode()).hexdigest()[:16]
+        """A short text that changes with the name, length or modification time of any file of the tables."""
+        paths = sorted({path for table in self.present(*tables) for path in self.paths(table)})
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
     def _scan(self, schema: str, paths: Sequence[str]) -> DataFrame:
         """Each set of folders is listed once, so all reads of a table see the same files."""

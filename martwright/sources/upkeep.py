@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.files import Files
+from martwright.sources.files import Files, folders_above
 from martwright.sources.runs import Run
 from martwright.sources.tables import Tables, literal_rows
 
@@ -14,7 +14,8 @@ def compact_tables(spark: SparkSession, output_dir: str, max_folders: int = 8) -
     rewritten = {}
     with Run(spark, output_dir) as run:
         for table in list(run):
-            scattered = [month for month, folders in run.layout(table).folders.items() if len(folders) > max_folders]
+            months = run.layout(table).folders
+            scattered = [month for month in months if len(set(map(_folder_of, months[month]))) > max_folders]
             if scattered and run.is_by_month(table):
                 rewritten[table.name] = run.replace(table, run.read(table, scattered), months=scattered)["rows"]
             elif scattered:
@@ -34,7 +35,7 @@ def unused_folders(spark: SparkSession, output_dir: str, keep_versions: int = 10
     numbers = range(max(newest.version - keep_versions, 0) + 1, newest.version)
     kept = [newest, *(Tables(spark, output_dir, number) for number in numbers)]
     needed = {path for tables in kept for table in tables for path in tables.paths(table)}
-    partly_needed = {path.rpartition("/")[0] for path in needed}
+    partly_needed = {folder for path in needed for folder in folders_above(path)}
 
     def unused_in(folder: str) -> list[str]:
         paths = [f"{folder}/{name}" for name in files.names_in(folder) if not name.startswith(("_", "."))]
@@ -43,3 +44,7 @@ def unused_folders(spark: SparkSession, output_dir: str, keep_versions: int = 10
 
     unused = [(table.name, path) for table in newest for path in unused_in(f"{newest.root}/{table.name}")]
     return spark.createDataFrame(unused, "table_name string, folder string")
+
+
+def _folder_of(entry: str) -> str:
+    return entry.rpartition("/")[0] if entry.endswith(".parquet") else entry

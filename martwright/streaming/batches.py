@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.model import Table
 from martwright.operators.joins import union_all
+from martwright.sources.columns import guarded, marking_schema
 from martwright.sources.runs import Run
 from martwright.sources.scratch import new_folder
 from martwright.sources.tables import Report, Tables
@@ -27,11 +28,17 @@ _STATE_SETTINGS = {
 
 
 def arrivals(inputs: Tables, table: Table, batch_bytes: int) -> DataFrame:
-    """The file or folder ``<table>.parquet`` as a stream with the declared schema."""
-    reader = inputs.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+    """The file or folder ``<table>.parquet`` as a stream. A file that lacks a declared column fails its batch.
+
+    An empty folder is a stream on which nothing has arrived. A table that is absent, or that a job keeps in
+    an output folder, where rows move from file to file, is refused.
+    """
+    if inputs.paths(table) != [f"{inputs.root}/{table.name}.parquet"]:
+        raise ValueError(f"{table.name} in {inputs.root} is kept by a manifest; a stream needs a folder of arriving files")
+    reader = inputs.spark.readStream.schema(marking_schema(table)).option("maxBytesPerTrigger", batch_bytes)
     # By default Spark ignores files that are a week older than the newest. The braces make
     # the path a pattern, which unlike a plain path may also name a single file.
-    return reader.option("maxFileAge", "36500d").parquet(f"{inputs.root}/{{{table.name}.parquet}}")
+    return guarded(reader.option("maxFileAge", "36500d").parquet(f"{inputs.root}/{{{table.name}.parquet}}"), table)
 
 
 def mixed_arrivals(inputs: Tables, tables: Iterable[Table], batch_bytes: int) -> DataFrame:

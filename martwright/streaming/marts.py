@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.orders import has_status, has_unknown_status
 from martwright.marts.monthly import replace_customers
 from martwright.model import D_CUSTOMER, F_ORDER, MONTHLY_MART, Table
-from martwright.operators.joins import having_key_in
+from martwright.operators.joins import among, having_key_in
 from martwright.operators.merge import if_different
 from martwright.plans.measures import added_up, mart_orders, month_tallies, monthly_rows, order_counts
 from martwright.session import concurrently
@@ -16,8 +16,8 @@ from martwright.sources.runs import Run
 from martwright.sources.tables import Report, Tables
 from martwright.streaming.batches import BATCH_BYTES, arrivals, consume
 
-MONTH_TALLIES = Table("streamed_month_tallies")
-CRAFTSMAN_TALLIES = Table("streamed_craftsman_tallies")
+MONTH_TALLIES = Table("streamed_month_tallies", sorted_by="customer_id")
+CRAFTSMAN_TALLIES = Table("streamed_craftsman_tallies", sorted_by="customer_id")
 DAILY_LOADS = Table(
     "daily_loads",
     {
@@ -39,7 +39,7 @@ def stream_monthly_mart(
     """Keep the monthly customer mart equal to a build from the facts received so far, however old their months.
 
     Each fact must arrive once, and is kept only in tallies. A batch recomputes its own customers
-    from those, and rewrites only the months in which a row has changed.
+    from those, and rewrites only the files in which a row has changed.
     """
     warehouse = Tables(spark, input_dir)
 
@@ -55,8 +55,9 @@ def stream_monthly_mart(
         tallies = run[MONTH_TALLIES]
         counts = run[CRAFTSMAN_TALLIES]
         if has_history:
-            tallies = added_up(having_key_in(tallies, orders, ["customer_id"]))
-            pairs = having_key_in(counts, orders, ["customer_id"]).groupBy("customer_id", "craftsman_id")
+            wanted = among(orders, "customer_id")
+            tallies = added_up(having_key_in(tallies.where(wanted), orders, ["customer_id"]))
+            pairs = having_key_in(counts.where(wanted), orders, ["customer_id"]).groupBy("customer_id", "craftsman_id")
             counts = pairs.agg(F.sum("count").alias("count"))
         return replace_customers(run, warehouse, monthly_rows(tallies, counts, warehouse[D_CUSTOMER]), if_different)
 

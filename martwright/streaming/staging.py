@@ -2,7 +2,8 @@
 
 A repeat may come any time later, so what was seen cannot expire. It is therefore not held as streaming
 state but looked up in the tables themselves: each row is stored with a fingerprint, and a batch
-reads only that column, and only for the months in which its own orders were created.
+reads only that column, and only for the months in which its own orders were created. The files are
+sorted by an id, so a small batch reads only the pages with its own ids.
 """
 
 from __future__ import annotations
@@ -13,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.orders import order_months
 from martwright.functions.text import fingerprint
+from martwright.loads.delivery import require_columns
 from martwright.model import CONFORMED, QUARANTINE, S1_WIDE, S2_LISTINGS, S2_ORDERS, SITE_ORDERS, STAGED_ORDERS, Table
-from martwright.operators.joins import lacking_key_in, union_all
+from martwright.operators.joins import among, lacking_key_in, union_all
 from martwright.plans.conform import NEW_SITE, SOURCE2, fails_gate, with_missing_columns
 from martwright.sources.runs import Aside, Run
 from martwright.sources.tables import Report, Tables
 from martwright.streaming.batches import BATCH_BYTES, arrivals, consume, mixed_arrivals, rows_from
 
 
-def _streamed(table: Table, name: str, by_month: bool = False) -> Table:
-    return replace(table.plus(fingerprint="binary"), name=name, dated_by="order_created_date" if by_month else None)
+def _streamed(table: Table, name: str, by_month: bool = False, sorted_by: str = "order_id") -> Table:
+    dated_by = "order_created_date" if by_month else None
+    return replace(table.plus(fingerprint="binary"), name=name, dated_by=dated_by, sorted_by=sorted_by)
 
 
 GATED_ORDERS = _streamed(STAGED_ORDERS, "streamed_source1_orders", by_month=True)
@@ -30,8 +33,8 @@ STREAM_QUARANTINE = _streamed(QUARANTINE, "streamed_quarantine")
 SITE_STAGING = _streamed(STAGED_ORDERS, "streamed_site_orders", by_month=True)
 ORDERS_WITHOUT_CUSTOMER = _streamed(SITE_ORDERS, "site_orders_without_customer")
 SOURCE2_STAGING = replace(STAGED_ORDERS, name="streamed_source2_orders")
-RECEIVED_ORDERS = _streamed(S2_ORDERS, "received_source2_orders", by_month=True)
-RECEIVED_LISTINGS = _streamed(S2_LISTINGS, "received_source2_listings")
+RECEIVED_ORDERS = _streamed(S2_ORDERS, "received_source2_orders", by_month=True, sorted_by="product_id")
+RECEIVED_LISTINGS = _streamed(S2_LISTINGS, "received_source2_listings", sorted_by="product_id")
 
 
 def stream_null_gate(
@@ -55,6 +58,7 @@ def stream_conform_new_site(
     """Complete the new site's orders from its customer list as they arrive, and hold back those without a customer."""
     inputs = Tables(spark, input_dir)
     (link,) = NEW_SITE.links
+    require_columns(inputs, [link.lookup])
 
     def conform(run: Run, batch: DataFrame) -> Report:
         strangers = lacking_key_in(batch, inputs[link.lookup], link.on).select(*SITE_ORDERS.columns)
@@ -85,9 +89,9 @@ def stream_join_orders_listings(
         listings = run.scratch.keep(unseen(run, rows_from(batch, S2_LISTINGS), RECEIVED_LISTINGS))
         report = {"orders": run.append(RECEIVED_ORDERS, orders), "listings": run.append(RECEIVED_LISTINGS, listings)}
         # Every pair has a side that is new, and shows all values of both sides. So no pair can be a repeat.
-        pairs = [orders.join(run[RECEIVED_LISTINGS], list(link.on))]
+        pairs = [orders.join(run[RECEIVED_LISTINGS].where(among(orders, "product_id")), list(link.on))]
         if report["listings"]["rows"]:
-            pairs.append(earlier_orders.join(listings, list(link.on)))
+            pairs.append(earlier_orders.where(among(listings, "product_id")).join(listings, list(link.on)))
         return report | {"staged": run.append(SOURCE2_STAGING, union_all(pair.select(*CONFORMED) for pair in pairs))}
 
     def prepare(run: Run) -> None:
@@ -100,12 +104,11 @@ def stream_join_orders_listings(
 def unseen(run: Run, rows: DataFrame, *tables: Table) -> DataFrame:
     """The distinct ``rows``, with their ``fingerprint``, that none of the tables holds yet."""
     rows = rows.distinct().withColumn("fingerprint", fingerprint(rows.columns))
-    months = None
     filled = [table for table in tables if not run.is_empty(table)]
     if not filled:
         return rows
-    if any(table.dated_by for table in filled):
-        rows, seen = run.scratch.keep_and_measure(rows, months=order_months())
-        months = seen["months"]
-    known = union_all(run.read(table, months if table.dated_by else None).select("fingerprint") for table in filled)
+    by_month = {"months": order_months()} if any(table.dated_by for table in filled) else {}
+    rows, seen = run.scratch.keep_and_measure(rows, **by_month)
+    stored = union_all(run.read(table, seen["months"] if table.dated_by else None) for table in filled)
+    known = stored.where(among(rows, filled[0].sorted_by)).select("fingerprint")
     return rows.join(known, "fingerprint", "left_anti").select(rows.columns)

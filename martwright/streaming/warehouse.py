@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.nulls import any_missing
 from martwright.functions.orders import order_months
+from martwright.loads.delivery import require_columns
 from martwright.loads.dimensions import upsert_dimension
-from martwright.loads.facts import upsert_facts, upsert_furthest_states
+from martwright.loads.facts import upsert_furthest_states
 from martwright.model import (
     CONFORMED,
     D_CUSTOMER,
@@ -23,21 +23,23 @@ from martwright.model import (
     WAREHOUSE,
     Table,
 )
-from martwright.operators.joins import having_key_in, lookup, union_all
+from martwright.operators.joins import among, having_key_in, lookup, union_all
 from martwright.operators.merge import if_different
 from martwright.plans.conform import SOURCES, fails_gate, with_missing_columns
-from martwright.plans.keys import SOURCE_IDS, link_to_lowest_id, with_stored_rows
-from martwright.plans.latest import furthest_states, if_further, newest_members
+from martwright.plans.keys import link_to_lowest_id, members_named_in, with_stored_rows
+from martwright.plans.latest import furthest_states, newest_members
 from martwright.plans.star import described
 from martwright.schedule import LOAD_TIME
 from martwright.session import concurrently
 from martwright.sources.runs import Run
 from martwright.sources.tables import Report, Tables
 from martwright.streaming.batches import BATCH_BYTES, arrivals, consume, mixed_arrivals, rows_from
+from martwright.streaming.held_orders import advance_or_hold
 from martwright.streaming.staging import STREAM_QUARANTINE, unseen
 
-STREAMED_CUSTOMERS = Table("streamed_customers", {column: CONFORMED[column] for column in D_CUSTOMER.key})
-HELD_ORDERS = Table("held_orders", CONFORMED)
+STREAMED_CUSTOMERS = Table(
+    "streamed_customers", {column: CONFORMED[column] for column in D_CUSTOMER.key}, sorted_by=D_CUSTOMER.sorted_by
+)
 
 
 def stream_customer_upsert(
@@ -59,7 +61,8 @@ def stream_customer_upsert(
 
     def apply(run: Run, batch: DataFrame) -> Report:
         winners = run.scratch.keep(batch)
-        run.append(STREAMED_CUSTOMERS, winners.select(*D_CUSTOMER.key).subtract(run[STREAMED_CUSTOMERS]))
+        known = run[STREAMED_CUSTOMERS].where(among(winners, D_CUSTOMER.sorted_by))
+        run.append(STREAMED_CUSTOMERS, winners.select(*D_CUSTOMER.key).subtract(known))
         return upsert_dimension(run, winners, D_CUSTOMER, load_time, if_different)
 
     stream = newest_members(arrivals(inputs, S1_WIDE, batch_bytes), D_CUSTOMER)
@@ -88,7 +91,7 @@ def stream_fact_upsert(
         run.adopt(inputs, *WAREHOUSE)
 
     def apply(run: Run, batch: DataFrame) -> Report:
-        return _advance_or_hold(run, batch, load_time)
+        return advance_or_hold(run, run.scratch.keep(batch), load_time)
 
     outcome = consume(arrivals(inputs, S1_WIDE, batch_bytes), "fact_upsert", output_dir, prepare, apply)
     state = F.struct(*F_ORDER.overwritten)
@@ -101,14 +104,6 @@ def stream_fact_upsert(
     )
 
 
-def retry_held_orders(spark: SparkSession, output_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Load the orders that the fact stream held back, now that more dimension rows are in. Returns those still held."""
-    with Run(spark, output_dir) as run:
-        waiting = run[HELD_ORDERS].distinct()
-        run.create(HELD_ORDERS)
-        return run.publish(_advance_or_hold(run, waiting, load_time))[HELD_ORDERS]
-
-
 def stream_warehouse_load(
     spark: SparkSession,
     input_dir: str,
@@ -122,6 +117,7 @@ def stream_warehouse_load(
     Returns each delivered fact key with its final values, and how many ``stored_rows`` had it at the start.
     """
     inputs = Tables(spark, input_dir)
+    require_columns(inputs, [link.lookup for source in SOURCES for link in source.links])
 
     def prepare(run: Run) -> None:
         run.adopt(inputs, *WAREHOUSE)
@@ -140,45 +136,37 @@ def stream_warehouse_load(
 
 
 def winners_of(table: Table) -> Table:
-    """Where a streaming load keeps the best row so far for each of a table's keys, with what ranks it."""
-    columns = table.values if table == F_ORDER else (*table.values, "order_created_date", "order_id")
-    return Table(f"{table.name}_winners", {column: CONFORMED[column] for column in columns}, dated_by=table.dated_by)
-
-
-def _advance_or_hold(run: Run, orders: DataFrame, load_time: datetime) -> Report:
-    as_delivered = F.struct(*(F.col(SOURCE_IDS.get(column, column)).alias(column) for column in CONFORMED))
-    held = F.when(any_missing(F_ORDER.key), as_delivered).alias("held")
-    linked = run.scratch.keep(link_to_lowest_id(orders, run, "left").select(*F_ORDER.values, held))
-    return {
-        HELD_ORDERS.name: run.append(HELD_ORDERS, linked.where(F.isnotnull("held")).select("held.*")),
-        F_ORDER.name: upsert_furthest_states(run, linked, load_time, if_further),
-    }
+    """Where a streaming load notes each row that was the best so far for one of a table's keys, with what ranks it."""
+    names = table.values if table == F_ORDER else (*table.values, "order_created_date", "order_id")
+    columns = {name: CONFORMED[name] for name in names}
+    return Table(f"{table.name}_winners", columns, dated_by=table.dated_by, sorted_by=table.sorted_by)
 
 
 def _load_batch(run: Run, orders: DataFrame, load_time: datetime) -> Report:
-    orders, seen = run.scratch.keep_and_measure(orders, months=order_months())
+    orders = run.scratch.keep(orders)
     passing = orders.where(~fails_gate())
-    months = seen["months"]
 
     def load_members(dimension: Table) -> Report:
-        winners = _update_winners(run, dimension, passing, lambda rows: newest_members(rows, dimension))
+        winners = _new_winners(run, dimension, passing, lambda rows: newest_members(rows, dimension))
         return upsert_dimension(run, winners, dimension, load_time, if_different)
 
     failing = unseen(run, orders.where(fails_gate()), STREAM_QUARANTINE)
     report = {STREAM_QUARANTINE.name: run.append(STREAM_QUARANTINE, with_missing_columns(failing))}
     report |= concurrently(run.spark, load_members, DIMENSIONS)
-    winners = _update_winners(run, F_ORDER, link_to_lowest_id(passing, run), furthest_states, months)
-    return report | {F_ORDER.name: upsert_facts(run, winners, months, load_time, if_different)}
+    winners = _new_winners(run, F_ORDER, link_to_lowest_id(passing, members_named_in(passing, run)), furthest_states)
+    return report | {F_ORDER.name: upsert_furthest_states(run, winners, load_time, if_different)}
 
 
-def _update_winners(
-    run: Run,
-    table: Table,
-    challengers: DataFrame,
-    choose: Callable[[DataFrame], DataFrame],
-    months: Collection[str] | None = None,
-) -> DataFrame:
+def _new_winners(run: Run, table: Table, rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Note and return the rows that beat all that was streamed for their keys.
+
+    Only these may reach the table. An earlier winner would undo whatever another load has written since.
+    """
     winners = winners_of(table)
-    contest = run.read(winners, months).unionByName(challengers.select(*winners.columns))
-    run.replace(winners, choose(contest), months=months)
-    return run.read(winners, months)
+    best, seen = run.scratch.keep_and_measure(choose(rows).select(*winners.columns), months=order_months())
+    if not run.is_empty(winners):
+        noted = run.read(winners, seen["months"] if table.dated_by else None).where(among(best, table.sorted_by))
+        earlier = run.scratch.keep(having_key_in(noted, best, table.key))
+        best = run.scratch.keep(choose(best.unionByName(earlier)).select(earlier.columns).subtract(earlier))
+    run.append(winners, best)
+    return best

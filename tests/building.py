@@ -66,9 +66,9 @@ def write_tables(folder: Path, tables: Mapping[Table, Rows]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path | str, table: Table, rows: Rows) -> None:
-    """Let one more file of a table arrive."""
-    schema = pa.schema({column: _ARROW_TYPES[column_type] for column, column_type in table.columns.items()})
+def add_file(folder: Path | str, table: Table, rows: Rows, without: str | None = None) -> None:
+    """Let one more file of a table arrive, possibly ``without`` one of its columns."""
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in table.columns.items() if column != without})
     table_folder = Path(folder, f"{table.name}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), table_folder / f"{uuid4().hex}.parquet")

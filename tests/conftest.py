@@ -38,14 +38,20 @@ def spark(tmp_path_factory):
     return build_session("martwright tests", settings | FOR_TINY_TABLES)
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

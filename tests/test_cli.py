@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from martwright.cli import build_parser, main
@@ -37,3 +39,10 @@ def test_a_report_is_printed_or_written(spark, sample_dir, output_dir, capsys):
     assert "money_share" in capsys.readouterr().out
     main([*report, "--result-dir", output_dir])
     assert spark.read.parquet(output_dir).selectExpr("max(place)").first()[0] == 1
+
+
+def test_a_report_leaves_no_scratch_folder_behind(spark, sample_dir, output_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    main(["top_craftsmen_by_type", "--warehouse-dir", sample_dir, "--result-dir", output_dir])
+    assert set(shared.iterdir()) == before

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright import jobs
@@ -10,6 +11,7 @@ from martwright.loads import sql
 from martwright.loads.facts import STAGED_FACTS, UNRESOLVED_FACTS
 from martwright.loads.warehouse import CONFLICTING_KEYS, INCOMPLETE_SITE_ORDERS
 from martwright.model import (
+    CUSTOMER_MART,
     D_CUSTOMER,
     F_ORDER,
     MONTHLY_MART,
@@ -117,6 +119,43 @@ def test_a_renamed_source_column_stops_a_load_but_a_source_without_files_does_no
         jobs.warehouse_load(spark, str(tmp_path), output_dir)
 
 
+@pytest.mark.parametrize("column", ["customer_address", "customer_birthday", "product_price", "order_id"])
+def test_a_column_that_any_one_file_lacks_stops_a_load(spark, tmp_path, output_dir, column):
+    folder = delivery(tmp_path, row())
+    next((tmp_path / "s1_wide.parquet").iterdir()).rename(tmp_path / "s1_wide.parquet/0.parquet")
+    add_file(folder, S1_WIDE, [row(order_id=2)], without=column)
+    with pytest.raises(ValueError, match=f"s1_wide in .*parquet lacks the columns {column}$"):
+        jobs.merge_customer_dimension(spark, folder, output_dir)
+    assert Tables(spark, output_dir).version == 0
+
+
+def test_a_corrected_file_of_the_same_name_and_size_is_loaded(spark, tmp_path, output_dir):
+    folder = delivery(tmp_path, row())
+    (file,) = (tmp_path / "s1_wide.parquet").iterdir()
+    orders, sizes = pq.read_table(file).drop_columns("customer_address"), set()
+    for address in ("7 Market Row", "9 Market Row"):
+        pq.write_table(orders.append_column("customer_address", [[address]]), file)
+        sizes.add(file.stat().st_size)
+        assert jobs.warehouse_load(spark, folder, output_dir).first().customer_address == address
+    assert len(sizes) == 1
+
+
+def test_only_the_files_with_an_updated_fact_are_written_anew(spark, tmp_path):
+    output_dir = str(tmp_path / "an output")
+
+    def upsert(name, *orders):
+        jobs.fact_upsert_changed_only(spark, delivery(tmp_path / name, *orders), output_dir)
+        return set(Tables(spark, output_dir)[F_ORDER].inputFiles())
+
+    second = row(order_created_date=date(2024, 10, 2))
+    laid_out = upsert("first", row(order_status="done"))
+    extended = upsert("unchanged and new", row(order_status="done"), second)
+    updated = upsert("changed", row(order_status="done"), second | {"order_status": "delivery"})
+
+    assert laid_out < extended and laid_out == extended & updated
+    assert_same_rows(Tables(spark, output_dir)[F_ORDER].select("order_status"), [("done",), ("delivery",)])
+
+
 def test_a_later_load_rewrites_only_the_months_that_it_delivers(spark, tmp_path, output_dir):
     september = row(order_created_date=date(2024, 9, 9))
     jobs.warehouse_load(spark, delivery(tmp_path / "first", september), output_dir)
@@ -175,3 +214,14 @@ def test_a_scheduled_run_publishes_nothing_unless_the_mart_is_written_too(spark,
     done = Tables(spark, output_dir)
     assert done.report["status"] == "Data Mart updated!"
     assert_same_rows(done[refresh_log_of(MONTHLY_MART)], [(1, date(2025, 1, 1)), (2, date(2025, 1, 2))])
+
+
+def test_a_scheduled_run_refreshes_both_marts_in_one_commit(spark, tmp_path, output_dir):
+    folder = delivery(tmp_path, row(customer_name="Bo"))
+    jobs.mart_first_refresh(spark, folder, output_dir)
+    jobs.sources_to_mart_run(spark, folder, output_dir)
+    done = Tables(spark, output_dir)
+    assert done.version == 2
+    for mart in (CUSTOMER_MART, MONTHLY_MART):
+        assert_same_rows(done[mart].select("customer_name"), [("Ann Buyer",), ("Bo",)])
+        assert done[refresh_log_of(mart)].where("load_dttm = '2025-01-01'").count() == 1

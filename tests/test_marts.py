@@ -176,6 +176,24 @@ def test_a_backfill_needs_a_stored_mart(spark, odd_dir, output_dir):
         jobs.restate_months(spark, odd_dir, output_dir)
 
 
-def test_exporting_again_replaces_the_export(spark, odd_dir, output_dir):
-    first = jobs.order_star_export(spark, odd_dir, output_dir).collect()
-    assert_same_rows(jobs.order_star_export(spark, odd_dir, output_dir), first)
+def test_exporting_again_replaces_the_export_for_any_reader(spark, tmp_path, output_dir):
+    two_months = warehouse(tmp_path / "before", [row(), row(order_created_date=date(2024, 9, 9))])
+    first = jobs.order_star_export(spark, two_months, output_dir).collect()
+    assert_same_rows(jobs.order_star_export(spark, two_months, output_dir), first)
+
+    jobs.order_star_export(spark, warehouse(tmp_path / "after", [row(order_status="done")]), output_dir)
+    exported = spark.read.parquet(f"{output_dir}/order_star")
+    assert_same_rows(exported.select("order_id", "order_status", "report_period"), [(1, "done", "2024-10")])
+
+
+def test_the_refresh_after_a_repair_ends_where_a_rebuild_would(spark, tmp_path, output_dir):
+    folder = warehouse(tmp_path, [at_midnight(), at_midnight(customer_id=2, order_created_date=date(2024, 10, 2))])
+    jobs.monthly_mart_build(spark, folder, output_dir)
+    jobs.customer_dedup_rekey(spark, folder, output_dir)
+    mart = jobs.refresh_monthly_mart(spark, output_dir, output_dir, NEXT_DAY)
+    assert_same_rows(mart.select("customer_id", "count_order"), [(1, 2)])
+
+
+def test_a_mart_can_be_reset_before_it_exists(spark, tmp_path, output_dir):
+    described = jobs.reset_mart(spark, warehouse(tmp_path, [row(), row(product_id=9)]), output_dir)
+    assert_same_rows(described.select("rows_before", "rows_after", "pending_facts"), [(0, 0, 1)] * 21)

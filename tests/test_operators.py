@@ -11,9 +11,11 @@ from martwright.functions.text import fingerprint
 from martwright.model import Table
 from martwright.operators.components import connected_components
 from martwright.operators.constraints import ConstraintError, enforce, fit_to_table, violations
-from martwright.operators.merge import if_different, merge, upsert
+from martwright.operators.merge import always, if_different
 from martwright.operators.ordering import in_order, magnitude, with_position
-from martwright.operators.similarity import close_texts
+from martwright.operators.similarity import candidate_pairs, close_texts
+from martwright.sources.changes import id_before_run, merge_into, with_actions
+from martwright.sources.runs import Run
 from martwright.sources.scratch import Scratch
 from martwright.sources.tables import literal_rows
 from tests.comparing import assert_same_rows, edit_distance
@@ -32,11 +34,20 @@ def stored_labels(spark, *codes):
     return literal_rows(spark, LABELS.schema, [(number, code, "old", None) for number, code in enumerate(codes, 1)])
 
 
+def merge(stored, incoming, rule=always):
+    """The labels after a merge, under the ids that they had before, and their rejects."""
+    run = Run(stored.sparkSession)
+    run.replace(LABELS, stored)
+    merge_into(run, LABELS, run.located(LABELS), incoming, NOW, rule)
+    labels = with_actions(run, LABELS).withColumn("id", id_before_run(LABELS))
+    return labels.unionByName(run[LABELS.rejects].drop("run_id"))
+
+
 def test_merge_follows_sql_for_nulls_and_repeated_keys(spark):
     stored = stored_labels(spark, "once", "once", "twice", "never", None)
     incoming = [("once", None), ("twice", "a"), ("twice", "a"), ("new", "b"), ("new", "b"), (None, "c")]
     assert_same_rows(
-        merge(stored, literal_rows(spark, "code string, label string", incoming), LABELS, NOW),
+        merge(stored, literal_rows(spark, "code string, label string", incoming)),
         [
             (1, "once", None, NOW, "updated"),
             (2, "once", None, NOW, "updated"),
@@ -53,7 +64,7 @@ def test_merge_follows_sql_for_nulls_and_repeated_keys(spark):
 def test_upsert_stamps_only_what_its_rule_accepts(spark):
     winners = literal_rows(spark, "code string, label string", [("same", "old"), ("emptied", None), ("new", "b")])
     assert_same_rows(
-        upsert(stored_labels(spark, "same", "emptied", "never"), winners, LABELS, NOW, if_different),
+        merge(stored_labels(spark, "same", "emptied", "never"), winners, if_different),
         [
             (1, "same", "old", None, "unchanged"),
             (2, "emptied", None, NOW, "updated"),
@@ -110,7 +121,7 @@ def test_components_of_long_chains_stars_and_rings(spark):
 
 
 @pytest.mark.parametrize("size", [40, 300, 1500])
-def test_no_close_text_is_missed_whatever_the_number_of_segments(spark, size):
+def test_no_close_text_is_missed_however_often_it_is_cut(spark, size):
     draw = random.Random(size)
 
     def with_typos(text):
@@ -127,3 +138,11 @@ def test_no_close_text_is_missed_whatever_the_number_of_segments(spark, size):
         close_texts(*(spark.createDataFrame(side, "block int, text string") for side in sides)),
         [pair for pair in pairs if pair[3] <= 2],
     )
+
+
+def test_names_with_one_prefix_give_candidates_in_proportion_to_their_number(spark):
+    draw = random.Random(1)
+    names = ["maximiliana von der " + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(2000)]
+    sides = (spark.createDataFrame([(1, name) for name in names[:size]], "block int, text string") for size in (1000, 2000))
+    fewer, more = (candidate_pairs(side, side).count() for side in sides)
+    assert more < 2.5 * fewer and more < 50 * len(names)

@@ -1,6 +1,7 @@
 """How the work is planned: hot keys are split, filters and columns reach the scans, and nothing leaves the JVM."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from martwright import jobs
 from martwright.marts.sql import MART_DELTA
 from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, S1_WIDE, S3_CRAFTSMEN, S3_CUSTOMERS, S3_ORDERS
-from martwright.operators.joins import lookup
-from martwright.operators.merge import merge, upsert
+from martwright.operators.joins import left_join, lookup
+from martwright.operators.merge import matched, unmatched
 from martwright.plans.conform import SOURCE3
 from martwright.plans.keys import link_to_every_id, link_to_lowest_id
 from martwright.plans.latest import newest_members
 from martwright.plans.measures import month_tallies, order_figures
 from martwright.plans.star import star
+from martwright.sources.tables import Tables
 from tests.comparing import assert_matches_sql
 
 ROWS = 30_000
@@ -67,15 +69,37 @@ def repeated_customers(tables):
     return tables[S1_WIDE].withColumn("load_dttm", F.lit(None).cast("timestamp_ntz")).select(*D_CUSTOMER.columns)
 
 
+def with_a_repeated_craftsman(tables):
+    """A third of the craftsmen have one natural key, and no order is repeated."""
+    key = F.expr("IF(craftsman_id % 2 = 0, '0', craftsman_name)")
+    craftsmen = tables[D_CRAFTSMAN].withColumns(dict.fromkeys(D_CRAFTSMAN.key, key))
+    return tables | {D_CRAFTSMAN: craftsmen, S1_WIDE: tables[S1_WIDE].distinct()}
+
+
+def unresolved_or_linked(tables):
+    tables = with_a_repeated_craftsman(tables)
+    return link_to_every_id(tables[S1_WIDE], tables, "left")
+
+
+def left_joined(tables):
+    tables = with_a_repeated_craftsman(tables)
+    return left_join(tables[S1_WIDE].select(*D_CRAFTSMAN.key), tables[D_CRAFTSMAN], D_CRAFTSMAN.key)
+
+
+def merged(stored, incoming, table):
+    matches = matched(stored, incoming, table, NOW)
+    return matches.unionByName(unmatched(incoming, matches, table, NOW))
+
+
 SPLIT_PLANS = {
     "conform": SOURCE3.rows,
     "star": star,
     "link to every id": lambda tables: link_to_every_id(tables[S1_WIDE], tables),
     "link to lowest id": lambda tables: link_to_lowest_id(tables[S1_WIDE], tables),
-    "merge": lambda tables: merge(tables[F_ORDER], tables[F_ORDER].select(*F_ORDER.values), F_ORDER, NOW),
-    "upsert": lambda tables: upsert(
-        repeated_customers(tables), newest_members(tables[S1_WIDE], D_CUSTOMER), D_CUSTOMER, NOW
-    ),
+    "link to a repeated key": unresolved_or_linked,
+    "left join to a repeated key": left_joined,
+    "merge": lambda tables: merged(tables[F_ORDER], tables[F_ORDER].select(*F_ORDER.values), F_ORDER),
+    "upsert": lambda tables: merged(repeated_customers(tables), newest_members(tables[S1_WIDE], D_CUSTOMER), D_CUSTOMER),
 }
 
 
@@ -96,6 +120,14 @@ def physical_plan(rows, capsys):
     return capsys.readouterr().out
 
 
+def test_a_merge_scans_and_joins_the_stored_facts_once(spark, sample_dir, lopsided, capsys):
+    stored = Tables(spark, sample_dir).located(F_ORDER)
+    plan = physical_plan(matched(stored, lopsided[F_ORDER].select(*F_ORDER.values), F_ORDER, NOW), capsys)
+    steps = Counter(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
+    # One exchange moves the stored facts. The other two count the incoming rows and bring them to the join.
+    assert (steps["Scan"], steps["SortMergeJoin"], steps["Exchange"]) == (1, 1, 3)
+
+
 def test_the_mart_delta_reads_no_text_that_it_does_not_return(spark, sample_dir, capsys):
     read = " ".join(re.findall("ReadSchema: .*", physical_plan(jobs.mart_delta(spark, sample_dir), capsys)))
     assert "customer_name" in read and "product_description" not in read and "craftsman_name" not in read

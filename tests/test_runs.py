@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.jobs import compact_tables, unused_folders
 from martwright.model import D_CUSTOMER, Table
+from martwright.operators.joins import among
 from martwright.sources.runs import Aside, ConcurrentRunError, Run
 from martwright.sources.scratch import Scratch, new_folder
 from martwright.sources.tables import Tables, literal_rows
@@ -121,6 +122,24 @@ def test_ids_and_counts_survive_tasks_that_fail_half_way(spark, output_dir):
     assert_unique(run[NOTES], "id")
 
 
+def test_a_few_keys_are_found_in_a_small_part_of_a_sorted_table(spark, output_dir):
+    run, tallies = Run(spark, output_dir), Table("tallies", sorted_by="customer_id")
+    run.append(tallies, spark.range(500_000, numPartitions=1).selectExpr("id % 50000 AS customer_id"))
+    found = run[tallies].where(among(literal_rows(spark, "customer_id bigint", [(7,), (None,)]), "customer_id"))
+    assert len(found.collect()) == 10
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 500_000 / 20
+
+
+def test_withdrawing_a_file_leaves_its_neighbours_in_the_table(spark, output_dir):
+    run, numbers = Run(spark, output_dir), Table("numbers", {"id": "bigint"}, id="id")
+    run.append(numbers, spark.range(6, numPartitions=3))
+    withdrawn = run.withdraw(numbers, [run.located(numbers).where("id = 2").first().file])
+    assert_same_rows(withdrawn, [(2,), (3,)])
+    assert_same_rows(run.publish()[numbers], [(0,), (1,), (4,), (5,)])
+    assert_same_rows(spark.read.parquet(*(found.folder for found in unused_folders(spark, output_dir).collect())), withdrawn)
+
+
 def test_an_adopted_table_is_read_in_place(spark, sample_dir, output_dir):
     source, run = Tables(spark, sample_dir), Run(spark, output_dir)
     run.adopt(source, D_CUSTOMER)

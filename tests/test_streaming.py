@@ -28,8 +28,8 @@ from martwright.plans.sql import IS_COMPLETE
 from martwright.sources.runs import Run
 from martwright.sources.tables import Tables
 from martwright.streaming import sql
+from martwright.streaming.held_orders import HELD_ORDERS
 from martwright.streaming.staging import GATED_ORDERS, ORDERS_WITHOUT_CUSTOMER, STREAM_QUARANTINE
-from martwright.streaming.warehouse import HELD_ORDERS
 from tests.building import add_file, odd_tables, row, small_warehouse, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, assert_unique
 
@@ -169,3 +169,36 @@ def test_a_stream_without_files_returns_the_starting_state_and_leaves_the_settin
     before = spark.conf.getAll
     assert_same_rows(jobs.stream_customer_upsert(spark, str(tmp_path)).select("stored_id", "streamed"), [(1, False)])
     assert spark.conf.getAll == before
+
+
+def test_a_batch_undoes_no_newer_load_and_leaves_all_other_files_alone(spark, tmp_path, output_dir):
+    streamed = write_tables(tmp_path / "streamed", small_warehouse() | {S1_WIDE: [row()]})
+    jobs.stream_warehouse_load(spark, streamed, output_dir)
+    newer = write_tables(tmp_path / "newer", {S1_WIDE: [row(customer_address="New Street", order_status="done")]})
+    jobs.warehouse_load_strict(spark, newer, output_dir)
+    before = Tables(spark, output_dir)
+
+    add_file(streamed, S1_WIDE, [row(), row(customer_name="Bo")])
+    result = jobs.stream_warehouse_load(spark, streamed, output_dir)
+
+    expected = [("Ann Buyer", "New Street", "done"), ("Bo", "2 Market Row", "created")]
+    assert_same_rows(result.select("customer_name", "customer_address", "order_status"), expected)
+    assert all(set(before.paths(table)) <= set(Tables(spark, output_dir).paths(table)) for table in before)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_monthly_mart, jobs.stream_load_monitor])
+def test_a_stream_refuses_input_that_it_cannot_see(spark, odd_dir, output_dir, job):
+    with pytest.raises(LookupError, match="f_order"):
+        job(spark, output_dir)
+    run = Run(spark, output_dir)
+    run.adopt(Tables(spark, odd_dir), *WAREHOUSE)
+    with pytest.raises(ValueError, match="manifest"):
+        job(spark, run.publish().root)
+
+
+def test_a_file_that_lacks_a_column_stops_a_stream_before_it_publishes(spark, tmp_path, output_dir):
+    folder = write_tables(tmp_path, small_warehouse() | {S1_WIDE: [row()]})
+    add_file(folder, S1_WIDE, [row(order_id=2)], without="customer_address")
+    with pytest.raises(StreamingQueryException, match="lacks the columns customer_address"):
+        jobs.stream_customer_upsert(spark, folder, output_dir)
+    assert Tables(spark, output_dir).version == 0
