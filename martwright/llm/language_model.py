@@ -39,7 +39,8 @@ class Design:
     """The shape of a model.
 
     A word's probability is ``(count(history, word) + weight * p) / (count(history) + weight)``, where ``p`` is its
-    probability after a shorter history and ``weight = prior + backoff * count(history)``. Single words get half a count.
+    probability after a shorter history and ``weight = prior + backoff * count(history)``. Single words get half a
+    count.
 
     :param order: the length of the longest n-grams. Each further order adds about one entry per training token.
     :param growth: the ratio between the counts of neighbouring levels.
@@ -146,8 +147,9 @@ def _score_at_blocks(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask(chunk: pa.Table) -> pa.Table:
         keys, _ = np.unique(_ngram_keys(chunk["text"].to_pylist(), design.order)[0], return_counts=True)
-        name, parts = chunk["chunk"][0].as_py(), _by_block(keys, totals.blocks)
-        return pa.Table.from_pylist([{"asker": name, "block": block, "keys": keys[run].tobytes()} for block, run in parts])
+        blocks, runs = zip(*_by_block(keys, totals.blocks))
+        askers = [chunk["chunk"][0].as_py()] * len(blocks)
+        return pa.table({"asker": askers, "block": blocks, "keys": [keys[run].tobytes() for run in runs]})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, Block] = {}

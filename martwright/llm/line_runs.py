@@ -93,7 +93,7 @@ def _long_enough_runs(suffixes: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _later_copies(runs: DataFrame, array: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each document's key, the ``lines`` in runs that are not the first of their interval, and their ``sources``."""
+    """Per document, the ``lines`` in runs that are not the first of their interval, and their ``sources``."""
     entries = lookup(array, runs.groupBy("rank", "depth").agg(F.min("at").alias("first")), ["rank"], "inner")
     opens_interval = (F.col("lcp") < F.col("depth")).cast("long")
     block = F.floor(F.col("place") / _PLACES_PER_TASK)

@@ -27,7 +27,9 @@ class Network(NamedTuple):
     transitions: np.ndarray
 
 
-def initial_network(families: np.ndarray, tags: int, embedding: int, hidden: int, random: np.random.Generator) -> Network:
+def initial_network(
+    families: np.ndarray, tags: int, embedding: int, hidden: int, random: np.random.Generator
+) -> Network:
     """Random parameters. Input codes of one of the ``families`` start alike, so that rare ones act like their kin."""
     gates = random.normal(0, (hidden + embedding) ** -0.5, (2, 4 * hidden, hidden + embedding + 1))
     gates[:, hidden : 2 * hidden, -1] = 1
@@ -101,7 +103,7 @@ def loss_and_gradients(network: Network, codes: np.ndarray, tags: np.ndarray) ->
         by_output += by_vote @ (let_out * squashed).mT
         by_hidden = by_hidden + network.output.mT @ by_vote
         by_cell = by_cell + by_hidden * let_out * (1 - abs(squashed)) ** 2
-        by_gate = np.concatenate([by_cell * candidate, by_cell * previous, by_hidden * squashed, by_cell * let_in], axis=1)
+        by_gate = np.hstack([by_cell * candidate, by_cell * previous, by_hidden * squashed, by_cell * let_in])
         by_gate[:, : 3 * hidden] *= (1 - abs(2 * gates[:, : 3 * hidden] - 1)) ** 2 / 2
         by_gate[:, 3 * hidden :] *= (1 - abs(candidate)) ** 2
         by_gates += by_gate @ inputs.mT
@@ -109,7 +111,8 @@ def loss_and_gradients(network: Network, codes: np.ndarray, tags: np.ndarray) ->
         by_embedded[:, step] += by_input[0, hidden:-1]
         by_embedded[:, ~step] += by_input[1, hidden:-1]
         by_hidden, by_cell = by_input[:, :hidden], by_cell * keep
-    by_embedding = np.array([np.bincount(codes.ravel(), row.ravel(), network.embedding.shape[1]) for row in by_embedded])
+    n_codes = network.embedding.shape[1]
+    by_embedding = np.array([np.bincount(codes.ravel(), row.ravel(), n_codes) for row in by_embedded])
     return loss, Network(by_embedding, by_gates, by_output, by_emission.sum(axis=(0, 2))[:, None], by_transition)
 
 
@@ -136,7 +139,9 @@ def _softsign(values: np.ndarray) -> np.ndarray:
     return np.divide(values, divisor, out=divisor)
 
 
-def _crf_gradients(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_gradients(
+    emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss, and expected less observed counts of tags and transitions, by the scaled forward-backward algorithm."""
     emitted, moves = np.exp(emissions, dtype=np.float64), np.exp(transitions, dtype=np.float64)
     forward, backward, scales = emitted.copy(), np.ones_like(emitted), np.empty(tags.shape)

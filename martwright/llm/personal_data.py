@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import equal_runs, offsets_of, text_chunks, utf8_texts
 from martwright.llm.columns import text_or_empty
 from martwright.llm.lstm_crf import Network, best_tags, emissions_of, fit, has_span, initial_network
-from martwright.llm.personal_patterns import BASE_KINDS, LOCAL_PART, NUMBER_FORMS, Span, base_spans, emails, is_plausible
+from martwright.llm.personal_patterns import (
+    BASE_KINDS,
+    LOCAL_PART,
+    NUMBER_FORMS,
+    Span,
+    base_spans,
+    emails,
+    is_plausible,
+)
 from martwright.llm.sizing import bounded_sample
 from martwright.sources.scratch import Scratch
 
@@ -94,7 +102,8 @@ def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, hidden:
             if excerpts := [found for row in batch.to_pylist() for found in _excerpts(row["text"], row["spans"] or [])]:
                 yield pa.RecordBatch.from_pylist(excerpts)
 
-    excerpts = labelled.select(text_or_empty().alias("text"), "spans").mapInArrow(cut, "text string, kinds array<string>")
+    rows = labelled.select(text_or_empty().alias("text"), "spans")
+    excerpts = rows.mapInArrow(cut, "text string, kinds array<string>")
     examples = excerpts.orderBy(F.xxhash64("text"), "kinds").limit(max_examples).toArrow()
     marked = examples["kinds"].to_pylist()
     kinds = sorted({kind for excerpt in marked for kind in excerpt} | {""})
@@ -158,8 +167,8 @@ def _codes(text: str) -> np.ndarray:
 
 
 def _families() -> np.ndarray:
-    families = np.arange(_OTHER + 1)
-    for members in (string.digits, string.ascii_uppercase, string.ascii_lowercase + chr(_OTHER_LETTER), string.whitespace):
+    families, small_letters = np.arange(_OTHER + 1), string.ascii_lowercase + chr(_OTHER_LETTER)
+    for members in (string.digits, string.ascii_uppercase, small_letters, string.whitespace):
         families[list(map(ord, members))] = ord(members[0])
     return families
 

@@ -67,7 +67,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits =
     with workspace(spark) as scratch:
         boilerplate = _boilerplate(scratch.keep(_hashed_lines(docs, page)), limits)
         boilerplate = join_side(boilerplate, Scratch(spark), 4 * F.size("found.positions")).toDF(key, found)
-    measured = docs.withColumns({measures: text_measures(text_or_empty()), key: page})
+    # The optimizer copies a plain column's expression into each later filter on it, but not a generator's.
+    measured = docs.withColumn(key, page).withColumn(measures, F.explode(F.array(text_measures(text_or_empty()))))
     joined = measured.join(boilerplate, key, "left")
 
     size, positions = F.col(measures), F.col(found)["positions"]

@@ -1,6 +1,7 @@
 """Each operator with its production settings over a folder of Parquet tables, as a report with a row per document.
 
-The folder holds ``documents.parquet`` and, where needed, ``labels.parquet``, ``benchmark.parquet`` or ``pages.parquet``.
+The folder holds ``documents.parquet`` and, where needed, ``labels.parquet``, ``benchmark.parquet`` or
+``pages.parquet``.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, corpus_dir), in_fold(1)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.totals.tokens).cast("long").alias("train_tokens")
-    scores = score_texts(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_texts(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, corpus_dir: str, shards: int = SHARDS) -> DataFrame:
     """Where the shuffle puts each document, with the size and checksum of the text that arrives there.
 
-    ``law`` says that shards are balanced by rows. Nothing stays in place when shards are added, so ``grown_shard`` is null.
+    ``law`` says that shards are balanced by rows. Nothing stays in place when shards are added, so ``grown_shard`` is
+    null.
     """
     shuffled = shuffle_into_shards(read_table(spark, corpus_dir).select("doc_id", "text"), shards)
     return shuffled.select(

@@ -1,9 +1,9 @@
 """Candidates for an exact Jaccard join by partitioning the universe (Deng, Li, Wen and Feng, 2015).
 
 Similar sets differ in few shingles. Hash the shingles into segments, as many as the size band calls for, and give each
-segment 0, 1 or 2 *steps*, one more in all than the sets may differ by. By the pigeonhole principle some segment then has
-fewer differences than steps. With one step, the two sets have the same subset there. With two, one subset may also be
-the other without one shingle. So the index lists each set under its subsets and their one-deletion neighbours, and a
+segment 0, 1 or 2 *steps*, one more in all than the sets may differ by. By the pigeonhole principle some segment then
+has fewer differences than steps. With one step, the two sets have the same subset there. With two, one subset may also
+be the other without one shingle. So the index lists each set under its subsets and their one-deletion neighbours, and a
 set that looks for partners puts its steps where the lists are shortest.
 
 The sets here hold only shared shingles; each of the others is a certain difference. What a set has left of its part of

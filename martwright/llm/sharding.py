@@ -27,8 +27,8 @@ from martwright.sources.scratch import Scratch
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """All ``rows`` with a ``shard`` and a ``slot`` in it, both from 0, in place of any columns of these names.
 
-    Shards differ by at most one row, and slots have no gaps. No value of a row is looked at, so nulls, repeated rows and
-    copies are rows like any other. The same seed and the same input partitions give the same result.
+    Shards differ by at most one row, and slots have no gaps. No value of a row is looked at, so nulls, repeated rows
+    and copies are rows like any other. The same seed and the same input partitions give the same result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -59,7 +59,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
 
 def write_shards(rows: DataFrame, folder: str, shards: int, seed: int = 0) -> None:
-    """Write the new Parquet folders ``<folder>/shard=<number>``. Each file holds whole pieces, in the order of slots."""
+    """Write the new Parquet folders ``<folder>/shard=<number>``. Each file holds whole pieces, ordered by slot."""
     shuffled = shuffle_into_shards(rows, shards, seed).sortWithinPartitions("shard", "slot")
     shuffled.write.parquet(folder, mode="errorifexists", partitionBy="shard")
 

@@ -20,7 +20,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch tables for the steps of an operator. A step's shuffle files are released as soon as its table is written."""
+    """Scratch tables for an operator's steps. A step's shuffle files are released once its table is written."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
@@ -49,5 +49,5 @@ def bounded_sample(rows: DataFrame, max_rows: int, scratch: Scratch) -> DataFram
 
 
 def one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by a ``number`` below ``count``. Each group gets a task of its own, where hashing would give some several."""
+    """Group by a ``number`` below ``count``. Each task gets one group, where hashing would give some several."""
     return rows.withColumn(number, F.col(number).cast("int")).repartitionById(count, number).groupBy(number)

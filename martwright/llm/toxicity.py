@@ -1,8 +1,8 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
-A lexicon maps words to classes, and :mod:`martwright.llm.abuse_grammar` finds and weighs insults and threats among them.
-A text's *severity* is the summed weight of its matched clauses. The score is a logistic function of that severity and
-of its density. Labels add insults to the lexicon, and adjust the grammar's weights and the logistic function.
+A lexicon maps words to classes, and :mod:`martwright.llm.abuse_grammar` finds and weighs insults and threats among
+them. A text's *severity* is the summed weight of its matched clauses. The score is a logistic function of that severity
+and of its density. Labels add insults to the lexicon, and adjust the grammar's weights and the logistic function.
 """
 
 from __future__ import annotations
@@ -167,11 +167,9 @@ def _learnt_insults(examples: DataFrame, max_insults: int, scratch: Scratch) ->
                 }
             )
 
-    sums = F.sum("support").alias("support"), F.sum("clean").alias("clean")
     words = examples.mapInArrow(count, "entry string, follows string, clean long").groupBy("entry")
-    words, total = scratch.keep_and_measure(
-        words.agg(F.count_distinct("follows").alias("support"), sums[1]), words=F.count("*"), support=sums[0], clean=sums[1]
-    )
+    words = words.agg(F.count_distinct("follows").alias("support"), F.sum("clean").alias("clean"))
+    words, total = scratch.keep_and_measure(words, words=F.count("*"), support=F.sum("support"), clean=F.sum("clean"))
     if not (total["support"] and total["clean"]):
         return {}
     usual = total["support"] / (total["support"] + total["clean"])
@@ -183,7 +181,8 @@ def _learnt_insults(examples: DataFrame, max_insults: int, scratch: Scratch) ->
 
     stems = F.array(*(F.concat(F.left("entry", F.lit(length)), F.lit("*")) for length in _STEM_LENGTHS))
     others = words.where(~is_insult).withColumn("entry", F.explode(F.array_distinct(stems)))
-    insults = words.unionByName(others.groupBy("entry").agg(*sums)).where(is_insult).orderBy(evidence.desc(), "entry")
+    others = others.groupBy("entry").agg(F.sum("support").alias("support"), F.sum("clean").alias("clean"))
+    insults = words.unionByName(others).where(is_insult).orderBy(evidence.desc(), "entry")
     return dict(insults.limit(max_insults).select("entry", support / (support + clean + 1)).collect())
 
 
@@ -199,7 +198,7 @@ def _path_counts(examples: DataFrame, model: ToxicityModel) -> DataFrame:
                 words[row], clauses = matcher.read(text.as_py())
                 for path, weight in (match for clause in clauses for match in clause.matches):
                     counts[row, path] += weight
-            yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "words": words, "paths": [*counts]})
+            yield batch.select(["doc_id", "toxic"]).append_column("words", words).append_column("paths", list(counts))
 
     return examples.mapInArrow(count, "doc_id long, toxic boolean, words double, paths array<double>")
 
@@ -217,7 +216,8 @@ def _calibrated(model: ToxicityModel, examples: pa.Table, rounds: int = 40) -> T
         severity = weighed.sum(axis=1)
         features = _features(severity, words)
         by_severity = coefficients[1] / (1 + severity) + coefficients[2] / ((words + _PADDING_WORDS) / 100 + severity)
-        slopes, chance = np.hstack([features, by_severity[:, None] * (weighed @ on_path)]), _logistic(features @ coefficients)
+        slopes = np.hstack([features, by_severity[:, None] * (weighed @ on_path)])
+        chance = _logistic(features @ coefficients)
         curvature = (slopes.T * chance * (1 - chance)) @ slopes + np.eye(len(prior))
         step = np.linalg.solve(curvature, slopes.T @ (toxic - chance) + prior - fitted)
         fitted += step / max(1.0, 2 * np.abs(step).max())

@@ -74,7 +74,8 @@ def write_archive(
     spark = pages.sparkSession
     folder = Files(spark, folder).qualified(folder)
     payload = text_or_empty("html").cast("binary")
-    pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), digest(payload).alias("content"))
+    content = digest(payload).alias("content")
+    pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), content)
     schema = to_arrow_schema(StructType.fromDDL(INDEX))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +117,9 @@ def read_pages(spark: SparkSession, folder: str, where: Column | str = "true") -
     return _fetched(wanted, folder).select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
 
-def coalesced(ranges: Iterable[Row], max_gap: int = MAX_GAP_BYTES, max_read: int = MAX_READ_BYTES) -> Iterator[list[Row]]:
+def coalesced(
+    ranges: Iterable[Row], max_gap: int = MAX_GAP_BYTES, max_read: int = MAX_READ_BYTES
+) -> Iterator[list[Row]]:
     """Group the ranges of one file, sorted by ``offset``, into reads. Gaps and repeats count towards ``max_read``."""
     group: list[Row] = []
     end = size = 0

@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "one",
     "One",
     "two words",
-    "É é a b c d \x00 \x1c\x85 🎁 İ ß",
+    "É é a\u00a0b c\u2028d \x00 \x1c\x85 🎁 İ ß",
     "\n\nfirst line\r\n\r\n  \nfirst line\r\nlast line\n",
     "x" * 20_000,
     "ha " * 3000,
@@ -60,7 +60,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def sample_rows(folder: str, table: str = "documents", columns: tuple[str, ...] = ("doc_id", "text")) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def assert_columns_untouched(rows: list) -> None:

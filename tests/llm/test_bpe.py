@@ -14,7 +14,7 @@ from martwright.llm.queries import TOKENIZER_FILE, standard_vocabulary, token_ro
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, sample_rows
 
-TRICKY = ["<|endoftext|>", "<|endoftext", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "᠎", "=", "-", "0", "a", "the"]
+TRICKY = [*"<|endoftext|> <|endoftext 's 'LL = - 0 a the".split(), " ", "  ", "\n", "\x1c", "\x85", chr(0x180E)]
 
 
 @pytest.fixture(scope="module")

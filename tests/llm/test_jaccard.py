@@ -9,7 +9,16 @@ import pytest
 from martwright.llm.jaccard import drop_near_copies, jaccard_components, jaccard_links
 from martwright.llm.queries import near_copy_groups
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, assert_columns_untouched, documents, edited, prose, sample_rows, shingles, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_columns_untouched,
+    documents,
+    edited,
+    prose,
+    sample_rows,
+    shingles,
+    words,
+)
 
 
 def links(rows, threshold=0.75, width=5):

@@ -57,7 +57,8 @@ def test_the_baseline_of_the_sample_is_exact(spark, sample_dir):
     rows = sample_rows(sample_dir)
     training = {doc_id: text for doc_id, text in rows if crc32(str(doc_id).encode()) % 5 != 1}
     result = language_model_scores(spark, sample_dir).collect()
-    assert_same_rows([(r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in result], baseline(rows, training.values()))
+    found = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in result]
+    assert_same_rows(found, baseline(rows, training.values()))
     assert {row.doc_id for row in result if not row.held_out} == set(training)
     assert {row.train_tokens for row in result} == {sum(row.n_tokens for row in result if not row.held_out)}
 

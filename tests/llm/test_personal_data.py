@@ -39,22 +39,24 @@ def plain_spans(text):
 
 def labelled(random, lead):
     """A text whose one span starts after ``lead`` characters. Names are known only by the title before them."""
-    kind = random.choice(["name", "phone"])
-    before = f"{prose(random, lead)} {prose(random, 2).title()} {random.randint(1, 9999)} or {'Dr.' if kind == 'name' else 'at'} "
-    value = prose(random, 2).title() if kind == "name" else f"{random.randint(100, 999)}-555-{random.randint(1000, 9999)}"
+    name, phone = prose(random, 2).title(), f"{random.randint(100, 999)}-555-{random.randint(1000, 9999)}"
+    kind, cue, value = random.choice([("name", "Dr.", name), ("phone", "at", phone)])
+    before = f"{prose(random, lead)} {prose(random, 2).title()} {random.randint(1, 9999)} or {cue} "
     return f"{before[-lead:]}{value} {prose(random, 12)}", [(kind, lead, lead + len(value))]
 
 
 @pytest.fixture(scope="module")
 def tagger(spark):
     random = Random(1)
-    rows = [labelled(random, random.randint(30, 90)) for _ in range(600)] + [(None, None), ("short", [None, ("name", 2, 99)])]
-    return train_tagger(spark.createDataFrame(rows, "text string, spans array<struct<kind string, start long, end long>>"))
+    rows = [labelled(random, random.randint(30, 90)) for _ in range(600)]
+    rows += [(None, None), ("short", [None, ("name", 2, 99)])]
+    columns = "text string, spans array<struct<kind string, start long, end long>>"
+    return train_tagger(spark.createDataFrame(rows, columns))
 
 
 def test_the_linear_searches_find_what_the_plain_forms_do():
     random = Random(1)
-    parts = ["a", "é", "@", ".", "b.c", "-", "+", " ", "(", "1", "25", "256", "0001", ".1.2", "4111 1111 1111 1111", "5550123"]
+    parts = [*"a é @ . b.c - + ( 1 25 256 0001 .1.2 5550123".split(), " ", "4111 1111 1111 1111"]
     for text in ("".join(random.choices(parts, k=random.randint(1, 25))) for _ in range(20_000)):
         assert base_spans(text) == list(plain_spans(text))
     assert base_spans("7" * 300_000 + " " + "a" * 300_000 + " a@b.c") == [("email", 600_002, 600_007)]
@@ -66,7 +68,8 @@ def test_the_sample_keeps_its_base_spans_and_gains_its_secrets(spark, larger_sam
         text = texts.pop(row.doc_id)
         base = sorted(plain_spans(text), key=lambda span: span[1])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in base]
-        assert row[1:6] == (*(sum(span[0] == kind for span in base) for kind in FORMS), sha256(",".join(listed).encode()).hexdigest())
+        assert row[1:5] == tuple(sum(span[0] == kind for span in base) for kind in FORMS)
+        assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
         for secret in re.finditer('token = "([0-9a-f]+)"', text):
             secrets, found = secrets + 1, found + ("secret:{}:{}".format(*secret.span(1)) in row.spans)
@@ -83,7 +86,8 @@ def test_unseen_spans_are_found_wherever_the_windows_cut_them(tagger):
 def test_odd_rows_have_no_spans_and_patterns_keep_theirs(spark, tagger):
     text = "write to ab@example.test or call at 202-555-0143 today"
     rows = [*enumerate(ODD_TEXTS), (None, text), (None, text)]
-    found = [(row.doc_id, tuple(map(tuple, row.spans))) for row in find_personal_data(documents(spark, rows), tagger).collect()]
+    result = find_personal_data(documents(spark, rows), tagger).collect()
+    found = [(row.doc_id, tuple(map(tuple, row.spans))) for row in result]
     spans = ("email", 9, 24, True), ("phone", 36, 48, False)
     assert_same_rows(found, [(doc_id, spans if doc_id is None else ()) for doc_id, _ in rows])
 

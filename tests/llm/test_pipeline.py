@@ -33,8 +33,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
 def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, [], [(None, None)])
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, prose(Random(2), 30))]
-    own = {"n_chars": F.lit(None).cast("long"), **dict.fromkeys(["kept", "contaminated", "n_deleted_lines"], F.lit("own"))}
-    docs = documents(spark, rows).withColumns(own)
+    own = dict.fromkeys(["kept", "contaminated", "n_deleted_lines"], F.lit("own"))
+    docs = documents(spark, rows).withColumns(own).withColumn("n_chars", F.lit(None).cast("long"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = Scratch(spark).keep(stage(spark, docs, folder))
         assert result.dtypes == docs.dtypes

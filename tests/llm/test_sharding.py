@@ -19,7 +19,8 @@ def assert_even_and_gapless(rows, shards):
 
 def test_every_text_of_the_sample_arrives_once(spark, sample_dir):
     result = shard_assignment(spark, sample_dir).collect()
-    expected = [(doc_id, len(text.encode()) + 8, crc32(text.encode()), "rows") for doc_id, text in sample_rows(sample_dir)]
+    texts = [(doc_id, text.encode()) for doc_id, text in sample_rows(sample_dir)]
+    expected = [(doc_id, len(text) + 8, crc32(text), "rows") for doc_id, text in texts]
     assert_same_rows([row[:4] for row in result], expected)
     assert_even_and_gapless(result, 24)
 

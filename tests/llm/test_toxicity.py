@@ -38,7 +38,8 @@ def test_clauses_are_weighed_by_target_negation_and_reported_speech(spark):
 
 def test_the_held_out_part_of_the_sample_is_mostly_right(spark, larger_sample_dir):
     toxic = dict(sample_rows(larger_sample_dir, "labels", ("doc_id", "toxic")))
-    held_out = [row for row in toxicity_scores(spark, larger_sample_dir).collect() if row.held_out and row.doc_id in toxic]
+    scored = toxicity_scores(spark, larger_sample_dir).collect()
+    held_out = [row for row in scored if row.held_out and row.doc_id in toxic]
     caught = sum(row.predicted and toxic[row.doc_id] for row in held_out)
     assert 2 * caught / sum(row.predicted + toxic[row.doc_id] for row in held_out) >= 0.8
 

@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, sample_rows
 
 NOON = datetime(2025, 1, 1, 12)
 PAYLOADS = [*ODD_TEXTS, "<p>same</p>", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", *["<p>same</p>"] * 30]
-PAGES = [(n, html, [None, "https://example.test/ä b\r\nWARC-Type: x", f"http://example.test/{n}"][n % 3]) for n, html in enumerate(PAYLOADS)]
+URLS = [None, "https://example.test/ä b\r\nWARC-Type: x", "http://example.test/page"]
+PAGES = [(number, html, URLS[number % 3]) for number, html in enumerate(PAYLOADS)]
 
 
 def pages(spark, rows):
