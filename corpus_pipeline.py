@@ -1,8 +1,8 @@
 """From raw documents to token ids: quality rules, line dedup, near copies, benchmark decontamination, BPE.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage before
-it kept. All but the last return the columns of ``docs``, whatever they are called, with ``n_chars`` following the text.
-An empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
+before it kept. All but the last return the columns of ``docs``, whatever they are called, with ``n_chars`` following
+the text. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row: ``doc_id``, token ``ids``, ``n_tokens`` and the checksum of their decoding. A null text has none."""
+    """For each row: ``doc_id``, token ``ids``, ``n_tokens`` and a checksum of their decoding. Null is empty."""
     vocabulary = standard_vocabulary(spark)
     decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
