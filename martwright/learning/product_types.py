@@ -63,8 +63,8 @@ def with_predicted_type(products: DataFrame, model: Tables) -> DataFrame:
     """
     keyed = products.withColumn("text", fingerprint(D_PRODUCT.key))
     words = keyed.select("text", F.explode(_words()).alias("word")).distinct()
-    vote = (F.max("count") / (F.sum("count") + 1)) ** 2
-    nominations = model[WORD_COUNTS].groupBy("word").agg(most_frequent("type", "count").alias("type"), vote.alias("vote"))
+    vote = F.pow(F.max("count") / (F.sum("count") + 1), 2).alias("vote")
+    nominations = model[WORD_COUNTS].groupBy("word").agg(most_frequent("type", "count").alias("type"), vote)
     known = lookup(words, nominations, ["word"], "inner").repartition("text")
 
     # Rounding keeps the order of floating-point sums from breaking ties.

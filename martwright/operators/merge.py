@@ -1,8 +1,9 @@
 """MERGE for plain tables: overwrite by natural key, add what is new, keep no history.
 
-A merge has two halves. :func:`matched` is its only join with the stored table, and its result, which is about as large as
-the delivery, tells :func:`unmatched` which keys are known. Stored rows that nothing matches appear in neither. Keys compare
-exactly and a null matches nothing. Spark can split both joins for a hot key, and broadcast a delivery that is small enough.
+A merge has two halves. :func:`matched` is its only join with the stored table, and its result, which is about as large
+as the delivery, tells :func:`unmatched` which keys are known. Stored rows that nothing matches appear in neither. Keys
+compare exactly and a null matches nothing. Spark can split both joins for a hot key, and broadcast a delivery that is
+small enough.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ def if_different(stored: Column, incoming: Column) -> Column:
     return ~stored.eqNullSafe(incoming)
 
 
-def matched(stored: DataFrame, incoming: DataFrame, table: Table, load_time: datetime, rule: Rule = always) -> DataFrame:
+def matched(
+    stored: DataFrame, incoming: DataFrame, table: Table, load_time: datetime, rule: Rule = always
+) -> DataFrame:
     """The stored rows whose key is delivered, as they are after the merge, each with its ``action``.
 
     A row that is matched once is ``updated``, even with nulls, or ``unchanged`` if ``rule`` turns that down.

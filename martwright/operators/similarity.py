@@ -49,13 +49,14 @@ def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
             break
         entries = _cut(entries.where(crowded))
 
-    lefts, rights = (union_all(settled).where(side).select("signature", "block", "text") for side in (is_left, ~is_left))
+    entries = union_all(settled)
+    lefts, rights = (entries.where(side).select("signature", "block", "text") for side in (is_left, ~is_left))
     pairs = lefts.withColumnRenamed("text", "left_text").join(rights, ["signature", "block"])
     return pairs.select("block", "left_text", F.col("text").alias("right_text"))
 
 
 def _cut(entries: DataFrame) -> DataFrame:
-    """The finer signatures of each entry. A left text gets those it would have if its left-out segments had not grown."""
+    """Each entry's finer signatures. A left text gets those it would have had its left-out segments not grown."""
     first, second, grown_first, grown_second = map(F.col, ("first", "second", "grown_first", "grown_second"))
     growths = F.when(F.col("is_left"), F.lit([-1, 0, 1])).otherwise(F.lit([0]))
     cuts = (

@@ -113,7 +113,12 @@ class Run(Tables):
         return self._scan(table.schema, list(map(self._resolved, withdrawn)))
 
     def append(
-        self, table: Table, rows: DataFrame, aside: Aside | None = None, laid_out: DataFrame | None = None, **metrics: Column
+        self,
+        table: Table,
+        rows: DataFrame,
+        aside: Aside | None = None,
+        laid_out: DataFrame | None = None,
+        **metrics: Column,
     ) -> Report:
         """Add rows to a table. Those with a null id get one that the table has never used.
 
@@ -231,7 +236,7 @@ class Run(Tables):
 
 
 def _arranged(table: Table, rows: DataFrame, aside: Aside | None, laid_out: DataFrame | None) -> DataFrame:
-    """The rows with the part of the table that each belongs in, in the tasks and the order in which they are written."""
+    """The rows with the part of the table that each belongs in, in the tasks and the order for writing."""
     part = month_label_or_unknown(table.dated_by) if table.dated_by else F.lit(ANY_MONTH)
     rows = rows.withColumn(_PART, F.when(aside.condition, _ASIDE).otherwise(part) if aside else part)
     if table.dated_by:

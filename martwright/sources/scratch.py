@@ -50,7 +50,9 @@ def write_parquet(
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    rows.write.parquet(folder, mode="errorifexists", partitionBy=split_by)
+    # Nobody learns of the folder before it is complete, so it needs no marker file.
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, mode="errorifexists", partitionBy=split_by)
     return observation.get if metrics else {}
 
 

@@ -34,7 +34,7 @@ def arrivals(inputs: Tables, table: Table, batch_bytes: int) -> DataFrame:
     an output folder, where rows move from file to file, is refused.
     """
     if inputs.paths(table) != [f"{inputs.root}/{table.name}.parquet"]:
-        raise ValueError(f"{table.name} in {inputs.root} is kept by a manifest; a stream needs a folder of arriving files")
+        raise ValueError(f"{table.name} in {inputs.root} is kept by a manifest, which a stream cannot follow")
     reader = inputs.spark.readStream.schema(marking_schema(table)).option("maxBytesPerTrigger", batch_bytes)
     # By default Spark ignores files that are a week older than the newest. The braces make
     # the path a pattern, which unlike a plain path may also name a single file.

@@ -68,13 +68,13 @@ def _outcomes(held: DataFrame, warehouse: Tables) -> DataFrame:
     linked = link_to_lowest_id(held, warehouse, "left")
     fact = F.min(F.struct(F_ORDER.id, *F_ORDER.overwritten)).alias("fact")
     facts = having_key_in(warehouse[F_ORDER], linked, F_ORDER.key).groupBy(*F_ORDER.key).agg(fact)
-    needs = {"craftsman": "craftsman_id", "customer": "customer_id", "date": "order_created_date", "product": "product_id"}
+    needs = {dimension.entity: dimension.id for dimension in DIMENSIONS} | {"date": "order_created_date"}
     return lookup(linked, facts, F_ORDER.key).select(
         F.col("source_order_id").alias("order_id"),
         "order_created_date",
         *(column for dimension in DIMENSIONS for column in dimension.key),
         any_missing(F_ORDER.key).alias("still_held"),
-        listing({need: F.isnull(column) for need, column in needs.items()}).alias("missing"),
+        listing({need: F.isnull(column) for need, column in sorted(needs.items())}).alias("missing"),
         F.col("fact.order_id").alias("fact_order_id"),
         F.col("fact.order_completion_date").alias("fact_completion_date"),
         F.col("fact.order_status").alias("fact_status"),

@@ -143,6 +143,7 @@ def test_no_close_text_is_missed_however_often_it_is_cut(spark, size):
 def test_names_with_one_prefix_give_candidates_in_proportion_to_their_number(spark):
     draw = random.Random(1)
     names = ["maximiliana von der " + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(2000)]
-    sides = (spark.createDataFrame([(1, name) for name in names[:size]], "block int, text string") for size in (1000, 2000))
+    rows = [(1, name) for name in names]
+    sides = (spark.createDataFrame(rows[:size], "block int, text string") for size in (1000, 2000))
     fewer, more = (candidate_pairs(side, side).count() for side in sides)
     assert more < 2.5 * fewer and more < 50 * len(names)

@@ -70,7 +70,7 @@ def repeated_customers(tables):
 
 
 def with_a_repeated_craftsman(tables):
-    """A third of the craftsmen have one natural key, and no order is repeated."""
+    """Half of the craftsmen have one natural key, and no order is repeated."""
     key = F.expr("IF(craftsman_id % 2 = 0, '0', craftsman_name)")
     craftsmen = tables[D_CRAFTSMAN].withColumns(dict.fromkeys(D_CRAFTSMAN.key, key))
     return tables | {D_CRAFTSMAN: craftsmen, S1_WIDE: tables[S1_WIDE].distinct()}
@@ -99,7 +99,9 @@ SPLIT_PLANS = {
     "link to a repeated key": unresolved_or_linked,
     "left join to a repeated key": left_joined,
     "merge": lambda tables: merged(tables[F_ORDER], tables[F_ORDER].select(*F_ORDER.values), F_ORDER),
-    "upsert": lambda tables: merged(repeated_customers(tables), newest_members(tables[S1_WIDE], D_CUSTOMER), D_CUSTOMER),
+    "upsert": lambda tables: merged(
+        repeated_customers(tables), newest_members(tables[S1_WIDE], D_CUSTOMER), D_CUSTOMER
+    ),
 }
 
 

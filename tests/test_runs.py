@@ -137,7 +137,8 @@ def test_withdrawing_a_file_leaves_its_neighbours_in_the_table(spark, output_dir
     withdrawn = run.withdraw(numbers, [run.located(numbers).where("id = 2").first().file])
     assert_same_rows(withdrawn, [(2,), (3,)])
     assert_same_rows(run.publish()[numbers], [(0,), (1,), (4,), (5,)])
-    assert_same_rows(spark.read.parquet(*(found.folder for found in unused_folders(spark, output_dir).collect())), withdrawn)
+    (unused,) = unused_folders(spark, output_dir).collect()
+    assert_same_rows(spark.read.parquet(unused.folder), withdrawn)
 
 
 def test_an_adopted_table_is_read_in_place(spark, sample_dir, output_dir):
