@@ -35,7 +35,6 @@ from martwright.llm.columns import digest, text_or_empty
 from martwright.llm.sizing import join_side, workspace
 from martwright.operators.joins import lookup
 from martwright.sources.files import Files
-from martwright.sources.scratch import Scratch
 
 ARCHIVE_BYTES = 2**30
 # Two ranges are fetched together if no more than the gap lies between them and the read stays this small.
