@@ -20,7 +20,7 @@ from martwright.llm.columns import SHINGLE_WORDS, digest, text_or_empty
 from martwright.llm.shingle_sets import shared_sets
 from martwright.llm.sizing import join_side, workspace
 from martwright.operators.components import connected_components
-from martwright.operators.joins import lookup, unpartitioned
+from martwright.operators.joins import having_key_in, lookup, unpartitioned
 from martwright.sources.scratch import Scratch
 
 MIN_SIMILARITY = 0.75
@@ -54,8 +54,8 @@ def jaccard_links(docs: DataFrame, threshold: float = MIN_SIMILARITY, width: int
 def jaccard_components(docs: DataFrame, threshold: float = MIN_SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
     """For each ``doc_id``: ``n_shingles``, ``component_id`` (the lowest id that links lead to) and its ``n_rows``.
 
-    No link that matters is missed, yet a large group is not expanded into its pairs. A first pass compares each set with
-    a few leaders, which connects most of a group. The second compares only candidates that are still apart.
+    No link that matters is missed, yet a large group is not expanded into its pairs. A first pass compares each set
+    with a few leaders, which connects most of a group. The second compares only candidates that are still apart.
     """
     with workspace(docs.sparkSession) as scratch:
         join = _Join(docs, threshold, width, scratch)
@@ -118,30 +118,35 @@ class _Join:
     def links_between_groups(self, sets: DataFrame) -> DataFrame:
         """The pairs of groups that some link connects, given each set's ``group``.
 
-        The sets of one group and size meet others as bounded *bundles*. So a list that a large group fills is short,
-        and the comparison of two bundles ends with their first link.
+        In the lists, all sets of one group and size count as one *cell*, so a list that a large group fills is short.
+        Cells that meet are compared in bounded *bundles*, and the comparison of two bundles ends with their first link.
         """
         cuts = sets.groupBy("group", "size").agg(F.ceil(F.sum("shared") / _SHINGLES_PER_BUNDLE).alias("cuts"))
-        bundle = F.struct("group", "size", F.pmod(F.xxhash64("text_id"), F.col("cuts")).alias("cut")).alias("bundle")
-        bundled = self._scratch.keep(lookup(sets, cuts, ["group", "size"], "inner").select("text_id", "shared", bundle))
+        cell, cut = F.struct("group", "size", "cuts").alias("cell"), F.pmod(F.xxhash64("text_id"), "cuts").alias("cut")
+        placed = lookup(sets, cuts, ["group", "size"], "inner").select("text_id", "shared", cell, cut)
+        placed = self._scratch.keep(placed)
 
-        def by_bundle(entries: DataFrame, side: str) -> DataFrame:
-            lists = entries.join(bundled, "text_id").groupBy("key", "bundle").agg(F.max("shared"))
-            return unpartitioned(lists.toDF("key", side, f"{side}_shared").withColumn(f"{side}_size", F.col(side)["size"]))
+        def by_cell(entries: DataFrame, side: str) -> DataFrame:
+            lists = entries.join(placed, "text_id").groupBy("key", "cell").agg(F.max("shared"))
+            return unpartitioned(lists.select("*", "cell.size").toDF("key", side, f"{side}_shared", f"{side}_size"))
 
-        met = by_bundle(self.probes, "left").join(by_bundle(self.listed, "right"), "key")
+        met = by_cell(self.probes, "left").join(by_cell(self.listed, "right"), "key")
         apart = met.where("left.group <> right.group").where(self._suffices(F.least("left_shared", "right_shared")))
         candidates = self._scratch.keep(_unordered(apart))
 
-        wanted = candidates.select(F.explode(F.array("left", "right")).alias("bundle")).distinct()
-        contents = self.sets.join(lookup(bundled, wanted, ["bundle"], "left_semi"), "text_id").groupBy("bundle")
+        wanted = candidates.select(F.explode(F.array("left", "right")).alias("cell"))
+        members = self.sets.join(having_key_in(placed, wanted, ["cell"]), "text_id")
+        contents = members.groupBy(F.struct("cell", "cut").alias("bundle"))
         contents = contents.agg(F.max("size").alias("size"), F.collect_list("shingles").alias("sets"))
+        for side in ("left", "right"):
+            each_cut = candidates.withColumn("cut", F.explode(F.sequence(F.lit(0), F.col(side)["cuts"] - 1)))
+            candidates = each_cut.withColumn(side, F.struct(F.col(side).alias("cell"), "cut"))
 
         def links_to_right(ours: Column) -> Column:
             return F.exists("right_sets", lambda theirs: self._suffices(F.size(F.array_intersect(ours, theirs))))
 
         linked = _with_both_sides(candidates, contents).where(F.exists("left_sets", links_to_right))
-        return linked.select(F.col("left.group").alias("left"), F.col("right.group").alias("right"))
+        return linked.select(F.col("left.cell.group").alias("left"), F.col("right.cell.group").alias("right"))
 
     def _suffices(self, overlap: Column) -> Column:
         overlap = overlap.cast("long")
