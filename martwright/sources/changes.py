@@ -63,7 +63,7 @@ def exchange_rows(run: Run, table: Table, superseded: Superseded, rows: DataFram
     The ``rejected`` rows are added to the table's rejects instead. Rows that only move to a new file count as ``kept``.
     """
     laid_out = None
-    if superseded.files:
+    if superseded.files or (table.dated_by and not run.is_by_month(table)):
         ids, few = superseded.ids.select(table.id), superseded.count <= MAX_BROADCAST_IDS
         keeps_layout = few and run.is_by_month(table)
         others = run.withdraw(table, superseded.files).join(F.broadcast(ids) if few else ids, table.id, "left_anti")

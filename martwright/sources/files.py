@@ -25,10 +25,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def names_in(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []

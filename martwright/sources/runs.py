@@ -96,9 +96,11 @@ class Run(Tables):
     def withdraw(self, table: Table, files: Collection[str]) -> DataFrame:
         """Take the ``files`` that :meth:`located` has named out of a table, and return their rows. Nothing is deleted.
 
-        A folder that the table was adopted with is taken out whole, so that its rows are laid out once.
+        A plain folder is taken out whole. A dated table always loses it, so that its rows are laid out by month once.
         """
         leaving = {self._files.qualified(unquote(file)) for file in files}
+        if table.dated_by:
+            leaving.update(self.paths(table, months=()))
         affected = leaving | {folder for file in leaving for folder in folders_above(file)}
         withdrawn, remaining = [], {}
         for month, entries in self.layout(table).folders.items():
