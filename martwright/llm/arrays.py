@@ -81,3 +81,21 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 def unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The arrays that a binary column holds as raw bytes, end to end."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, whose hash table is several times slower than sorting."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
+def compressed(rows: pa.RecordBatch) -> bytes:
+    """Many rows as one value, which no scan or shuffle can split."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def decompressed(value: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(value.as_py()).read_next_batch()

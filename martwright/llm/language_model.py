@@ -20,8 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import equal_runs, offsets_of, scrambled, text_chunks, unpacked, utf8_texts, word_hashes
-from martwright.llm.sizing import may_broadcast, one_task_each
+from martwright.llm.arrays import (
+    compressed,
+    decompressed,
+    equal_runs,
+    offsets_of,
+    scrambled,
+    sorted_distinct,
+    text_chunks,
+    unpacked,
+    utf8_texts,
+    word_hashes,
+)
+from martwright.llm.sizing import may_broadcast, one_task_each, workspace
 from martwright.operators.joins import union_all
 from martwright.sources.scratch import Scratch
 
@@ -32,6 +43,8 @@ _END = np.array([0x5851F42D4C957F2D], np.uint64)
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 Block = dict[str, Any]
+# The level of each of some keys, and the exact counts of the single words among them.
+Answer = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -103,12 +116,13 @@ def train_language_model(docs: DataFrame, design: Design = Design()) -> Language
     blocks = one_task_each(counted, "block", n_blocks).applyInArrow(
         lambda counts: _built(counts, design), "block long, bits binary, words binary, word_counts binary, tokens long"
     )
-    blocks, sums = Scratch(docs.sparkSession).keep_and_measure(
-        blocks,
-        tokens=F.sum("tokens"),
-        vocabulary=F.sum(F.expr("length(words) DIV 8")),
-        bytes=F.sum(F.length("bits") + F.length("words") + F.length("word_counts")),
-    )
+    with workspace(docs.sparkSession):
+        blocks, sums = Scratch(docs.sparkSession).keep_and_measure(
+            blocks,
+            tokens=F.sum("tokens"),
+            vocabulary=F.sum(F.expr("length(words) DIV 8")),
+            bytes=F.sum(F.length("bits") + F.length("words") + F.length("word_counts")),
+        )
     totals = Totals(texts=n_texts, blocks=n_blocks, **{name: total or 0 for name, total in sums.items()})
     return LanguageModel(design, totals, blocks)
 
@@ -126,13 +140,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         {row.block: row.asDict() for row in model.blocks.toLocalIterator(prefetchPartitions=True)}
     )
 
-    def counts_of(keys: np.ndarray) -> np.ndarray:
-        parts = _by_block(keys, totals.blocks)
-        return np.concatenate([_counts(blocks.value.get(block), keys[run], design) for block, run in parts])
+    def probe(keys: np.ndarray) -> Answer:
+        answers = [_probed(blocks.value.get(block), keys[run], design) for block, run in _by_block(keys, totals.blocks)]
+        return tuple(map(np.concatenate, zip(*answers)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, chunk in text_chunks(batches, size=2**21):
-            yield _scored(ids, chunk, counts_of, design, totals)
+            yield _scored(ids, chunk, probe, design, totals)
 
     return utf8_texts(docs).mapInArrow(score, _SCORES)
 
@@ -143,37 +157,42 @@ def _score_at_blocks(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, chunk in text_chunks(batches):
-            yield pa.record_batch({"chunk": [uuid4().hex] * len(chunk), "doc_id": ids, "text": chunk})
+            rows = compressed(pa.record_batch({"doc_id": ids, "text": chunk}))
+            yield pa.record_batch({"chunk": [uuid4().hex], "rows": [rows]})
 
-    def ask(chunk: pa.Table) -> pa.Table:
-        keys, _ = np.unique(_ngram_keys(chunk["text"].to_pylist(), design.order)[0], return_counts=True)
-        blocks, runs = zip(*_by_block(keys, totals.blocks))
-        askers = [chunk["chunk"][0].as_py()] * len(blocks)
-        return pa.table({"asker": askers, "block": blocks, "keys": [keys[run].tobytes() for run in runs]})
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, rows in (chunk for batch in batches for chunk in zip(*batch.columns)):
+            keys, _ = _ngram_keys(decompressed(rows)["text"].to_pylist(), design.order)
+            keys = sorted_distinct(keys.ravel())
+            blocks, runs = zip(*_by_block(keys, totals.blocks))
+            asked = [keys[run].tobytes() for run in runs]
+            yield pa.record_batch({"asker": [name.as_py()] * len(blocks), "block": blocks, "keys": asked})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, Block] = {}
+        block = None
         for batch in batches:
             answers = []
             for row in batch.to_pylist():
                 if row["asker"] is None:
-                    held = {row["block"]: row}
+                    block = row
                 else:
-                    counts = _counts(held.get(row["block"]), np.frombuffer(row["keys"], np.uint64), design)
-                    answers.append({"asker": row["asker"], "block": row["block"], "counts": counts.tobytes()})
+                    levels, counts = _probed(block, np.frombuffer(row["keys"], np.uint64), design)
+                    answers.append((row["asker"], row["block"], levels.tobytes(), counts.tobytes()))
             if answers:
-                yield pa.RecordBatch.from_pylist(answers)
+                yield pa.record_batch(list(zip(*answers)), names=["asker", "block", "levels", "counts"])
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        counts = unpacked(answers.sort_by("block")["counts"], np.float64).reshape(-1, 2)
-        scores = _scored(chunk["doc_id"].combine_chunks(), chunk["text"].to_pylist(), lambda _: counts, design, totals)
-        return pa.Table.from_batches([scores])
-
-    # Asking and scoring must see the same chunks, whatever is recomputed.
-    chunks = Scratch(texts.sparkSession).keep(texts.mapInArrow(cut, "chunk string, doc_id long, text binary"))
-    questions = chunks.groupBy("chunk").applyInArrow(ask, "asker string, block long, keys binary")
-    queued = union_all([model.blocks, questions]).repartition("block").sortWithinPartitions("block", "asker")
-    answers = queued.mapInArrow(answer, "asker string, block long, counts binary")
+        rows, answers = decompressed(chunk["rows"][0]), answers.sort_by("block")
+        answered = unpacked(answers["levels"], np.uint8), unpacked(answers["counts"], np.int64)
+        return pa.table(_scored(rows["doc_id"], rows["text"].to_pylist(), lambda _: answered, design, totals))
+
+    scratch = Scratch(texts.sparkSession)
+    with workspace(texts.sparkSession):
+        # Asking and scoring must see the same chunks, whatever is recomputed.
+        chunks = scratch.keep(texts.mapInArrow(cut, "chunk string, rows binary"))
+        queued = union_all([model.blocks, chunks.mapInArrow(ask, "asker string, block long, keys binary")])
+        queued = queued.repartitionById(totals.blocks, F.col("block").cast("int")).sortWithinPartitions("asker")
+        answers = scratch.keep(queued.mapInArrow(answer, "asker string, block long, levels binary, counts binary"))
     return chunks.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(score, _SCORES)
 
 
@@ -191,6 +210,10 @@ def _ngram_keys(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]
     return keys, offsets
 
 
+def _is_word(keys: np.ndarray) -> np.ndarray:
+    return (keys & 1) == 1
+
+
 def _at_previous_token(values: np.ndarray, offsets: np.ndarray, at_start: int) -> np.ndarray:
     shifted = np.roll(values, 1)
     shifted[offsets[:-1]] = at_start
@@ -227,7 +250,7 @@ def _built(counted: pa.Table, design: Design) -> pa.Table:
         entered, levels = entered[levels >= level], levels[levels >= level]
         for positions in _entry_bits(entered, level, len(bits), design):
             bits[positions] = True
-    is_word = (keys & 1) == 1
+    is_word = _is_word(keys)
     block = {
         "block": counted["block"][0].as_py(),
         "bits": np.packbits(bits, bitorder="little").tobytes(),
@@ -238,34 +261,37 @@ def _built(counted: pa.Table, design: Design) -> pa.Table:
     return pa.Table.from_pylist([block])
 
 
-def _counts(block: Block | None, keys: np.ndarray, design: Design) -> np.ndarray:
-    """For each key, the middle count of the level that the filter has for it, and its exact count if it is a word."""
-    counts = np.zeros((len(keys), 2))
+def _probed(block: Block | None, keys: np.ndarray, design: Design) -> Answer:
+    """Probe one level after the other, each for the keys that had the one before. A missing block holds nothing."""
+    levels, asked_words = np.zeros(len(keys), np.uint8), keys[_is_word(keys)]
     if block is None:
-        return counts
-    bits, floors = np.frombuffer(block["bits"], np.uint8), design.level_floors()
-    present = np.arange(len(keys))
-    for level in range(1, len(floors)):
+        return levels, np.zeros(len(asked_words), np.int64)
+    bits, present = np.frombuffer(block["bits"], np.uint8), np.arange(len(keys))
+    for level in range(1, len(design.level_floors())):
         is_member = np.ones(len(present), np.uint8)
         for positions in _entry_bits(keys[present], level, 8 * len(bits), design):
             is_member &= bits[positions >> 3] >> (positions.astype(np.uint8) & 7)
         present = present[is_member.view(bool)]
         if not len(present):
             break
-        counts[present, 0] = (floors[level - 1] + floors[level] - 1) / 2
+        levels[present] = level
 
-    if len(words := np.frombuffer(block["words"], np.uint64)):
-        nearest = np.searchsorted(words, keys) % len(words)
-        counts[:, 1] = np.frombuffer(block["word_counts"], np.int64)[nearest] * (words[nearest] == keys)
-    return counts
+    words, counts = np.frombuffer(block["words"], np.uint64), np.frombuffer(block["word_counts"], np.int64)
+    if not len(words):
+        return levels, np.zeros(len(asked_words), np.int64)
+    nearest = np.searchsorted(words, asked_words) % len(words)
+    return levels, counts[nearest] * (words[nearest] == asked_words)
 
 
 def _scored(
-    ids: pa.Array, texts: list[bytes], counts_of: Callable[[np.ndarray], np.ndarray], design: Design, totals: Totals
+    ids: pa.Array, texts: list[bytes], probe: Callable[[np.ndarray], Answer], design: Design, totals: Totals
 ) -> pa.RecordBatch:
     keys, offsets = _ngram_keys(texts, design.order)
     distinct, which = np.unique(keys, return_inverse=True)
-    which, (filtered, exact) = which.reshape(keys.shape), counts_of(distinct).T
+    which, exact, floors = which.reshape(keys.shape), np.zeros(len(distinct)), design.level_floors()
+    levels, exact[_is_word(distinct)] = probe(distinct)
+    # A level stands for the middle of its counts.
+    filtered = np.concatenate([[0], (floors[:-1] + floors[1:] - 1) / 2])[levels]
     mass = totals.tokens + 0.5 * (totals.vocabulary + 1)
 
     counts = np.minimum(filtered[which[0]], totals.tokens)
