@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import equal_runs, offsets_of, scrambled, text_chunks, unpacked, utf8_texts, word_hashes
 from martwright.llm.columns import digest
-from martwright.llm.sizing import join_side
+from martwright.llm.sizing import join_side, one_task_each
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import Scratch
 
 # One task holds the shingles of this much text at a time.
 _BUCKET_BYTES = 8 * 2**20
-_FEWEST_BUCKETS = 64
 _PACKED = "bucket long, holds_sizes boolean, owners binary, values binary"
 
 
@@ -53,7 +52,7 @@ def shared_sets(docs: DataFrame, width: int, min_shared: Fraction, scratch: Scra
     members = scratch.keep(lookup(documents, lowest, ["digest"], "inner"))
     copies = rows.join(members.where("doc_id = text_id"), ["doc_id", "digest"], "left_anti").drop("bytes")
     distinct = texts.join(join_side(copies, scratch), ["doc_id", "digest"], "left_anti").drop("digest")
-    buckets = max((measured["bytes"] or 0) // _BUCKET_BYTES, _FEWEST_BUCKETS)
+    buckets = max((measured["bytes"] or 0) // _BUCKET_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, chunk in text_chunks(batches):
@@ -70,8 +69,8 @@ def shared_sets(docs: DataFrame, width: int, min_shared: Fraction, scratch: Scra
         returned = _packed(scrambled(owners[shared]) % buckets, owners[shared], shingles[shared])
         return pa.Table.from_batches([returned, _packed(scrambled(ids) % buckets, ids, sizes, holds_sizes=True)])
 
-    sets = distinct.mapInArrow(deal, _PACKED).groupBy("bucket").applyInArrow(return_shared, _PACKED)
-    sets = sets.groupBy("bucket").applyInArrow(
+    sets = one_task_each(distinct.mapInArrow(deal, _PACKED), "bucket", buckets).applyInArrow(return_shared, _PACKED)
+    sets = one_task_each(sets, "bucket", buckets).applyInArrow(
         lambda bucket: _assembled(bucket, min_shared), "text_id long, size long, shingles array<long>"
     )
     return members.drop("digest"), scratch.keep(sets)
