@@ -102,17 +102,22 @@ class Run(Tables):
         if table.dated_by:
             leaving.update(self.paths(table, months=()))
         affected = leaving | {folder for file in leaving for folder in folders_above(file)}
-        withdrawn, remaining = [], {}
+        withdrawn, remaining = set(), {}
         for month, entries in self.layout(table).folders.items():
             for entry in entries:
                 path, parts = self._resolved(entry), [entry]
                 if path in affected and not entry.endswith(".parquet"):
                     parts = [f"{entry}/{name}" for name in self._files.names_in(path) if name.endswith(".parquet")]
                 for part in parts:
-                    (withdrawn if self._resolved(part) in affected else remaining.setdefault(month, [])).append(part)
+                    if self._resolved(part) in affected:
+                        withdrawn.add(self._resolved(part))
+                    else:
+                        remaining.setdefault(month, []).append(part)
+        if strays := [file for file in leaving if withdrawn.isdisjoint([file, *folders_above(file)])]:
+            raise LookupError(f"{table.name} has no file {strays[0]}")
         layout = dataclasses.replace(self.layout(table), folders=remaining, last_id=self.last_id(table))
         self._layouts[table.name] = layout
-        return self._scan(table.schema, list(map(self._resolved, withdrawn)))
+        return self._scan(table.schema, sorted(withdrawn))
 
     def append(
         self,
@@ -153,7 +158,8 @@ class Run(Tables):
             self.create_missing(aside.table)
             self._record(aside.table, self._moved(written.pop(_ASIDE, None), aside.table), (), schema=schema)
         last_id = measured.pop("last_id", self.layout(table).last_id)
-        self._record(table, written, months, schema=schema, dated_by=table.dated_by, last_id=last_id)
+        order = {"dated_by": table.dated_by, "sorted_by": table.sorted_by}
+        self._record(table, written, months, schema=schema, last_id=last_id, **order)
         return measured
 
     def step(self, name: str, work: Callable[[], Report]) -> Report:

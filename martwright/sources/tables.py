@@ -34,12 +34,14 @@ class Layout:
     :param folders: by month, the Parquet folders or single files; those inside the output folder are relative to it.
     :param schema: the columns as written, for tables that declare none.
     :param dated_by: the column whose month decided the folders.
+    :param sorted_by: the column by which the files are sorted.
     :param last_id: the greatest id ever used, if known.
     """
 
     folders: dict[str, list[str]] = field(default_factory=dict)
     schema: str = ""
     dated_by: str | None = None
+    sorted_by: str | None = None
     last_id: int | None = None
 
 
@@ -73,7 +75,8 @@ class Tables:
 
     def __iter__(self) -> Iterator[Table]:
         """The tables that the manifest lists, to be read with the columns that they were written with."""
-        return (Table(name, dated_by=layout.dated_by) for name, layout in self._layouts.items())
+        for name, layout in self._layouts.items():
+            yield Table(name, dated_by=layout.dated_by, sorted_by=layout.sorted_by)
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self.read(table)
