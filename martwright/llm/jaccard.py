@@ -122,7 +122,8 @@ class _Join:
         Cells that meet are compared in bounded *bundles*, and the comparison of two bundles ends with their first link.
         """
         cuts = sets.groupBy("group", "size").agg(F.ceil(F.sum("shared") / _SHINGLES_PER_BUNDLE).alias("cuts"))
-        cell, cut = F.struct("group", "size", "cuts").alias("cell"), F.pmod(F.xxhash64("text_id"), "cuts").alias("cut")
+        # Cells order by their cuts, so the left side of a pair, whose sets are shuffled again, is the smaller.
+        cell, cut = F.struct("cuts", "group", "size").alias("cell"), F.pmod(F.xxhash64("text_id"), "cuts").alias("cut")
         placed = lookup(sets, cuts, ["group", "size"], "inner").select("text_id", "shared", cell, cut)
         placed = self._scratch.keep(placed)
 
