@@ -84,11 +84,12 @@ def test_unseen_spans_are_found_wherever_the_windows_cut_them(tagger):
 
 
 def test_odd_rows_have_no_spans_and_patterns_keep_theirs(spark, tagger):
-    text = "write to ab@example.test or call at 202-555-0143 today"
+    text, (tagged,) = labelled(Random(3), 60)
+    text += " ab@example.test"
     rows = [*enumerate(ODD_TEXTS), (None, text), (None, text)]
     result = find_personal_data(documents(spark, rows), tagger).collect()
     found = [(row.doc_id, tuple(map(tuple, row.spans))) for row in result]
-    spans = ("email", 9, 24, True), ("phone", 36, 48, False)
+    spans = (*tagged, False), ("email", len(text) - 15, len(text), True)
     assert_same_rows(found, [(doc_id, spans if doc_id is None else ()) for doc_id, _ in rows])
 
 
