@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Without the web page nobody reads the long description that Spark makes of every plan at every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # The joins count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",

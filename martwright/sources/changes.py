@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martwright.model import Table
 from martwright.operators.joins import MAX_BROADCAST_IDS, union_all
 from martwright.operators.merge import Rule, always, matched, unmatched
+from martwright.session import concurrently
 from martwright.sources.runs import Aside, Run
 from martwright.sources.tables import Report, Tables
 
@@ -35,25 +36,31 @@ def merge_into(
 
     :param stored: at least those of the table's :meth:`~Tables.located` rows that can match.
     """
-    is_updated = F.col("action") == "updated"
-    found = run.replace(
-        matches_of(table),
-        _signed(matched(stored, incoming, table, load_time, rule), run),
-        files=F.collect_set(F.when(is_updated, F.col("file"))),
+    is_updated, noted = F.col("action") == "updated", matches_of(table)
+    metrics = {
+        "files": F.collect_set(F.when(is_updated, F.col("file"))),
+        "matched_files": F.size(F.collect_set("file")),
         **_counts(F.col("action"), "updated", "unchanged", "conflict"),
-    )
-    matches = run[matches_of(table)]
-    updates = matches.where(is_updated).drop("file", "run_id")
-    rows = updates.unionByName(unmatched(incoming, matches, table, load_time))
-    superseded = Superseded(updates, found["updated"], found["files"])
+    }
+    steps = {
+        noted: lambda: run.replace(noted, _signed(matched(stored, incoming, table, load_time, rule), run), **metrics),
+        table: lambda: run.last_id(table),
+    }
+    found = concurrently(run.spark, lambda step: steps[step](), steps)[noted.name]
+
+    matches = run[noted]
+    superseded = Superseded(matches.where(is_updated), found["updated"], found["files"])
+    if len(found["files"]) == found["matched_files"]:
+        # All matched rows move to new files, which can say what happened to each.
+        superseded = Superseded(matches, found["rows"], found["files"])
+        run.create(noted)
+    rows = superseded.ids.drop("file", "run_id").unionByName(unmatched(incoming, matches, table, load_time))
     report = exchange_rows(run, table, superseded, rows, rejected=F.col("action") == "rejected")
-    if found["rows"] == found["updated"]:
-        run.create(matches_of(table))
     return report | {action: found[action] for action in ("unchanged", "conflict")}
 
 
 def matches_of(table: Table) -> Table:
-    """The rows that the table's latest merge matched, if it left some of them as they were."""
+    """The rows that the table's latest merge matched, if it left some of them in their files."""
     return Table(f"{table.name}_matches")
 
 

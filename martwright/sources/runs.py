@@ -72,6 +72,12 @@ class Run(Tables):
     def next_version(self) -> int:
         return self.version + 1
 
+    def last_id(self, table: Table) -> int:
+        """It is noted once it is known, as a plain table has to be scanned for it."""
+        last_id = super().last_id(table)
+        self._layouts[table.name] = dataclasses.replace(self.layout(table), last_id=last_id)
+        return last_id
+
     def create(self, *tables: Table) -> None:
         """Drop the tables if they exist and create them empty."""
         self._layouts.update({table.name: Layout(schema=table.schema, last_id=0) for table in tables})

@@ -23,6 +23,7 @@ from martwright.model import (
     refresh_log_of,
 )
 from martwright.plans.sql import COMPLETE_ROWS, SITE_ROWS, quarantined
+from martwright.sources.changes import with_actions
 from martwright.sources.tables import Tables, literal_rows
 from tests.building import add_file, row, small_warehouse, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, assert_unique, bag, run_sql
@@ -153,7 +154,8 @@ def test_only_the_files_with_an_updated_fact_are_written_anew(spark, tmp_path):
     updated = upsert("changed", row(order_status="done"), second | {"order_status": "delivery"})
 
     assert laid_out < extended and laid_out == extended & updated
-    assert_same_rows(Tables(spark, output_dir)[F_ORDER].select("order_status"), [("done",), ("delivery",)])
+    facts = with_actions(Tables(spark, output_dir), F_ORDER)
+    assert_same_rows(facts.select("order_status", "action"), [("done", "unchanged"), ("delivery", "updated")])
 
 
 def test_a_later_load_rewrites_only_the_months_that_it_delivers(spark, tmp_path, output_dir):
