@@ -40,6 +40,9 @@ from martwright.sources.scratch import Scratch
 _BLOCK_BYTES = 8 * 2**20
 _FEWEST_BLOCKS = 8
 _END = np.array([0x5851F42D4C957F2D], np.uint64)
+# A word's exact count is one byte. The few counts from this one on are listed apart.
+_LARGE_COUNT = 255
+_BLOCKS = "block long, tokens long, bits binary, words binary, word_counts binary, large_counts binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 Block = dict[str, Any]
@@ -113,15 +116,13 @@ def train_language_model(docs: DataFrame, design: Design = Design()) -> Language
             )
 
     counted = texts.mapInArrow(count, "block long, keys binary, counts binary")
-    blocks = one_task_each(counted, "block", n_blocks).applyInArrow(
-        lambda counts: _built(counts, design), "block long, bits binary, words binary, word_counts binary, tokens long"
-    )
+    blocks = one_task_each(counted, "block", n_blocks).applyInArrow(lambda counts: _built(counts, design), _BLOCKS)
     with workspace(docs.sparkSession):
         blocks, sums = Scratch(docs.sparkSession).keep_and_measure(
             blocks,
             tokens=F.sum("tokens"),
-            vocabulary=F.sum(F.expr("length(words) DIV 8")),
-            bytes=F.sum(F.length("bits") + F.length("words") + F.length("word_counts")),
+            vocabulary=F.sum(F.length("word_counts")),
+            bytes=F.sum(F.length("bits") + F.length("words") + F.length("word_counts") + F.length("large_counts")),
         )
     totals = Totals(texts=n_texts, blocks=n_blocks, **{name: total or 0 for name, total in sums.items()})
     return LanguageModel(design, totals, blocks)
@@ -253,10 +254,11 @@ def _built(counted: pa.Table, design: Design) -> pa.Table:
     is_word = _is_word(keys)
     block = {
         "block": counted["block"][0].as_py(),
+        "tokens": int(counts[is_word].sum()),
         "bits": np.packbits(bits, bitorder="little").tobytes(),
         "words": keys[is_word].tobytes(),
-        "word_counts": counts[is_word].tobytes(),
-        "tokens": int(counts[is_word].sum()),
+        "word_counts": np.minimum(counts[is_word], _LARGE_COUNT).astype(np.uint8).tobytes(),
+        "large_counts": counts[is_word & (counts >= _LARGE_COUNT)].tobytes(),
     }
     return pa.Table.from_pylist([block])
 
@@ -276,9 +278,11 @@ def _probed(block: Block | None, keys: np.ndarray, design: Design) -> Answer:
             break
         levels[present] = level
 
-    words, counts = np.frombuffer(block["words"], np.uint64), np.frombuffer(block["word_counts"], np.int64)
+    words = np.frombuffer(block["words"], np.uint64)
     if not len(words):
         return levels, np.zeros(len(asked_words), np.int64)
+    counts = np.frombuffer(block["word_counts"], np.uint8).astype(np.int64)
+    counts[counts == _LARGE_COUNT] = np.frombuffer(block["large_counts"], np.int64)
     nearest = np.searchsorted(words, asked_words) % len(words)
     return levels, counts[nearest] * (words[nearest] == asked_words)
 
