@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,8 @@ _LETTER_OF_BYTE = {byte: byte for byte in _VISIBLE} | {byte: 256 + number for nu
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
 
 _IDS_PER_BATCH = 2**19
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 # ``tokens`` and ``special`` give the id of each token; ``merges`` lists pairs of tokens, earliest first.
 Vocabulary = dict[str, Any]
@@ -78,15 +81,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special token is added, but one that is spelt out in a text gets its own id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in text_chunks(batches, size=2**20):
-            encoder = _once_per_worker(shared.value, Encoder)
-            encoded = [encoder.encode(text.decode(errors="replace")) for text in texts]
-            ids = pa.ListArray.from_arrays(offsets_of([len(one) for one in encoded]), np.concatenate(encoded))
-            yield pa.record_batch({"doc_id": doc_ids, "ids": ids})
-
-    return utf8_texts(docs).mapInArrow(encode, "doc_id long, ids array<int>")
+    return utf8_texts(docs).mapInArrow(lambda batches: _encoded(batches, shared), _ENCODED)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -95,17 +90,14 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids spell nothing, and so does a null list. Bytes that are not UTF-8 become U+FFFD.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    typed = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return typed.mapInArrow(lambda batches: _decoded(batches, shared), _DECODED)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            decoder = _once_per_worker(shared.value, Decoder)
-            lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-            for rows in slices(lengths, _IDS_PER_BATCH):
-                texts = decoder.decode(batch["ids"][rows].flatten().fill_null(-1).to_numpy(), lengths[rows])
-                yield batch[rows].append_column("text", pa.array(texts, pa.string()))
 
-    typed = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return typed.mapInArrow(decode, "doc_id long, ids array<int>, text string")
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`decode_ids` of :func:`encode_texts`, with one Python worker for each task rather than two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    return utf8_texts(docs).mapInArrow(lambda batches: _decoded(_encoded(batches, shared), shared), _DECODED)
 
 
 class Encoder:
@@ -214,6 +206,23 @@ class Decoder:
         return [spelt[start:end].decode(errors="replace") for start, end in zip(edges, edges[1:])]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    for doc_ids, texts in text_chunks(batches, size=2**20):
+        encoder = _once_per_worker(vocabulary.value, Encoder)
+        encoded = [encoder.encode(text.decode(errors="replace")) for text in texts]
+        ids = pa.ListArray.from_arrays(offsets_of([len(one) for one in encoded]), np.concatenate(encoded))
+        yield pa.record_batch({"doc_id": doc_ids, "ids": ids})
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        decoder = _once_per_worker(vocabulary.value, Decoder)
+        lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
+        for rows in slices(lengths, _IDS_PER_BATCH):
+            texts = decoder.decode(batch["ids"][rows].flatten().fill_null(-1).to_numpy(), lengths[rows])
+            yield batch[rows].append_column("text", pa.array(texts, pa.string()))
+
+
 def _once_per_worker[Coder](vocabulary: Vocabulary, coder: type[Coder]) -> Coder:
     """A worker keeps a broadcast value between tasks, so what is built from it is kept with it."""
     if coder.__name__ not in vocabulary:

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.bpe import Vocabulary, decode_ids, encode_texts, read_vocabulary
+from martwright.llm.bpe import Vocabulary, encode_and_decode, read_vocabulary
 from martwright.llm.columns import text_or_empty
 from martwright.llm.decontamination import flag_contaminated
 from martwright.llm.jaccard import jaccard_components
@@ -114,7 +114,7 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with checksums of their ids and of the text that they decode to."""
     vocabulary = standard_vocabulary(spark, tokenizer_dir)
-    decoded = decode_ids(encode_texts(read_table(spark, corpus_dir), vocabulary), vocabulary)
+    decoded = encode_and_decode(read_table(spark, corpus_dir), vocabulary)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
