@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.bpe import decode_ids, encode_texts
+from martwright.llm.bpe import encode_and_decode
 from martwright.llm.columns import WORD
 from martwright.llm.decontamination import flag_contaminated
 from martwright.llm.jaccard import drop_near_copies
@@ -46,8 +46,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: ``doc_id``, token ``ids``, ``n_tokens`` and a checksum of their decoding. Null is empty."""
-    vocabulary = standard_vocabulary(spark)
-    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    decoded = encode_and_decode(docs, standard_vocabulary(spark))
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return decoded.select("doc_id", "ids", n_tokens, F.sha2("text", 256).alias("decoded_sha256"))
 
