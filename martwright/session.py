@@ -26,7 +26,7 @@ STARTUP_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join without sorting wherever the measured size of every partition of one side allows it.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The driver lists ten years of month folders sooner than it starts a job to list them.
+    # Ten years of month folders are listed sooner than a job to list them is started.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of each column costs a dozen calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
