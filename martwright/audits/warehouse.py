@@ -17,21 +17,10 @@ from martwright.sources.tables import Tables
 def warehouse_integrity_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Count each table's rows that break its primary, natural or foreign keys, and the dimension rows without facts."""
     warehouse = Tables(spark, warehouse_dir)
-
-    def counted(table: Table, *key: str) -> DataFrame:
-        return warehouse[table].groupBy(*key).agg(F.count("*").alias(table.name))
-
-    results = [_findings(counted(F_ORDER, F_ORDER.id), _check(F_ORDER, "repeated_id", F.col(F_ORDER.name) > 1))]
-    for table in WAREHOUSE:
-        incomplete = _check(table, "null_natural_key", any_missing(table.key))
-        repeated = _check(table, "repeated_natural_key", all_present(table.key) & (F.col(table.name) > 1))
-        results.append(_findings(counted(table, *table.key), incomplete, repeated))
+    results = [_fact_and_id_findings(warehouse)]
     for dimension in DIMENSIONS:
-        per_id = counted(dimension, dimension.id).join(counted(F_ORDER, dimension.id), dimension.id, "full")
-        repeated = _check(dimension, "repeated_id", F.col(dimension.name) > 1)
-        unused = _check(dimension, "unused", F.isnull(F_ORDER.name))
-        unknown = _check(F_ORDER, f"unknown_{dimension.entity}", F.isnull(dimension.name))
-        results.append(_findings(per_id, repeated, unused, unknown))
+        per_key = warehouse[dimension].groupBy(*dimension.key).count()
+        results.append(_findings(per_key, *_natural_key_checks(dimension, F.col("count"))))
     return union_all(results)
 
 
@@ -50,13 +39,46 @@ def order_lifecycle_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return orders.select("order_id", F.explode(F.split(listing(problems), ",")).alias("problem"), *ORDER_VALUES)
 
 
-def _check(table: Table, name: str, fails: Column) -> Column:
-    """Aggregate over groups whose number of rows in ``table`` is in a column of the table's name."""
+def _fact_and_id_findings(warehouse: Tables) -> DataFrame:
+    """One scan and no join: the facts are counted by all their keys at once, together with the dimensions' ids."""
+    columns = (F_ORDER.id, *F_ORDER.key)
+    rows = union_all(
+        warehouse[table].select(*(column for column in columns if column in table.columns), F.lit(1).alias(table.name))
+        for table in WAREHOUSE
+    )
+    keys = [list(F_ORDER.key), *([table.id] for table in WAREHOUSE)]
+    counts = (F.count(table.name).alias(table.name) for table in WAREHOUSE)
+    groups = rows.groupingSets(keys, *columns).agg(F.grouping_id().alias("left_out"), *counts)
+
+    def size(table: Table, *key: str) -> Column:
+        """The table's rows in a group by ``key``; null for the groups by other keys."""
+        left_out = sum(2**place for place, column in enumerate(reversed(columns)) if column not in key)
+        return F.when(F.col("left_out") == left_out, F.col(table.name))
+
+    checks = _natural_key_checks(F_ORDER, size(F_ORDER, *F_ORDER.key))
+    checks += [_check(table, "repeated_id", size(table, table.id), F.col(table.name) > 1) for table in WAREHOUSE]
+    for dimension in DIMENSIONS:
+        members, facts = size(dimension, dimension.id), size(F_ORDER, dimension.id)
+        unmatched = F.isnull(dimension.id) | (members == 0) | (facts == 0)
+        checks.append(_check(dimension, "unused", members, unmatched))
+        checks.append(_check(F_ORDER, f"unknown_{dimension.entity}", facts, unmatched))
+    return _findings(groups, *checks)
+
+
+def _natural_key_checks(table: Table, size: Column) -> list[Column]:
+    return [
+        _check(table, "null_natural_key", size, any_missing(table.key)),
+        _check(table, "repeated_natural_key", size, all_present(table.key) & (size > 1)),
+    ]
+
+
+def _check(table: Table, name: str, size: Column, fails: Column) -> Column:
+    """Aggregate over groups that each stand for ``size`` rows of the table."""
     return F.struct(
         F.lit(table.name).alias("table_name"),
         F.lit(name).alias("check_name"),
-        F.zeroifnull(F.sum(table.name)).alias("row_count"),
-        F.zeroifnull(F.sum(F.when(fails, F.col(table.name)))).alias("violations"),
+        F.zeroifnull(F.sum(size)).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(fails, size))).alias("violations"),
     )
 
 

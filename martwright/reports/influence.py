@@ -3,13 +3,16 @@
 Scores are scaled to a mean of 1. The network has two sides, so only the craftsmen's scores need
 keeping: a sweep goes out to the customers and back, and computes ``base + DAMPING**2 * inflow``,
 where ``base`` is the part that does not depend on any score.
+
+The edges are partitioned once by each of their ends. A sweep sends the scores to them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.model import F_ORDER
@@ -20,6 +23,8 @@ from martwright.sources.tables import Tables
 DAMPING = 0.85
 
 _RETURNING = DAMPING**2
+# The edges of a hub are spread over tasks in cuts of about this size.
+_EDGES_PER_CUT = 100_000
 
 
 def craftsman_influence_rank(spark: SparkSession, warehouse_dir: str, tolerance: float = 0.01) -> DataFrame:
@@ -33,29 +38,59 @@ def craftsman_influence_rank(spark: SparkSession, warehouse_dir: str, tolerance:
     scratch = Scratch(spark)
     with Scratch(spark) as network:
         edges = network.keep(Tables(spark, warehouse_dir)[F_ORDER].select("customer_id", "craftsman_id").distinct())
-        craftsmen = scratch.keep(_first_guess(edges))
-        for weight in _chebyshev_weights():
-            error = F.max(F.abs(F.col("influence") - F.col("previous")) / F.col("base"))
-            craftsmen, measured = scratch.keep_and_measure(_sweep(edges, craftsmen, weight), error=error)
-            if (measured["error"] or 0) <= tolerance:
-                break
+        with _placed_by(edges, "craftsman_id") as by_craftsman, _placed_by(edges, "customer_id") as by_customer:
+            craftsmen = scratch.keep(_first_guess(by_customer))
+            for weight in _chebyshev_weights():
+                error = F.max(F.abs(F.col("influence") - F.col("previous")) / F.col("base"))
+                swept = _sweep(by_craftsman, by_customer, craftsmen, weight)
+                craftsmen, measured = scratch.keep_and_measure(swept, error=error)
+                if (measured["error"] or 0) <= tolerance:
+                    break
     return craftsmen.select("craftsman_id", "count_customer", "influence")
 
 
-def _first_guess(edges: DataFrame) -> DataFrame:
+@contextmanager
+def _placed_by(edges: DataFrame, end: str) -> Iterator[DataFrame]:
+    """The edges with the ``degree`` of one ``end``, cached in partitions by that end and a ``cut`` of its edges.
+
+    A lost partition is computed again from the written edges.
+    """
+    with_degrees = lookup(edges, edges.groupBy(end).agg(F.count("*").alias("degree")), [end], "inner")
+    with_cuts = with_degrees.withColumn("cut", F.pmod(F.xxhash64(*edges.columns), _cuts()))
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = with_cuts.repartition(partitions, end, "cut").sortWithinPartitions(end, "cut").persist()
+    try:
+        # The planner learns how a cache is partitioned only once it is filled.
+        placed.count()
+        yield placed
+    finally:
+        placed.unpersist()
+
+
+def _cuts() -> Column:
+    return F.ceil(F.col("degree") / _EDGES_PER_CUT)
+
+
+def _sent_along(placed: DataFrame, shares: DataFrame, end: str) -> DataFrame:
+    """Each edge with the ``share`` of its ``end``, given each such node's share and ``degree``."""
+    each_cut = F.explode(F.sequence(F.lit(0), _cuts() - 1)).alias("cut")
+    return placed.join(shares.select(end, "share", each_cut), [end, "cut"])
+
+
+def _first_guess(by_customer: DataFrame) -> DataFrame:
     """Scores in proportion to the bases, which already have the right sum."""
-    with_choices = lookup(edges, edges.groupBy("customer_id").count(), ["customer_id"], "inner")
-    base = (1 - DAMPING) * (1 + DAMPING * F.sum(1 / F.col("count")))
-    craftsmen = with_choices.groupBy("craftsman_id").agg(F.count("*").alias("count_customer"), base.alias("base"))
+    base = (1 - DAMPING) * (1 + DAMPING * F.sum(1 / F.col("degree")))
+    craftsmen = by_customer.groupBy("craftsman_id").agg(F.count("*").alias("count_customer"), base.alias("base"))
     return craftsmen.withColumns(dict.fromkeys(("guess", "previous"), F.col("base") / (1 - _RETURNING)))
 
 
-def _sweep(edges: DataFrame, craftsmen: DataFrame, weight: float) -> DataFrame:
+def _sweep(by_craftsman: DataFrame, by_customer: DataFrame, craftsmen: DataFrame, weight: float) -> DataFrame:
     """The ``influence`` that follows from the current guess, and the next guess."""
     guess, previous = F.col("guess"), F.col("previous")
-    shares = craftsmen.select("craftsman_id", (guess / F.col("count_customer")).alias("share"))
-    returned = edges.join(shares, "craftsman_id").groupBy("customer_id").agg(F.avg("share").alias("share"))
-    flows = lookup(edges, returned, ["customer_id"], "inner")
+    shares = craftsmen.withColumns({"share": guess / F.col("count_customer"), "degree": F.col("count_customer")})
+    returned = _sent_along(by_craftsman, shares, "craftsman_id").groupBy("customer_id")
+    returned = returned.agg(F.avg("share").alias("share"), F.count("*").alias("degree"))
+    flows = _sent_along(by_customer, returned, "customer_id")
     inflows = flows.groupBy("craftsman_id").agg(F.sum("share").alias("inflow"))
 
     influence = F.col("base") + _RETURNING * F.col("inflow")

@@ -31,7 +31,8 @@ def test_influence_is_within_one_percent(spark, any_dir):
     assert_influence_within(spark, any_dir, 0.01)
 
 
-def test_influence_keeps_a_tighter_tolerance_around_hubs_and_along_chains(spark, tmp_path):
+def test_influence_keeps_a_tighter_tolerance_around_hubs_and_along_chains(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("martwright.reports.influence._EDGES_PER_CUT", 64)
     bulk_buyer = [(0, craftsman) for craftsman in range(300)]
     star_maker = [(customer, 0) for customer in range(500)]
     chain = [(1000 + n, 299 + n + step) for n in range(40) for step in (0, 1)]

@@ -17,6 +17,7 @@ from martwright.plans.keys import link_to_every_id, link_to_lowest_id
 from martwright.plans.latest import newest_members
 from martwright.plans.measures import month_tallies, order_figures
 from martwright.plans.star import star
+from martwright.reports import influence
 from martwright.sources.tables import Tables
 from tests.comparing import assert_matches_sql
 
@@ -130,6 +131,21 @@ def test_a_merge_scans_and_joins_the_stored_facts_once(spark, sample_dir, lopsid
     assert (steps["Scan"], steps["SortMergeJoin"], steps["Exchange"]) == (1, 1, 3)
 
 
+def test_the_integrity_audit_scans_the_facts_once_and_joins_nothing(spark, sample_dir, capsys):
+    plan = physical_plan(jobs.warehouse_integrity_audit(spark, sample_dir), capsys)
+    assert len(re.findall("Location: .*f_order", plan)) == 1 and "Join" not in plan
+
+
+def test_scores_travel_to_edges_that_stay_in_place_with_hubs_cut_up(lopsided, monkeypatch, capsys):
+    monkeypatch.setattr(influence, "_EDGES_PER_CUT", 100)
+    edges = lopsided[F_ORDER].select("craftsman_id", F.monotonically_increasing_id().alias("customer_id")).checkpoint()
+    shares = edges.groupBy("craftsman_id").agg(F.count("*").alias("degree"), F.lit(1.0).alias("share"))
+    with influence._placed_by(edges, "craftsman_id") as placed:
+        sent = influence._sent_along(placed, shares, "craftsman_id")
+        assert len(re.findall(r"hashpartitioning\(.*cut#.*ENSURE_REQUIREMENTS", physical_plan(sent, capsys))) == 1
+        assert sent.count() == ROWS and largest_task(sent) < ROWS / 10
+
+
 def test_the_mart_delta_reads_no_text_that_it_does_not_return(spark, sample_dir, capsys):
     read = " ".join(re.findall("ReadSchema: .*", physical_plan(jobs.mart_delta(spark, sample_dir), capsys)))
     assert "customer_name" in read and "product_description" not in read and "craftsman_name" not in read
