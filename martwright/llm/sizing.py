@@ -16,18 +16,28 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 # A row's fixed-width columns and its slot in a hash table, generously.
 _ROW_BYTES = 128
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
+_EMPTY_SIDE_SHORTCUT = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch tables for an operator's steps. A step's shuffle files are released once its table is written."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    """Scratch tables for an operator's steps. A step's shuffle files are released once its table is written.
+
+    No stage may still need them then, so a join is not cut short when one of its sides turns out to be empty.
+    """
+    before = {name: spark.conf.get(name, None) for name in (_SHUFFLE_CLEANUP, _EXCLUDED_RULES)}
     spark.conf.set(_SHUFFLE_CLEANUP, True)
+    spark.conf.set(_EXCLUDED_RULES, ",".join(filter(None, [before[_EXCLUDED_RULES], _EMPTY_SIDE_SHORTCUT])))
     try:
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def may_broadcast(rows: DataFrame, measured_bytes: int) -> bool:
