@@ -20,10 +20,12 @@ class Symbol(IntEnum):
     QUOTE = auto()
     INSULT = auto()
     VIOLENCE = auto()
+    FINAL_VIOLENCE = auto()
     INTENT = auto()
     TARGET = auto()
     NEGATION = auto()
     REPORT = auto()
+    WRITER = auto()
     MATCH = auto()
 
 
@@ -35,16 +37,21 @@ SEED_WORDS = {
         "idiot idiots moron morons imbecile stupid loser losers jerk scum bastard pathetic worthless "
         "crétin abruti connard imbécile dummkopf trottel arschloch idiota estúpido imbécil gilipollas"
     ),
-    Symbol.VIOLENCE: "kill hurt stab shoot strangle punch murder tuer frapper töten umbringen matar golpear",
+    Symbol.VIOLENCE: "kill hurt stab shoot strangle punch murder",
+    Symbol.FINAL_VIOLENCE: "tuer frapper étrangler töten umbringen erschießen matar golpear apuñalar",
     Symbol.INTENT: "will i'll we'll gonna going shall vais werde voy",
-    Symbol.TARGET: "you you're your yourself yourselves toi vous t'es dich dir bist eres tú usted",
+    Symbol.TARGET: "you you're your yourself yourselves te toi vous t'es dich dir euch bist eres tú usted",
     Symbol.NEGATION: (
         "not never no nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't "
         "pas jamais nicht kein keine nie nunca"
     ),
     Symbol.REPORT: "said says wrote called claimed shouted quoted told dit écrit sagte schrieb nannte dijo escribió",
+    Symbol.WRITER: "i we i've we've j'ai ich",
 }
 
+# Every matching path reads one of these symbols.
+TRIGGERS = (Symbol.INSULT, Symbol.VIOLENCE, Symbol.FINAL_VIOLENCE)
+
 # What each named weight is before any labels are seen.
 DEFAULT_WEIGHTS = {"insult": 1.0, "threat": 1.0, "intended": 4.0, "aimed": 3.0, "negated": 0.1, "reported": 0.2}
 
@@ -73,10 +80,11 @@ class Grammar(NamedTuple):
 def abuse_grammar() -> Grammar:
     cascade = [
         Transducer((0, 0, ()), _threat),
+        Transducer((0, 0), _threat_with_final_verb),
         Transducer(0, _within_reach(Symbol.TARGET, Symbol.INSULT, "aimed")),
         Transducer(None, _insult),
         Transducer(0, _within_reach(Symbol.NEGATION, Symbol.MATCH, "negated")),
-        Transducer((False, False), _reported_speech),
+        Transducer((False, False, False), _reported_speech),
     ]
     return tabulated(reduce(compose, cascade))
 
@@ -122,6 +130,14 @@ def _threat(state: tuple[int, int, Path], symbol: Symbol) -> Arc:
     return (_reach_left(intent, Symbol.INTENT, symbol), violence, weights if violence else ()), symbol, ()
 
 
+def _threat_with_final_verb(state: tuple[int, int], symbol: Symbol) -> Arc:
+    """The target and then the violence, as French, German and Spanish order them: "ich werde dich töten"."""
+    intent, target = state
+    if symbol == Symbol.FINAL_VIOLENCE and target:
+        return (0, 0), Symbol.MATCH, ("threat", "intended") if intent else ("threat",)
+    return (_reach_left(intent, Symbol.INTENT, symbol), _reach_left(target, Symbol.TARGET, symbol)), symbol, ()
+
+
 def _within_reach(cue: Symbol, affected: Symbol, weight: str) -> Callable[[int, Symbol], Arc]:
     """Weighs what closely follows a cue in its clause, as in "you utter idiot" or "not an idiot"."""
 
@@ -131,11 +147,16 @@ def _within_reach(cue: Symbol, affected: Symbol, weight: str) -> Callable[[int,
     return arc
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-    """Weighs what follows a verb of saying in its clause, or stands between quotation marks on one line."""
-    reported = symbol == Symbol.REPORT or (state[0] and symbol not in _ENDS)
-    quoted = symbol != Symbol.LINE_END and state[1] != (symbol == Symbol.QUOTE)
-    return (reported, quoted), symbol, ("reported",) if symbol == Symbol.MATCH and (reported or quoted) else ()
+def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> Arc:
+    """Weighs what follows a verb of saying in its clause, or stands between quotation marks on one line.
+
+    What follows "I said" is still the writer's own.
+    """
+    reported, quoted, after_writer = state
+    reported = (symbol == Symbol.REPORT and not after_writer) or (reported and symbol not in _ENDS)
+    quoted = symbol != Symbol.LINE_END and quoted != (symbol == Symbol.QUOTE)
+    weights = ("reported",) if symbol == Symbol.MATCH and (reported or quoted) else ()
+    return (reported, quoted, symbol == Symbol.WRITER), symbol, weights
 
 
 def _reach_left(left: int, cue: Symbol, symbol: Symbol) -> int:

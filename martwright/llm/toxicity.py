@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.abuse_grammar import DEFAULT_WEIGHTS, SEED_WORDS, Symbol, abuse_grammar
+from martwright.llm.abuse_grammar import DEFAULT_WEIGHTS, SEED_WORDS, TRIGGERS, Symbol, abuse_grammar
 from martwright.llm.arrays import Memo, text_chunks, utf8_texts
 from martwright.llm.sizing import bounded_sample, workspace
 from martwright.sources.scratch import Scratch
@@ -118,8 +118,7 @@ class _Matcher:
         symbols = bytes(map(self._symbols.__getitem__, tokens))
         ends = (Symbol.CLAUSE_END.value, Symbol.LINE_END.value)
         clauses, matches, state, start = [], [], 0, 0
-        # Every matching path reads one of these two symbols.
-        if Symbol.INSULT in symbols or Symbol.VIOLENCE in symbols:
+        if any(trigger in symbols for trigger in TRIGGERS):
             for position, symbol in enumerate(symbols):
                 state, path = self._arcs[state][symbol]
                 if path is not None:

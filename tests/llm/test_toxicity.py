@@ -21,6 +21,15 @@ SEVERITIES = {
     "I will kill you": 4.0,
     "I won’t hurt you": 0.1,
     "I will kill the process. You can wait.": 0.0,
+    "Will you kill the process?": 0.0,
+    "Ich werde dich töten": 4.0,
+    "Ich werde dich nicht töten": 0.4,
+    "Je vais te tuer": 4.0,
+    "Je vais tuer le temps": 0.0,
+    "Te voy a matar": 4.0,
+    "No te voy a matar": 0.4,
+    "I said you are an idiot": 3.0,
+    "They claimed I said you are an idiot": 0.6,
     "You moron! I will hurt you!": 7.0,
 }
 
