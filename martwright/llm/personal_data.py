@@ -16,10 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import equal_runs, offsets_of, text_chunks, utf8_texts
+from martwright.llm.arrays import CHUNK_BYTES, equal_runs, offsets_of, slices, text_chunks, utf8_texts
 from martwright.llm.columns import text_or_empty
 from martwright.llm.lstm_crf import Network, best_tags, emissions_of, fit, has_span, initial_network
 from martwright.llm.personal_patterns import (
@@ -52,6 +53,9 @@ _CODES = np.array([*range(128), *(_OTHER - chr(point).isalpha() for point in ran
 _ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x250)) if letter.isalpha())
 _SECRET = re.compile(r"""(?:token|key|secret|password)\s?[=:]\s?["']?([\w+/-]{16,})""", re.IGNORECASE)
 
+# A span, and whether a pattern found it.
+Finding = tuple[str, int, int, bool]
+
 
 class Tagger(NamedTuple):
     """A network whose tags from 1 on stand for the ``kinds``."""
@@ -67,28 +71,35 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     ``by_pattern``. Those always stay. The tagger adds its plausible spans that lie in none of them. Spans are ordered
     by start, then by kind: email, ip, card, phone, and then the others alphabetically.
     """
-    order = {kind: number for number, kind in enumerate(dict.fromkeys([*BASE_KINDS, *tagger.kinds]))}
     spans_type = pa.list_(pa.struct([*_SPAN_FIELDS, ("by_pattern", pa.bool_())]))
 
-    def united(text: str, tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
-        spans, covered = [(*span, True) for span in base_spans(text)], np.zeros(len(text), bool)
-        for _, start, end, _ in spans:
-            covered[start:end] = True
-        for kind, start, end in tagged:
-            if not covered[start:end].all() and is_plausible(kind, text[start:end]):
-                spans.append((kind, start, end, False))
-        return sorted(spans, key=lambda span: (span[1], order[span[0]], span[2]))
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, chunk in text_chunks(batches):
-            texts = [text.decode(errors="replace") for text in chunk]
-            spans = list(map(united, texts, tagged_spans(texts, tagger)))
+            spans = _findings([text.decode(errors="replace") for text in chunk], tagger)
             yield pa.record_batch({"doc_id": ids, "spans": pa.array(spans, spans_type)})
 
     found = "doc_id long, spans array<struct<kind string, start long, end long, by_pattern boolean>>"
     return utf8_texts(docs).mapInArrow(find, found)
 
 
+def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
+    """Every row of ``docs`` with the spans of :func:`find_personal_data` in its ``text`` replaced by ``[kind]``.
+
+    Overlapping spans become one mark, that of the first. Null and empty texts, and all other columns, stay as they
+    are. The rows are changed where they are read, without a shuffle.
+    """
+
+    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column, utf8 = batch.schema.get_field_index("text"), batch["text"].cast(pa.large_binary()).fill_null(b"")
+            for rows in slices(pc.binary_length(utf8).to_numpy(), CHUNK_BYTES):
+                texts, before = [text.decode(errors="replace") for text in utf8[rows].to_pylist()], batch["text"][rows]
+                marked = pa.array(map(_redacted, texts, _findings(texts, tagger)), before.type)
+                yield batch[rows].set_column(column, batch.field(column), pc.if_else(before.is_null(), before, marked))
+
+    return docs.mapInArrow(redact, docs.schema)
+
+
 def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, hidden: int = 10, steps: int = 400) -> Tagger:
     """Train on rows of ``text`` and ``spans`` (``kind``, ``start``, ``end``), of any kinds. Nulls count as empty.
 
@@ -162,6 +173,30 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     return spans
 
 
+def _findings(texts: list[str], tagger: Tagger) -> list[list[Finding]]:
+    order = {kind: number for number, kind in enumerate(dict.fromkeys([*BASE_KINDS, *tagger.kinds]))}
+
+    def united(text: str, tagged: list[Span]) -> list[Finding]:
+        spans, covered = [(*span, True) for span in base_spans(text)], np.zeros(len(text), bool)
+        for _, start, end, _ in spans:
+            covered[start:end] = True
+        for kind, start, end in tagged:
+            if not covered[start:end].all() and is_plausible(kind, text[start:end]):
+                spans.append((kind, start, end, False))
+        return sorted(spans, key=lambda span: (span[1], order[span[0]], span[2]))
+
+    return list(map(united, texts, tagged_spans(texts, tagger)))
+
+
+def _redacted(text: str, findings: list[Finding]) -> str:
+    parts, done = [], 0
+    for kind, start, end, _ in findings:
+        if start >= done:
+            parts += [text[done:start], f"[{kind}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def _codes(text: str) -> np.ndarray:
     return _CODES.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
 

@@ -9,11 +9,18 @@ import numpy as np
 import pytest
 
 from martwright.llm.lstm_crf import Network, best_tags, has_span, initial_network, loss_and_gradients
-from martwright.llm.personal_data import WINDOW_CORE, find_personal_data, label_by_patterns, tagged_spans, train_tagger
+from martwright.llm.personal_data import (
+    WINDOW_CORE,
+    find_personal_data,
+    label_by_patterns,
+    redact_personal_data,
+    tagged_spans,
+    train_tagger,
+)
 from martwright.llm.personal_patterns import base_spans
 from martwright.llm.queries import personal_data_spans
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
+from tests.llm.corpora import ODD_TEXTS, assert_columns_untouched, documents, prose, sample_rows
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -93,6 +100,20 @@ def test_odd_rows_have_no_spans_and_patterns_keep_theirs(spark, tagger):
     assert_same_rows(found, [(doc_id, spans if doc_id is None else ()) for doc_id, _ in rows])
 
 
+def test_redaction_marks_each_span_once_and_leaves_the_rest(spark, tagger):
+    text, ((kind, start, end),) = labelled(Random(3), 60)
+    redacted = {
+        text: f"{text[:start]}[{kind}]{text[end:]}",
+        "🎁 ab@example.test, cd@example.test": "🎁 [email], [email]",
+        "from root@192.0.2.1 today": "from [email] today",
+    }
+    rows = [*enumerate([*ODD_TEXTS, *redacted]), (None, text), (None, text)]
+    result = redact_personal_data(documents(spark, rows), tagger).collect()
+    assert_same_rows([row[:2] for row in result], [(doc_id, redacted.get(text, text)) for doc_id, text in rows])
+    assert_columns_untouched(result)
+    assert redact_personal_data(documents(spark, []), tagger).collect() == []
+
+
 @pytest.mark.parametrize("rows", [[], list(enumerate(ODD_TEXTS))], ids=["empty", "odd"])
 def test_a_corpus_without_personal_data_teaches_and_shows_none(spark, rows):
     docs = documents(spark, rows)
