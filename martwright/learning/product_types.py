@@ -1,8 +1,8 @@
 """Inferring a product's type from its name, description and price, by naive Bayes.
 
 The model is two tables of counts, so it can have any number of words and types. A word that all types share would
-pair every text with every type. So each word nominates only the type that it is commonest in, and the types with the
-most votes are then scored in full.
+pair every text with every type. So a few likely types are scored first, and then every type whose upper bound reaches
+the best of their scores. The prediction is the same as if all types had been scored.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import midnight
 from martwright.functions.text import fingerprint
 from martwright.model import D_PRODUCT, Table
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, union_all
 from martwright.operators.winners import most_frequent
 from martwright.schedule import PRODUCT_TYPE_CUTOFF
 from martwright.sources.runs import Run
+from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Report, Tables
 
 WORD_COUNTS = Table("product_type_model_words")
@@ -27,8 +28,12 @@ PREDICTED_TYPES = Table("predicted_product_types")
 
 # What is added to the count of every word in every type.
 SMOOTHING = 0.1
+# How many types of a text are scored first. It bears on the work, never on the prediction.
 NOMINEES = 5
 
+# Keeps floating-point error in a bound from ruling out a type that ties.
+_SLACK = 1e-6
+
 
 def product_type_imputation(
     spark: SparkSession, warehouse_dir: str, output_dir: str | None = None, cutoff: date = PRODUCT_TYPE_CUTOFF
@@ -38,7 +43,7 @@ def product_type_imputation(
     is_example = F.isnotnull("product_type") & (F.col("load_dttm") < midnight(cutoff))
     with Run(spark, output_dir) as run:
         fit = train(run, products.where(is_example))
-        predicted = with_predicted_type(products.where(~is_example), run)
+        predicted = with_predicted_type(products.where(~is_example), run, run.scratch)
         rows = predicted.select("product_id", F.col("product_type").alias("actual_type"), "predicted_type")
         is_right = F.col("actual_type") == F.col("predicted_type")
         report = run.replace(PREDICTED_TYPES, rows, accuracy=F.avg(is_right.cast("int")))
@@ -56,34 +61,110 @@ def train(run: Run, typed_products: DataFrame) -> Report:
     return {"examples": written["examples"] or 0, "types": written["rows"]}
 
 
-def with_predicted_type(products: DataFrame, model: Tables) -> DataFrame:
-    """Add ``predicted_type`` to any rows with a product's name, description and price.
+def with_predicted_type(products: DataFrame, model: Tables, scratch: Scratch | None = None) -> DataFrame:
+    """Add ``predicted_type``, the best scoring of all types, to any rows with a product's name, description and price.
 
-    A text without a known word gets the commonest type. ``model`` is the folder that :func:`train` wrote to.
+    Ties go to the lowest type, and a text without a known word gets the commonest. ``model`` is the folder that
+    :func:`train` wrote to. The result reads from ``scratch``.
     """
+    scratch = scratch or Scratch(products.sparkSession)
     keyed = products.withColumn("text", fingerprint(D_PRODUCT.key))
-    words = keyed.select("text", F.explode(_words()).alias("word")).distinct()
-    vote = F.pow(F.max("count") / (F.sum("count") + 1), 2).alias("vote")
-    nominations = model[WORD_COUNTS].groupBy("word").agg(most_frequent("type", "count").alias("type"), vote)
-    known = lookup(words, nominations, ["word"], "inner").repartition("text")
+    known, seen = scratch.keep_and_measure(_known_words(keyed, model), longest=F.max("words"))
+    unmatched = scratch.keep(_best_unmatched(model, seen["longest"] or 0))
 
-    # Rounding keeps the order of floating-point sums from breaking ties.
-    votes = known.groupBy("text", "type").agg(F.round(F.sum("vote"), 9).alias("votes"))
-    place = F.row_number().over(Window.partitionBy("text").orderBy(F.desc("votes"), "type"))
-    nominees = votes.withColumn("place", place).where(F.col("place") <= NOMINEES)
-    counted = lookup(nominees.join(known.select("text", "word"), "text"), model[WORD_COUNTS], ["word", "type"])
-    gains = counted.groupBy("text", "type").agg(
-        F.count("*").alias("words"), F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("gain")
-    )
-    score = F.round(F.log("products") + F.col("words") * F.col("log_unseen_word") + F.col("gain"), 9)
-    scored = lookup(gains, model[TYPE_PRIORS], ["type"], "inner")
-    best = scored.groupBy("text").agg(most_frequent("type", score).alias("likeliest"))
+    nominated = _scored(_nominees(known, unmatched), known, model)
+    leaders = scratch.keep(_best(nominated))
+    rivals = _scored(_rivals(known, leaders, unmatched, model), known, model)
+    best = _best(union_all([leaders, rivals])).select("text", F.col("type").alias("likeliest"))
 
     commonest = model[TYPE_PRIORS].agg(most_frequent("type", "products")).scalar()
     predicted = F.coalesce("likeliest", commonest).alias("predicted_type")
     return lookup(keyed, best, ["text"]).select(*products.columns, predicted)
 
 
+def _known_words(keyed: DataFrame, model: Tables) -> DataFrame:
+    """A row for each of a text's known ``words``. Ordered by how few types have them, each has some ``before`` it.
+
+    ``ceiling`` is the word's greatest log probability in any type, and ``onward`` sums it from this word to the last.
+    """
+    counts = lookup(model[WORD_COUNTS], model[TYPE_PRIORS], ["type"], "inner")
+    per_word = counts.groupBy("word").agg(
+        most_frequent("type", "count").alias("nominee"),
+        F.pow(F.max("count") / (F.sum("count") + 1), 2).alias("vote"),
+        F.count("*").alias("types"),
+        F.max(F.col("log_unseen_word") + _gain()).alias("ceiling"),
+    )
+    if_unseen = model[TYPE_PRIORS].agg(F.max("log_unseen_word")).scalar()
+    words = keyed.select("text", F.explode(_words()).alias("word")).distinct()
+    known = lookup(words, per_word.withColumn("ceiling", F.greatest("ceiling", if_unseen)), ["word"], "inner")
+
+    # Going backwards makes the sum a running one.
+    backwards = Window.partitionBy("text").orderBy(F.desc("types"), "word")
+    size = F.count("*").over(backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    before, onward = size - F.row_number().over(backwards), F.sum("ceiling").over(backwards)
+    return known.withColumns({"words": size, "before": before, "onward": onward}).drop("types")
+
+
+def _best_unmatched(model: Tables, longest: int) -> DataFrame:
+    """For each number of ``words`` up to ``longest``: the best ``type`` and ``score`` if no type had any of them."""
+    per_size = model[TYPE_PRIORS].groupBy("products")
+    contenders = per_size.agg(
+        most_frequent("type", "log_unseen_word").alias("type"), F.max("log_unseen_word").alias("log_unseen_word")
+    )
+    lengths = contenders.withColumn("words", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(longest))))
+    return _best(lengths.withColumn("score", _score(F.lit(0))), "words")
+
+
+def _nominees(known: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """The types that a text's words vote for most, and the only one that could win without having any of them."""
+    votes = known.groupBy("text", F.col("nominee").alias("type")).agg(F.round(F.sum("vote"), 9).alias("votes"))
+    place = F.row_number().over(Window.partitionBy("text").orderBy(F.desc("votes"), "type"))
+    voted = votes.withColumn("place", place).where(F.col("place") <= NOMINEES)
+    wordless = lookup(known.where("before = 0"), unmatched, ["words"], "inner")
+    return union_all(rows.select("text", "type") for rows in (voted, wordless)).distinct()
+
+
+def _rivals(known: DataFrame, leaders: DataFrame, unmatched: DataFrame, model: Tables) -> DataFrame:
+    """Every other type that has a word of a text and may reach the score of the text's leader.
+
+    A type is found by the rarest of the text's words that it has. It lacks those before that word and gets at most
+    their ceilings from the others. Where that is too little for any type, the word's types are not looked up.
+    """
+    to_reach = leaders.select("text", F.col("type").alias("leader"), (F.col("score") - _SLACK).alias("needed"))
+    lacking = unmatched.select(F.col("words").alias("before"), "score")
+    words = lookup(known.join(to_reach, "text"), lacking, ["before"], "inner").where("score + onward >= needed")
+
+    text = Window.partitionBy("text")
+    rest = F.max_by(F.col("onward") - F.col("ceiling"), "before").over(text).alias("rest")
+    searched = words.select("text", "leader", "needed", "word", F.count("*").over(text).alias("words"), rest)
+    matches = lookup(searched, model[WORD_COUNTS], ["word"], "inner").where("type != leader")
+    gains = matches.groupBy("text", "type", "needed", "words", "rest").agg(F.sum(_gain()).alias("gain"))
+    may_reach = _score(F.col("gain")) + F.col("rest") >= F.col("needed")
+    return lookup(gains, model[TYPE_PRIORS], ["type"], "inner").where(may_reach).select("text", "type")
+
+
+def _scored(candidates: DataFrame, known: DataFrame, model: Tables) -> DataFrame:
+    """The full ``score`` of each pair of a ``text`` and a ``type``."""
+    counted = lookup(candidates.join(known.select("text", "word"), "text"), model[WORD_COUNTS], ["word", "type"])
+    gains = counted.groupBy("text", "type").agg(F.count("*").alias("words"), F.sum(_gain()).alias("gain"))
+    score = _score(F.coalesce("gain", F.lit(0))).alias("score")
+    return lookup(gains, model[TYPE_PRIORS], ["type"], "inner").select("text", "type", score)
+
+
+def _best(scored: DataFrame, key: str = "text") -> DataFrame:
+    return scored.groupBy(key).agg(most_frequent("type", "score").alias("type"), F.max("score").alias("score"))
+
+
+def _score(gain: Column) -> Column:
+    """A type's score for a number of ``words``. Rounding keeps the order of floating-point sums from breaking ties."""
+    return F.round(F.log("products") + F.col("words") * F.col("log_unseen_word") + gain, 9)
+
+
+def _gain() -> Column:
+    """How much more a word adds to a type's score by its ``count`` than if the type had never had it."""
+    return F.log1p(F.col("count") / SMOOTHING)
+
+
 def _words() -> Column:
     """A product's distinct words. The price joins them as its band; each band is twice as dear as the one before."""
     band = F.concat(F.lit("price"), F.floor(F.log2(F.greatest("product_price", F.lit(1)))).cast("string"))

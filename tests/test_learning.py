@@ -3,12 +3,15 @@
 from collections import Counter
 from datetime import date, datetime
 from itertools import islice
+from math import log
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from martwright import jobs
+from martwright.learning import product_types
 from martwright.learning.product_types import with_predicted_type
 from martwright.learning.segments import SEGMENT_CENTRES
 from martwright.model import D_PRODUCT, F_ORDER
@@ -37,6 +40,68 @@ def test_any_of_five_hundred_types_can_be_predicted(spark, tmp_path):
     assert result.where("actual_type = predicted_type").count() == 500
 
 
+def predicted_types(spark, folder, examples, names):
+    """Learn from (type, name) pairs and predict for the names. Only the examples are in the first price band."""
+    known = [
+        row(product_type=kind, product_name=name, product_price=None, load_dttm=datetime(2023, 1, 1))
+        for kind, name in examples
+    ]
+    products = [
+        product | {"product_id": n, "product_description": None}
+        for n, product in enumerate(known + [row(product_name=name) for name in names])
+    ]
+    result = jobs.product_type_imputation(spark, write_tables(folder, {D_PRODUCT: products}))
+    return [product.predicted_type for product in result.orderBy("product_id").collect()]
+
+
+def best_of_all_types(examples, name):
+    counts = Counter((kind, word) for kind, text in examples for word in {*text.split(), "price0"})
+    products, sizes = Counter(kind for kind, _ in examples), Counter(kind for kind, _ in counts.elements())
+    vocabulary, added = {word for _, word in counts}, product_types.SMOOTHING
+
+    def score(kind):
+        total = sizes[kind] + added * len(vocabulary)
+        chances = [(counts[kind, word] + added) / total for word in vocabulary.intersection(name.split())]
+        return round(log(products[kind]) + sum(map(log, chances)), 9)
+
+    return max(sorted(products), key=score)
+
+
+def test_a_type_can_win_without_being_first_in_any_word(spark, tmp_path):
+    examples = [("cups", "blue")] * 4 + [("pots", "clay")] * 4 + [("vases", "blue clay")] * 3
+    assert predicted_types(spark, tmp_path, examples, ["blue clay"]) == ["vases"]
+
+
+def test_a_type_can_win_without_having_any_of_the_words(spark, tmp_path):
+    examples = [("cups", "")] * 40 + [("pots", " ".join(f"word{n}" for n in range(100)))]
+    assert predicted_types(spark, tmp_path, examples, ["word7"]) == [best_of_all_types(examples, "word7")] == ["cups"]
+
+
+def test_predictions_are_the_best_of_all_types_when_types_share_their_words(spark, tmp_path):
+    random, words = Random(1), [f"word{n}" for n in range(40)]
+
+    def name():
+        return " ".join(random.choices(words, [1 / n for n in range(1, 41)], k=random.randint(1, 12)))
+
+    examples = [(f"type {n}", name()) for n in range(30) for _ in range(1 + 60 // (n + 1))]
+    examples += [(f"twin of {kind}", text) for kind, text in examples if kind == "type 2"]
+    names = [*(name() for _ in range(300)), "", "unheard"]
+    assert predicted_types(spark, tmp_path, examples, names) == [best_of_all_types(examples, name) for name in names]
+
+
+def test_a_word_of_all_types_does_not_pair_every_text_with_every_type(spark, tmp_path, monkeypatch):
+    pairs, scored = [], product_types._scored
+
+    def counting(candidates, *others):
+        pairs.append(candidates.count())
+        return scored(candidates, *others)
+
+    monkeypatch.setattr(product_types, "_scored", counting)
+    examples = {f"type {n}": f"jug model{n}" for n in range(200)}
+    assert predicted_types(spark, tmp_path, examples.items(), examples.values()) == list(examples)
+    assert sum(pairs) <= 4 * len(examples)
+
+
 def test_the_forecast_beats_the_median_by_a_quarter(spark, larger_sample_dir, output_dir):
     result = jobs.completion_time_forecast(spark, larger_sample_dir, output_dir).toPandas()
     training_median = """
