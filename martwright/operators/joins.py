@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # About 100 MB as a hash table.
@@ -53,6 +53,11 @@ def among(batch: DataFrame, column: str) -> Column:
     return F.col(column).isin([value for value in values if value is not None]) | (F.isnull(column) & (None in values))
 
 
+def may_broadcast_ids(spark: SparkSession, count: int) -> bool:
+    """Whether so many narrow rows may go to every executor. Never if the session has turned broadcasts off."""
+    return count <= MAX_BROADCAST_IDS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def unpartitioned(rows: DataFrame) -> DataFrame:
     """The same partitions, which the planner no longer takes to be grouped by any key."""
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB_HAS)

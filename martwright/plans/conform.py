@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from martwright import model
 from martwright.functions.nulls import any_missing, missing_names
-from martwright.model import CONFORMED, STAGED_ORDERS, Table
-from martwright.operators.joins import lookup, union_all
+from martwright.model import CONFORMED, DIMENSION_IDS, ORDER, STAGED_ORDERS, Table
+from martwright.operators.joins import lookup, may_broadcast_ids, union_all
+from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Tables
 
 
@@ -74,8 +75,26 @@ def rows_by_source(tables: Tables) -> DataFrame:
 
 
 def conformed_rows(tables: Tables, sources: Iterable[Source] = SOURCES) -> DataFrame:
-    """The sources' wide rows, each once. Nulls equal each other and text compares exactly."""
-    return delivered_rows(tables, sources).distinct()
+    """The sources' wide rows, each once. Nulls equal each other and text compares exactly.
+
+    Equal wide rows come from orders with equal ids, dates and status. While few orders share a hash
+    of these, only their wide rows are shuffled to be compared. A chance collision merely adds one more.
+    """
+    sources, order_hash = tuple(sources), F.xxhash64(*ORDER, *DIMENSION_IDS)
+    hashes = union_all(tables[source.orders].select(order_hash.alias("shared_hash")) for source in sources)
+    shared, counted = Scratch(tables.spark).keep_and_measure(
+        hashes.groupBy("shared_hash").count().where("count > 1").drop("count"), rows=F.count("*")
+    )
+    if not may_broadcast_ids(tables.spark, counted["rows"]):
+        return delivered_rows(tables, sources).distinct()
+
+    def widened(how: str) -> DataFrame:
+        is_shared = order_hash == F.col("shared_hash")
+        return union_all(
+            source.widen(tables[source.orders].join(F.broadcast(shared), is_shared, how), tables) for source in sources
+        )
+
+    return widened("left_anti").unionByName(widened("left_semi").distinct())
 
 
 def fails_gate() -> Column:
