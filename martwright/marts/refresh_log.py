@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import midnight, month_label, wall_clock
 from martwright.functions.orders import completion_days
-from martwright.model import CUSTOMER, DIMENSIONS, F_ORDER, WAREHOUSE, Table, refresh_log_of
+from martwright.model import CUSTOMER, D_CUSTOMER, D_PRODUCT, DIMENSIONS, F_ORDER, WAREHOUSE, Table, refresh_log_of
 from martwright.operators.joins import MAX_BROADCAST_IDS, union_all
 from martwright.plans.measures import order_figures
-from martwright.plans.star import change_time, changed_since, load_time_of, star
+from martwright.plans.star import change_time, changed_since, load_time_of, of_listed_craftsmen, star
 from martwright.schedule import LAST_MART_REFRESH, REFRESH_TIMES
 from martwright.sources.runs import Run
 from martwright.sources.tables import Report, Tables, literal_rows
@@ -100,6 +100,7 @@ def changed_orders(warehouse: Tables, since: date) -> DataFrame:
 
     A condition on four tables cannot be pushed into any of their scans. So while the changed dimension
     ids are few enough to broadcast, they pick the facts first, and the history is never shuffled.
+    Of the craftsman, the rows have only the id and the load time.
     """
     is_changed = F.col("load_dttm") > midnight(since)
     facts = warehouse[F_ORDER]
@@ -107,7 +108,8 @@ def changed_orders(warehouse: Tables, since: date) -> DataFrame:
     if since > BEGINNING and union_all(changed_ids.values()).count() <= MAX_BROADCAST_IDS:
         by_dimension = (F.col(column).isin(F.broadcast(ids)) for column, ids in changed_ids.items())
         facts = facts.where(reduce(or_, by_dimension, is_changed))
-    return star(warehouse, facts=facts).where(changed_since(since))
+    orders = star(warehouse, D_PRODUCT, D_CUSTOMER, facts=of_listed_craftsmen(warehouse, facts))
+    return orders.where(changed_since(since))
 
 
 def keep_delta(run: Run, star_rows: DataFrame) -> tuple[DataFrame, Report]:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_label
 from martwright.functions.money import mean, platform_fee
 from martwright.functions.orders import STATUS_COUNTS, completion_days, has_status, order_month
-from martwright.model import CUSTOMER, CUSTOMER_MART, D_CRAFTSMAN, D_PRODUCT
+from martwright.model import CUSTOMER, CUSTOMER_MART, D_PRODUCT
 from martwright.operators.constraints import fit_to_table
 from martwright.operators.winners import most_frequent
-from martwright.plans.star import star
+from martwright.plans.star import of_listed_craftsmen, star
 from martwright.sources.tables import Tables
 
 _TALLY_KEY = ("month", "product_type", "days")
@@ -40,7 +40,7 @@ def order_figures(star_rows: DataFrame, *more: Column) -> DataFrame:
 
 def mart_orders(warehouse: Tables, facts: DataFrame | None = None) -> DataFrame:
     """The figures of the facts with a listed craftsman and product. Unlisted customers drop out after aggregation."""
-    return order_figures(star(warehouse, D_CRAFTSMAN, D_PRODUCT, facts=facts))
+    return order_figures(star(warehouse, D_PRODUCT, facts=of_listed_craftsmen(warehouse, facts)))
 
 
 def month_tallies(orders: DataFrame, by: str = "customer_id") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import midnight
 from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSIONS, F_ORDER, WAREHOUSE, Table
-from martwright.operators.joins import unpartitioned
+from martwright.operators.joins import may_broadcast_ids, unpartitioned
 from martwright.sources.tables import Tables
 
 
@@ -26,6 +26,17 @@ def star(warehouse: Tables, *dimensions: Table, facts: DataFrame | None = None,
     return unpartitioned(rows)
 
 
+def of_listed_craftsmen(warehouse: Tables, facts: DataFrame | None = None) -> DataFrame:
+    """The facts whose craftsman is listed, with that row's load time, to be given to :func:`star`.
+
+    Spark judges a table by its files, text included. Counting the craftsmen saves a shuffle of all facts.
+    """
+    craftsmen = warehouse[D_CRAFTSMAN].select(D_CRAFTSMAN.id, F.col("load_dttm").alias(load_time_of(D_CRAFTSMAN)))
+    if may_broadcast_ids(craftsmen.sparkSession, craftsmen.count()):
+        craftsmen = F.broadcast(craftsmen)
+    return (warehouse[F_ORDER] if facts is None else facts).join(craftsmen, D_CRAFTSMAN.id)
+
+
 def described(facts: DataFrame, warehouse: Tables) -> DataFrame:
     """Facts with the values of their dimension rows, which are null for an unlisted id."""
     rows = star(warehouse, D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, facts=facts, how="left")

@@ -4,6 +4,7 @@ import pytest
 
 from martwright import model
 from martwright.plans.conform import conformed_rows, delivered_rows
+from martwright.plans.measures import mart_orders
 from martwright.sources.tables import Tables
 from tests.building import row, write_tables
 from tests.comparing import assert_same_rows
@@ -41,3 +42,7 @@ def test_wide_rows_come_once_however_many_repeat(spark, odd_dir, monkeypatch, on
     monkeypatch.setattr("martwright.operators.joins.MAX_BROADCAST_IDS", limit)
     tables = Tables(spark, odd_dir)
     assert_same_rows(conformed_rows(tables), delivered_rows(tables).distinct())
+
+
+def test_the_marts_shuffle_the_facts_for_their_products_only(spark, odd_dir, only_asked_for_broadcasts):
+    assert sum("customer_id" in columns for columns, _ in shuffles(mart_orders(Tables(spark, odd_dir)))) == 1
