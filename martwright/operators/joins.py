@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 # About 100 MB as a hash table.
 MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_PUSHED_VALUES = 500
 
+# A field's slot in its row, with its share of padding and of the hash table.
+_BYTES_PER_FIELD = 16
 _MORE_PARTITIONS_THAN_ANY_JOB_HAS = 2**24
 
 
@@ -58,6 +61,14 @@ def may_broadcast_ids(spark: SparkSession, count: int) -> bool:
     return count <= MAX_BROADCAST_IDS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
+def may_broadcast_whole(rows: DataFrame) -> bool:
+    """Like :func:`may_broadcast_ids`, for rows with text, which is measured."""
+    texts = (F.zeroifnull(F.octet_length(column)) for column, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint"))
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return size <= MAX_BROADCAST_BYTES and may_broadcast_ids(rows.sparkSession, count)
+
+
 def unpartitioned(rows: DataFrame) -> DataFrame:
     """The same partitions, which the planner no longer takes to be grouped by any key."""
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB_HAS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import midnight
 from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSIONS, F_ORDER, WAREHOUSE, Table
-from martwright.operators.joins import may_broadcast_ids, unpartitioned
+from martwright.operators.joins import may_broadcast_ids, may_broadcast_whole, unpartitioned
 from martwright.sources.tables import Tables
 
 
@@ -37,10 +38,27 @@ def of_listed_craftsmen(warehouse: Tables, facts: DataFrame | None = None) -> Da
     return (warehouse[F_ORDER] if facts is None else facts).join(craftsmen, D_CRAFTSMAN.id)
 
 
+def whole_star(
+    warehouse: Tables,
+    facts: DataFrame | None = None,
+    how: str = "inner",
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The :func:`star` for those who need all its text. While the craftsmen can be broadcast, no shuffle has theirs.
+
+    :param arrange: a last shuffle of the rows, by columns of the facts.
+    """
+    craftsmen = warehouse[D_CRAFTSMAN].withColumnRenamed("load_dttm", load_time_of(D_CRAFTSMAN))
+    shuffled = arrange(star(warehouse, D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, facts=facts, how=how))
+    if not may_broadcast_whole(craftsmen):
+        return shuffled
+    rows = arrange(star(warehouse, D_CUSTOMER, D_PRODUCT, facts=facts, how=how))
+    return rows.join(F.broadcast(craftsmen), D_CRAFTSMAN.id, how).select(shuffled.columns)
+
+
 def described(facts: DataFrame, warehouse: Tables) -> DataFrame:
     """Facts with the values of their dimension rows, which are null for an unlisted id."""
-    rows = star(warehouse, D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, facts=facts, how="left")
-    return rows.withColumnRenamed(load_time_of(F_ORDER), "load_dttm")
+    return whole_star(warehouse, facts, "left").withColumnRenamed(load_time_of(F_ORDER), "load_dttm")
 
 
 def priced_orders(warehouse: Tables, created_before: date | None = None) -> DataFrame:

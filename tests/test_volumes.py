@@ -5,6 +5,7 @@ import pytest
 from martwright import model
 from martwright.plans.conform import conformed_rows, delivered_rows
 from martwright.plans.measures import mart_orders
+from martwright.plans.star import described
 from martwright.sources.tables import Tables
 from tests.building import row, write_tables
 from tests.comparing import assert_same_rows
@@ -46,3 +47,13 @@ def test_wide_rows_come_once_however_many_repeat(spark, odd_dir, monkeypatch, on
 
 def test_the_marts_shuffle_the_facts_for_their_products_only(spark, odd_dir, only_asked_for_broadcasts):
     assert sum("customer_id" in columns for columns, _ in shuffles(mart_orders(Tables(spark, odd_dir)))) == 1
+
+
+def test_the_text_of_craftsmen_is_shuffled_only_beyond_a_limit(spark, odd_dir, monkeypatch, only_asked_for_broadcasts):
+    warehouse = Tables(spark, odd_dir)
+    within = described(warehouse[model.F_ORDER], warehouse)
+    assert not any("craftsman_address" in columns for columns, _ in shuffles(within))
+    monkeypatch.setattr("martwright.operators.joins.MAX_BROADCAST_BYTES", 0)
+    beyond = described(warehouse[model.F_ORDER], warehouse)
+    assert any("craftsman_address" in columns for columns, _ in shuffles(beyond))
+    assert_same_rows(within, beyond)
