@@ -26,7 +26,7 @@ from martwright.functions.dates import month_label_or_unknown
 from martwright.model import Table
 from martwright.operators.ids import with_new_ids
 from martwright.sources.files import folders_above
-from martwright.sources.scratch import Scratch, new_folder, write_parquet
+from martwright.sources.scratch import Scratch, new_folder, parquet_codec, write_parquet
 from martwright.sources.tables import ANY_MONTH, Layout, Report, Tables
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,8 @@ class Run(Tables):
         super().__init__(spark, root or new_folder(spark, "output"))
         self.name = name
         self.run_id = int.from_bytes(sha256((name or uuid4().hex).encode()).digest()[:8]) >> 1
-        self.scratch = Scratch(spark)
+        self._codec = parquet_codec(spark)
+        self.scratch = Scratch(spark, self._codec)
         self.published: Tables | None = self._earlier_outcome() if name else None
 
     def __enter__(self) -> Self:
@@ -207,9 +208,9 @@ class Run(Tables):
             metrics["last_id"] = F.greatest(F.max(table.id), F.lit(last_id))
         folder = f"{table.name}/{uuid4().hex}"
         if not (table.dated_by or aside):
-            measured = write_parquet(rows.drop(_PART), self._resolved(folder), metrics)
+            measured = write_parquet(rows.drop(_PART), self._resolved(folder), metrics, codec=self._codec)
             return ({ANY_MONTH: folder} if measured["rows"] else {}), measured
-        measured = write_parquet(rows, self._resolved(folder), metrics, split_by=_PART)
+        measured = write_parquet(rows, self._resolved(folder), metrics, split_by=_PART, codec=self._codec)
         parts = (name for name in self._files.names_in(self._resolved(folder)) if name.startswith(f"{_PART}="))
         return {name.partition("=")[2]: f"{folder}/{name}" for name in parts}, measured
 

@@ -40,8 +40,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/martwright-{label}-{uuid4().hex}"
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """Zstandard, which packs names and addresses far tighter than Snappy, unless the session names a codec."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def write_parquet(
-    rows: DataFrame, folder: str, metrics: Mapping[str, Column], split_by: str | None = None
+    rows: DataFrame, folder: str, metrics: Mapping[str, Column], split_by: str | None = None, codec: str | None = None
 ) -> dict[str, Any]:
     """Write a new folder and return the aggregates ``metrics``, taken in the same pass.
 
@@ -52,7 +57,7 @@ def write_parquet(
         rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     # Nobody learns of the folder before it is complete, so it needs no marker file.
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(folder, mode="errorifexists", partitionBy=split_by)
+    writer.parquet(folder, mode="errorifexists", partitionBy=split_by, compression=codec)
     return observation.get if metrics else {}
 
 
@@ -64,8 +69,9 @@ class Scratch:
     or to the checkpoint folder's retention.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, codec: str | None = None):
         self._spark = spark
+        self._codec = codec
         self._folder = new_folder(spark, "scratch")
         if owner := _owner.get():
             owner.callback(self.discard)
@@ -86,5 +92,5 @@ class Scratch:
     def keep_and_measure(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like :meth:`keep`, and take aggregates over all the rows on the way."""
         folder = f"{self._folder}/{uuid4().hex}"
-        measured = write_parquet(rows, folder, metrics)
+        measured = write_parquet(rows, folder, metrics, codec=self._codec)
         return self._spark.read.schema(rows.schema).parquet(folder), measured

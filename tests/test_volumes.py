@@ -6,6 +6,7 @@ from martwright import model
 from martwright.plans.conform import conformed_rows, delivered_rows
 from martwright.plans.measures import mart_orders
 from martwright.plans.star import described
+from martwright.sources.runs import Run
 from martwright.sources.tables import Tables
 from tests.building import row, write_tables
 from tests.comparing import assert_same_rows
@@ -57,3 +58,12 @@ def test_the_text_of_craftsmen_is_shuffled_only_beyond_a_limit(spark, odd_dir, m
     beyond = described(warehouse[model.F_ORDER], warehouse)
     assert any("craftsman_address" in columns for columns, _ in shuffles(beyond))
     assert_same_rows(within, beyond)
+
+
+@pytest.mark.parametrize("chosen", [None, "snappy"])
+def test_a_run_writes_zstandard_unless_the_session_names_a_codec(spark, output_dir, settings, chosen):
+    settings({"spark.sql.parquet.compression.codec": chosen} if chosen else {})
+    run, numbers = Run(spark, output_dir), model.Table("numbers")
+    run.replace(numbers, spark.range(3))
+    files = run[numbers].inputFiles() + run.scratch.keep(spark.range(3)).inputFiles()
+    assert {file.split(".")[-2] for file in files} == {chosen or "zstd"}
