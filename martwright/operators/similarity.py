@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup, union_all
+from martwright.session import small_tasks
 from martwright.sources.scratch import Scratch
 
 MAX_DISTANCE = 2
@@ -38,12 +39,13 @@ def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     entries = entries.withColumns({"signature": F.xxhash64("block"), "rest": F.col("text")})
     settled = []
     while True:
-        entries = scratch.keep(entries)
+        entries, size = scratch.keep_and_measure(entries, rows=F.count("*"))
         smaller_side = F.least(F.count_if(is_left), F.count_if(~is_left))
         can_be_cut = F.bool_or(~is_left & (F.length("rest") > MAX_DISTANCE))
         shared = entries.groupBy("signature").agg(F.when(smaller_side > 0, (smaller_side > _CROWD) & can_be_cut))
         entries = lookup(entries, shared.toDF("signature", "crowded").dropna(), ["signature"], "inner")
-        entries, counted = scratch.keep_and_measure(entries, crowded=F.count_if(crowded))
+        with small_tasks(left.sparkSession, size["rows"]):
+            entries, counted = scratch.keep_and_measure(entries, crowded=F.count_if(crowded))
         settled.append(entries.where(~crowded))
         if not counted["crowded"]:
             break

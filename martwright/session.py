@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,9 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+ROWS_PER_SMALL_TASK = 250_000
+_BYTES_PER_SMALL_TASK = "8m"
+
 
 def build_session(app_name: str = "martwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or get a session. Master, memory and shuffle partitions come from ``spark-submit`` or ``settings``."""
@@ -45,3 +49,29 @@ def concurrently(spark: SparkSession, work: Callable[[Table], Result], tables: I
     with ThreadPoolExecutor() as pool:
         futures = {table.name: pool.submit(inheritable_thread_target(spark)(work), table) for table in tables}
         return {name: future.result() for name, future in futures.items()}
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, more ``rows`` make more tasks rather than larger ones.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take many times that in a sort or a hash table.
+    """
+    first_count = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    partitions = int(spark.conf.get(first_count, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        first_count: max(partitions, rows // ROWS_PER_SMALL_TASK),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _BYTES_PER_SMALL_TASK,
+        "spark.sql.files.maxPartitionBytes": _BYTES_PER_SMALL_TASK,
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

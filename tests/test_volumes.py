@@ -3,6 +3,7 @@
 import pytest
 
 from martwright import model
+from martwright.operators.similarity import close_texts
 from martwright.plans.conform import conformed_rows, delivered_rows
 from martwright.plans.measures import mart_orders
 from martwright.plans.star import described
@@ -67,3 +68,14 @@ def test_a_run_writes_zstandard_unless_the_session_names_a_codec(spark, output_d
     run.replace(numbers, spark.range(3))
     files = run[numbers].inputFiles() + run.scratch.keep(spark.range(3)).inputFiles()
     assert {file.split(".")[-2] for file in files} == {chosen or "zstd"}
+
+
+def test_more_texts_to_match_make_more_tasks_and_leave_the_settings(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    monkeypatch.setattr("martwright.session.ROWS_PER_SMALL_TASK", 100, raising=False)
+    texts, before = spark.range(400).selectExpr("id AS block", "string(id) AS text"), spark.conf.getAll
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    close = close_texts(texts, texts)
+    assert spark.conf.getAll == before | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    per_task = spark.read.parquet(*close.inputFiles()).groupBy("_metadata.file_path").count()
+    assert max(rows for _, rows in per_task.collect()) < 240 and close.count() == 400
