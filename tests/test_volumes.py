@@ -1,5 +1,7 @@
 """How much the jobs shuffle, hold and write. All people and orders here are made up for the tests."""
 
+from datetime import date
+
 import pytest
 
 from martwright import model
@@ -8,8 +10,9 @@ from martwright.plans.conform import conformed_rows, delivered_rows
 from martwright.plans.measures import mart_orders
 from martwright.plans.star import described
 from martwright.sources.runs import Run
+from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Tables
-from tests.building import row, write_tables
+from tests.building import row, small_warehouse, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -79,3 +82,19 @@ def test_more_texts_to_match_make_more_tasks_and_leave_the_settings(spark, setti
     assert spark.conf.getAll == before | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     per_task = spark.read.parquet(*close.inputFiles()).groupBy("_metadata.file_path").count()
     assert max(rows for _, rows in per_task.collect()) < 240 and close.count() == 400
+
+
+def a_year_of_orders(folder):
+    orders = [row(order_id=month, order_created_date=date(2023, month, 1)) for month in range(1, 13)]
+    return write_tables(folder, small_warehouse(orders))
+
+
+def test_the_monthly_mart_holds_no_more_than_a_row_per_order(spark, tmp_path, monkeypatch):
+    sizes, keep = [], Scratch.keep_and_measure
+
+    def counting(scratch, rows, **metrics):
+        sizes.append(rows.count())
+        return keep(scratch, rows, **metrics)
+
+    monkeypatch.setattr(Scratch, "keep_and_measure", counting)
+    assert jobs.monthly_mart_build(spark, a_year_of_orders(tmp_path)).count() == sum(sizes) == 12
