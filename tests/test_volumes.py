@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from martwright import model
+from martwright import jobs, model
 from martwright.operators.similarity import close_texts
 from martwright.plans.conform import conformed_rows, delivered_rows
 from martwright.plans.measures import mart_orders
@@ -98,3 +98,8 @@ def test_the_monthly_mart_holds_no_more_than_a_row_per_order(spark, tmp_path, mo
 
     monkeypatch.setattr(Scratch, "keep_and_measure", counting)
     assert jobs.monthly_mart_build(spark, a_year_of_orders(tmp_path)).count() == sum(sizes) == 12
+
+
+def test_the_export_is_written_with_zstandard(spark, odd_dir, output_dir):
+    files = jobs.order_star_export(spark, odd_dir, output_dir).inputFiles()
+    assert {file.split(".")[-2] for file in files} == {"zstd"}
