@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from martwright.functions.nulls import all_present
 from martwright.functions.text import fingerprint
 from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSION_IDS, F_ORDER, Table
-from martwright.operators.joins import among, lookup, union_all, unpartitioned
+from martwright.operators.joins import among, lookup, may_broadcast_ids, union_all, unpartitioned
 from martwright.session import concurrently
 from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Tables, literal_rows
 
 Dimensions = Tables | Mapping[Table, DataFrame]
 
-# Products come first: their key is the widest, and the later shuffles need not carry it.
-LOOKUP_ORDER = (D_PRODUCT, D_CUSTOMER, D_CRAFTSMAN)
+# Craftsmen come first: they can often be broadcast, and then no shuffle has to carry their key.
+LOOKUP_ORDER = (D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT)
+
+# Among ten billion keys, two share this much of their SHA-256 with a chance below 1e-18.
+_KEY_BYTES = 16
 
 # What a wide row's own ids are called once it has the warehouse's.
 SOURCE_IDS = {column: f"source_{column}" for column in (F_ORDER.id, *DIMENSION_IDS)}
@@ -28,16 +31,15 @@ def link_to_every_id(orders: DataFrame, warehouse: Dimensions, how: str = "inner
     """Wide rows with warehouse ids, once for each combination of dimension rows that have their keys."""
     if how == "left":
         return _spread_to_every_id(link_to_lowest_id(orders, warehouse, how), warehouse)
-    rows = orders.withColumnsRenamed(SOURCE_IDS)
+    rows = _compactly_keyed(orders.withColumnsRenamed(SOURCE_IDS), *LOOKUP_ORDER)
     for dimension in LOOKUP_ORDER:
-        members, key = _compactly_keyed(warehouse[dimension], dimension)
-        rows = lookup(_compactly_keyed(rows, dimension)[0], members.select(*key, dimension.id), key, how)
+        rows = _with_ids(rows, _ids_by_key(warehouse, dimension), warehouse, dimension, how)
     return rows
 
 
 def link_to_lowest_id(orders: DataFrame, warehouse: Dimensions, how: str = "inner") -> DataFrame:
     """Wide rows with the lowest warehouse id of each key, so that a key stored twice doubles nothing."""
-    rows = orders.withColumnsRenamed(SOURCE_IDS)
+    rows = _compactly_keyed(orders.withColumnsRenamed(SOURCE_IDS), *LOOKUP_ORDER)
     for dimension in LOOKUP_ORDER:
         rows = _with_lowest_id(rows, warehouse, dimension, dimension.id, how)
     return rows
@@ -73,23 +75,39 @@ def with_stored_rows(per_key: DataFrame, stored: DataFrame, key: Sequence[str])
     return per_key.join(counts, list(key), "left").fillna({"stored_rows": 0})
 
 
-def _compactly_keyed(rows: DataFrame, dimension: Table) -> tuple[DataFrame, Sequence[str]]:
-    """The rows and the columns to match them on. Products match by fingerprint, so no description is shuffled."""
-    if dimension != D_PRODUCT:
-        return rows, dimension.key
-    product_key = F.when(all_present(dimension.key), fingerprint(dimension.key))
-    return rows.withColumn("product_key", product_key), ["product_key"]
+def _compact_key(dimension: Table) -> str:
+    return f"{dimension.entity}_key"
+
+
+def _compactly_keyed(rows: DataFrame, *dimensions: Table) -> DataFrame:
+    """The rows with a fingerprint of each natural key to match them on, so that none of its text is shuffled."""
+    for dimension in dimensions:
+        # If it could be null, Spark would compute it a second time to filter for the join.
+        key = F.coalesce(F.substring(fingerprint(dimension.key), 1, _KEY_BYTES), F.lit(b""))
+        rows = rows.withColumn(_compact_key(dimension), key)
+    return rows
+
+
+def _ids_by_key(warehouse: Dimensions, dimension: Table) -> DataFrame:
+    """The ids of the complete keys only, so that a null matches nothing."""
+    complete = warehouse[dimension].where(all_present(dimension.key))
+    return _compactly_keyed(complete, dimension).select(_compact_key(dimension), dimension.id)
+
+
+def _with_ids(rows: DataFrame, ids: DataFrame, warehouse: Dimensions, dimension: Table, how: str) -> DataFrame:
+    if dimension == D_CRAFTSMAN and may_broadcast_ids(rows.sparkSession, warehouse[dimension].count()):
+        ids = F.broadcast(ids)
+    return lookup(rows, ids, [_compact_key(dimension)], how).drop(_compact_key(dimension))
 
 
 def _with_lowest_id(rows: DataFrame, warehouse: Dimensions, dimension: Table, name: str, how: str) -> DataFrame:
-    members, key = _compactly_keyed(warehouse[dimension], dimension)
-    lowest_ids = members.groupBy(*key).agg(F.min(dimension.id).alias(name))
-    return lookup(_compactly_keyed(rows, dimension)[0], lowest_ids, key, how)
+    lowest_ids = _ids_by_key(warehouse, dimension).groupBy(_compact_key(dimension)).agg(F.min(dimension.id).alias(name))
+    return _with_ids(rows, lowest_ids, warehouse, dimension, how)
 
 
 def _id_groups(warehouse: Dimensions, dimension: Table) -> DataFrame:
     """Each id of a complete key, with the ``lowest`` id of that key."""
-    return _with_lowest_id(warehouse[dimension], warehouse, dimension, "lowest", "inner").select(dimension.id, "lowest")
+    return _with_lowest_id(_ids_by_key(warehouse, dimension), warehouse, dimension, "lowest", "inner")
 
 
 def _spread_to_every_id(linked: DataFrame, warehouse: Dimensions) -> DataFrame:
@@ -97,7 +115,7 @@ def _spread_to_every_id(linked: DataFrame, warehouse: Dimensions) -> DataFrame:
 
     Spark splits a key that is hot in a dimension only for an inner join. So a null id is given a partner too.
     """
-    for dimension in LOOKUP_ORDER:
+    for dimension in reversed(LOOKUP_ORDER):
         unknown = literal_rows(linked.sparkSession, "lowest bigint", [(None,)])
         ids = union_all([_id_groups(warehouse, dimension), unknown])
         spread = linked.withColumnRenamed(dimension.id, "linked").join(ids, F.col("linked").eqNullSafe(F.col("lowest")))

@@ -7,6 +7,7 @@ import pytest
 from martwright import jobs, model
 from martwright.operators.similarity import close_texts
 from martwright.plans.conform import conformed_rows, delivered_rows
+from martwright.plans.keys import link_to_every_id, link_to_lowest_id
 from martwright.plans.measures import mart_orders
 from martwright.plans.star import described
 from martwright.sources.runs import Run
@@ -103,3 +104,11 @@ def test_the_monthly_mart_holds_no_more_than_a_row_per_order(spark, tmp_path, mo
 def test_the_export_is_written_with_zstandard(spark, odd_dir, output_dir):
     files = jobs.order_star_export(spark, odd_dir, output_dir).inputFiles()
     assert {file.split(".")[-2] for file in files} == {"zstd"}
+
+
+@pytest.mark.parametrize("link", [link_to_every_id, link_to_lowest_id])
+def test_orders_find_their_ids_in_two_shuffles_without_any_name(spark, odd_dir, only_asked_for_broadcasts, link):
+    tables = Tables(spark, odd_dir)
+    moved = [columns for columns, _ in shuffles(link(tables[model.S1_WIDE], tables).select(*model.F_ORDER.values))]
+    assert all(columns.isdisjoint(model.DIMENSION_VALUES) for columns in moved)
+    assert sum("order_status" in columns for columns in moved) == 2
