@@ -20,18 +20,29 @@ from martwright.sources.tables import Tables, literal_rows
 def platform_revenue_rollup(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Report turnover, fee, orders and buyers per month and product type, with month, year and grand totals."""
     orders = priced_orders(Tables(spark, warehouse_dir))
-    # The rollup repeats each row once per level, so it is given customers' months rather than orders.
     per_customer = orders.groupBy(order_month().alias("month"), "product_type", "customer_id").agg(
         F.count("*").alias("orders"), F.sum("product_price").alias("money")
     )
+    # A buyer counts in their first row of each group, so buyers add up like orders and the rollup repeats no id.
+    # The window sees at most a row per month and type of one customer.
+    previous = F.lag("month").over(Window.partitionBy("customer_id").orderBy("month", "product_type"))
+    is_first = {
+        "type": F.lit(True),
+        "month": ~F.col("previous").eqNullSafe(F.col("month")),
+        "year": ~F.year("previous").eqNullSafe(F.year("month")),
+        "total": F.isnull("previous"),
+    }
+    buyers = {f"{name}_buyers": F.count(F.when(first, F.col("customer_id"))) for name, first in is_first.items()}
+    sums = {"count_order": F.sum("orders"), "money": F.sum("money"), **buyers}
     groups = (
-        per_customer.withColumn("report_year", F.year("month"))
+        per_customer.withColumns({"previous": previous, "report_year": F.year("month")})
+        .groupBy(*LEVEL_KEY)
+        .agg(*(figure.alias(name) for name, figure in sums.items()))
         .rollup(*LEVEL_KEY)
-        .agg(
-            level().alias("level"),
-            F.sum("orders").alias("count_order"),
-            F.count_distinct("customer_id").alias("count_customer"),
-            F.sum("money").alias("money"),
+        .agg(level().alias("level"), *(F.sum(name).alias(name) for name in sums))
+        .withColumn(
+            "count_customer",
+            F.coalesce(*(F.when(F.col("level") == name, F.col(f"{name}_buyers")) for name in is_first)),
         )
     )
     # A rollup of no rows has no total.

@@ -112,3 +112,8 @@ def test_orders_find_their_ids_in_two_shuffles_without_any_name(spark, odd_dir,
     moved = [columns for columns, _ in shuffles(link(tables[model.S1_WIDE], tables).select(*model.F_ORDER.values))]
     assert all(columns.isdisjoint(model.DIMENSION_VALUES) for columns in moved)
     assert sum("order_status" in columns for columns in moved) == 2
+
+
+def test_the_rollup_does_not_repeat_buyers_for_each_level(spark, tmp_path):
+    moved = shuffles(jobs.platform_revenue_rollup(spark, a_year_of_orders(tmp_path)))
+    assert max(count for columns, count in moved if "customer_id" in columns) == 12
