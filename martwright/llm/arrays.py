@@ -24,13 +24,14 @@ _LONGEST_REMEMBERED = 64
 class Memo(dict):
     """A table of a function's values for short keys, filled in as they are asked for. It starts afresh when full."""
 
-    def __init__(self, function: Callable[[Any], Any]):
+    def __init__(self, function: Callable[[Any], Any], capacity: int = _REMEMBERED):
         self._function = function
+        self._capacity = capacity
 
     def __missing__(self, key: str | tuple) -> Any:
         value = self._function(key)
         if len(key) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED:
+            if len(self) >= self._capacity:
                 self.clear()
             self[key] = value
         return value

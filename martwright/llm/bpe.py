@@ -11,8 +11,10 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from typing import Any
+from weakref import WeakMethod
 
 import ahocorasick
 import numpy as np
@@ -44,7 +46,12 @@ _HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
 _LETTER_OF_BYTE = {byte: byte for byte in _VISIBLE} | {byte: 256 + number for number, byte in enumerate(_HIDDEN)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
 
-_IDS_PER_BATCH = 2**19
+# These bound what a worker holds besides the vocabulary. Decoding takes three 8-byte positions for each byte.
+_TEXT_BYTES_PER_BATCH = 2**18
+_IDS_PER_BATCH = 2**16
+_REMEMBERED_PIECES = 150_000
+_PAIR_SLOTS = 524_287
+
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
 
@@ -124,8 +131,10 @@ class Encoder:
             self._automaton.add_word(spelling, token)
         self._automaton.make_automaton()
 
-        self._compatible = Memo(lambda pair: not self._merges_across(*pair, before=len(spellings)))
-        self._pieces = Memo(self._encode_piece)
+        self._verdicts = array("q", [-1]) * _PAIR_SLOTS
+        # A reference cycle would keep the encoder in a reused worker long after its vocabulary is gone.
+        encode_piece = WeakMethod(self._encode_piece)
+        self._pieces = Memo(lambda piece: encode_piece()(piece), _REMEMBERED_PIECES)
         newer = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_THAN_UNICODE_16)
         self._find_newer = regex.compile(rf"[^\0-\u0557](?<=[{newer}])").search
         self._piece = regex.compile(PIECE)
@@ -159,7 +168,7 @@ class Encoder:
                 dead_end[position] = True
                 position -= lengths[tokens[-1]]
                 token = self._shorter[tokens.pop()]
-            elif dead_end[position + lengths[token]] or (tokens and not self._compatible[tokens[-1], token]):
+            elif dead_end[position + lengths[token]] or (tokens and not self._compatible(tokens[-1], token)):
                 token = self._shorter[token]
             else:
                 tokens.append(token)
@@ -167,6 +176,15 @@ class Encoder:
                 token = longest[position]
         return b"".join(map(self._ids.__getitem__, tokens))
 
+    def _compatible(self, left: int, right: int) -> bool:
+        """Each slot of the table holds the last pair that fell into it, with the verdict as its lowest bit."""
+        pair = left << 31 | right
+        verdict = self._verdicts[pair % _PAIR_SLOTS]
+        if verdict >> 1 != pair:
+            verdict = pair << 1 | (not self._merges_across(left, right, before=len(self._ids)))
+            self._verdicts[pair % _PAIR_SLOTS] = verdict
+        return verdict & 1 == 1
+
     def _merges_across(self, left: int, right: int, before: int) -> bool:
         """Whether a merge older than ``before`` joins across the border of two tokens while they are being built.
 
@@ -207,7 +225,7 @@ class Decoder:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
-    for doc_ids, texts in text_chunks(batches, size=2**20):
+    for doc_ids, texts in text_chunks(batches, size=_TEXT_BYTES_PER_BATCH):
         encoder = _once_per_worker(vocabulary.value, Encoder)
         encoded = [encoder.encode(text.decode(errors="replace")) for text in texts]
         ids = pa.ListArray.from_arrays(offsets_of([len(one) for one in encoded]), np.concatenate(encoded))

@@ -1,7 +1,9 @@
 """Encoding and decoding, against the ``tokenizers`` library."""
 
 import os
+import sys
 import unicodedata
+import weakref
 from hashlib import sha256
 from random import Random
 
@@ -75,3 +77,18 @@ def test_broken_lists_of_ids_are_decoded_as_far_as_they_go(spark, vocabulary, li
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         read_vocabulary(spark, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def test_an_encoder_stays_small_however_many_different_words_it_meets(vocabulary, library):
+    # These words are made up for the test.
+    random, encoder = Random(3), Encoder(vocabulary)
+    text = " ".join("".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(200_000))
+    before = sys.getallocatedblocks()
+    ids = encoder.encode(text)
+    assert sys.getallocatedblocks() - before < 310_000
+    assert ids.tolist() == library.encode(text).ids
+
+
+def test_an_encoder_is_freed_as_soon_as_nothing_refers_to_it(vocabulary):
+    left_over = weakref.ref(Encoder(vocabulary))
+    assert left_over() is None
