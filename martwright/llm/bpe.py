@@ -14,7 +14,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from typing import Any
-from weakref import WeakMethod
+from weakref import proxy
 
 import ahocorasick
 import numpy as np
@@ -133,8 +133,9 @@ class Encoder:
 
         self._verdicts = array("q", [-1]) * _PAIR_SLOTS
         # A reference cycle would keep the encoder in a reused worker long after its vocabulary is gone.
-        encode_piece = WeakMethod(self._encode_piece)
-        self._pieces = Memo(lambda piece: encode_piece()(piece), _REMEMBERED_PIECES)
+        # The method is looked up at each call, as every task that brings this class replaces its functions.
+        encoder = proxy(self)
+        self._pieces = Memo(lambda piece: encoder._encode_piece(piece), _REMEMBERED_PIECES)
         newer = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_THAN_UNICODE_16)
         self._find_newer = regex.compile(rf"[^\0-\u0557](?<=[{newer}])").search
         self._piece = regex.compile(PIECE)

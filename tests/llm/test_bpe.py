@@ -1,6 +1,7 @@
 """Encoding and decoding, against the ``tokenizers`` library."""
 
 import os
+import subprocess
 import sys
 import unicodedata
 import weakref
@@ -9,6 +10,7 @@ from random import Random
 
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from martwright.llm.bpe import Encoder, decode_ids, encode_texts, read_vocabulary
@@ -92,3 +94,16 @@ def test_an_encoder_stays_small_however_many_different_words_it_meets(vocabulary
 def test_an_encoder_is_freed_as_soon_as_nothing_refers_to_it(vocabulary):
     left_over = weakref.ref(Encoder(vocabulary))
     assert left_over() is None
+
+
+def test_an_encoder_works_on_when_its_class_arrives_again(vocabulary, library):
+    worker = """
+import pickle, sys
+task, vocabulary = pickle.load(sys.stdin.buffer)
+encoder = pickle.loads(task)(vocabulary)
+pickle.loads(task)
+print(encoder.encode("a blue jug").tolist())
+"""
+    sent = cloudpickle.dumps((cloudpickle.dumps(Encoder), vocabulary))
+    printed = subprocess.run([sys.executable, "-c", worker], input=sent, stdout=subprocess.PIPE, check=True).stdout
+    assert printed.decode().strip() == str(library.encode("a blue jug").ids)
