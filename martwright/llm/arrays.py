@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import Any
 
 import numpy as np
@@ -22,17 +22,23 @@ _LONGEST_REMEMBERED = 64
 
 
 class Memo(dict):
-    """A table of a function's values for short keys, filled in as they are asked for. It starts afresh when full."""
+    """A table of a function's values for short keys, filled in as they are asked for.
 
-    def __init__(self, function: Callable[[Any], Any], capacity: int = _REMEMBERED):
+    When full, it starts afresh from its first ``lasting`` keys. Common keys come early, so most are among these.
+    """
+
+    def __init__(self, function: Callable[[Any], Any], capacity: int = _REMEMBERED, lasting: int = 0):
         self._function = function
         self._capacity = capacity
+        self._lasting = lasting
 
     def __missing__(self, key: str | tuple) -> Any:
         value = self._function(key)
         if len(key) <= _LONGEST_REMEMBERED:
             if len(self) >= self._capacity:
+                earliest = dict(islice(self.items(), self._lasting))
                 self.clear()
+                self.update(earliest)
             self[key] = value
         return value
 

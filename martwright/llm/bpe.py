@@ -30,6 +30,7 @@ from martwright.sources.files import Files
 
 # The pieces of text that byte-level tokenizers encode one by one.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_ASCII_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 
 # The letters and numbers that Unicode has gained since version 16. The tokenizers library takes them for punctuation.
 _NEWER_THAN_UNICODE_16 = """
@@ -128,17 +129,18 @@ class Encoder:
         ]
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for spelling, token in age.items():
-            self._automaton.add_word(spelling, token)
+            self._automaton.add_word(spelling.translate(_BYTE_OF_LETTER), token)
         self._automaton.make_automaton()
 
-        self._verdicts = array("q", [-1]) * _PAIR_SLOTS
+        self._verdicts = array("q", [0]) * _PAIR_SLOTS
         # A reference cycle would keep the encoder in a reused worker long after its vocabulary is gone.
         # The method is looked up at each call, as every task that brings this class replaces its functions.
         encoder = proxy(self)
-        self._pieces = Memo(lambda piece: encoder._encode_piece(piece), _REMEMBERED_PIECES)
+        self._pieces = Memo(lambda piece: encoder._encode_piece(piece), _REMEMBERED_PIECES, _REMEMBERED_PIECES * 4 // 5)
         newer = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_THAN_UNICODE_16)
         self._find_newer = regex.compile(rf"[^\0-\u0557](?<=[{newer}])").search
         self._piece = regex.compile(PIECE)
+        self._ascii_piece = re.compile(_ASCII_PIECE, re.ASCII)
         self._older_piece = regex.compile(re.sub(r"\\p{.}", lambda kind: f"[{kind[0]}--[{newer}]]", PIECE), regex.V1)
         self._special = {text: number.to_bytes(4, "little") for text, number in vocabulary["special"].items()}
         alternatives = "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True)))
@@ -152,11 +154,13 @@ class Encoder:
         return np.frombuffer(b"".join(parts), "<i4")
 
     def _split(self, text: str) -> list[str]:
+        if text.isascii():
+            return self._ascii_piece.findall(text)
         return (self._older_piece if self._find_newer(text) else self._piece).findall(text)
 
     def _encode_piece(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(_LETTER_OF_BYTE)
-        lengths, size = self._lengths, len(letters)
+        letters = piece.encode().decode("latin-1")
+        lengths, shorter, verdicts, size = self._lengths, self._shorter, self._verdicts, len(letters)
         longest: list[int | None] = [None] * (size + 1)
         for last, token in self._automaton.iter(letters):
             longest[last + 1 - lengths[token]] = token
@@ -168,23 +172,24 @@ class Encoder:
             if token is None:
                 dead_end[position] = True
                 position -= lengths[tokens[-1]]
-                token = self._shorter[tokens.pop()]
-            elif dead_end[position + lengths[token]] or (tokens and not self._compatible(tokens[-1], token)):
-                token = self._shorter[token]
-            else:
+                token = shorter[tokens.pop()]
+                continue
+            end = position + lengths[token]
+            fits = not dead_end[end]
+            if fits and tokens:
+                # Each slot holds the last pair that fell into it, negated if the two are not compatible.
+                pair = tokens[-1] << 31 | token + 1
+                verdict = verdicts[pair % _PAIR_SLOTS]
+                if verdict != pair and verdict != -pair:
+                    verdict = -pair if self._merges_across(tokens[-1], token, len(lengths)) else pair
+                    verdicts[pair % _PAIR_SLOTS] = verdict
+                fits = verdict == pair
+            if fits:
                 tokens.append(token)
-                position += lengths[token]
-                token = longest[position]
-        return b"".join(map(self._ids.__getitem__, tokens))
-
-    def _compatible(self, left: int, right: int) -> bool:
-        """Each slot of the table holds the last pair that fell into it, with the verdict as its lowest bit."""
-        pair = left << 31 | right
-        verdict = self._verdicts[pair % _PAIR_SLOTS]
-        if verdict >> 1 != pair:
-            verdict = pair << 1 | (not self._merges_across(left, right, before=len(self._ids)))
-            self._verdicts[pair % _PAIR_SLOTS] = verdict
-        return verdict & 1 == 1
+                position, token = end, longest[end]
+            else:
+                token = shorter[token]
+        return b"".join([self._ids[token] for token in tokens])
 
     def _merges_across(self, left: int, right: int, before: int) -> bool:
         """Whether a merge older than ``before`` joins across the border of two tokens while they are being built.

@@ -13,7 +13,7 @@ from hypothesis import given, settings, strategies
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-from martwright.llm.bpe import Encoder, decode_ids, encode_texts, read_vocabulary
+from martwright.llm.bpe import Encoder, decode_ids, encode_and_decode, encode_texts, read_vocabulary
 from martwright.llm.queries import TOKENIZER_FILE, standard_vocabulary, token_round_trip
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, sample_rows
@@ -107,3 +107,37 @@ print(encoder.encode("a blue jug").tolist())
     sent = cloudpickle.dumps((cloudpickle.dumps(Encoder), vocabulary))
     printed = subprocess.run([sys.executable, "-c", worker], input=sent, stdout=subprocess.PIPE, check=True).stdout
     assert printed.decode().strip() == str(library.encode("a blue jug").ids)
+
+
+def test_no_task_fails_on_a_worker_that_has_encoded_other_words(spark, vocabulary, library):
+    context = spark.sparkContext
+    tasks = 6 * context.defaultParallelism
+    docs = spark.range(tasks, numPartitions=tasks).selectExpr("id AS doc_id", "'page ' || id AS text")
+    context.setLocalProperty("spark.jobGroup.id", "reused workers")
+    try:
+        result = encode_and_decode(docs, vocabulary).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert result == [(number, library.encode(f"page {number}").ids, f"page {number}") for number in range(tasks)]
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("reused workers")
+    assert {tracker.getStageInfo(stage).numFailedTasks for stage in tracker.getJobInfo(job).stageIds} == {0}
+
+
+def test_a_full_table_of_pieces_keeps_the_common_words(vocabulary, monkeypatch):
+    monkeypatch.setattr("martwright.llm.bpe._REMEMBERED_PIECES", 30)
+    encoded, encode_piece = [], Encoder._encode_piece
+
+    def noting(encoder, piece):
+        encoded.append(piece)
+        return encode_piece(encoder, piece)
+
+    monkeypatch.setattr(Encoder, "_encode_piece", noting)
+    Encoder(vocabulary).encode("".join(f" the {number}" for number in range(200)))
+    assert encoded.count(" the") == 1
+
+
+def test_ascii_is_split_as_by_the_library(encoder, library):
+    text = "".join(f"{chr(first)}{chr(second)} {chr(second)}" for first in range(128) for second in range(128))
+    assert encoder.encode(text).tolist() == library.encode(text).ids
