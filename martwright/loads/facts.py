@@ -6,6 +6,7 @@ Only those months are read, and only the files with an updated fact are written
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,12 @@ def merge_facts(run: Run, orders: DataFrame, load_time: datetime) -> Report:
 def upsert_furthest_states(run: Run, linked_orders: DataFrame, load_time: datetime, rule: Rule) -> Report:
     """Upsert the furthest state of each order among rows that already have warehouse ids."""
     winners, seen = run.scratch.keep_and_measure(furthest_states(linked_orders), months=order_months())
-    stored = run.located(F_ORDER, seen["months"]).where(among(winners, F_ORDER.sorted_by))
+    return upsert_facts(run, winners, seen["months"], load_time, rule)
+
+
+def upsert_facts(run: Run, winners: DataFrame, months: Collection[str], load_time: datetime, rule: Rule) -> Report:
+    """Upsert one row per fact key, all of them in ``months``."""
+    stored = run.located(F_ORDER, months).where(among(winners, F_ORDER.sorted_by))
     return merge_into(run, F_ORDER, stored, winners, load_time, rule)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def greatest_per_key(rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
+def greatest_per_key(rows: DataFrame, key: Sequence[str], rank: Column, **more: Column) -> DataFrame:
     """Each key with the fields of its greatest ``rank``, a struct. Nulls are lowest; text orders by code point."""
-    return rows.groupBy(*key).agg(F.max(rank).alias("winner")).select(*key, "winner.*")
+    aggregates = (aggregate.alias(name) for name, aggregate in more.items())
+    return rows.groupBy(*key).agg(F.max(rank).alias("winner"), *aggregates).select(*key, "winner.*", *more)
 
 
 def most_frequent(value: str, count: Column | str) -> Column:

@@ -21,10 +21,10 @@ def newest_members(orders: DataFrame, dimension: Table) -> DataFrame:
     return greatest_per_key(orders.where(all_present(dimension.key)), dimension.key, rank)
 
 
-def furthest_states(linked_orders: DataFrame) -> DataFrame:
-    """Per complete fact key, the status and completion date that are furthest along."""
+def furthest_states(linked_orders: DataFrame, **more: Column) -> DataFrame:
+    """Per complete fact key, the status and completion date that are furthest along, with ``more`` aggregates."""
     rank = progress(F.col("order_completion_date"), F.col("order_status"))
-    return greatest_per_key(linked_orders.where(all_present(F_ORDER.key)), F_ORDER.key, rank).drop("stage")
+    return greatest_per_key(linked_orders.where(all_present(F_ORDER.key)), F_ORDER.key, rank, **more).drop("stage")
 
 
 def if_further(stored: Column, incoming: Column) -> Column:

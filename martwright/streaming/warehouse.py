@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.orders import order_months
 from martwright.loads.delivery import require_columns
 from martwright.loads.dimensions import upsert_dimension
-from martwright.loads.facts import upsert_furthest_states
+from martwright.loads.facts import upsert_facts
 from martwright.model import (
     CONFORMED,
     D_CUSTOMER,
@@ -23,10 +23,11 @@ from martwright.model import (
     WAREHOUSE,
     Table,
 )
+from martwright.operators.crowding import gathered_by
 from martwright.operators.joins import among, having_key_in, lookup, union_all
 from martwright.operators.merge import if_different
 from martwright.plans.conform import SOURCES, fails_gate, with_missing_columns
-from martwright.plans.keys import link_to_lowest_id, members_named_in, with_stored_rows
+from martwright.plans.keys import link_to_lowest_id, members_named_in
 from martwright.plans.latest import furthest_states, newest_members
 from martwright.plans.star import described
 from martwright.schedule import LOAD_TIME
@@ -124,14 +125,12 @@ def stream_warehouse_load(
         run.create_missing(STREAM_QUARANTINE, *map(winners_of, WAREHOUSE))
 
     def apply(run: Run, batch: DataFrame) -> Report:
-        arrived = run.scratch.keep(batch)
-        orders = union_all(source.widen(rows_from(arrived, source.orders), inputs) for source in SOURCES)
+        orders = union_all(source.widen(rows_from(batch, source.orders), inputs) for source in SOURCES)
         return _load_batch(run, orders, load_time)
 
     stream = mixed_arrivals(inputs, (source.orders for source in SOURCES), batch_bytes)
     outcome = consume(stream, "warehouse_load", output_dir, prepare, apply)
-    delivered = having_key_in(outcome[F_ORDER], outcome[winners_of(F_ORDER)], F_ORDER.key)
-    per_key = with_stored_rows(furthest_states(delivered), inputs[F_ORDER], F_ORDER.key)
+    per_key = _delivered_facts(outcome, inputs.last_id(F_ORDER))
     return described(per_key, outcome).select(*ORDER_VALUES, *DIMENSION_VALUES, "stored_rows")
 
 
@@ -142,6 +141,20 @@ def winners_of(table: Table) -> Table:
     return Table(f"{table.name}_winners", columns, dated_by=table.dated_by, sorted_by=table.sorted_by)
 
 
+def _delivered_facts(outcome: Tables, last_stored_id: int) -> DataFrame:
+    """The final state of each delivered key. A fact keeps its key and its id, so the ids tell which were stored."""
+    facts = outcome[F_ORDER].select(*F_ORDER.values, (F.col(F_ORDER.id) <= last_stored_id).alias("was_stored"))
+    # A delivered key comes without a state, which ranks lowest.
+    both = union_all([facts, outcome[winners_of(F_ORDER)].select(*F_ORDER.key)])
+    per_key = furthest_states(
+        gathered_by(both, F_ORDER.key) or both,
+        stored_rows=F.count_if("was_stored"),
+        facts=F.count("was_stored"),
+        delivered=F.bool_or(F.isnull("was_stored")),
+    )
+    return per_key.where("delivered AND facts > 0").drop("delivered", "facts")
+
+
 def _load_batch(run: Run, orders: DataFrame, load_time: datetime) -> Report:
     orders = run.scratch.keep(orders)
     passing = orders.where(~fails_gate())
@@ -154,7 +167,8 @@ def _load_batch(run: Run, orders: DataFrame, load_time: datetime) -> Report:
     report = {STREAM_QUARANTINE.name: run.append(STREAM_QUARANTINE, with_missing_columns(failing))}
     report |= concurrently(run.spark, load_members, DIMENSIONS)
     winners = _new_winners(run, F_ORDER, link_to_lowest_id(passing, members_named_in(passing, run)), furthest_states)
-    return report | {F_ORDER.name: upsert_furthest_states(run, winners, load_time, if_different)}
+    months = winners.agg(order_months()).first()[0]
+    return report | {F_ORDER.name: upsert_facts(run, winners, months, load_time, if_different)}
 
 
 def _new_winners(run: Run, table: Table, rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -163,10 +177,13 @@ def _new_winners(run: Run, table: Table, rows: DataFrame, choose: Callable[[Data
     Only these may reach the table. An earlier winner would undo whatever another load has written since.
     """
     winners = winners_of(table)
-    best, seen = run.scratch.keep_and_measure(choose(rows).select(*winners.columns), months=order_months())
-    if not run.is_empty(winners):
-        noted = run.read(winners, seen["months"] if table.dated_by else None).where(among(best, table.sorted_by))
-        earlier = run.scratch.keep(having_key_in(noted, best, table.key))
-        best = run.scratch.keep(choose(best.unionByName(earlier)).select(earlier.columns).subtract(earlier))
+    best = choose(rows).select(*winners.columns)
+    if run.is_empty(winners):
+        run.append(winners, best)
+        return run[winners]
+    best, seen = run.scratch.keep_and_measure(best, months=order_months())
+    noted = run.read(winners, seen["months"] if table.dated_by else None).where(among(best, table.sorted_by))
+    earlier = run.scratch.keep(having_key_in(noted, best, table.key))
+    best = run.scratch.keep(choose(best.unionByName(earlier)).select(earlier.columns).subtract(earlier))
     run.append(winners, best)
     return best

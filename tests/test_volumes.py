@@ -1,6 +1,7 @@
 """How much the jobs shuffle, hold and write. All people and orders here are made up for the tests."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,7 +12,7 @@ from martwright.plans.keys import link_to_every_id, link_to_lowest_id
 from martwright.plans.measures import mart_orders
 from martwright.plans.star import described
 from martwright.sources.runs import Run
-from martwright.sources.scratch import Scratch
+from martwright.sources.scratch import Scratch, write_parquet
 from martwright.sources.tables import Tables
 from tests.building import row, small_warehouse, write_tables
 from tests.comparing import assert_same_rows
@@ -117,3 +118,37 @@ def test_orders_find_their_ids_in_two_shuffles_without_any_name(spark, odd_dir,
 def test_the_rollup_does_not_repeat_buyers_for_each_level(spark, tmp_path):
     moved = shuffles(jobs.platform_revenue_rollup(spark, a_year_of_orders(tmp_path)))
     assert max(count for columns, count in moved if "customer_id" in columns) == 12
+
+
+@pytest.fixture
+def traffic(monkeypatch, settings, only_asked_for_broadcasts):
+    """The columns and the number of rows of all that is ``written``, and of what is ``shuffled`` on the way."""
+    settings({"spark.sql.adaptive.forceApply": "true"})
+    seen = SimpleNamespace(written=[], shuffled=[])
+
+    def recording(rows, *arguments, **options):
+        seen.written.append((set(rows.columns), rows.count()))
+        if rows._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+            seen.shuffled.extend(shuffles(rows))
+        return write_parquet(rows, *arguments, **options)
+
+    monkeypatch.setattr("martwright.sources.scratch.write_parquet", recording)
+    monkeypatch.setattr("martwright.sources.runs.write_parquet", recording)
+    return seen
+
+
+def rows_with(moved, *names):
+    return sum(count for columns, count in moved if columns.issuperset(names))
+
+
+def a_year_with_three_orders_done(folder):
+    orders = [row(order_id=month, order_created_date=date(2023, month, 1)) for month in range(1, 13)]
+    done = [order | {"order_status": "done"} for order in orders[:3]]
+    return write_tables(folder, small_warehouse(orders) | {model.S1_WIDE: done})
+
+
+def test_a_streamed_load_writes_wide_rows_once_and_reads_back_only_the_final_facts(spark, tmp_path, traffic):
+    result = jobs.stream_warehouse_load(spark, a_year_with_three_orders_done(tmp_path))
+    assert rows_with(traffic.written, *model.CONFORMED) == 3
+    assert not any(f"{tmp_path}/f_order" in file for file in result.inputFiles())
+    assert_same_rows(result.select("order_status", "stored_rows"), [("done", 1)] * 3)
