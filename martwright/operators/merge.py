@@ -4,6 +4,8 @@ A merge has two halves. :func:`matched` is its only join with the stored table,
 as the delivery, tells :func:`unmatched` which keys are known. Stored rows that nothing matches appear in neither. Keys
 compare exactly and a null matches nothing. Spark can split both joins for a hot key, and broadcast a delivery that is
 small enough.
+
+Where every stored row has to move anyway, :func:`merged_whole` does both halves in that one shuffle.
 """
 
 from __future__ import annotations
@@ -11,12 +13,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import wall_clock
+from martwright.functions.nulls import all_present
 from martwright.model import Table
-from martwright.operators.joins import lookup
+from martwright.operators.crowding import gathered_by
+from martwright.operators.joins import lookup, union_all
 
 # Whether to overwrite, given the stored and the incoming struct of the table's overwritten columns.
 Rule = Callable[[Column, Column], Column]
@@ -41,14 +45,8 @@ def matched(
     values = F.struct(*table.overwritten)
     # The incoming values are used only where the key was delivered once.
     per_key = incoming.groupBy(*table.key).agg(F.count("*").alias("deliveries"), F.any_value(values).alias("incoming"))
-    accepted = F.when(rule(values, F.col("incoming")), "updated").otherwise("unchanged")
-    action = F.when(F.col("deliveries") > 1, "conflict").otherwise(accepted)
-
-    fresh = {column: F.col(f"incoming.{column}") for column in table.overwritten} | {"load_dttm": wall_clock(load_time)}
-    is_updated = F.col("action") == "updated"
-    merged = {column: F.when(is_updated, value).otherwise(F.col(column)) for column, value in fresh.items()}
-    paired = lookup(stored, per_key, table.key, "inner").withColumn("action", action)
-    return paired.withColumns(merged).select(*stored.columns, "action")
+    paired = lookup(stored, per_key, table.key, "inner").withColumn("action", _action_on_match(table, rule))
+    return paired.withColumns(_merged_values(table, load_time)).select(*stored.columns, "action")
 
 
 def unmatched(incoming: DataFrame, matches: DataFrame, table: Table, load_time: datetime) -> DataFrame:
@@ -64,3 +62,45 @@ def unmatched(incoming: DataFrame, matches: DataFrame, table: Table, load_time:
         wall_clock(load_time).alias("load_dttm"),
         F.when(F.col("disputed"), "rejected").otherwise("inserted").alias("action"),
     )
+
+
+def merged_whole(
+    stored: DataFrame, incoming: DataFrame, table: Table, load_time: datetime, rule: Rule = always
+) -> DataFrame | None:
+    """The rows of :func:`matched` and :func:`unmatched`, and the other stored rows as ``kept``.
+
+    Each task has a stretch of a dated table's days, and so few of its months. None if a key is too hot for one task.
+    """
+    both = union_all([stored.withColumn("is_stored", F.lit(True)), incoming.select(*table.values)])
+    rows = gathered_by(both, sorted(table.key, key=lambda column: column != table.dated_by))
+    if rows is None:
+        return None
+    is_delivered, same_key = F.isnull("is_stored"), Window.partitionBy(*table.key)
+    delivered = F.when(is_delivered, F.struct(*table.overwritten))
+    paired = rows.withColumns(
+        {
+            "deliveries": F.count_if(is_delivered).over(same_key),
+            "stored_rows": F.count("is_stored").over(same_key),
+            "incoming": F.first(delivered, ignorenulls=True).over(same_key),
+        }
+    )
+    is_matched = all_present(table.key) & (F.least("deliveries", "stored_rows") > 0)
+    action = (
+        F.when(~is_matched, F.when(is_delivered, "inserted").otherwise("kept"))
+        .when(~is_delivered, _action_on_match(table, rule))
+        .when(F.col("deliveries") > 1, "rejected")
+    )
+    stamp = F.when(is_delivered, wall_clock(load_time)).otherwise(F.col("load_dttm"))
+    remaining = paired.withColumns({"action": action, "load_dttm": stamp}).where(F.isnotnull("action"))
+    return remaining.withColumns(_merged_values(table, load_time)).select(*stored.columns, "action")
+
+
+def _action_on_match(table: Table, rule: Rule) -> Column:
+    accepted = F.when(rule(F.struct(*table.overwritten), F.col("incoming")), "updated").otherwise("unchanged")
+    return F.when(F.col("deliveries") > 1, "conflict").otherwise(accepted)
+
+
+def _merged_values(table: Table, load_time: datetime) -> dict[str, Column]:
+    fresh = {column: F.col(f"incoming.{column}") for column in table.overwritten} | {"load_dttm": wall_clock(load_time)}
+    is_updated = F.col("action") == "updated"
+    return {column: F.when(is_updated, value).otherwise(F.col(column)) for column, value in fresh.items()}

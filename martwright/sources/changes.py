@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.model import Table
 from martwright.operators.joins import MAX_BROADCAST_IDS, union_all
-from martwright.operators.merge import Rule, always, matched, unmatched
+from martwright.operators.merge import Rule, always, matched, merged_whole, unmatched
 from martwright.session import concurrently
 from martwright.sources.runs import Aside, Run
 from martwright.sources.tables import Report, Tables
@@ -36,6 +36,11 @@ def merge_into(
 
     :param stored: at least those of the table's :meth:`~Tables.located` rows that can match.
     """
+    if table.dated_by and not run.is_by_month(table):
+        whole = merged_whole(run[table], incoming, table, load_time, rule)
+        if whole is not None:
+            return _replace_with_merged(run, table, whole)
+
     is_updated, noted = F.col("action") == "updated", matches_of(table)
     metrics = {
         "files": F.collect_set(F.when(is_updated, F.col("file"))),
@@ -103,6 +108,13 @@ def id_before_run(table: Table) -> Column:
     return F.when(F.col("action") != "inserted", F.col(table.id))
 
 
+def _replace_with_merged(run: Run, table: Table, rows: DataFrame) -> Report:
+    run.create(matches_of(table))
+    counts = _counts(F.col("action"), "inserted", "updated", "kept", "unchanged", "conflict")
+    rejected = Aside(table.rejects, F.col("action") == "rejected")
+    return run.replace(table, _signed(rows, run), rejected, rebalance=False, **counts)
+
+
 def _signed(rows: DataFrame, run: Run) -> DataFrame:
     return rows.withColumn("run_id", F.lit(run.run_id).cast("bigint"))
 

@@ -149,16 +149,20 @@ class Run(Tables):
         aside: Aside | None = None,
         months: Collection[str] | None = None,
         laid_out: DataFrame | None = None,
+        rebalance: bool = True,
         **metrics: Column,
     ) -> Report:
-        """Like :meth:`append`, but in place of what the table holds, or of what it holds for ``months``."""
+        """Like :meth:`append`, but in place of what the table holds, or of what it holds for ``months``.
+
+        :param rebalance: false if ``rows`` already come in tasks of even size, each with few months.
+        """
         self.create_missing(table)
         if months and not self.is_by_month(table):
             # A table from a plain folder has to be rewritten whole once, which lays it out by month.
             other_months = self[table].where(~month_label_or_unknown(table.dated_by).isin(*months))
             rows = rows.unionByName(other_months, allowMissingColumns=True)
             months = None
-        written, measured = self._write(table, _arranged(table, rows, aside, laid_out), aside, metrics)
+        written, measured = self._write(table, _arranged(table, rows, aside, laid_out, rebalance), aside, metrics)
 
         schema = ", ".join(f"{column} {column_type}" for column, column_type in rows.dtypes)
         if aside:
@@ -250,11 +254,13 @@ class Run(Tables):
         return None
 
 
-def _arranged(table: Table, rows: DataFrame, aside: Aside | None, laid_out: DataFrame | None) -> DataFrame:
+def _arranged(
+    table: Table, rows: DataFrame, aside: Aside | None, laid_out: DataFrame | None, rebalance: bool
+) -> DataFrame:
     """The rows with the part of the table that each belongs in, in the tasks and the order for writing."""
     part = month_label_or_unknown(table.dated_by) if table.dated_by else F.lit(ANY_MONTH)
     rows = rows.withColumn(_PART, F.when(aside.condition, _ASIDE).otherwise(part) if aside else part)
-    if table.dated_by:
+    if table.dated_by and rebalance:
         # Rebalancing gives files of even size; it splits a large month rather than handing it to one task.
         rows = rows.hint("rebalance", _PART)
     if laid_out is not None:

@@ -6,11 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from martwright import jobs, model
+from martwright.operators.merge import always, if_different
 from martwright.operators.similarity import close_texts
 from martwright.plans.conform import conformed_rows, delivered_rows
 from martwright.plans.keys import link_to_every_id, link_to_lowest_id
 from martwright.plans.measures import mart_orders
 from martwright.plans.star import described
+from martwright.schedule import LOAD_TIME
+from martwright.sources.changes import merge_into, with_actions
 from martwright.sources.runs import Run
 from martwright.sources.scratch import Scratch, write_parquet
 from martwright.sources.tables import Tables
@@ -152,3 +155,35 @@ def test_a_streamed_load_writes_wide_rows_once_and_reads_back_only_the_final_fac
     assert rows_with(traffic.written, *model.CONFORMED) == 3
     assert not any(f"{tmp_path}/f_order" in file for file in result.inputFiles())
     assert_same_rows(result.select("order_status", "stored_rows"), [("done", 1)] * 3)
+
+
+def test_plain_facts_are_merged_and_laid_out_by_month_in_one_shuffle(spark, tmp_path, output_dir, traffic):
+    jobs.warehouse_load_strict(spark, a_year_with_three_orders_done(tmp_path), output_dir)
+    assert rows_with(traffic.shuffled, *model.F_ORDER.columns) == 12 + 3
+    assert len(Tables(spark, output_dir)[model.F_ORDER].inputFiles()) == 12
+
+
+@pytest.mark.parametrize(("table", "rule"), [(model.F_ORDER, always), (model.F_ORDER, if_different)])
+def test_a_merge_ends_alike_with_and_without_a_crowded_key(spark, odd_dir, monkeypatch, table, rule):
+    inputs = Tables(spark, odd_dir)
+    stored, altered = inputs[table], table.overwritten[-1]
+    new_key = next(column for column in table.key if table.columns[column] in ("bigint", "string"))
+    incoming = (
+        stored.where(f"{table.id} % 2 = 0")
+        .unionByName(stored.where(f"{table.id} % 3 = 0").drop(altered), allowMissingColumns=True)
+        .unionByName(stored.where(f"{table.id} % 5 = 0").drop(new_key), allowMissingColumns=True)
+        .select(*table.values)
+    )
+
+    def merged(crowded_rows):
+        monkeypatch.setattr("martwright.operators.crowding.CROWDED_ROWS", crowded_rows)
+        run = Run(spark)
+        run.adopt(inputs, table)
+        report = merge_into(run, table, run.located(table), incoming, LOAD_TIME, rule)
+        counts = [report[name] for name in ("inserted", "updated", "unchanged", "conflict", "set_aside")]
+        return with_actions(run, table).drop(table.id), run[table.rejects].drop("run_id"), counts
+
+    (rows, rejects, counts), (joined_rows, joined_rejects, joined_counts) = merged(10**9), merged(0)
+    assert_same_rows(rows, joined_rows)
+    assert_same_rows(rejects, joined_rejects)
+    assert counts == joined_counts and counts[0] and counts[-1]
