@@ -16,7 +16,7 @@ from martwright.operators.ordering import with_position
 from martwright.plans.conform import delivered_rows
 from martwright.plans.latest import newest_members
 from martwright.schedule import LOAD_TIME
-from martwright.sources.changes import id_before_run, merge_into, with_actions
+from martwright.sources.changes import fill_empty, id_before_run, merge_into, with_actions
 from martwright.sources.runs import Run
 from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Report, Tables
@@ -70,8 +70,10 @@ def surrogate_key_assignment(spark: SparkSession, input_dir: str, warehouse_dir:
 
 def merge_dimension(run: Run, orders: DataFrame, dimension: Table, load_time: datetime) -> Report:
     """Merge the distinct members that wide rows name. Those that disagree about a stored row go to the rejects."""
-    incoming = run.scratch.keep(orders.select(*dimension.values).distinct())
-    return merge_into(run, dimension, run.located(dimension), incoming, load_time)
+    incoming = orders.select(*dimension.values).distinct()
+    if run.is_empty(dimension):
+        return fill_empty(run, dimension, incoming, load_time)
+    return merge_into(run, dimension, run.located(dimension), run.scratch.keep(incoming), load_time)
 
 
 def upsert_dimension(run: Run, winners: DataFrame, dimension: Table, load_time: datetime, rule: Rule) -> Report:

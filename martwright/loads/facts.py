@@ -22,7 +22,7 @@ from martwright.plans.conform import conformed_rows, delivered_rows
 from martwright.plans.keys import link_to_every_id, link_to_lowest_id
 from martwright.plans.latest import furthest_states
 from martwright.schedule import LOAD_TIME
-from martwright.sources.changes import id_before_run, merge_into, with_actions
+from martwright.sources.changes import fill_empty, id_before_run, merge_into, with_actions
 from martwright.sources.runs import Aside, Run
 from martwright.sources.tables import Report, Tables
 
@@ -74,6 +74,8 @@ def fact_upsert_changed_only(
 def merge_facts(run: Run, orders: DataFrame, load_time: datetime) -> Report:
     """Merge a candidate per wide row and combination of its dimension rows. Conflicting ones go to the rejects."""
     linked = link_to_every_id(orders, run).select(*F_ORDER.values)
+    if run.is_empty(F_ORDER):
+        return fill_empty(run, F_ORDER, linked, load_time)
     candidates, seen = run.scratch.keep_and_measure(linked, months=order_months())
     return merge_into(run, F_ORDER, run.located(F_ORDER, seen["months"]), candidates, load_time)
 

@@ -56,12 +56,13 @@ def unmatched(incoming: DataFrame, matches: DataFrame, table: Table, load_time:
     """
     known = matches.select(*table.key, (F.col("action") == "conflict").alias("disputed")).distinct()
     left_over = lookup(incoming, known, table.key).where("disputed IS NOT FALSE")
-    return left_over.select(
-        F.lit(None).cast("bigint").alias(table.id),
-        *table.values,
-        wall_clock(load_time).alias("load_dttm"),
-        F.when(F.col("disputed"), "rejected").otherwise("inserted").alias("action"),
-    )
+    return as_new_rows(left_over, table, load_time, F.when(F.col("disputed"), "rejected").otherwise("inserted"))
+
+
+def as_new_rows(incoming: DataFrame, table: Table, load_time: datetime, action: Column) -> DataFrame:
+    """Incoming rows in the table's columns, stamped and still without an id."""
+    no_id = F.lit(None).cast("bigint").alias(table.id)
+    return incoming.select(no_id, *table.values, wall_clock(load_time).alias("load_dttm"), action.alias("action"))
 
 
 def merged_whole(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.model import Table
 from martwright.operators.joins import MAX_BROADCAST_IDS, union_all
-from martwright.operators.merge import Rule, always, matched, merged_whole, unmatched
+from martwright.operators.merge import Rule, always, as_new_rows, matched, merged_whole, unmatched
 from martwright.session import concurrently
 from martwright.sources.runs import Aside, Run
 from martwright.sources.tables import Report, Tables
@@ -39,7 +39,7 @@ def merge_into(
     if table.dated_by and not run.is_by_month(table):
         whole = merged_whole(run[table], incoming, table, load_time, rule)
         if whole is not None:
-            return _replace_with_merged(run, table, whole)
+            return _replace_with_merged(run, table, whole, rebalance=False)
 
     is_updated, noted = F.col("action") == "updated", matches_of(table)
     metrics = {
@@ -64,6 +64,11 @@ def merge_into(
     return report | {action: found[action] for action in ("unchanged", "conflict")}
 
 
+def fill_empty(run: Run, table: Table, incoming: DataFrame, load_time: datetime) -> Report:
+    """:func:`merge_into` for a table without rows. Nothing can match, so ``incoming`` is read only once."""
+    return _replace_with_merged(run, table, as_new_rows(incoming, table, load_time, F.lit("inserted")), rebalance=True)
+
+
 def matches_of(table: Table) -> Table:
     """The rows that the table's latest merge matched, if it left some of them in their files."""
     return Table(f"{table.name}_matches")
@@ -108,11 +113,11 @@ def id_before_run(table: Table) -> Column:
     return F.when(F.col("action") != "inserted", F.col(table.id))
 
 
-def _replace_with_merged(run: Run, table: Table, rows: DataFrame) -> Report:
+def _replace_with_merged(run: Run, table: Table, rows: DataFrame, rebalance: bool) -> Report:
     run.create(matches_of(table))
     counts = _counts(F.col("action"), "inserted", "updated", "kept", "unchanged", "conflict")
     rejected = Aside(table.rejects, F.col("action") == "rejected")
-    return run.replace(table, _signed(rows, run), rejected, rebalance=False, **counts)
+    return run.replace(table, _signed(rows, run), rejected, rebalance=rebalance, **counts)
 
 
 def _signed(rows: DataFrame, run: Run) -> DataFrame:

@@ -187,3 +187,8 @@ def test_a_merge_ends_alike_with_and_without_a_crowded_key(spark, odd_dir, monke
     assert_same_rows(rows, joined_rows)
     assert_same_rows(rejects, joined_rejects)
     assert counts == joined_counts and counts[0] and counts[-1]
+
+
+def test_a_first_load_writes_each_row_only_to_the_staging_table_and_its_own(spark, tmp_path, traffic):
+    assert jobs.warehouse_first_load(spark, a_year_with_three_orders_done(tmp_path)).count() == 3
+    assert rows_with(traffic.written) == 3 + len(model.DIMENSIONS) + 3
