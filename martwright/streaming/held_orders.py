@@ -13,9 +13,9 @@ from martwright.loads.delivery import open_delivery
 from martwright.loads.facts import upsert_furthest_states
 from martwright.loads.warehouse import load_dimensions, open_load
 from martwright.model import CONFORMED, DIMENSIONS, F_ORDER, Table
-from martwright.operators.joins import having_key_in, lookup
+from martwright.operators.joins import having_key_in, lookup, may_broadcast_ids
 from martwright.plans.conform import conformed_rows
-from martwright.plans.keys import SOURCE_IDS, link_to_lowest_id, members_named_in
+from martwright.plans.keys import link_to_lowest_id, members_named_in
 from martwright.plans.latest import if_further
 from martwright.schedule import LOAD_TIME
 from martwright.sources.runs import Run
@@ -47,14 +47,20 @@ def merge_dimensions_and_retry(
 
 
 def advance_or_hold(run: Run, orders: DataFrame, load_time: datetime) -> Report:
-    """Move facts on to the furthest state of the wide rows, and hold back whole the rows that lack a link or a date."""
-    as_delivered = F.struct(*(F.col(SOURCE_IDS.get(column, column)).alias(column) for column in CONFORMED))
-    held = F.when(any_missing(F_ORDER.key), as_delivered).alias("held")
+    """Move facts on to the furthest state of the wide rows, and hold back whole the rows that lack a link or a date.
+
+    The rows are written down with a number each, which stands in for their text while they are linked.
+    """
+    orders = run.scratch.keep(orders.withColumn("row_id", F.monotonically_increasing_id()))
+    held = F.when(any_missing(F_ORDER.key), F.col("row_id")).alias("held")
     linked = link_to_lowest_id(orders, members_named_in(orders, run), "left").select(*F_ORDER.values, held)
     linked, counts = run.scratch.keep_and_measure(
         linked, loaded_rows=F.count_if(F.isnull("held")), held_rows=F.count("held")
     )
-    run.append(HELD_ORDERS, linked.where(F.isnotnull("held")).select("held.*"))
+    held_ids = linked.select(F.col("held").alias("row_id")).dropna()
+    if may_broadcast_ids(run.spark, counts["held_rows"]):
+        held_ids = F.broadcast(held_ids)
+    run.append(HELD_ORDERS, orders.join(held_ids, "row_id", "left_semi").select(*CONFORMED))
     return counts | {F_ORDER.name: upsert_furthest_states(run, linked, load_time, if_further)}
 
 
@@ -67,7 +73,7 @@ def _retry(run: Run, load_time: datetime) -> Report:
 def _outcomes(held: DataFrame, warehouse: Tables) -> DataFrame:
     linked = link_to_lowest_id(held, warehouse, "left")
     fact = F.min(F.struct(F_ORDER.id, *F_ORDER.overwritten)).alias("fact")
-    facts = having_key_in(warehouse[F_ORDER], linked, F_ORDER.key).groupBy(*F_ORDER.key).agg(fact)
+    facts = _facts_near(linked, held.count(), warehouse).groupBy(*F_ORDER.key).agg(fact)
     needs = {dimension.entity: dimension.id for dimension in DIMENSIONS} | {"date": "order_created_date"}
     return lookup(linked, facts, F_ORDER.key).select(
         F.col("source_order_id").alias("order_id"),
@@ -79,3 +85,12 @@ def _outcomes(held: DataFrame, warehouse: Tables) -> DataFrame:
         F.col("fact.order_completion_date").alias("fact_completion_date"),
         F.col("fact.order_status").alias("fact_status"),
     )
+
+
+def _facts_near(linked: DataFrame, count: int, warehouse: Tables) -> DataFrame:
+    """At least the facts with a key of the ``count`` linked rows. If those are few, their hashes spare a shuffle."""
+    if not may_broadcast_ids(warehouse.spark, count):
+        return having_key_in(warehouse[F_ORDER], linked, F_ORDER.key)
+    key_hash = F.xxhash64(*F_ORDER.key)
+    wanted = F.broadcast(linked.select(key_hash.alias("wanted")))
+    return warehouse[F_ORDER].join(wanted, key_hash == F.col("wanted"), "left_semi")

@@ -92,7 +92,7 @@ def stream_fact_upsert(
         run.adopt(inputs, *WAREHOUSE)
 
     def apply(run: Run, batch: DataFrame) -> Report:
-        return advance_or_hold(run, run.scratch.keep(batch), load_time)
+        return advance_or_hold(run, batch, load_time)
 
     outcome = consume(arrivals(inputs, S1_WIDE, batch_bytes), "fact_upsert", output_dir, prepare, apply)
     state = F.struct(*F_ORDER.overwritten)

@@ -17,7 +17,8 @@ from martwright.sources.changes import merge_into, with_actions
 from martwright.sources.runs import Run
 from martwright.sources.scratch import Scratch, write_parquet
 from martwright.sources.tables import Tables
-from tests.building import row, small_warehouse, write_tables
+from martwright.streaming.held_orders import merge_dimensions_and_retry
+from tests.building import add_file, row, small_warehouse, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -192,3 +193,14 @@ def test_a_merge_ends_alike_with_and_without_a_crowded_key(spark, odd_dir, monke
 def test_a_first_load_writes_each_row_only_to_the_staging_table_and_its_own(spark, tmp_path, traffic):
     assert jobs.warehouse_first_load(spark, a_year_with_three_orders_done(tmp_path)).count() == 3
     assert rows_with(traffic.written) == 3 + len(model.DIMENSIONS) + 3
+
+
+def test_holding_and_retrying_orders_shuffles_neither_their_text_nor_all_facts(spark, tmp_path, output_dir, traffic):
+    folder = a_year_with_three_orders_done(tmp_path)
+    add_file(folder, model.S1_WIDE, [row(customer_name="Bo")] * 2)
+    jobs.stream_fact_upsert(spark, folder, output_dir)
+    assert traffic.shuffled and rows_with(traffic.shuffled, "product_description") == 0
+
+    retried = merge_dimensions_and_retry(spark, folder, output_dir)
+    assert rows_with(shuffles(retried), "order_id", *model.F_ORDER.key) == 0
+    assert_same_rows(retried.select("customer_name", "still_held", "fact_status"), [("Bo", False, "created")] * 2)
