@@ -41,7 +41,7 @@ def merge_dimensions_and_retry(
     with open_load(inputs, output_dir, load_time, "dimension load and retry") as run:
         run.create_missing(HELD_ORDERS)
         if not run.published:
-            run.publish(load_dimensions(run, conformed_rows(inputs), load_time) | _retry(run, load_time))
+            run.publish(load_dimensions(run, lambda: conformed_rows(inputs), load_time) | _retry(run, load_time))
     before = Tables(spark, output_dir, run.published.version - 1)
     return _outcomes(before[HELD_ORDERS] if HELD_ORDERS in before else run.published[HELD_ORDERS], run.published)
 

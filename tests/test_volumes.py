@@ -20,6 +20,7 @@ from martwright.sources.tables import Tables
 from martwright.streaming.held_orders import merge_dimensions_and_retry
 from tests.building import add_file, row, small_warehouse, write_tables
 from tests.comparing import assert_same_rows
+from tests.failing import failing_at
 
 
 def shuffles(rows):
@@ -204,3 +205,11 @@ def test_holding_and_retrying_orders_shuffles_neither_their_text_nor_all_facts(s
     retried = merge_dimensions_and_retry(spark, folder, output_dir)
     assert rows_with(shuffles(retried), "order_id", *model.F_ORDER.key) == 0
     assert_same_rows(retried.select("customer_name", "still_held", "fact_status"), [("Bo", False, "created")] * 2)
+
+
+def test_a_resumed_load_does_not_search_the_sources_for_repeats_again(spark, tmp_path, output_dir, traffic):
+    folder = a_year_with_three_orders_done(tmp_path)
+    with failing_at("martwright.loads.warehouse.merge_facts"):
+        jobs.warehouse_load(spark, folder, output_dir)
+    assert jobs.warehouse_load(spark, folder, output_dir).where("action = 'updated'").count() == 3
+    assert rows_with(traffic.shuffled, "shared_hash", "count") == 3
