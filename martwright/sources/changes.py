@@ -20,6 +20,9 @@ from martwright.session import concurrently
 from martwright.sources.runs import Aside, Run
 from martwright.sources.tables import Report, Tables
 
+# Joins move a delivery about four times, so from a quarter of a table's size it is cheaper to move the table.
+_BULK_SHARE = 0.25
+
 
 class Superseded(NamedTuple):
     """Stored rows that are to go: a DataFrame with their ids, their number, and the files that hold them."""
@@ -36,7 +39,7 @@ def merge_into(
 
     :param stored: at least those of the table's :meth:`~Tables.located` rows that can match.
     """
-    if table.dated_by and not run.is_by_month(table):
+    if _moves_whole(run, table, incoming):
         whole = merged_whole(run[table], incoming, table, load_time, rule)
         if whole is not None:
             return _replace_with_merged(run, table, whole, rebalance=False)
@@ -113,6 +116,13 @@ def id_before_run(table: Table) -> Column:
     return F.when(F.col("action") != "inserted", F.col(table.id))
 
 
+def _moves_whole(run: Run, table: Table, incoming: DataFrame) -> bool:
+    """A plain table is written anew in full: by its first merge if it is dated, and otherwise by its first update."""
+    if table.dated_by:
+        return not run.is_by_month(table)
+    return run.is_plain(table) and incoming.count() >= _BULK_SHARE * run[table].count()
+
+
 def _replace_with_merged(run: Run, table: Table, rows: DataFrame, rebalance: bool) -> Report:
     run.create(matches_of(table))
     counts = _counts(F.col("action"), "inserted", "updated", "kept", "unchanged", "conflict")

@@ -115,6 +115,11 @@ class Tables:
         """Whether each of the table's folders holds one month, so that months can be replaced singly."""
         return table.dated_by is not None and ANY_MONTH not in self.layout(table).folders
 
+    def is_plain(self, table: Table) -> bool:
+        """Whether the table is still as a plain folder gave it, with nothing written to it by any run."""
+        layout = self.layout(table)
+        return bool(layout.folders) and not layout.schema
+
     def is_empty(self, table: Table) -> bool:
         """Whether the table is missing, or has had no row written since it was created or replaced."""
         return table not in self or not self.layout(table).folders

@@ -165,7 +165,8 @@ def test_plain_facts_are_merged_and_laid_out_by_month_in_one_shuffle(spark, tmp_
     assert len(Tables(spark, output_dir)[model.F_ORDER].inputFiles()) == 12
 
 
-@pytest.mark.parametrize(("table", "rule"), [(model.F_ORDER, always), (model.F_ORDER, if_different)])
+@pytest.mark.parametrize("table", [model.F_ORDER, model.D_CUSTOMER], ids=lambda table: table.name)
+@pytest.mark.parametrize("rule", [always, if_different])
 def test_a_merge_ends_alike_with_and_without_a_crowded_key(spark, odd_dir, monkeypatch, table, rule):
     inputs = Tables(spark, odd_dir)
     stored, altered = inputs[table], table.overwritten[-1]
@@ -213,3 +214,9 @@ def test_a_resumed_load_does_not_search_the_sources_for_repeats_again(spark, tmp
         jobs.warehouse_load(spark, folder, output_dir)
     assert jobs.warehouse_load(spark, folder, output_dir).where("action = 'updated'").count() == 3
     assert rows_with(traffic.shuffled, "shared_hash", "count") == 3
+
+
+def test_a_large_delivery_meets_a_plain_dimension_in_one_shuffle(spark, tmp_path, traffic):
+    jobs.warehouse_load_all_or_nothing(spark, a_year_with_three_orders_done(tmp_path))
+    # The delivered customer is made distinct, and then moves once more together with the stored one.
+    assert sorted(count for columns, count in traffic.shuffled if count and "customer_name" in columns) == [1, 2]
