@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.nulls import all_present
@@ -13,7 +13,7 @@ from martwright.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSION_IDS,
 from martwright.operators.joins import among, lookup, may_broadcast_ids, union_all, unpartitioned
 from martwright.session import concurrently
 from martwright.sources.scratch import Scratch
-from martwright.sources.tables import Tables, literal_rows
+from martwright.sources.tables import Report, Tables, literal_rows
 
 Dimensions = Tables | Mapping[Table, DataFrame]
 
@@ -110,14 +110,34 @@ def _id_groups(warehouse: Dimensions, dimension: Table) -> DataFrame:
     return _with_lowest_id(_ids_by_key(warehouse, dimension), warehouse, dimension, "lowest", "inner")
 
 
+def _ids_of_repeated_keys(spark: SparkSession, warehouse: Dimensions) -> dict[str, tuple[DataFrame, Report]]:
+    """Per dimension, the :func:`_id_groups` of the keys that are stored several times, and their number of ``rows``."""
+    scratch = Scratch(spark)
+
+    def write_down(dimension: Table) -> tuple[DataFrame, Report]:
+        ids, key = _ids_by_key(warehouse, dimension), _compact_key(dimension)
+        keys = ids.groupBy(key).agg(F.min(dimension.id).alias("lowest"), F.count("*").alias("ids"))
+        groups = lookup(ids, keys.where("ids > 1"), [key], "inner").select(dimension.id, "lowest")
+        return scratch.keep_and_measure(groups, rows=F.count("*"))
+
+    return concurrently(spark, write_down, LOOKUP_ORDER)
+
+
 def _spread_to_every_id(linked: DataFrame, warehouse: Dimensions) -> DataFrame:
     """Rows under their lowest ids, repeated for the other ids of the same keys.
 
-    Spark splits a key that is hot in a dimension only for an inner join. So a null id is given a partner too.
+    While few ids share a key, they are broadcast and the rows stay where they are. Otherwise the join is an inner one,
+    as only there Spark splits a key that is hot in a dimension. So a null id is given a partner too.
     """
+    spark, under, lowest = linked.sparkSession, F.col("linked"), F.col("lowest")
+    repeats = _ids_of_repeated_keys(spark, warehouse)
     for dimension in reversed(LOOKUP_ORDER):
-        unknown = literal_rows(linked.sparkSession, "lowest bigint", [(None,)])
-        ids = union_all([_id_groups(warehouse, dimension), unknown])
-        spread = linked.withColumnRenamed(dimension.id, "linked").join(ids, F.col("linked").eqNullSafe(F.col("lowest")))
-        linked = unpartitioned(spread).drop("linked", "lowest")
+        (ids, counted), rows = repeats[dimension.name], linked.withColumnRenamed(dimension.id, "linked")
+        if may_broadcast_ids(spark, counted["rows"]):
+            paired = rows.join(F.broadcast(ids), under == lowest, "left")
+            spread = paired.withColumn(dimension.id, F.coalesce(dimension.id, under))
+        else:
+            ids = union_all([_id_groups(warehouse, dimension), literal_rows(spark, "lowest bigint", [(None,)])])
+            spread = unpartitioned(rows.join(ids, under.eqNullSafe(lowest)))
+        linked = spread.drop("linked", "lowest")
     return linked

@@ -220,3 +220,11 @@ def test_a_large_delivery_meets_a_plain_dimension_in_one_shuffle(spark, tmp_path
     jobs.warehouse_load_all_or_nothing(spark, a_year_with_three_orders_done(tmp_path))
     # The delivered customer is made distinct, and then moves once more together with the stored one.
     assert sorted(count for columns, count in traffic.shuffled if count and "customer_name" in columns) == [1, 2]
+
+
+def test_orders_are_spread_to_repeated_keys_without_a_shuffle(spark, odd_dir, monkeypatch, only_asked_for_broadcasts):
+    tables = Tables(spark, odd_dir)
+    within = link_to_every_id(tables[model.S1_WIDE], tables, "left").select(*model.F_ORDER.values)
+    assert sum("order_status" in columns for columns, _ in shuffles(within)) == 2
+    monkeypatch.setattr("martwright.operators.joins.MAX_BROADCAST_IDS", -1)
+    assert_same_rows(within, link_to_every_id(tables[model.S1_WIDE], tables, "left").select(*model.F_ORDER.values))
