@@ -12,6 +12,7 @@ from martwright.functions.money import total
 from martwright.functions.nulls import all_present
 from martwright.functions.orders import is_dated
 from martwright.model import D_PRODUCT, DIMENSIONS, F_ORDER, Table
+from martwright.operators.crowding import gathered_by
 from martwright.operators.joins import left_join, lookup
 from martwright.plans.conform import conformed_rows, delivered_rows, rows_by_source
 from martwright.plans.keys import facts_under_lowest_ids, link_to_every_id, link_to_lowest_id, with_stored_rows
@@ -99,15 +100,17 @@ def source_warehouse_reconciliation(spark: SparkSession, input_dir: str, warehou
     linked = link_to_lowest_id(conformed_rows(inputs), warehouse, "left")
     delivered = linked.select(*F_ORDER.values, "product_price", F.lit(False).alias("is_stored"))
     stored = facts_under_lowest_ids(warehouse).where(is_dated()).select(*F_ORDER.values, F.lit(True).alias("is_stored"))
+    both = Scratch(spark).keep(delivered).unionByName(stored, allowMissingColumns=True)
+    # One shuffle serves both aggregates, unless a key is so hot that it has to shrink first.
+    if (gathered := gathered_by(both, F_ORDER.key)) is not None:
+        both = gathered
 
     # The two sides meet in aggregates, which no repeated key can multiply. No stored fact here has
     # a null in its key, so a delivered row that has one stays without a partner.
     is_stored, rows = F.col("is_stored"), F.col("rows")
     any_stored = F.bool_or(is_stored).alias("is_stored")
-    per_state = (
-        delivered.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*F_ORDER.values)
-        .agg(F.count_if(~is_stored).alias("rows"), F.sum("product_price").alias("money"), any_stored)
+    per_state = both.groupBy(*F_ORDER.values).agg(
+        F.count_if(~is_stored).alias("rows"), F.sum("product_price").alias("money"), any_stored
     )
     per_key = per_state.groupBy(*F_ORDER.key).agg(
         F.sum(rows).alias("rows"),

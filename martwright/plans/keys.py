@@ -55,16 +55,15 @@ def facts_under_lowest_ids(warehouse: Tables) -> DataFrame:
     """The stored facts, pointing to the lowest id of each natural key, to meet :func:`link_to_lowest_id`'s rows.
 
     Only the ids of repeated keys have to be exchanged, so the facts never join the dimensions' text.
-    They are written down first, which tells Spark how few they are.
+    They are counted first, and broadcast while they are few.
     """
-    facts, scratch = warehouse[F_ORDER], Scratch(warehouse.spark)
-
-    def repeated_ids(dimension: Table) -> DataFrame:
-        return scratch.keep(_id_groups(warehouse, dimension).where(F.col(dimension.id) > F.col("lowest")))
-
-    repeats = concurrently(warehouse.spark, repeated_ids, LOOKUP_ORDER)
+    facts, repeats = warehouse[F_ORDER], _ids_of_repeated_keys(warehouse.spark, warehouse)
     for dimension in LOOKUP_ORDER:
-        paired = lookup(facts, repeats[dimension.name], [dimension.id])
+        ids, counted = repeats[dimension.name]
+        higher = ids.where(F.col(dimension.id) > F.col("lowest"))
+        if may_broadcast_ids(warehouse.spark, counted["rows"]):
+            higher = F.broadcast(higher)
+        paired = lookup(facts, higher, [dimension.id])
         facts = paired.withColumn(dimension.id, F.coalesce("lowest", dimension.id)).drop("lowest")
     return facts
 

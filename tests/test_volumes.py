@@ -228,3 +228,10 @@ def test_orders_are_spread_to_repeated_keys_without_a_shuffle(spark, odd_dir, mo
     assert sum("order_status" in columns for columns, _ in shuffles(within)) == 2
     monkeypatch.setattr("martwright.operators.joins.MAX_BROADCAST_IDS", -1)
     assert_same_rows(within, link_to_every_id(tables[model.S1_WIDE], tables, "left").select(*model.F_ORDER.values))
+
+
+def test_the_reconciliation_shuffles_the_stored_facts_once(spark, odd_dir, monkeypatch, only_asked_for_broadcasts):
+    months = jobs.source_warehouse_reconciliation(spark, odd_dir)
+    assert sum(columns.issuperset(model.F_ORDER.key) for columns, _ in shuffles(months)) == 1
+    monkeypatch.setattr("martwright.operators.crowding.CROWDED_ROWS", 0)
+    assert_same_rows(months, jobs.source_warehouse_reconciliation(spark, odd_dir))
