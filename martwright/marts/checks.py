@@ -13,11 +13,12 @@ from martwright.functions.money import total
 from martwright.functions.text import listing
 from martwright.marts.monthly import rows_of_orders
 from martwright.marts.writing import foreign_keys, without_id
-from martwright.model import CUSTOMER_MART, D_CUSTOMER, MONTHLY_MART, WAREHOUSE
+from martwright.model import CUSTOMER_MART, D_CUSTOMER, F_ORDER, MONTHLY_MART, WAREHOUSE
 from martwright.operators.constraints import violations
 from martwright.plans.measures import mart_orders, month_tallies, monthly_rows, order_counts
 from martwright.plans.star import changed_since, load_time_of, star
 from martwright.schedule import LAST_MART_REFRESH
+from martwright.session import small_tasks
 from martwright.sources.changes import with_actions
 from martwright.sources.runs import Aside, Run
 from martwright.sources.tables import Tables
@@ -33,7 +34,7 @@ def mart_constraint_check(spark: SparkSession, warehouse_dir: str, output_dir: s
     The run's report says whether the mart may be published, with or without those rows.
     """
     warehouse = Tables(spark, warehouse_dir)
-    with Run(spark, output_dir) as run:
+    with Run(spark, output_dir) as run, small_tasks(spark, warehouse[F_ORDER].count()):
         run.create(TRIAL_MART, TRIAL_MART.rejects)
         rows = without_id(rows_of_orders(mart_orders(warehouse), warehouse))
         counts = run.replace(TRIAL_MART, rows, Aside(TRIAL_MART.rejects, F.isnotnull("problems")))

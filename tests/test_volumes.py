@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from martwright import jobs, model
+from martwright.marts.monthly import rows_of_orders
 from martwright.operators.merge import always, if_different
 from martwright.operators.similarity import close_texts
 from martwright.plans.conform import conformed_rows, delivered_rows
@@ -235,3 +236,32 @@ def test_the_reconciliation_shuffles_the_stored_facts_once(spark, odd_dir, monke
     assert sum(columns.issuperset(model.F_ORDER.key) for columns, _ in shuffles(months)) == 1
     monkeypatch.setattr("martwright.operators.crowding.CROWDED_ROWS", 0)
     assert_same_rows(months, jobs.source_warehouse_reconciliation(spark, odd_dir))
+
+
+def test_more_orders_make_more_tasks_for_the_monthly_mart(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("martwright.session.ROWS_PER_SMALL_TASK", 20)
+    largest, keep, before = [], Scratch.keep, spark.conf.getAll
+
+    def measuring(scratch, rows):
+        kept = keep(scratch, rows)
+        largest.extend(count for _, count in kept.groupBy("_metadata.file_path").count().collect())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", measuring)
+    orders = [row(product_id=number) for number in range(600)]
+    mart = jobs.monthly_mart_build(spark, write_tables(tmp_path, small_warehouse(orders, d_product=orders)))
+    assert max(largest) < 150 and mart.first().count_order == 600
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("listed", [0, 1000])
+def test_the_monthly_mart_is_the_same_whoever_counts_as_a_large_buyer(spark, odd_dir, monkeypatch, listed):
+    warehouse = Tables(spark, odd_dir)
+    most_orders = max(count for _, count in warehouse[model.F_ORDER].groupBy("customer_id").count().collect())
+    without_large_buyers = rows_of_orders(mart_orders(warehouse), warehouse)
+    monkeypatch.setattr("martwright.operators.crowding._ROWS_PER_SAMPLED_ROW", 1)
+    monkeypatch.setattr("martwright.operators.crowding.CROWDED_ROWS", most_orders)
+    monkeypatch.setattr("martwright.operators.crowding.MAX_LISTED_VALUES", listed)
+    assert_same_rows(rows_of_orders(mart_orders(warehouse), warehouse), without_large_buyers)
