@@ -15,7 +15,8 @@ from martwright.marts.monthly import rows_of_orders
 from martwright.marts.writing import foreign_keys, without_id
 from martwright.model import CUSTOMER_MART, D_CUSTOMER, F_ORDER, MONTHLY_MART, WAREHOUSE
 from martwright.operators.constraints import violations
-from martwright.plans.measures import mart_orders, month_tallies, monthly_rows, order_counts
+from martwright.operators.joins import lookup
+from martwright.plans.measures import customer_tallies, mart_orders, monthly_rows, order_counts
 from martwright.plans.star import changed_since, load_time_of, star
 from martwright.schedule import LAST_MART_REFRESH
 from martwright.session import small_tasks
@@ -95,9 +96,9 @@ def mart_drift(spark: SparkSession, warehouse_dir: str, mart_dir: str | None = N
     warehouse = Tables(spark, warehouse_dir)
     key = list(MONTHLY_MART.key)
     legacy = with_actions(Tables(spark, mart_dir or warehouse_dir), CUSTOMER_MART)
-    orders = mart_orders(warehouse)
-    tallies = month_tallies(orders).withColumn("report_period", month_label("month")).join(legacy.select(key), key)
-    rebuilt = monthly_rows(tallies, order_counts(orders, "craftsman_id"), warehouse[D_CUSTOMER])
+    facts = warehouse[F_ORDER].withColumn("report_period", month_label("order_created_date"))
+    tallies = customer_tallies(mart_orders(warehouse, lookup(facts, legacy.select(key), key, "left_semi")), warehouse)
+    rebuilt = monthly_rows(tallies, order_counts(mart_orders(warehouse), "craftsman_id"), warehouse[D_CUSTOMER])
 
     figures = F.struct(*_COMPARED)
     true_figures = rebuilt.where(F.isnull("problems")).select(*key, figures.alias("true"))

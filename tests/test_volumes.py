@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from martwright import jobs, model
+from martwright.marts.checks import mart_drift
 from martwright.marts.monthly import rows_of_orders
 from martwright.operators.merge import always, if_different
 from martwright.operators.similarity import close_texts
@@ -265,3 +266,13 @@ def test_the_monthly_mart_is_the_same_whoever_counts_as_a_large_buyer(spark, odd
     monkeypatch.setattr("martwright.operators.crowding.CROWDED_ROWS", most_orders)
     monkeypatch.setattr("martwright.operators.crowding.MAX_LISTED_VALUES", listed)
     assert_same_rows(rows_of_orders(mart_orders(warehouse), warehouse), without_large_buyers)
+
+
+def test_the_drift_report_prices_only_the_orders_of_the_months_that_it_compares(spark, tmp_path, output_dir, traffic):
+    folder = a_year_of_orders(tmp_path)
+    jobs.mart_first_refresh(spark, folder, output_dir)
+    assert sum("priced_orders" in columns for columns, _ in traffic.shuffled) == 1
+    add_file(folder, model.F_ORDER, [row(order_id=13, order_created_date=date(2023, 12, 2))])
+    drift = mart_drift(spark, folder, output_dir)
+    assert rows_with(shuffles(drift), "month", "days") == 2
+    assert_same_rows(drift.select("report_period", "mart_count_order", "true_count_order"), [("2023-12", 1, 2)])
