@@ -22,6 +22,7 @@ from martwright.schedule import LAST_MART_REFRESH
 from martwright.session import small_tasks
 from martwright.sources.changes import with_actions
 from martwright.sources.runs import Aside, Run
+from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Tables
 
 TRIAL_MART = replace(MONTHLY_MART, name="trial_monthly_mart", dated_by=None)
@@ -81,14 +82,16 @@ def verify_monthly_mart(spark: SparkSession, warehouse_dir: str, mart_dir: str |
     compared = [column for column in MONTHLY_MART.values if column not in key]
     mart = Tables(spark, mart_dir or warehouse_dir)[MONTHLY_MART].select(*key, F.struct(compared).alias("stored"))
     valid = rows_of_orders(mart_orders(warehouse), warehouse).where(F.isnull("problems"))
-    pairs = mart.join(valid.select(*key, F.struct(compared).alias("rebuilt")), key, "full")
+    pairs = _side_by_side(mart, valid.select(*key, F.struct(compared).alias("rebuilt")))
 
     stored, rebuilt = F.col("stored"), F.col("rebuilt")
     problem = F.when(stored.isNull(), "missing").when(rebuilt.isNull(), "surplus").otherwise("stale")
     differing = listing({column: ~stored[column].eqNullSafe(rebuilt[column]) for column in compared})
-    return pairs.where(~stored.eqNullSafe(rebuilt)).select(
+    problems = pairs.where(~stored.eqNullSafe(rebuilt)).select(
         *key, problem.alias("problem"), F.when(problem == "stale", differing).alias("stale_columns")
     )
+    with small_tasks(spark, warehouse[F_ORDER].count()):
+        return Scratch(spark).keep(problems)
 
 
 def mart_drift(spark: SparkSession, warehouse_dir: str, mart_dir: str | None = None) -> DataFrame:
@@ -105,3 +108,15 @@ def mart_drift(spark: SparkSession, warehouse_dir: str, mart_dir: str | None = N
     pairs = legacy.select(*key, "action", figures.alias("mart")).join(true_figures, key)
     side_by_side = (F.col(side)[column].alias(f"{side}_{column}") for column in _COMPARED for side in ("mart", "true"))
     return pairs.where(F.col("mart") != F.col("true")).select(*key, "action", *side_by_side)
+
+
+def _side_by_side(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """A full join on customer and month that leaves the rebuilt rows in their customers' tasks.
+
+    Spark would shuffle them again for an equality of months. The calendar bounds a customer's rows.
+    """
+    rebuilt = rebuilt.withColumnsRenamed({column: f"rebuilt_{column}" for column in MONTHLY_MART.key})
+    customer, month = F.col("rebuilt_customer_id"), F.col("rebuilt_report_period")
+    is_pair = (F.col("customer_id") == customer) & F.col("report_period").between(month, month)
+    key = (F.coalesce(column, f"rebuilt_{column}").alias(column) for column in MONTHLY_MART.key)
+    return stored.join(rebuilt, is_pair, "full").select(*key, "stored", "rebuilt")

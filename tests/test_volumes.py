@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from martwright import jobs, model
-from martwright.marts.checks import mart_drift
+from martwright.marts.checks import mart_drift, verify_monthly_mart
 from martwright.marts.monthly import rows_of_orders
 from martwright.operators.merge import always, if_different
 from martwright.operators.similarity import close_texts
@@ -276,3 +276,13 @@ def test_the_drift_report_prices_only_the_orders_of_the_months_that_it_compares(
     drift = mart_drift(spark, folder, output_dir)
     assert rows_with(shuffles(drift), "month", "days") == 2
     assert_same_rows(drift.select("report_period", "mart_count_order", "true_count_order"), [("2023-12", 1, 2)])
+
+
+def test_verifying_the_monthly_mart_does_not_shuffle_the_rebuilt_rows(spark, tmp_path, output_dir, traffic):
+    folder = a_year_of_orders(tmp_path)
+    jobs.monthly_mart_build(spark, folder, output_dir)
+    add_file(folder, model.F_ORDER, [row(order_id=13)])
+    problems = verify_monthly_mart(spark, folder, output_dir)
+    assert rows_with(traffic.shuffled + shuffles(problems), "rebuilt") == 0
+    assert rows_with(traffic.shuffled, "stored") == 12
+    assert_same_rows(problems, [(1, "2024-10", "missing", None)])
